@@ -1,0 +1,61 @@
+"""Building blocks of SQL expressions."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NEEDS_NO_ESCAPING = re.compile(r"[\w .,;:@/()+-]*", re.ASCII)
+
+Value = str | int | float | date | datetime
+
+
+def literal(value: Value) -> str:
+    """A Python value as a SQL constant.
+
+    Text with any unusual character goes in as bytes, so that no entry of a hand-kept list can be
+    read as SQL or as a variable.
+    """
+    if isinstance(value, str):
+        if _NEEDS_NO_ESCAPING.fullmatch(value):
+            return f"'{value}'"
+        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    if isinstance(value, datetime):
+        if value.tzinfo is None:
+            raise ValueError(f"{value} needs a time zone")
+        return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"DOUBLE('{value}')"
+    return str(int(value))
+
+
+def one_of(expression: str, values: Iterable[Value]) -> str:
+    """Whether the expression equals one of the values, of which there may be none."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def flag(condition: str) -> str:
+    """1 where the condition holds, 0 where it fails or is unknown."""
+    return f"IF({condition}, 1, 0)"
+
+
+def named(**expressions: str) -> list[str]:
+    """Arguments for ``selectExpr``: each expression under the name of its keyword."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def aggregates(**expressions: str) -> list[Column]:
+    """Arguments for ``agg``: each expression under the name of its keyword."""
+    return [F.expr(expression) for expression in named(**expressions)]
+
+
+def columns(**expressions: str) -> dict[str, Column]:
+    """The argument for ``withColumns``: each expression under the name of its keyword."""
+    return {name: F.expr(expression) for name, expression in expressions.items()}

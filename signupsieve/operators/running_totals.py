@@ -1,0 +1,65 @@
+"""Running totals per key that never sort a hot key in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from signupsieve.functions.sql import aggregates, columns, named
+from signupsieve.operators.hot_keys import HotKeys, balanced_join
+from signupsieve.sources.scratch import materialize
+
+
+def _accumulated(rows: DataFrame, key: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    window = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.withColumns(columns(**{amount: f"sum({amount}) {window}" for amount in amounts}))
+
+
+def totals_by_position(
+    rows: DataFrame, key: tuple[str, ...], position: str, amounts: Sequence[str], stretch: int
+) -> DataFrame:
+    """One row per key and whole-number position, each amount summed up to and including it.
+
+    Positions are cut into stretches of the given length. Each stretch is summed by itself, and
+    then raised by what the earlier stretches carry over, so a key's work is spread over as many
+    tasks as it has stretches.
+    """
+    sums = {amount: f"sum({amount})" for amount in amounts}
+    steps = rows.groupBy(*key, position).agg(*aggregates(**sums))
+    steps = steps.selectExpr("*", f"{position} DIV {stretch} AS _stretch")
+    # A stretch's total enters as a row without a position, which sorts before its other rows.
+    earlier = (
+        f"OVER (PARTITION BY {', '.join(key)} ORDER BY _stretch"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    carried = (
+        steps.groupBy(*key, "_stretch")
+        .agg(*aggregates(**sums))
+        .selectExpr(*key, "_stretch", *named(**{a: f"sum({a}) {earlier}" for a in amounts}))
+    )
+    opened = steps.unionByName(carried, allowMissingColumns=True)
+    totals = _accumulated(opened, [*key, "_stretch"], f"{position} NULLS FIRST", amounts)
+    return totals.where(f"{position} IS NOT NULL").drop("_stretch")
+
+
+def with_running_totals(
+    rows: DataFrame,
+    key: tuple[str, ...],
+    position: str,
+    amounts: Sequence[str],
+    *,
+    hot: HotKeys,
+    stretch: int,
+) -> DataFrame:
+    """Replace each amount by its sum over the key's rows up to this position, ties included.
+
+    Ordinary keys take one window. Hot keys go through ``totals_by_position``. Neither key nor
+    position may be null.
+    """
+    if not hot.any_on(key):
+        return _accumulated(rows, key, position, amounts)
+    ordinary = _accumulated(rows.where(f"NOT {hot.is_hot(key)}"), key, position, amounts)
+    crowded = materialize(rows.where(hot.is_hot(key)), "hot-rows")
+    totals = totals_by_position(crowded, key, position, amounts, stretch)
+    return ordinary.unionByName(balanced_join(crowded.drop(*amounts), totals, (*key, position)))
