@@ -39,6 +39,27 @@ def reused_handles(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _outlines(handles: DataFrame, length_offsets: str) -> DataFrame:
+    """Each handle with hashes of what is left when a third of the given length is taken out."""
+    start, end = "left(handle, third * size DIV 3)", "right(handle, size - (third + 1) * size DIV 3)"
+    return (
+        handles.selectExpr("handle", f"explode(array({length_offsets})) AS offset")
+        .selectExpr("handle", "length(handle) + offset AS size", "explode(array(0, 1, 2)) AS third")
+        .selectExpr("handle", f"xxhash64(size, third, {start}, {end}) AS outline")
+    )
+
+
+def _possibly_near(handles: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The handles that have two thirds in common with a blocked one.
+
+    One edit falls within one third, so no near handle is lost, but most others are spared the far
+    larger number of patterns.
+    """
+    targets = _outlines(blocked, "-1, 0, 1").select("outline").distinct()
+    matching = balanced_join(_outlines(handles, "0"), targets, "outline", "left_semi")
+    return materialize(matching.select("handle").distinct(), "possibly-near")
+
+
 def _patterns(handles: DataFrame, id_name: str) -> DataFrame:
     """A handle's hash with that of each pattern ``before*after`` that it yields.
 
@@ -69,11 +90,14 @@ def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
         "handles",
     )
     blocked = handles.where("is_blocked")
-    candidates = _patterns(handles, "id").join(_patterns(blocked, "near_id"), "pattern")
+    suspects = _possibly_near(handles, blocked)
+    # Spark would judge the patterns' size by the handles', and might broadcast them.
+    near_patterns = _patterns(blocked, "near_id").hint("merge")
+    candidates = _patterns(suspects, "id").join(near_patterns, "pattern")
     return (
         candidates.drop("pattern")
         .distinct()
-        .join(handles.selectExpr("xxhash64(handle) AS id", "handle"), "id")
+        .join(suspects.selectExpr("xxhash64(handle) AS id", "handle"), "id")
         .join(blocked.selectExpr("xxhash64(handle) AS near_id", "handle AS near"), "near_id")
         .where("levenshtein(handle, near, 1) = 1")
         .groupBy("handle")

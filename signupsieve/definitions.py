@@ -24,6 +24,11 @@ def _with_dependencies(use: str) -> dict[str, str]:
     return earlier | {alias or name: statement}
 
 
+def is_defined(name: str) -> bool:
+    """Whether SQL states the named result. Those of models and estimates it cannot state."""
+    return name in _FILES
+
+
 def sql_for(name: str) -> str:
     """A self-contained query for the named result, given the raw tables as views."""
     steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _with_dependencies(name).items())

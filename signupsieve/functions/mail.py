@@ -9,8 +9,8 @@ def handle(address: str) -> str:
 
 
 def domain(address: str) -> str:
-    """The rest of the line after the first ``@`` that has one; null without such an ``@``."""
-    return rf"regexp_substr({address}, r'(?<=@)[^\n]+')"
+    """The rest of the line after the first ``@`` that has one; empty without such an ``@``."""
+    return rf"regexp_extract({address}, r'@([^\n]+)', 1)"
 
 
 def after_at_sign(address: str) -> str:

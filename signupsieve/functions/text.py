@@ -3,9 +3,14 @@
 from signupsieve.functions.sql import literal
 
 
+def is_user_id(text: str) -> str:
+    """Whether text is a 64-bit id. Surrounding spaces, a sign and leading zeros are accepted."""
+    return rf"({text} RLIKE r'\A *[+-]?[0-9]+ *\z' AND try_cast({text} AS BIGINT) IS NOT NULL)"
+
+
 def as_user_id(text: str) -> str:
-    """Text read as a 64-bit id. Surrounding spaces, a sign and leading zeros are accepted."""
-    return rf"IF({text} RLIKE r'\A *[+-]?[0-9]+ *\z', try_cast({text} AS BIGINT), NULL)"
+    """The id that a text spells, if ``is_user_id`` holds for it."""
+    return f"try_cast({text} AS BIGINT)"
 
 
 def piece(text: str, delimiter: str, index: int) -> str:

@@ -13,8 +13,8 @@ from signupsieve.scoring import evidence
 
 # 2^12 registers give a standard error of 1.6 percent. Small sketches stay small and nearly exact.
 _ACCOUNT_SKETCH_BITS = 12
-# The sketches of all input partitions are merged in this many tasks before they meet in one.
-_MERGE_TASKS = 256
+# The input partitions share this many frequent-items sketches, so that no task merges them all.
+_SKETCHES = 256
 
 
 def fraud_address_logins(
@@ -55,23 +55,28 @@ def estimated_accounts(logins: DataFrame) -> DataFrame:
 
 
 def heavy_addresses(logins: DataFrame, share: float) -> DataFrame:
-    """The addresses with about this share of the logins or more, from one pass and no large shuffle.
+    """The addresses with about this share of the logins or more, in one pass that shuffles little.
 
-    A frequent-items sketch that tracks k items miscounts by less than 3/k of all rows. With
-    k = 40 / share that is under a tenth of the share, so cutting at nine tenths of it finds every
-    address that reaches the share and none below four fifths of it.
+    Frequent-items sketches that track k items miscount by less than 6/k of all rows. With
+    k = 60 / share that is under a tenth of the share, so cutting at nine tenths of it finds every
+    address that reaches the share and none below four fifths of it. At most 1.25 / share
+    addresses can lie above that, so no more need to meet the total.
     """
-    tracked, most = math.ceil(40 / share), math.ceil(1.25 / share)
+    tracked, most = math.ceil(60 / share), math.ceil(1.25 / share)
+    frequent = f"approx_top_k(ip_address, {tracked}, {tracked})"
+    # The total travels along as the count of a null address.
+    total = "array(struct(NULL AS item, count(*) AS count))"
     return (
         evidence.successful_logins(logins)
         .where("ip_address IS NOT NULL AND event_timestamp IS NOT NULL")
-        .selectExpr("ip_address", f"spark_partition_id() % {_MERGE_TASKS} AS merge_task")
-        .groupBy("merge_task")
-        .agg(*aggregates(sketch=f"approx_top_k_accumulate(ip_address, {tracked})", n="count(*)"))
-        .agg(*aggregates(sketch=f"approx_top_k_combine(sketch, {tracked})", total_logins="sum(n)"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {most})) AS (ip_address, login_count)",
-            "total_logins",
-        )
-        .where(f"login_count >= {literal(0.9 * share)} * total_logins")
+        .selectExpr("ip_address", f"spark_partition_id() % {_SKETCHES} AS sketch")
+        .groupBy("sketch")
+        .agg(*aggregates(counts=f"concat({frequent}, {total})"))
+        .selectExpr("inline(counts) AS (ip_address, logins)")
+        .groupBy("ip_address")
+        .agg(*aggregates(login_count="sum(logins)"))
+        .orderBy("login_count", ascending=False)
+        .limit(most + 1)
+        .selectExpr("*", "max(IF(ip_address IS NULL, login_count, 0)) OVER () AS total_logins")
+        .where(f"ip_address IS NOT NULL AND login_count >= {literal(0.9 * share)} * total_logins")
     )

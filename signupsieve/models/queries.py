@@ -76,7 +76,8 @@ def score_band_report(
 ) -> DataFrame:
     """Publish fraud rate and share of the sign-ups per band of the classifier-adjusted score."""
     judged = verdicts.rescored(_examples(spark, data_dir, settings), settings.seed)
-    return Store.at(spark, output_dir).publish("score_band_report", verdicts.band_report(judged))
+    report = Store.at(spark, output_dir).publish("score_band_report", verdicts.band_report(judged))
+    return report.orderBy(report.risk_score.cast("int"))
 
 
 def low_score_ml_rescoring(

@@ -32,11 +32,15 @@ def _percentages(text: str) -> dict[str, str]:
         f"aggregate(regexp_extract_all({text}, r'{_CHUNK}', 0), 0D,"
         f" (total, chunk) -> total + {_distinct_share('chunk')})"
     )
-    vowels = f"length(regexp_replace({text}, '[^aeiouAEIOU]+', ''))"
-    letters = rf"length(regexp_replace({text}, r'\P{{L}}+', ''))"
+    # Nearly every mail address is a single chunk, which takes half the time uncut.
+    mean_share = (
+        f"IF({chunk_count} <= 1, {_distinct_share(text)}, {summed_shares} / ({chunk_count}))"
+    )
+    vowels = f"(length({text}) - length(translate({text}, 'aeiouAEIOU', '')))"
+    letters = rf"length({text}) - regexp_count({text}, r'\P{{L}}')"
     words = rf"regexp_count({text}, r'[\p{{L}}\p{{N}}]+')"
     shares = {
-        "unique_pct": f"{summed_shares} / greatest({chunk_count}, 1)",
+        "unique_pct": mean_share,
         "vowel_pct": f"{vowels} / greatest({letters}, 1)",
         "word_pct": f"{words} / length({text})",
     }

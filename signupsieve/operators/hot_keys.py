@@ -53,9 +53,9 @@ class HotKeys:
         hot_rows = int(conf.get(HOT_ROWS_SETTING, None) or max(DEFAULT_HOT_ROWS, 50 * slices))
         fraction = min(1.0, _SIGHTINGS / hot_rows)
         hottest = (
-            rows.selectExpr(f"array({', '.join(map(_hash, keys))}) AS hashes")
+            rows.selectExpr(*sorted({column for key in keys for column in _columns(key)}))
             .sample(fraction, seed=0)
-            .selectExpr("posexplode(hashes) AS (key_number, key_hash)")
+            .selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key_number, key_hash)")
             .groupBy("key_number", "key_hash")
             .count()
             .where(f"count >= {min(hot_rows, _SIGHTINGS)}")

@@ -1,20 +1,25 @@
 """Dropping repeated rows of a batch or a stream."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """The distinct rows of a flat table, however far apart their copies arrive.
+def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+    """One of the rows that agree in the compared columns, by default in all of a flat table.
 
-    A stream has to remember every row for good. It keeps a SHA-256 digest in place of the row, so
-    its state grows by 32 bytes per row and not by a copy of the table.
+    A stream has to remember every row for good, since copies can arrive far apart. It keeps a
+    SHA-256 digest in place of the row, so its state does not become a copy of the table.
     """
+    names = list(compared or rows.columns)
     if not rows.isStreaming:
-        return rows.distinct()
+        return rows.dropDuplicates(names)
+    types = dict(rows.dtypes)
     # JSON would cut a time to milliseconds.
     fields = ", ".join(
-        f"unix_micros({name}) AS {name}" if kind == "timestamp" else name
-        for name, kind in rows.dtypes
+        f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in names
     )
     digest = f"unhex(sha2(to_json(struct({fields})), 256)) AS _digest"
     return rows.selectExpr("*", digest).dropDuplicates(["_digest"]).drop("_digest")

@@ -7,29 +7,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from signupsieve.functions.sql import aggregates, literal, named
-from signupsieve.functions.text import as_user_id
+from signupsieve.functions.text import is_user_id
 from signupsieve.sources.schemas import EVENT_TABLES, RAW_SOURCES
 from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse, flatten
 
-# Each source's key and, if it has one, its time. A row is faulty if either is null.
-KEYS = {
-    **dict.fromkeys(EVENT_TABLES, "header.user_id"),
-    "active_metrics": as_user_id("user_id"),
-    "user_zip": as_user_id("user_id"),
-    "zip_state": "zip",
-    "domain_list": "domain",
+# When a source's row lacks a usable key and, for the sources that have a time, a usable time.
+BAD_KEY = {
+    **dict.fromkeys(EVENT_TABLES, "header.user_id IS NULL"),
+    **dict.fromkeys(("active_metrics", "user_zip"), f"NOT {is_user_id('user_id')}"),
+    "zip_state": "zip IS NULL",
+    "domain_list": "domain IS NULL",
 }
-TIMES = {
-    **dict.fromkeys(EVENT_TABLES, "event_timestamp"),
-    "active_metrics": "activity_date_pacific_time",
+BAD_TIME = {
+    **dict.fromkeys(EVENT_TABLES, "event_timestamp IS NULL"),
+    "active_metrics": "activity_date_pacific_time IS NULL",
 }
 
 
 def with_faults(raw: DataFrame, source: str) -> DataFrame:
     """Add ``bad_key`` and ``bad_time`` to the stored rows of a source."""
-    bad_time = f"{TIMES[source]} IS NULL" if source in TIMES else "false"
-    return raw.selectExpr("*", *named(bad_key=f"{KEYS[source]} IS NULL", bad_time=bad_time))
+    faults = named(bad_key=BAD_KEY[source], bad_time=BAD_TIME.get(source, "false"))
+    return raw.selectExpr("*", *faults)
 
 
 def quarantine(judged: DataFrame, source: str) -> DataFrame:

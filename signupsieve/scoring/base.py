@@ -31,6 +31,8 @@ SIGNUP_COLUMNS = tuple(
 )
 # The columns that tell the base rows of one sign-up apart.
 VARIANT_COLUMNS = ("zip", "state_name", "email_domain", "sb_email_handle")
+# Base rows have no id, but no two agree in all of these. The other columns follow from them.
+IDENTITY_COLUMNS = (*SIGNUP_COLUMNS, *VARIANT_COLUMNS)
 
 # The fraud label: 1 if the user was softblocked or failed phone verification.
 LABEL = "is_softblocked_tf"
@@ -42,15 +44,10 @@ JOIN_KEYS = (MOMENT, "user_id", "device_id", "ip_address")
 
 @dataclass(frozen=True)
 class Knowledge:
-    """All lookups, merged by join key, so that a sign-up is shuffled once per key.
-
-    ``logins`` stays apart from ``users``. No rule reads it, so most queries never scan that
-    largest of the sources.
-    """
+    """All lookups, merged by join key, so that a sign-up is shuffled once per key."""
 
     pictures: DataFrame
     users: DataFrame
-    logins: DataFrame
     devices: DataFrame
     addresses: DataFrame
 
@@ -66,6 +63,7 @@ class Knowledge:
         blocked = marked(evidence.blocks(softblocks, flags).select("user_id").distinct(), "blocked")
         users = lookups.active_users(warehouse.table("active_metrics"), settings.active_since)
         for lookup in (
+            lookups.latest_login(warehouse.events("logins"), ("device_is_blacklisted",)),
             marked(lookups.bouncing_users(flags), "bouncing"),
             lookups.user_locations(warehouse.table("user_zip"), warehouse.table("zip_state")),
             lookups.listed_domains(history, warehouse.table("domain_list")),
@@ -77,8 +75,9 @@ class Knowledge:
         fraud_addresses = lookups.fraud_links(history, softblocks, "ip_address", hot)
         return cls(
             pictures=picture_moments(warehouse.events("profile_pics")),
-            users=users.selectExpr("user_id", "bouncing", "blocked", *VARIANT_COLUMNS),
-            logins=lookups.latest_login(warehouse.events("logins"), ("device_is_blacklisted",)),
+            users=users.selectExpr(
+                "user_id", "device_is_blacklisted", "bouncing", "blocked", *VARIANT_COLUMNS
+            ),
             devices=lookups.device_account_counts(history).join(
                 marked(fraud_devices, "fraud_device"), "device_id", "left"
             ),
@@ -144,11 +143,13 @@ def registration_base(
     """The distinct base rows of the registrations, which may be a stream.
 
     A sign-up has one row for each combination of its user's locations, listed domains and, if
-    blocked, contact handles. The lookups are distinct, so distinct sign-ups give distinct rows.
+    blocked, contact handles.
     """
     signups = recent_signups(registrations, knowledge.pictures, settings.window_start, hot)
     joined = hot.join(signups.drop("event_timestamp"), knowledge.users, "user_id", "inner")
-    joined = hot.join(without_repeats(joined), knowledge.logins, "user_id")
+    # Comparing only these columns lets Spark drop the logins, the largest source, from every query
+    # that does not select device_is_blacklisted.
+    joined = without_repeats(joined, IDENTITY_COLUMNS)
     joined = hot.join(joined, knowledge.devices, "device_id")
     joined = hot.join(joined, knowledge.addresses, "ip_address")
     return describe(joined, settings.app_token)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from signupsieve.functions.sql import aggregates, one_of
-from signupsieve.functions.text import as_user_id
+from signupsieve.functions.text import as_user_id, is_user_id
 from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.sources.warehouse import Warehouse
 
@@ -18,13 +18,11 @@ PHONE_FAILURE_FLAG = "restrict_all_access_phone_verify"
 
 def activity(active_metrics: DataFrame) -> DataFrame:
     """``user_id`` and ``activity_date`` of the rows that count a readable user as active."""
-    return (
-        active_metrics.where("metric_name = 'Active User'")
-        .selectExpr(
-            f"{as_user_id('user_id')} AS user_id", "activity_date_pacific_time AS activity_date"
-        )
-        .where("user_id IS NOT NULL AND activity_date IS NOT NULL")
+    day = "activity_date_pacific_time"
+    active = active_metrics.where(
+        f"metric_name = 'Active User' AND {day} IS NOT NULL AND {is_user_id('user_id')}"
     )
+    return active.selectExpr(f"{as_user_id('user_id')} AS user_id", f"{day} AS activity_date")
 
 
 def successful_logins(logins: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from signupsieve.functions import mail
 from signupsieve.functions.sql import aggregates, literal
-from signupsieve.functions.text import as_user_id
+from signupsieve.functions.text import as_user_id, is_user_id
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.scoring import evidence
 
@@ -27,10 +27,10 @@ def active_users(active_metrics: DataFrame, since: date) -> DataFrame:
 
 def user_locations(user_zip: DataFrame, zip_state: DataFrame) -> DataFrame:
     """Each user's distinct ``zip`` and ``state_name``; both null for a code that is not known."""
-    homes = user_zip.selectExpr(f"{as_user_id('user_id')} AS user_id", "geoid10")
+    readable = user_zip.where(is_user_id("user_id"))
+    homes = readable.selectExpr(f"{as_user_id('user_id')} AS user_id", "geoid10")
     places = zip_state.selectExpr("zip AS geoid10", "zip", "state_name")
-    located = homes.where("user_id IS NOT NULL").join(places, "geoid10", "left")
-    return located.drop("geoid10").distinct()
+    return homes.join(places, "geoid10", "left").drop("geoid10").distinct()
 
 
 def listed_domains(registrations: DataFrame, domain_list: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def listed_domains(registrations: DataFrame, domain_list: DataFrame) -> DataFram
     used = registrations.selectExpr(
         "user_id", f"{mail.domain('username')} AS email_domain", "event_timestamp"
     )
-    listed = used.join(domain_list.selectExpr("domain AS email_domain"), "email_domain", "left_semi")
+    known = domain_list.where("domain <> ''").selectExpr("domain AS email_domain")
+    listed = used.join(known, "email_domain", "left_semi")
     return listed.groupBy("user_id", "email_domain").agg(
         *aggregates(domain_since="min(event_timestamp)")
     )

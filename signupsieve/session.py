@@ -16,6 +16,10 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One scoring run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, and all columns of a scored row make one that long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Join by hashing instead of sorting wherever a lookup's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signupsieve.functions import bands, dates
 from signupsieve.functions.ratios import ratio
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.functions.sql import aggregates, columns, named
 from signupsieve.models.dataset import MODEL_FEATURES, examples_of, train_on
 from signupsieve.models.forest import fit_forest, load_forest, save_forest
 from signupsieve.models.training import with_predictions
@@ -34,7 +34,8 @@ def prepare_lookups(run: ScoringRun, store: Store) -> None:
     """Store the lookups and lists that the stream scores against, or renew them between runs."""
     tables = {name: getattr(run.knowledge, name) for name in _LOOKUPS}
     # No rule reads the latest login, so the stream does without that largest of the sources.
-    tables |= {"logins": tables["logins"].where("false"), "lists": run.warehouse.table("rule_lists")}
+    tables["users"] = tables["users"].withColumns(columns(device_is_blacklisted="BOOLEAN(NULL)"))
+    tables["lists"] = run.warehouse.table("rule_lists")
     store.commit(store.stage_all({f"lookups/{name}": rows for name, rows in tables.items()}))
 
 
