@@ -8,6 +8,7 @@ import pytest
 from signupsieve import build_session
 from signupsieve.operators.hot_keys import HOT_ROWS_SETTING
 from tests.support import session_settings
+from tests.tables import awkward_tables, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,15 @@ def as_on_a_cluster(spark):
     settings = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    """A source folder of nulls, copies, ties, broken text and hot keys, in three files a table."""
+    return write_sources(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """A source folder whose tables have no rows."""
+    return write_sources(tmp_path_factory.mktemp("empty"))

@@ -1,12 +1,16 @@
 """Comparing results, and looking at plans."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
+from signupsieve import Store
 from signupsieve.definitions import sql_for
 
 
@@ -95,3 +99,20 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at_commit(number, after=False):
+    """Expect a job to be stopped at its n-th commit to a store, just before or just after it."""
+    commit, calls = Store.commit, itertools.count(1)
+
+    def stopping(store, *arguments, **notes):
+        is_due = next(calls) == number
+        if after or not is_due:
+            commit(store, *arguments, **notes)
+        if is_due:
+            raise InterruptedError("stopped for the test")
+
+    with patch.object(Store, "commit", stopping):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
