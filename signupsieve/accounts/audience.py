@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates
+from signupsieve.operators.unions import stacked
 
 # The number of days in each window, the day itself included.
 WINDOW_DAYS = {"day_users": 1, "month_users": 31, "year_users": 366}
@@ -19,37 +20,27 @@ def trailing_users(activity: DataFrame) -> DataFrame:
     calendar is cut into blocks as long as the window. A window is then the head of its own block
     and the tail of the one before, and both are running unions.
     """
-    daily = activity.groupBy("activity_date").agg(
-        *aggregates(sketch=f"hll_sketch_agg(user_id, {_SKETCH_BITS})")
+    daily = (
+        activity.groupBy("activity_date")
+        .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        .withColumn("span", F.explode(F.lit(list(WINDOW_DAYS.values()))))
     )
-    spans = ", ".join(map(str, WINDOW_DAYS.values()))
-    block, place = "floor(day / span)", "pmod(day, span)"
+    day, span, sketch = F.unix_date("activity_date"), F.col("span"), F.col("sketch")
+    block, place = F.floor(day / span), F.pmod(day, span)
     # A day lies in the tail for those days of the next block whose place is smaller than its own.
-    roles = daily.selectExpr(
-        "*", "unix_date(activity_date) AS day", f"explode(array({spans})) AS span"
-    ).selectExpr(
-        "activity_date",
-        "span",
-        f"""stack(2,
-            {block}, {place}, sketch, NULL,
-            {block} + 1, {place} - 1, NULL, sketch
-        ) AS (block, place, head, tail)""",
+    roles = stacked(
+        daily.withColumns({"block": block, "place": place, "head": sketch}),
+        daily.withColumns({"block": block + 1, "place": place - 1, "tail": sketch}),
     )
-    rising = "OVER (PARTITION BY span, block ORDER BY place)"
-    falling = "OVER (PARTITION BY span, block ORDER BY place DESC)"
-    windows = roles.selectExpr(
-        "*",
-        f"hll_union_agg(head) {rising} AS heads",
-        f"hll_union_agg(tail) {falling} AS tails",
-        f"count(tail) {falling} AS tail_days",
-    ).where("head IS NOT NULL")
-    users = "hll_sketch_estimate(IF(tail_days = 0, heads, hll_union(heads, tails)))"
+
+    in_block = Window.partitionBy("span", "block")
+    rising, falling = in_block.orderBy("place"), in_block.orderBy(F.desc("place"))
+    heads, tails = F.hll_union_agg("head").over(rising), F.hll_union_agg("tail").over(falling)
+    merged = F.when(F.count("tail").over(falling) == 0, heads).otherwise(F.hll_union(heads, tails))
     return (
-        windows.selectExpr("activity_date", "span", f"{users} AS users")
+        roles.withColumn("users", F.hll_sketch_estimate(F.when(F.isnotnull("head"), merged)))
         .groupBy("activity_date")
-        .agg(
-            *aggregates(
-                **{name: f"max(IF(span = {span}, users, 0))" for name, span in WINDOW_DAYS.items()}
-            )
-        )
+        .pivot("span", list(WINDOW_DAYS.values()))
+        .max("users")
+        .toDF("activity_date", *WINDOW_DAYS)
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import mail
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.functions.ratios import quotient
 from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.operators.order_statistics import smallest
 from signupsieve.operators.partitioning import on_all_cores
@@ -13,39 +16,39 @@ from signupsieve.sources.scratch import materialize
 
 
 def _handles(labelled: DataFrame) -> DataFrame:
-    handle = f"lower({mail.handle('username')}) AS handle"
-    return labelled.selectExpr("user_id", handle, "is_blocked").where("handle IS NOT NULL")
+    handle = F.lower(mail.handle(F.col("username")))
+    return labelled.select("user_id", handle.alias("handle"), "is_blocked")
 
 
 def reused_handles(labelled: DataFrame) -> DataFrame:
     """From registrations with ``is_blocked``: users whose handle another, blocked user also has."""
-    owners = materialize(_handles(labelled).distinct(), "handle-owners")
+    owners = materialize(_handles(labelled).distinct(), "handle-owners").dropna(subset="handle")
     blocked = owners.where("is_blocked")
     # Whoever asks, one of the two smallest ids is the smallest that belongs to somebody else.
-    tainted = blocked.groupBy("handle").agg(*aggregates(blocked_users="count(*)"))
-    tainted = tainted.join(smallest(blocked, "handle", "user_id", 2, "first_two"), "handle")
+    first_two = smallest(blocked, "handle", F.col("user_id"), 2, "first_two")
+    tainted = blocked.groupBy("handle").count().join(first_two, "handle")
     return (
         balanced_join(owners, tainted, "handle", "inner")
-        .selectExpr(
+        .select(
             "user_id",
             "handle",
-            *named(
-                other_blocked_users="blocked_users - INT(is_blocked)",
-                first_blocked_user="array_min(array_remove(first_two, user_id))",
-            ),
+            (F.col("count") - F.col("is_blocked").cast("int")).alias("other_blocked_users"),
+            F.array_min(F.array_remove("first_two", F.col("user_id"))).alias("first_blocked_user"),
             "is_blocked",
         )
-        .where("other_blocked_users > 0")
+        .where(F.col("other_blocked_users") > 0)
     )
 
 
-def _outlines(handles: DataFrame, length_offsets: str) -> DataFrame:
+def _outlines(handles: DataFrame, length_offsets: Sequence[int]) -> DataFrame:
     """Each handle with hashes of what is left when a third of the given length is taken out."""
-    start, end = "left(handle, third * size DIV 3)", "right(handle, size - (third + 1) * size DIV 3)"
+    size, third = F.length("handle") + F.col("offset"), F.col("third")
+    start = F.left("handle", quotient(third * size, 3))
+    end = F.right("handle", size - quotient((third + 1) * size, 3))
     return (
-        handles.selectExpr("handle", f"explode(array({length_offsets})) AS offset")
-        .selectExpr("handle", "length(handle) + offset AS size", "explode(array(0, 1, 2)) AS third")
-        .selectExpr("handle", f"xxhash64(size, third, {start}, {end}) AS outline")
+        handles.withColumn("offset", F.explode(F.lit(list(length_offsets))))
+        .withColumn("third", F.explode(F.lit([0, 1, 2])))
+        .select("handle", F.xxhash64(size, third, start, end).alias("outline"))
     )
 
 
@@ -55,8 +58,8 @@ def _possibly_near(handles: DataFrame, blocked: DataFrame) -> DataFrame:
     One edit falls within one third, so no near handle is lost, but most others are spared the far
     larger number of patterns.
     """
-    targets = _outlines(blocked, "-1, 0, 1").select("outline").distinct()
-    matching = balanced_join(_outlines(handles, "0"), targets, "outline", "left_semi")
+    targets = _outlines(blocked, [-1, 0, 1]).select("outline").distinct()
+    matching = balanced_join(_outlines(handles, [0]), targets, "outline", "left_semi")
     return materialize(matching.select("handle").distinct(), "possibly-near")
 
 
@@ -67,13 +70,14 @@ def _patterns(handles: DataFrame, id_name: str) -> DataFrame:
     a pattern exactly if they are one edit apart, so a pattern has at most one handle per character
     of the alphabet, plus one.
     """
-    stars = on_all_cores(handles).selectExpr(
-        f"xxhash64(handle) AS {id_name}",
-        "BINARY(handle) AS text",
-        "explode(sequence(0, 2 * length(handle))) AS star",
+    stars = on_all_cores(handles).select(
+        F.xxhash64("handle").alias(id_name),
+        F.col("handle").cast("binary").alias("text"),
+        F.explode(F.sequence(F.lit(0), 2 * F.length("handle"))).alias("star"),
     )
-    before, after = "substring(text, 1, star DIV 2)", "substring(text, (star + 1) DIV 2 + 1)"
-    return stars.selectExpr(id_name, f"xxhash64({before}, {after}) AS pattern")
+    before = F.substring("text", 1, quotient(F.col("star"), 2))
+    after = F.substr("text", quotient(F.col("star") + 1, 2) + 1)
+    return stars.select(id_name, F.xxhash64(before, after).alias("pattern"))
 
 
 def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
@@ -82,24 +86,19 @@ def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
     Only hashes are shuffled per pattern, which keeps a long handle's traffic linear in its length.
     Every candidate is then checked on the texts, so a hash collision cannot change the result.
     """
-    handles = materialize(
-        _handles(labelled)
-        .where(f"length(handle) >= {min_length}")
-        .groupBy("handle")
-        .agg(*aggregates(is_blocked="some(is_blocked)")),
-        "handles",
-    )
+    distinct = _handles(labelled).groupBy("handle").agg(F.max("is_blocked").alias("is_blocked"))
+    handles = materialize(distinct, "handles").where(F.length("handle") >= min_length)
     blocked = handles.where("is_blocked")
     suspects = _possibly_near(handles, blocked)
+
     # Spark would judge the patterns' size by the handles', and might broadcast them.
     near_patterns = _patterns(blocked, "near_id").hint("merge")
-    candidates = _patterns(suspects, "id").join(near_patterns, "pattern")
+    candidates = _patterns(suspects, "id").join(near_patterns, "pattern").drop("pattern").distinct()
+    near = blocked.select(F.xxhash64("handle").alias("near_id"), F.col("handle").alias("near"))
     return (
-        candidates.drop("pattern")
-        .distinct()
-        .join(suspects.selectExpr("xxhash64(handle) AS id", "handle"), "id")
-        .join(blocked.selectExpr("xxhash64(handle) AS near_id", "handle AS near"), "near_id")
-        .where("levenshtein(handle, near, 1) = 1")
+        candidates.join(suspects.withColumn("id", F.xxhash64("handle")), "id")
+        .join(near, "near_id")
+        .where(F.levenshtein("handle", "near", threshold=1) == 1)
         .groupBy("handle")
-        .agg(*aggregates(near_handles="count(*)", first_near_handle="min(near)"))
+        .agg(F.count("*").alias("near_handles"), F.min("near").alias("first_near_handle"))
     )

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signupsieve.functions import dates
-from signupsieve.functions.sql import aggregates, flag, named
+from signupsieve.functions.conditions import flag
+from signupsieve.functions.ratios import quotient
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.order_statistics import exact_medians
 from signupsieve.operators.running_totals import with_running_totals
 from signupsieve.scoring import evidence
+from signupsieve.scoring.lookups import merged_by_user
 from signupsieve.sources.scratch import materialize
 
 # Hours after the sign-up within which a cohort's blocks are counted.
@@ -23,77 +25,85 @@ def blocked_periods(softblocks: DataFrame) -> DataFrame:
     The blocks of a period and the lift that ends it all have the same number of lifts before them,
     so that running count names the period.
     """
-    changes = softblocks.where("user_softblock_change_type IN ('softblocked', 'unsoftblocked')")
-    instants = (
-        changes.groupBy("user_id", "event_timestamp")
-        .agg(*aggregates(is_lift="every(user_softblock_change_type = 'unsoftblocked')"))
-        .selectExpr("*", "unix_micros(event_timestamp) AS micros", "INT(is_lift) AS lifts")
-    )
-    hot = HotKeys.find(changes, "user_id")
+    kind, time = F.col("user_softblock_change_type"), F.col("event_timestamp")
+    is_lift = F.col("is_lift")
+
+    def per_instant(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id", time)
+            .agg(F.every(kind == "unsoftblocked").alias("is_lift"))
+            .withColumns({"micros": F.unix_micros(time), "lifts": flag(is_lift)})
+        )
+
+    changes = softblocks.where(kind.isin("softblocked", "unsoftblocked"))
     counted = with_running_totals(
-        instants, ("user_id",), "micros", ["lifts"], hot=hot, stretch=dates.MINUTE_MICROS
+        changes,
+        ("user_id",),
+        "micros",
+        ["lifts"],
+        hot=HotKeys.find(changes, "user_id"),
+        stretch=dates.MINUTE_MICROS,
+        to_entries=per_instant,
     )
     return (
-        counted.selectExpr("*", "lifts - INT(is_lift) AS period")
-        .groupBy("user_id", "period")
+        counted.groupBy("user_id", (F.col("lifts") - flag(is_lift)).alias("period"))
         .agg(
-            *aggregates(
-                blocked_from="min(event_timestamp)",
-                blocked_until="max(event_timestamp) FILTER (WHERE is_lift)",
-                is_current="NOT some(is_lift)",
-                block_events="count_if(NOT is_lift)",
-            )
+            F.min(time).alias("blocked_from"),
+            F.max(F.when(is_lift, time)).alias("blocked_until"),
+            F.every(~is_lift).alias("is_current"),
+            F.count_if(~is_lift).alias("block_events"),
         )
-        .where("block_events > 0")
+        .where(F.col("block_events") > 0)
         .drop("period")
     )
 
 
 def login_delays(registrations: DataFrame, logins: DataFrame) -> DataFrame:
     """Per registered user: the time to the first login, and whether that login met a captcha."""
+    time = F.col("event_timestamp")
     first_logins = (
         evidence.successful_logins(logins)
         .groupBy("user_id")
         .agg(
-            *aggregates(
-                first_login_at="min(event_timestamp)",
-                captcha_at="min(event_timestamp) FILTER (WHERE ou_captcha_session_id IS NOT NULL)",
-            )
+            F.min(time).alias("first_login_at"),
+            F.min(F.when(F.col("ou_captcha_session_id").isNotNull(), time)).alias("captcha_at"),
         )
     )
-    users = evidence.first_time(registrations, "registered_at")
-    return users.join(first_logins, "user_id", "left").selectExpr(
-        "* EXCEPT (captcha_at)",
-        *named(
-            delay_ms=f"{dates.micros_between('registered_at', 'first_login_at')} DIV 1000",
-            captcha_exists=flag("captcha_at = first_login_at"),
-        ),
+    delay = dates.micros_between(F.col("registered_at"), F.col("first_login_at"))
+    return merged_by_user(evidence.first_time(registrations, "registered_at"), first_logins).select(
+        "user_id",
+        "registered_at",
+        "first_login_at",
+        quotient(delay, 1000).alias("delay_ms"),
+        flag(F.col("captcha_at") == F.col("first_login_at")).alias("captcha_exists"),
     )
 
 
 def block_cohorts(registrations: DataFrame, block_events: DataFrame) -> DataFrame:
     """Per week of first registration: how many users were blocked, and how soon."""
-    users = evidence.first_time(registrations, "registered_at").join(
-        evidence.first_time(block_events, "blocked_at"), "user_id", "left"
+    users = merged_by_user(
+        evidence.first_time(registrations, "registered_at"),
+        evidence.first_time(block_events, "blocked_at"),
     )
-    delay = dates.micros_between("registered_at", "blocked_at")
-    delays = materialize(
-        users.selectExpr(
-            f"{dates.week_start(dates.utc_day('registered_at'))} AS registration_week",
-            f"IF(blocked_at < registered_at, 0, {delay}) AS delay",
-        ),
-        "block-delays",
+    delay = dates.micros_between(F.col("registered_at"), F.col("blocked_at"))
+    delays = users.select(
+        dates.week_start(dates.utc_day(F.col("registered_at"))).alias("registration_week"),
+        F.when(delay < 0, 0).otherwise(delay).alias("delay"),
     )
-    horizons = {
-        name: f"count_if(delay <= {hours * dates.HOUR_MICROS})"
+    delays = materialize(delays, "block-delays")
+
+    horizons = (
+        F.count_if(F.col("delay") <= hours * dates.HOUR_MICROS).alias(name)
         for name, hours in COHORT_HORIZONS.items()
-    }
+    )
     cohorts = delays.groupBy("registration_week").agg(
-        *aggregates(users="count(*)", **horizons, ever_blocked="count(delay)")
+        F.count("*").alias("users"), *horizons, F.count("delay").alias("ever_blocked")
     )
     # One row per calendar week.
     sizes = F.broadcast(cohorts.select("registration_week", "ever_blocked"))
-    medians = exact_medians(delays.where("delay IS NOT NULL"), sizes, "delay", dates.MINUTE_MICROS)
-    return cohorts.join(medians, "registration_week", "left").selectExpr(
-        "* EXCEPT (median)", f"median / {dates.HOUR_MICROS} AS median_hours"
+    medians = exact_medians(delays.dropna(subset="delay"), sizes, "delay", dates.MINUTE_MICROS)
+    return (
+        cohorts.join(medians, "registration_week", "left")
+        .withColumn("median_hours", F.col("median") / dates.HOUR_MICROS)
+        .drop("median")
     )

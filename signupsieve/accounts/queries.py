@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.accounts import audience, handles, lifecycle, strangeness
 from signupsieve.functions import mail
@@ -38,7 +39,9 @@ def blocked_handle_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return handles.reused_handles(evidence.labelled_history(Warehouse(spark, data_dir)))
 
 
-def similar_blocked_handles(spark: SparkSession, data_dir: str, *, min_length: int = 6) -> DataFrame:
+def similar_blocked_handles(
+    spark: SparkSession, data_dir: str, *, min_length: int = 6
+) -> DataFrame:
     """Mail handles one keystroke away from a blocked account's handle."""
     history = evidence.labelled_history(Warehouse(spark, data_dir))
     return handles.near_blocked_handles(history, min_length)
@@ -47,7 +50,7 @@ def similar_blocked_handles(spark: SparkSession, data_dir: str, *, min_length: i
 def handle_strangeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the language of the documents each distinct mail handle is."""
     warehouse = Warehouse(spark, data_dir)
-    used = warehouse.table("registrations").selectExpr(f"{mail.handle('username')} AS email_handle")
-    distinct = used.where("email_handle IS NOT NULL").distinct()
+    handle = mail.handle(F.col("username")).alias("email_handle")
+    distinct = warehouse.table("registrations").select(handle).dropna().distinct()
     rated = strangeness.with_strangeness(distinct, warehouse.table("documents"))
-    return rated.selectExpr("*", "bround(strangeness, 1) AS strangeness_handle_score")
+    return rated.withColumn("strangeness_handle_score", F.bround("strangeness", 1))

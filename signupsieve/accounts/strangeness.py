@@ -12,12 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ALPHABET = (string.ascii_letters + string.digits + "_.+- \n").encode()
 _OTHER, _BORDER = len(ALPHABET), len(ALPHABET) + 1
 _SYMBOLS = len(ALPHABET) + 2
 # The byte 0xFF, which UTF-8 never uses, marks the border between two texts.
-_SYMBOL_OF_BYTE = bytes([*(ALPHABET.find(b) if b in ALPHABET else _OTHER for b in range(255)), _BORDER])
+_SYMBOL_OF_BYTE = bytes(
+    [ALPHABET.index(byte) if byte in ALPHABET else _OTHER for byte in range(0xFF)] + [_BORDER]
+)
 # Without these, UTF-8 has one byte per character.
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _PADDED = b"  %b\n"
@@ -37,7 +40,8 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(_SYMBOLS**3, np.int64)
         for batch in batches:
             joined = b"".join(_PADDED % text + b"\xff\xff" for text in batch["text"].to_pylist())
-            symbols = np.frombuffer(joined.translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
+            coded = joined.translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES)
+            symbols = np.frombuffer(coded, np.uint8)
             for start in range(0, len(symbols), _SYMBOLS_PER_SLICE):
                 part = symbols[start : start + _SYMBOLS_PER_SLICE + 2].astype(np.int32)
                 trigrams = (part[:-2] * _SYMBOLS + part[1:-1]) * _SYMBOLS + part[2:]
@@ -46,8 +50,8 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
         yield pa.record_batch({"trigram": seen, "n": counts[seen]})
 
     totals = (
-        texts.where("text IS NOT NULL")
-        .selectExpr("BINARY(text) AS text")
+        texts.select(F.col("text").cast("binary"))
+        .dropna()
         .mapInArrow(count, "trigram BIGINT, n BIGINT")
         .groupBy("trigram")
         .sum("n")
@@ -88,4 +92,5 @@ def with_strangeness(handles: DataFrame, corpus: DataFrame) -> DataFrame:
             means = np.bincount(owner[2:][within], costs[within]) / (lengths - 2)
             yield batch.append_column("strangeness", pa.array(means, mask=np.isnan(means)))
 
-    return handles.select("email_handle").mapInArrow(rate, "email_handle STRING, strangeness DOUBLE")
+    schema = "email_handle STRING, strangeness DOUBLE"
+    return handles.select("email_handle").mapInArrow(rate, schema)

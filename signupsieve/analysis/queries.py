@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.analysis import rule_quality, score_quality, segments
 from signupsieve.functions import bands, dates
@@ -24,9 +25,9 @@ def block_rate_by_value(
 ) -> DataFrame:
     """Fraud rate and share of all distinct registrations for every value of several fields."""
     history = evidence.labelled_history(Warehouse(spark, data_dir)).distinct()
-    timed = history.selectExpr("*", f"{dates.utc_hour('event_timestamp')} AS registration_hour")
-    as_text = {field: f"STRING({field})" for field in fields}
-    return rate_tables.rates_by_value(timed, as_text, "is_blocked")
+    timed = history.withColumn("registration_hour", dates.utc_hour(F.col("event_timestamp")))
+    as_text = {field: F.col(field).cast("string") for field in fields}
+    return rate_tables.rates_by_value(timed, as_text, F.col("is_blocked"))
 
 
 def block_rate_by_bot_score(
@@ -43,7 +44,7 @@ def block_rate_by_bot_score(
     return rate_tables.rate_table(
         history.withColumnRenamed("firewall_bot_score", "bucket"),
         "bucket",
-        "is_blocked",
+        F.col("is_blocked"),
         step=step,
         min_rate=min_rate,
         max_rate=max_rate,
@@ -146,24 +147,29 @@ def rule_score_band_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Known fraud rate per band of the final rule-based score, before any classifier."""
-    scores = ScoringRun.over(spark, data_dir, settings).final_scores(LABEL)
-    return rate_tables.band_rates(scores, "risk_score", f"{LABEL} = 1")
+    counts = ScoringRun.over(spark, data_dir, settings).final_score_counts(LABEL)
+    return rate_tables.band_rates(counts, "risk_score", F.col(LABEL) == 1, weight="row_count")
 
 
 def score_threshold_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precision, recall and false alarms at every cut-off of the final rule-based score."""
-    scores = ScoringRun.over(spark, data_dir, settings).final_scores(LABEL)
-    return score_quality.threshold_sweep(scores, "risk_score", LABEL)
+    counts = ScoringRun.over(spark, data_dir, settings).final_score_counts(LABEL)
+    return score_quality.threshold_sweep(counts, "risk_score")
 
 
 def score_layer_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well each layer of the score ranks fraud above honest sign-ups."""
     run = ScoringRun.over(spark, data_dir, settings)
-    scores = run.final_scores(LABEL, "score", f"{bands.score_band('risk_scores')} AS band")
-    layers = {"raw": "score", "banded": "band", "layer1": "layer1_score", "layer2": "risk_score"}
-    return score_quality.areas_under_curve(scores, layers, LABEL)
+    counts = run.final_score_counts(LABEL, "score", "risk_scores")
+    layers = {
+        "raw": F.col("score"),
+        "banded": bands.score_band(F.col("risk_scores")),
+        "layer1": F.col("layer1_score"),
+        "layer2": F.col("risk_score"),
+    }
+    return score_quality.areas_under_curve(counts, layers)
 
 
 def approx_score_quantiles(
@@ -173,9 +179,12 @@ def approx_score_quantiles(
     *,
     levels: Sequence[int] = (10, 50, 90, 95, 99),
 ) -> DataFrame:
-    """Approximate weekly percentiles of the final rule-based score, for setting cut-offs."""
-    scores = ScoringRun.over(spark, data_dir, settings).final_scores()
-    return score_quality.weekly_percentiles(scores, levels)
+    """Weekly percentiles of the final rule-based score, for setting cut-offs.
+
+    The score has so few values that counting them is cheaper than a sketch, and has no error.
+    """
+    counts = ScoringRun.over(spark, data_dir, settings).final_score_counts()
+    return score_quality.weekly_percentiles(counts, levels)
 
 
 def review_queue(

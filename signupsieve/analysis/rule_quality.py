@@ -6,133 +6,130 @@ by the catalogue and not by the number of sign-ups.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from signupsieve.functions.ratios import percent, ratio
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.operators.unions import stacked
+from signupsieve.scoring.base import LABEL
 from signupsieve.scoring.catalogue import RULES
+from signupsieve.scoring.lists import entries_of
 from signupsieve.sources.scratch import materialize
 
-_RULE_NUMBERS = f"sequence(1, {len(RULES)})"
-_TALLIES = {"blocked": "sum(blocked)", "clean": "sum(clean)"}
 # A pass of the subset sums multiplies a pattern by at most 2^6 before it merges them again.
 _RULES_PER_PASS = 6
 
 
-def fires(rule_number: str | int) -> str:
+def fires(rule_number: Column | int) -> Column:
     """Whether the rule of that number is among those of the column ``pattern``."""
-    return f"(bit_get(pattern, {rule_number} - 1) = 1)"
+    return F.bit_get("pattern", F.lit(rule_number - 1)) == 1
 
 
 def firing_patterns(hits: DataFrame, *by: str) -> DataFrame:
-    """``blocked`` and ``clean`` rows per ``pattern``, which has one bit for each fired rule."""
-    pattern = " + ".join(f"IF({rule.hit}, {1 << bit}L, 0L)" for bit, rule in enumerate(RULES))
-    return (
-        hits.selectExpr(*by, f"{pattern} AS pattern", "is_softblocked_tf AS label")
-        .groupBy(*by, "pattern")
-        .agg(*aggregates(blocked="sum(label)", clean="sum(1 - label)"))
+    """All ``rows`` and the ``blocked`` ones per ``pattern``, which has a bit per fired rule."""
+    pattern = sum(F.col(rule.hit).cast("bigint") * (1 << bit) for bit, rule in enumerate(RULES))
+    return hits.groupBy(*by, pattern.alias("pattern")).agg(
+        F.count("*").alias("rows"), F.sum(LABEL).alias("blocked")
     )
 
 
-def _for_each_rule(patterns: DataFrame, name: str = "rule_number") -> DataFrame:
-    """Each pattern once per rule. A pattern that counts nothing keeps the rules of empty input."""
-    nothing = patterns.sparkSession.sql("SELECT 0L AS pattern, 0L AS blocked, 0L AS clean")
-    return patterns.unionByName(nothing).selectExpr("*", f"explode({_RULE_NUMBERS}) AS {name}")
+def tally(condition: Column, counted: str = "rows") -> Column:
+    """The sum of ``rows`` or of ``blocked`` over the patterns for which the condition holds."""
+    return F.sum(F.when(condition, F.col(counted)).otherwise(0))
+
 
+def _rule_numbers() -> Column:
+    return F.sequence(F.lit(1), F.lit(len(RULES)))
 
-def _rows(condition: str, kind: str = "blocked + clean") -> str:
-    return f"sum(IF({condition}, {kind}, 0))"
+
+def for_each_rule(patterns: DataFrame, name: str = "rule_number") -> DataFrame:
+    """Each pattern once per rule. A pattern that counts nothing keeps the rules of empty input."""
+    nothing = patterns.sparkSession.sql("SELECT 0L AS pattern, 0L AS rows, 0L AS blocked")
+    return patterns.unionByName(nothing).withColumn(name, F.explode(_rule_numbers()))
 
 
 def accuracy(patterns: DataFrame) -> DataFrame:
     """Each rule's confusion counts, precision, recall and lift."""
-    fired = fires("rule_number")
-    counts = _for_each_rule(patterns).groupBy("rule_number").agg(
-        *aggregates(
-            fired_blocked=_rows(fired, "blocked"),
-            fired_clean=_rows(fired, "clean"),
-            silent_blocked=_rows(f"NOT {fired}", "blocked"),
-            silent_clean=_rows(f"NOT {fired}", "clean"),
-            prevalence=ratio("sum(blocked)", "sum(blocked + clean)"),
+    fired = fires(F.col("rule_number"))
+    caught, missed = tally(fired, "blocked"), tally(~fired, "blocked")
+    precision = ratio(caught, tally(fired))
+    return (
+        for_each_rule(patterns)
+        .groupBy("rule_number")
+        .agg(
+            caught.alias("fired_blocked"),
+            (tally(fired) - caught).alias("fired_clean"),
+            missed.alias("silent_blocked"),
+            (tally(~fired) - missed).alias("silent_clean"),
+            precision.alias("precision_rate"),
+            ratio(caught, F.sum("blocked")).alias("recall_rate"),
+            ratio(precision, ratio(F.sum("blocked"), F.sum("rows"))).alias("lift"),
         )
     )
-    precision = ratio("fired_blocked", "fired_blocked + fired_clean")
-    return counts.selectExpr(
-        "* EXCEPT (prevalence)",
-        *named(
-            precision_rate=precision,
-            recall_rate=ratio("fired_blocked", "fired_blocked + silent_blocked"),
-            lift=ratio(precision, "prevalence"),
-        ),
-    )
 
 
 def weekly_block_rates(weekly_patterns: DataFrame) -> DataFrame:
     """The fraud rate among each rule's hits per week, against that of seven days earlier."""
-    fired = fires("rule_number")
-    week_before = (
-        "OVER (PARTITION BY rule_number ORDER BY unix_date(registration_week)"
-        " RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    )
+    fired = fires(F.col("rule_number"))
+    by_day = Window.partitionBy("rule_number").orderBy(F.unix_date("registration_week"))
     return (
-        weekly_patterns.selectExpr("*", f"explode({_RULE_NUMBERS}) AS rule_number")
+        weekly_patterns.withColumn("rule_number", F.explode(_rule_numbers()))
         .groupBy("registration_week", "rule_number")
-        .agg(*aggregates(fired=_rows(fired), fired_blocked=_rows(fired, "blocked")))
-        .selectExpr("*", f"{ratio('fired_blocked', 'fired')} AS block_rate")
-        .selectExpr("*", f"max(block_rate) {week_before} AS prev_block_rate")
-        .selectExpr("*", f"{ratio('block_rate', 'prev_block_rate')} - 1 AS rate_change")
+        .agg(tally(fired).alias("fired"), tally(fired, "blocked").alias("fired_blocked"))
+        .withColumn("block_rate", ratio(F.col("fired_blocked"), F.col("fired")))
+        .withColumn("prev_block_rate", F.max("block_rate").over(by_day.rangeBetween(-7, -7)))
+        .withColumn("rate_change", ratio(F.col("block_rate"), F.col("prev_block_rate")) - 1)
     )
 
 
 def ablation(patterns: DataFrame, cutoff: int) -> DataFrame:
     """What would be flagged at the cut-off if each rule in turn had the weight 0."""
-    score = " + ".join(
-        f"IF({fires(number)}, {rule.weight}, 0)" for number, rule in enumerate(RULES, start=1)
-    )
-    weight = f"element_at(array({', '.join(str(rule.weight) for rule in RULES)}), rule_number)"
-    judged = _for_each_rule(patterns).selectExpr(
-        "*",
-        f"{score} >= {cutoff} AS with_it",
-        f"{score} - IF({fires('rule_number')}, {weight}, 0) >= {cutoff} AS without_it",
-    )
-    return judged.groupBy("rule_number").agg(
-        *aggregates(
-            flagged=_rows("without_it"),
-            caught=_rows("without_it", "blocked"),
-            newly_flagged=_rows("without_it AND NOT with_it"),
-            no_longer_flagged=_rows("with_it AND NOT without_it"),
+    weights = F.lit([rule.weight for rule in RULES])
+
+    def points(rule_number: Column) -> Column:
+        return F.when(fires(rule_number), F.element_at(weights, rule_number)).otherwise(0)
+
+    score = F.aggregate(_rule_numbers(), F.lit(0), lambda total, number: total + points(number))
+    with_it, without_it = F.col("score") >= cutoff, F.col("score") - F.col("points") >= cutoff
+    return (
+        for_each_rule(patterns)
+        .withColumns({"score": score, "points": points(F.col("rule_number"))})
+        .groupBy("rule_number")
+        .agg(
+            tally(without_it).alias("flagged"),
+            tally(without_it, "blocked").alias("caught"),
+            tally(without_it & ~with_it).alias("newly_flagged"),
+            tally(with_it & ~without_it).alias("no_longer_flagged"),
         )
     )
 
 
 def pair_overlap(patterns: DataFrame) -> DataFrame:
     """For every two rules of the catalogue, how far they fire on the same rows."""
-    a, b = fires("rule_a"), fires("rule_b")
+    first_fires, second_fires = fires(F.col("rule_a")), fires(F.col("rule_b"))
     counts = (
-        _for_each_rule(patterns, "rule_a")
-        .selectExpr("*", f"explode({_RULE_NUMBERS}) AS rule_b")
-        .where("rule_a < rule_b")
+        for_each_rule(patterns, "rule_a")
+        .withColumn("rule_b", F.explode(_rule_numbers()))
+        .where(F.col("rule_a") < F.col("rule_b"))
         .groupBy("rule_a", "rule_b")
         .agg(
-            *aggregates(
-                fired_a=_rows(a),
-                fired_b=_rows(b),
-                fired_both=_rows(f"{a} AND {b}"),
-                blocked_both=_rows(f"{a} AND {b}", "blocked"),
-                n="DOUBLE(sum(blocked + clean))",
-            )
+            tally(first_fires).alias("fired_a"),
+            tally(second_fires).alias("fired_b"),
+            tally(first_fires & second_fires).alias("fired_both"),
+            tally(first_fires & second_fires, "blocked").alias("blocked_both"),
+            F.sum("rows").alias("rows"),
         )
     )
-    spread = "sqrt((n - fired_a) * fired_a * (n - fired_b) * fired_b)"
-    return counts.selectExpr(
-        "* EXCEPT (n)",
-        *named(
-            overlap=ratio("fired_both", "fired_a + fired_b - fired_both"),
-            correlation=ratio("n * fired_both - DOUBLE(fired_a) * fired_b", spread),
-        ),
-    )
+    # Products of counts would overflow whole numbers.
+    n, a, b, both = (F.col(c).cast("double") for c in ("rows", "fired_a", "fired_b", "fired_both"))
+    measures = {
+        "overlap": ratio(both, a + b - both),
+        "correlation": ratio(n * both - a * b, F.sqrt((n - a) * a * (n - b) * b)),
+    }
+    return counts.withColumns(measures).drop("rows")
 
 
 def _subset_sums(patterns: DataFrame) -> DataFrame:
@@ -141,30 +138,33 @@ def _subset_sums(patterns: DataFrame) -> DataFrame:
     Each pass takes a few rules, hands a pattern's tallies to all its variants that lack some of
     them, and merges equal patterns again. So no pattern ever lists all of its subsets.
     """
+    pattern, lacking = F.col("pattern"), F.col("lacking")
     for first in range(0, len(RULES), _RULES_PER_PASS):
-        choices = f"sequence(0L, {((1 << _RULES_PER_PASS) - 1) << first}L, {1 << first}L)"
+        all_of_pass = ((1 << _RULES_PER_PASS) - 1) << first
+        choices = F.sequence(F.lit(0), F.lit(all_of_pass), F.lit(1 << first))
         patterns = (
-            patterns.selectExpr("*", f"explode({choices}) AS lacking")
-            .where("pattern & lacking = lacking")
-            .selectExpr("pattern - lacking AS pattern", *_TALLIES)
-            .groupBy("pattern")
-            .agg(*aggregates(**_TALLIES))
+            patterns.withColumn("lacking", F.explode(choices))
+            .where(pattern.bitwiseAND(lacking) == lacking)
+            .groupBy((pattern - lacking).alias("pattern"))
+            .agg(F.sum("rows").alias("rows"), F.sum("blocked").alias("blocked"))
         )
     return patterns
 
 
 def frequent_sets(patterns: DataFrame, min_share: float) -> DataFrame:
     """All non-empty sets of rules that fire together on at least that share of the rows."""
-    sets = materialize(_subset_sums(patterns).selectExpr("*", "blocked + clean AS support"), "sets")
-    empty_set = sets.where("pattern = 0").first()
-    min_support = Decimal(str(min_share)) * (empty_set.support if empty_set else 0)
-    return sets.where(f"pattern <> 0 AND support >= {min_support}").selectExpr(
-        *named(
-            rule_set=f"array_join(filter({_RULE_NUMBERS}, number -> {fires('number')}), ',')",
-            set_size="bit_count(pattern)",
-            support="support",
-            blocked_rows="blocked",
-            block_rate=ratio("blocked", "support"),
+    patterns = materialize(patterns, "firing-patterns")
+    total = patterns.agg(F.sum("rows")).first()[0] or 0
+    min_support = math.ceil(Decimal(str(min_share)) * total)
+    return (
+        _subset_sums(patterns)
+        .where((F.col("pattern") != 0) & (F.col("rows") >= min_support))
+        .select(
+            F.array_join(F.filter(_rule_numbers(), fires), ",").alias("rule_set"),
+            F.bit_count("pattern").alias("set_size"),
+            F.col("rows").alias("support"),
+            F.col("blocked").alias("blocked_rows"),
+            ratio(F.col("blocked"), F.col("rows")).alias("block_rate"),
         )
     )
 
@@ -173,17 +173,18 @@ def signature_rates(
     scores: DataFrame, rule_lists: DataFrame, min_rows: int, max_block_share: float
 ) -> DataFrame:
     """Fraud rate of each occurring or listed ``signature``, and whether it is common and clean."""
-    listed = rule_lists.where("list_name = 'low_risk_combo'")
-    entries = scores.selectExpr("signature", "is_softblocked_tf AS label").union(
-        listed.selectExpr("entry", "NULL")
-    )
-    counts = entries.groupBy("signature").agg(
-        *aggregates(
-            total_count="count(label)",
-            softblocked="count_if(label = 1)",
-            is_softblocked_rate=percent("count_if(label = 1)", "count(label)"),
-            is_listed="some(label IS NULL)",
+    listed = entries_of(rule_lists, "low_risk_combo").withColumn("signature", F.col("entry"))
+    rows, blocked = F.count(LABEL), F.count_if(F.col(LABEL) == 1)
+    # A decimal share keeps the comparison exact at the limit.
+    is_low_risk = (rows >= min_rows) & (blocked <= rows * Decimal(str(max_block_share)))
+    return (
+        stacked(scores.select("signature", LABEL), listed)
+        .groupBy("signature")
+        .agg(
+            rows.alias("total_count"),
+            blocked.alias("softblocked"),
+            percent(blocked, rows).alias("is_softblocked_rate"),
+            (F.count("entry") > 0).alias("is_listed"),
+            is_low_risk.alias("is_low_risk"),
         )
     )
-    is_low_risk = f"total_count >= {min_rows} AND softblocked <= total_count * {max_block_share}BD"
-    return counts.selectExpr("*", f"{is_low_risk} AS is_low_risk")

@@ -1,89 +1,84 @@
 """How well a score separates fraud from honest sign-ups, and whom it puts on top.
 
-Scores take a few hundred values at most, so curves are computed on counts per score.
+Scores take a few hundred values at most, so curves and percentiles are computed on a ``row_count``
+per score, such as ``ScoringRun.final_score_counts`` gives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from signupsieve.functions.ratios import ratio
-from signupsieve.functions.sql import aggregates, literal, named
+from signupsieve.scoring.base import LABEL
 
-_CLASS_COUNTS = {"blocked": "count_if(label = 1)", "clean": "count_if(label = 0)"}
+
+def _by_class(counts: DataFrame, *by: Column | str) -> DataFrame:
+    """The ``blocked`` and ``clean`` rows per value of the given columns."""
+    rows, label = F.col("row_count"), F.col(LABEL)
+    return counts.groupBy(*by).agg(
+        F.sum(rows * label).alias("blocked"), F.sum(rows * (1 - label)).alias("clean")
+    )
 
 
-def threshold_sweep(rows: DataFrame, score: str, label: str) -> DataFrame:
+def threshold_sweep(counts: DataFrame, score: str) -> DataFrame:
     """Precision, recall, false alarms and F1 with each occurring score as the cut-off."""
-    from_the_top = "OVER (ORDER BY cutoff DESC)"
-    cumulative = (
-        rows.selectExpr(f"{score} AS cutoff", f"{label} AS label")
-        .groupBy("cutoff")
-        .agg(*aggregates(**_CLASS_COUNTS))
-        .selectExpr(
-            "cutoff",
-            *named(
-                flagged=f"sum(blocked + clean) {from_the_top}",
-                caught=f"sum(blocked) {from_the_top}",
-                all_blocked="sum(blocked) OVER ()",
-                all_clean="sum(clean) OVER ()",
-            ),
-        )
-    )
-    return cumulative.selectExpr(
-        *("cutoff", "flagged", "caught"),
-        *named(
-            precision_rate=ratio("caught", "flagged"),
-            recall_rate=ratio("caught", "all_blocked"),
-            false_alarm_rate=ratio("flagged - caught", "all_clean"),
-            f1=ratio("2 * caught", "flagged + all_blocked"),
-        ),
+    from_the_top, overall = Window.orderBy(F.desc("cutoff")), Window.partitionBy()
+    caught, false_alarms = F.sum("blocked").over(from_the_top), F.sum("clean").over(from_the_top)
+    all_blocked, all_clean = F.sum("blocked").over(overall), F.sum("clean").over(overall)
+    flagged = caught + false_alarms
+    return _by_class(counts, F.col(score).alias("cutoff")).select(
+        "cutoff",
+        flagged.alias("flagged"),
+        caught.alias("caught"),
+        ratio(caught, flagged).alias("precision_rate"),
+        ratio(caught, all_blocked).alias("recall_rate"),
+        ratio(false_alarms, all_clean).alias("false_alarm_rate"),
+        ratio(2 * caught, flagged + all_blocked).alias("f1"),
     )
 
 
-def areas_under_curve(rows: DataFrame, scores: Mapping[str, str], label: str) -> DataFrame:
+def areas_under_curve(counts: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
     """The exact area under the ROC curve of each named score, as one row per ``layer``.
 
     A blocked row beats the clean rows below its score and half of those at it, so no pairs are
     formed. A null score counts as 0.
     """
-    layers = ", ".join(f"{literal(name)}, coalesce({score}, 0)" for name, score in scores.items())
-    # A row without a label counts nowhere, but keeps each layer in the result of empty input.
-    blanks = rows.sparkSession.sql(
-        f"SELECT explode(array({', '.join(map(literal, scores))})), 0, NULL"
-    )
-    beaten = "sum(clean) OVER (PARTITION BY layer ORDER BY score) - clean / 2"
+    filled = (F.coalesce(score, F.lit(0)).alias(layer) for layer, score in scores.items())
+    layers = counts.select("row_count", LABEL, *filled)
+    # A row that counts nothing keeps each layer in the result of empty input.
+    nothing = counts.sparkSession.range(1).select(*(F.lit(0).alias(c) for c in layers.columns))
+    long = layers.unionByName(nothing).unpivot(["row_count", LABEL], list(scores), "layer", "score")
+
+    so_far = Window.partitionBy("layer").orderBy("score")
+    pairs = F.sum("blocked").cast("double") * F.sum("clean")
     return (
-        rows.selectExpr(f"stack({len(scores)}, {layers}) AS (layer, score)", f"{label} AS label")
-        .union(blanks)
-        .groupBy("layer", "score")
-        .agg(*aggregates(**_CLASS_COUNTS))
-        .selectExpr("*", f"{beaten} AS beaten")
+        _by_class(long, "layer", "score")
+        .withColumn("beaten", F.sum("clean").over(so_far) - F.col("clean") / 2)
         .groupBy("layer")
         .agg(
-            *aggregates(
-                blocked_rows="sum(blocked)",
-                clean_rows="sum(clean)",
-                auc=ratio("sum(blocked * beaten)", "DOUBLE(sum(blocked)) * sum(clean)"),
-            )
+            F.sum("blocked").alias("blocked_rows"),
+            F.sum("clean").alias("clean_rows"),
+            ratio(F.sum(F.col("blocked") * F.col("beaten")), pairs).alias("auc"),
         )
     )
 
 
-def weekly_percentiles(scores: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Percentiles of ``risk_score`` per week, whose rank is off by at most a thousandth."""
-    fractions = ", ".join(literal(level / 100) for level in levels)
-    weeks = scores.groupBy("registration_week").agg(
-        *aggregates(
-            scored_rows="count(*)",
-            percentiles=f"percentile_approx(risk_score, array({fractions}), 1000)",
-        )
-    )
-    by_level = f"map_from_arrays(array({', '.join(map(literal, levels))}), percentiles)"
-    return weeks.selectExpr("*", f"explode({by_level}) AS (percent_level, risk_score)").selectExpr(
-        "registration_week", "percent_level", "scored_rows", "risk_score"
+def weekly_percentiles(counts: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Per week and level, the least ``risk_score`` that this percentage of the rows stays within."""
+    week = Window.partitionBy("registration_week")
+    ranks = {
+        "scored_rows": F.sum("row_count").over(week),
+        "up_to_here": F.sum("row_count").over(week.orderBy("risk_score")),
+    }
+    return (
+        counts.withColumns(ranks)
+        .withColumn("percent_level", F.explode(F.lit(list(levels))))
+        .where(100 * F.col("up_to_here") >= F.col("percent_level") * F.col("scored_rows"))
+        .groupBy("registration_week", "percent_level", "scored_rows")
+        .agg(F.min("risk_score").alias("risk_score"))
     )
 
 
@@ -92,11 +87,12 @@ def daily_queue(scores: DataFrame, length: int) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so a day's task sees only each partition's best.
     """
-    position = "row_number() OVER (PARTITION BY registration_day ORDER BY risk_score DESC, user_id)"
+    by_risk = Window.partitionBy("registration_day").orderBy(F.desc("risk_score"), "user_id")
     return (
-        scores.where("is_softblocked_tf = 0")
+        scores.where(F.col(LABEL) == 0)
         .groupBy("registration_day", "user_id")
-        .agg(*aggregates(risk_score="max(risk_score)"))
-        .selectExpr("registration_day", f"{position} AS queue_position", "user_id", "risk_score")
-        .where(f"queue_position <= {length}")
+        .agg(F.max("risk_score").alias("risk_score"))
+        .withColumn("queue_position", F.row_number().over(by_risk))
+        .where(F.col("queue_position") <= length)
+        .select("registration_day", "queue_position", "user_id", "risk_score")
     )

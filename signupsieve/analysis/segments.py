@@ -2,115 +2,128 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from signupsieve.functions import mail, user_agent
+from signupsieve.functions import mail, text, user_agent
+from signupsieve.functions.conditions import holds
 from signupsieve.functions.ratios import percent, ratio
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.operators.unions import stacked
+from signupsieve.scoring.base import LABEL
 from signupsieve.scoring.catalogue import LISTED_COLUMNS
+from signupsieve.scoring.lists import entries_of
 from signupsieve.sources.scratch import materialize
 
 WATCHLISTS = ("risky_zip", "risky_first_name", "risky_email_nums")
-_USER_COUNTS = {"users": "count(*)", "blocked_users": "count_if(is_blocked)"}
+
+
+def _user_counts() -> list[Column]:
+    """Aggregates over rows of which each is one user of its group."""
+    users, blocked = F.count("user_id"), F.count_if("is_blocked")
+    return [
+        users.alias("users"),
+        blocked.alias("blocked_users"),
+        ratio(blocked, users).alias("block_rate"),
+    ]
 
 
 def state_hour_rates(base: DataFrame) -> DataFrame:
     """Fraud rate per state and hour, and its ``lift`` over all rows, with or without a state."""
-    cells = base.groupBy("state_name", "registration_hour").agg(
-        *aggregates(total_count="count(*)", softblocked="sum(is_softblocked_tf)")
+    # This window holds one row per state and hour.
+    overall = Window.partitionBy()
+    rate = percent(F.col("softblocked"), F.col("total_count"))
+    overall_rate = percent(F.sum("softblocked").over(overall), F.sum("total_count").over(overall))
+    return (
+        base.groupBy("state_name", "registration_hour")
+        .agg(F.count("*").alias("total_count"), F.sum(LABEL).alias("softblocked"))
+        .withColumns({"is_softblocked_rate": rate, "lift": ratio(rate, overall_rate)})
+        .where(F.col("state_name").isNotNull())
     )
-    rate = percent("softblocked", "total_count")
-    overall = percent("sum(softblocked) OVER ()", "sum(total_count) OVER ()")
-    rated = cells.selectExpr("*", *named(is_softblocked_rate=rate, lift=ratio(rate, overall)))
-    return rated.where("state_name IS NOT NULL")
 
 
 def domain_profile(labelled: DataFrame, domain_list: DataFrame, rule_lists: DataFrame) -> DataFrame:
     """Users and fraud rate of every normalised mail domain, and whether the lists know it."""
 
-    def known(rows: DataFrame, column: str, mark: str) -> DataFrame:
-        names = rows.selectExpr(f"{mail.normal_domain(column)} AS email_domain").distinct()
-        return names.selectExpr("*", f"true AS {mark}")
+    def domain_of(name: Column) -> Column:
+        return mail.normal_domain(name).alias("email_domain")
 
-    disposable = rule_lists.where("list_name = 'disposable_domain'")
-    domain = mail.normal_domain(mail.after_at_sign("username"))
+    host = text.after(F.col("username"), "@")
+    users = (
+        labelled.where(F.trim(host) != "")
+        .groupBy(domain_of(host), "user_id", "is_blocked")
+        .agg(F.min("event_timestamp").alias("first_seen"))
+    )
+    listed = domain_list.select(domain_of(F.col("domain")), F.lit(True).alias("listed"))
+    disposable = entries_of(rule_lists, "disposable_domain").select(
+        domain_of(F.col("entry")), F.lit(True).alias("disposable")
+    )
     return (
-        labelled.selectExpr("*", f"{domain} AS email_domain")
-        .where("email_domain <> ''")
-        .groupBy("email_domain", "user_id", "is_blocked")
-        .agg(*aggregates(first_seen="min(event_timestamp)"))
+        stacked(users, listed, disposable)
         .groupBy("email_domain")
-        .agg(*aggregates(**_USER_COUNTS, first_seen="min(first_seen)"))
-        .join(known(domain_list, "domain", "listed"), "email_domain", "left")
-        .join(known(disposable, "entry", "disposable"), "email_domain", "left")
-        .selectExpr(
-            *("email_domain", "users", "blocked_users"),
-            *named(
-                block_rate=ratio("blocked_users", "users"),
-                first_seen="first_seen",
-                is_listed="listed IS TRUE",
-                is_disposable="disposable IS TRUE",
-            ),
+        .agg(
+            *_user_counts(),
+            F.min("first_seen").alias("first_seen"),
+            holds(F.max("listed")).alias("is_listed"),
+            holds(F.max("disposable")).alias("is_disposable"),
         )
+        .where(F.col("users") > 0)
     )
 
 
 def client_rates(labelled: DataFrame, app_token: str) -> DataFrame:
     """Distinct, blocked and emulator users per app version, per system and in all."""
-    fields = user_agent.client_fields("user_agent", app_token)
-    clients = labelled.selectExpr(
-        "user_id",
-        "is_blocked",
-        *named(
-            system=fields["os_type"],
-            version=fields["app_version"],
-            is_emulator=user_agent.is_emulator("user_agent"),
-        ),
+    agent = F.col("user_agent")
+    clients = labelled.withColumns(
+        {**user_agent.client_fields(agent, app_token), "is_emulator": user_agent.is_emulator(agent)}
+    )
+    user, client = ("user_id", "is_blocked"), ("os_type", "app_version")
+    grain = (
+        F.when(F.grouping("os_type") == 1, "all")
+        .when(F.grouping("app_version") == 1, "system")
+        .otherwise("version")
     )
-    group = ("grain", "os_type", "app_version")
-    grains = "stack(3, 'version', system, version, 'system', system, NULL, 'all', NULL, NULL)"
     return (
-        clients.selectExpr("*", f"{grains} AS ({', '.join(group)})")
-        .groupBy(*group, "user_id", "is_blocked")
-        .agg(*aggregates(is_emulator="max(is_emulator)"))
-        .groupBy(*group)
-        .agg(*aggregates(**_USER_COUNTS, emulator_users="sum(is_emulator)"))
-        .selectExpr("*", f"{ratio('blocked_users', 'users')} AS block_rate")
+        clients.groupingSets([(*user, *client), (*user, "os_type"), user], *user, *client)
+        .agg(grain.alias("grain"), F.max("is_emulator").alias("is_emulator"))
+        .groupBy("grain", *client)
+        .agg(*_user_counts(), F.sum("is_emulator").alias("emulator_users"))
+        .select("grain", *client, "users", "blocked_users", "emulator_users", "block_rate")
     )
 
 
 def watchlist_entries(
     base: DataFrame, rule_lists: DataFrame, min_users: int, min_lift: float
 ) -> DataFrame:
-    """Values for the ``WATCHLISTS`` whose users are blocked at least ``min_lift`` times as often."""
-    entries = ", ".join(f"'{name}', {LISTED_COLUMNS[name]}" for name in WATCHLISTS)
+    """Values for the ``WATCHLISTS`` whose users are blocked ``min_lift`` times as often or more."""
+    entries = [F.col(LISTED_COLUMNS[name]).alias(name) for name in WATCHLISTS]
     # An extra list that everybody is on yields the overall counts in the same pass.
-    listed = f"stack({len(WATCHLISTS) + 1}, {entries}, 'everybody', '*') AS (list_name, entry)"
-    counts = materialize(
-        base.selectExpr(listed, "user_id", "is_softblocked_tf = 1 AS is_blocked")
-        .where("entry <> ''")
+    everybody = F.lit("*").alias("everybody")
+    counts = (
+        base.select("user_id", (F.col(LABEL) == 1).alias("is_blocked"), *entries, everybody)
+        .unpivot(["user_id", "is_blocked"], None, "list_name", "entry")
+        .where(F.col("entry") != "")
         .distinct()
         .groupBy("list_name", "entry")
-        .agg(*aggregates(**_USER_COUNTS)),
-        "entry-counts",
+        .agg(*_user_counts())
     )
-    overall = counts.where("list_name = 'everybody'").first()
-    users, blocked = (overall.users, overall.blocked_users) if overall else (0, 0)
+    counts = materialize(counts, "entry-counts")
+
+    is_overall = F.col("list_name") == "everybody"
+    overall = counts.where(is_overall).first()
+    overall_rate = Fraction(overall.blocked_users, overall.users) if overall else Fraction(0)
     # Whole numbers, so that a lift of exactly the limit is never lost to floating point.
-    limit = Fraction(str(min_lift))
-    reaches_lift = (
-        f"blocked_users * {users * limit.denominator}BD >= users * {blocked * limit.numerator}BD"
-    )
-    known = rule_lists.distinct().selectExpr("*", "true AS known")
+    needed, per = map(Decimal, (overall_rate * Fraction(str(min_lift))).as_integer_ratio())
+    reaches_lift = F.col("blocked_users") * per >= F.col("users") * needed
+
+    known = rule_lists.distinct().withColumn("known", F.lit(True))
     return (
-        counts.where(f"list_name <> 'everybody' AND users >= {min_users}")
-        .where(reaches_lift if blocked else "false")
+        counts.withColumn("lift", ratio(F.col("block_rate"), F.lit(float(overall_rate))))
+        .where(~is_overall & (F.col("users") >= min_users))
+        .where(reaches_lift & F.col("lift").isNotNull())
         .join(known, ["list_name", "entry"], "left")
-        .selectExpr(
-            "* EXCEPT (known)",
-            f"{ratio(ratio('blocked_users', 'users'), ratio(str(blocked), str(users)))} AS lift",
-            "known IS TRUE AS is_listed",
-        )
+        .withColumn("is_listed", holds(F.col("known")))
+        .drop("block_rate", "known")
     )

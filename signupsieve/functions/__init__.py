@@ -1,6 +1 @@
-"""Scalar expressions.
-
-Every function here takes and returns Spark SQL text, ready for ``selectExpr``, ``where`` or
-``expr``. A scored sign-up has over a hundred computed columns, and text reaches the JVM in one
-call per column instead of one per operator.
-"""
+"""Scalar expressions. Each takes columns and returns a column, and none leaves the JVM."""

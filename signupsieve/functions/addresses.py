@@ -1,6 +1,9 @@
 """Network addresses as clients report them."""
 
-from signupsieve.functions.sql import literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signupsieve.functions.text import piece
 
 UNKNOWN_ADDRESS = "0.0.0.0"
 # What the tracking writes when it has no address.
@@ -12,31 +15,30 @@ _IPV4 = f"{_OCTET}(?:[.]{_OCTET}){{3}}"
 _PREFIX_LENGTH = "(?:3[0-2]|[0-2]?[0-9])"
 
 
-def cleaned(address: str) -> str:
+def cleaned(address: Column) -> Column:
     """The address, with nulls and the marks for a missing one turned into ``0.0.0.0``."""
-    is_missing = f"{address} IS NULL OR {one_of(address, MISSING_MARKS)}"
-    return f"IF({is_missing}, {literal(UNKNOWN_ADDRESS)}, {address})"
+    is_missing = address.isNull() | address.isin(*MISSING_MARKS)
+    return F.when(is_missing, UNKNOWN_ADDRESS).otherwise(address)
 
 
-def is_real(address: str) -> str:
+def is_real(address: Column) -> Column:
     """Whether the value is no placeholder; null for null."""
-    return f"NOT {one_of(address, PLACEHOLDER_ADDRESSES)}"
+    return ~address.isin(*PLACEHOLDER_ADDRESSES)
 
 
-def is_ipv4(address: str) -> str:
+def is_ipv4(address: Column) -> Column:
     """Whether the text is exactly four dotted decimal numbers of at most 255."""
-    return rf"({address} RLIKE r'\A{_IPV4}\z')"
+    return address.rlike(rf"\A{_IPV4}\z")
 
 
-def is_ipv4_network(network: str) -> str:
+def is_ipv4_network(network: Column) -> Column:
     """Whether the text is an IPv4 address, with or without a prefix length of at most 32."""
-    return rf"({network} RLIKE r'\A{_IPV4}(?:/{_PREFIX_LENGTH})?\z')"
+    return network.rlike(rf"\A{_IPV4}(?:/{_PREFIX_LENGTH})?\z")
 
 
-def ipv4_number(address: str) -> str:
+def ipv4_number(address: Column) -> Column:
     """An IPv4 address as a 32-bit number; null for any other text."""
-    octets = " + ".join(
-        f"shiftleft(try_cast(split_part({address}, '.', {place}) AS BIGINT), {32 - 8 * place})"
-        for place in (1, 2, 3, 4)
-    )
-    return f"IF({is_ipv4(address)}, {octets}, NULL)"
+    number = F.lit(0)
+    for place in range(4):
+        number = number * 256 + piece(address, ".", place).try_cast("bigint")
+    return F.when(is_ipv4(address), number)

@@ -3,52 +3,70 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signupsieve.functions.ratios import quotient
+
 # Edges of the bands of the closing report.
 REPORT_EDGES = (-100, -50, *range(0, 200, 25), *range(200, 1051, 50), 2000)
 
 
-def _up_to_multiple(number: str, step: int) -> str:
-    """A whole number of at least 0, raised to the next multiple of the step."""
-    return f"INT(({number} + {step - 1}) DIV {step} * {step})"
+def _up_to_multiple(number: Column, step: int) -> Column:
+    return (F.ceil(number / step) * step).cast("int")
 
 
-def bot_score_bucket(bot_score: str) -> str:
+def bot_score_bucket(bot_score: Column) -> Column:
     """The firewall's score in steps of five, 5 to 95; 100 for anything else, null included."""
-    bucket = f"greatest({_up_to_multiple(bot_score, 5)}, 5)"
-    return f"IF({bot_score} BETWEEN 0 AND 95, {bucket}, 100)"
+    return (
+        F.when(bot_score == 0, 5)
+        .when(bot_score.between(1, 95), _up_to_multiple(bot_score, 5))
+        .otherwise(100)
+    )
 
 
-def handle_length_bin(length: str) -> str:
+def handle_length_bin(length: Column) -> Column:
     """10, 15 or 20 for lengths up to these, 21 for longer handles and 0 without a handle."""
-    return f"IF({length} IS NULL, 0, least(greatest({_up_to_multiple(length, 5)}, 10), 21))"
+    return (
+        F.when(length.isNull(), 0)
+        .when(length <= 10, 10)
+        .when(length <= 20, _up_to_multiple(length, 5))
+        .otherwise(21)
+    )
 
 
-def score_band(score: str) -> str:
+def score_band(score: Column) -> Column:
     """The upper end of a score's 25-point band, from -50 to 501.
 
     Scores from -50 to -26 have no band, and the later layers leave them alone.
     """
     return (
-        f"CASE WHEN {score} > 500 THEN 501"
-        f" WHEN {score} >= -25 THEN {_up_to_multiple(f'greatest({score}, 0)', 25)}"
-        f" WHEN {score} < -50 THEN -50 END"
+        F.when(score > 500, 501)
+        .when(score > 0, _up_to_multiple(score, 25))
+        .when(score >= -25, 0)
+        .when(score < -50, -50)
     )
 
 
-def score_band_name(band: str) -> str:
+def score_band_name(band: Column) -> Column:
     """The name of a band that ``score_band`` gave, such as ``26-50``."""
     return (
-        f"CASE {band} WHEN -50 THEN 'lt-50' WHEN 0 THEN '0-n25' WHEN 25 THEN '0-25'"
-        f" WHEN 501 THEN 'gt501' ELSE concat({band} - 24, '-', {band}) END"
+        F.when(band == -50, "lt-50")
+        .when(band == 0, "0-n25")
+        .when(band == 25, "0-25")
+        .when(band == 501, "gt501")
+        .otherwise(F.concat(band - 24, F.lit("-"), band))
     )
 
 
-def lower_edge(value: str, edges: Sequence[int] = REPORT_EDGES) -> str:
+def lower_edge(value: Column, edges: Sequence[int] = REPORT_EDGES) -> Column:
     """Lower edge of the band ``(lower, upper]`` that holds the value; null outside all bands."""
-    bands = " ".join(f"WHEN {value} <= {upper} THEN {lower}" for lower, upper in pairwise(edges))
-    return f"CASE WHEN {value} <= {edges[0]} THEN NULL {bands} END"
+    band = F.when(value <= edges[0], None)
+    for lower, upper in pairwise(edges):
+        band = band.when(value <= upper, lower)
+    return band
 
 
-def toward_zero(number: str, step: int) -> str:
+def toward_zero(number: Column, step: int) -> Column:
     """The number cut toward zero to a multiple of the step: with step 10, -7 gives 0."""
-    return f"(BIGINT({number}) DIV {step} * {step})"
+    return quotient(number.cast("bigint"), step) * step

@@ -1,36 +1,51 @@
 """Calendar fields in UTC, whatever the time zone of the session."""
 
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HOUR_SECONDS = 3600
+DAY_SECONDS = 24 * HOUR_SECONDS
+
 SECOND_MICROS = 1_000_000
 MINUTE_MICROS = 60 * SECOND_MICROS
-HOUR_MICROS = 60 * MINUTE_MICROS
-DAY_MICROS = 24 * HOUR_MICROS
+HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
+DAY_MICROS = DAY_SECONDS * SECOND_MICROS
+
+
+def instant(moment: datetime) -> Column:
+    """The moment as a constant. Without a time zone it would depend on the machine."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} needs a time zone")
+    return F.lit(moment)
 
 
-def period_number(instant: str, seconds: int) -> str:
-    """Number of the period of the given length that holds the instant, counted from 1970."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
+def period_number(time: Column, seconds: int) -> Column:
+    """Number of the period of the given length that holds the time, counted from 1970."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def utc_day(instant: str) -> str:
-    """The UTC date of the instant."""
-    return f"date_from_unix_date(INT({period_number(instant, 86400)}))"
+def utc_day(time: Column) -> Column:
+    """The UTC date of the time."""
+    return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
-    """The UTC hour of the instant, 0 to 23."""
-    return f"INT(pmod({period_number(instant, 3600)}, 24))"
+def utc_hour(time: Column) -> Column:
+    """The UTC hour of the time, 0 to 23."""
+    return F.pmod(period_number(time, HOUR_SECONDS), F.lit(24)).cast("int")
 
 
-def end_of_hour(instant: str) -> str:
-    """The first full hour strictly after the instant."""
-    return f"timestamp_seconds(({period_number(instant, 3600)} + 1) * 3600)"
+def end_of_hour(time: Column) -> Column:
+    """The first full hour strictly after the time."""
+    return F.timestamp_seconds((period_number(time, HOUR_SECONDS) + 1) * HOUR_SECONDS)
 
 
-def week_start(day: str) -> str:
+def week_start(day: Column) -> Column:
     """The Sunday on or before the date. Spark's own weeks start on Monday."""
-    return f"date_sub(next_day({day}, 'SUN'), 7)"
+    return F.date_sub(F.next_day(day, "SUN"), 7)
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from start to end; negative if the end comes first."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)

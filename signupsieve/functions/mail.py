@@ -1,43 +1,51 @@
 """Parts of a mail address. Nothing is trimmed or case-folded unless a function says so."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signupsieve.functions.conditions import any_of
 from signupsieve.functions.text import ascii_lower
 
+# Dots that no valid address has, and the usual slips for ".com".
+STRAY_DOTS = ("..", ".@", "@.")
+MISTYPED_ENDINGS = (".cm", ".co")
 
-def handle(address: str) -> str:
-    """The leading run of ASCII letters, digits and ``_ . + -``; null if it is empty."""
-    return f"regexp_substr({address}, '^[a-zA-Z0-9_.+-]+')"
 
+def handle(address: Column) -> Column:
+    """The leading run of ASCII letters, digits and ``_ . + -``; null if it is empty."""
+    return F.regexp_substr(address, F.lit("^[a-zA-Z0-9_.+-]+"))
 
-def domain(address: str) -> str:
-    """The rest of the line after the first ``@`` that has one; empty without such an ``@``."""
-    return rf"regexp_extract({address}, r'@([^\n]+)', 1)"
 
+def domain(address: Column) -> Column:
+    """The rest of the line after the first ``@`` that has one; empty if there is none.
 
-def after_at_sign(address: str) -> str:
-    """Everything after the first ``@``, line breaks included; empty without an ``@``."""
-    return f"regexp_extract({address}, '(?s)@(.*)', 1)"
+    It is never null, which spares a join on it from matching the pattern again in a null filter.
+    """
+    return F.regexp_extract(F.coalesce(address, F.lit("")), r"@([^\n]+)", 1)
 
 
-def normal_domain(name: str) -> str:
+def normal_domain(name: Column) -> Column:
     """A domain without surrounding spaces and with ASCII letters in lower case."""
-    return ascii_lower(f"trim({name})")
+    return ascii_lower(F.trim(name))
 
 
-def top_level_domain(address: str) -> str:
+def top_level_domain(address: Column) -> Column:
     """The text from the last dot on, wherever that dot stands; null without a dot."""
-    return f"IF(contains({address}, '.'), '.' || substring_index({address}, '.', -1), NULL)"
+    return F.when(address.contains("."), F.concat(F.lit("."), F.substring_index(address, ".", -1)))
 
 
-def digit_runs(address: str) -> str:
+def digit_runs(address: Column) -> Column:
     """All runs of ASCII digits, joined by commas: ``ab12cd34@x`` gives ``12,34``."""
-    return f"array_join(regexp_extract_all({address}, '[0-9]+', 0), ',')"
+    return F.array_join(F.regexp_extract_all(address, F.lit("[0-9]+"), 0), ",")
 
 
-def looks_invalid(address: str, its_handle: str, its_domain: str) -> str:
+def looks_invalid(address: Column, its_handle: Column, its_domain: Column) -> Column:
     """Whether an address is a plus alias, is malformed, or has a likely mistyping of ``.com``."""
+    has_one_at_sign = address.contains("@") & (F.substring_index(address, "@", 2) == address)
+    has_dotted_host = F.substring_index(address, "@", -1).contains(".")
     return (
-        f"(contains({its_handle}, '+')"
-        f" OR {address} NOT RLIKE '@[^.]*[.]'"
-        f" OR {address} RLIKE '[.][.@]|@[.]|@[^@]*@'"
-        f" OR right({its_domain}, 3) IN ('.cm', '.co'))"
+        its_handle.contains("+")
+        | ~(has_one_at_sign & has_dotted_host)
+        | any_of(address.contains(dots) for dots in STRAY_DOTS)
+        | any_of(its_domain.endswith(ending) for ending in MISTYPED_ENDINGS)
     )

@@ -1,21 +1,29 @@
-"""Ratios with a stated result for a zero divisor."""
+"""Division, with a stated result for a zero divisor."""
 
+import math
 
-def ratio(part: str, whole: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ratio(part: Column, whole: Column) -> Column:
     """Part over whole as a fraction; null if the whole is zero or either is null."""
-    return f"try_divide(DOUBLE({part}), DOUBLE({whole}))"
+    return F.try_divide(part, whole)
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """Part over whole in percent. Multiplying first keeps whole percentages exact."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(100 * part, whole)
 
 
-def relative_change(value: str, previous: str) -> str:
+def relative_change(value: Column, previous: Column) -> Column:
     """Growth of a value that is never negative.
 
     Growth from zero is positive infinity; from zero to zero, or with a null, it is null.
     """
-    return (
-        f"IF({previous} = 0 AND {value} > 0, DOUBLE('Infinity'), {ratio(value, previous)} - 1)"
-    )
+    return F.when((previous == 0) & (value > 0), math.inf).otherwise(ratio(value, previous) - 1)
+
+
+def quotient(number: Column, divisor: int) -> Column:
+    """A whole number divided and cut toward zero, without a detour through floating point."""
+    return F.call_function("div", number, F.lit(divisor))

@@ -1,27 +1,48 @@
 """Lenient readers of raw text: malformed input gives null and never fails a job."""
 
-from signupsieve.functions.sql import literal
+import re
+import string
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_user_id(text: str) -> str:
+
+def is_user_id(text: Column) -> Column:
     """Whether text is a 64-bit id. Surrounding spaces, a sign and leading zeros are accepted."""
-    return rf"({text} RLIKE r'\A *[+-]?[0-9]+ *\z' AND try_cast({text} AS BIGINT) IS NOT NULL)"
+    return text.rlike(r"\A *[+-]?[0-9]+ *\z") & as_user_id(text).isNotNull()
 
 
-def as_user_id(text: str) -> str:
+def as_user_id(text: Column) -> Column:
     """The id that a text spells, if ``is_user_id`` holds for it."""
-    return f"try_cast({text} AS BIGINT)"
+    return text.try_cast("bigint")
+
+
+def length_or_zero(text: Column) -> Column:
+    """The number of characters; 0 for null."""
+    return F.coalesce(F.length(text), F.lit(0))
 
 
-def piece(text: str, delimiter: str, index: int) -> str:
-    """Piece number ``index``, from 0, of the text cut at every delimiter; null if it has none."""
-    cut = literal(delimiter)
+def piece(text: Column, delimiter: str, index: int) -> Column:
+    """Piece number ``index``, from 0, of the text cut at every delimiter; null if it has none.
+
+    ``split`` compiles a pattern for every row. ``substring_index`` only compares bytes, and finds
+    the same cuts unless two delimiters can overlap.
+    """
+    if any(delimiter.startswith(delimiter[start:]) for start in range(1, len(delimiter))):
+        return F.get(F.split(text, re.escape(delimiter)), index)
+    through_piece = F.substring_index(text, delimiter, index + 1)
     if index == 0:
-        return f"substring_index({text}, {cut}, 1)"
-    has_piece = f"substring_index({text}, {cut}, {index}) <> {text}"
-    return f"IF({has_piece}, split_part({text}, {cut}, {index + 1}), NULL)"
+        return through_piece
+    has_piece = F.substring_index(text, delimiter, index) != text
+    return F.when(has_piece, F.substring_index(through_piece, delimiter, -1))
+
+
+def after(text: Column, delimiter: str) -> Column:
+    """Everything after the first delimiter; null without one."""
+    start = F.instr(text, delimiter) + len(delimiter)
+    return F.when(text.contains(delimiter), F.substr(text, start))
 
 
-def ascii_lower(text: str) -> str:
+def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and all other letters as they are."""
-    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -1,13 +1,16 @@
 """Fields of an app's user agent: ``App/7.1.0 (build: 62100; iPhone12,1; iOS 14.6; en_US)``."""
 
-from signupsieve.functions.sql import flag
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from signupsieve.functions.conditions import any_of, flag
 from signupsieve.functions.text import piece
 
-# Android emulators, as they name themselves in a lower-cased user agent.
-EMULATOR_NAMES = ("blue.?stack", "nox", "memu", "android.?studio")
+# Android emulators. In a user agent, any one character or none stands between the words.
+EMULATOR_NAMES = ("blue stack", "nox", "memu", "android studio")
 
 
-def client_fields(agent: str, app_token: str) -> dict[str, str]:
+def client_fields(agent: Column, app_token: str) -> dict[str, Column]:
     """App, device, system and language fields by name; null where the agent lacks them."""
     app_part = piece(agent, app_token, 1)
     device, system, locale = (piece(app_part, "; ", index) for index in (1, 2, 3))
@@ -15,7 +18,7 @@ def client_fields(agent: str, app_token: str) -> dict[str, str]:
         "app_version": piece(app_part, " ", 0),
         "app_build": piece(piece(agent, "build: ", 1), ";", 0),
         "device_type": device,
-        "iphone_type": f"replace({piece(device, 'iPhone', 1)}, ',', '.')",
+        "iphone_type": F.replace(piece(device, "iPhone", 1), F.lit(","), F.lit(".")),
         "os": system,
         "os_type": piece(system, " ", 0),
         "os_version": piece(system, " ", 1),
@@ -23,11 +26,20 @@ def client_fields(agent: str, app_token: str) -> dict[str, str]:
     }
 
 
-def product(agent: str) -> str:
+def product(agent: Column) -> Column:
     """The text before the first opening bracket."""
     return piece(agent, "(", 0)
 
 
-def is_emulator(agent: str) -> str:
-    """1 if the agent names an emulator, else 0."""
-    return flag(f"lower({agent}) RLIKE '(?s){'|'.join(EMULATOR_NAMES)}'")
+def is_emulator(agent: Column) -> Column:
+    """1 if the agent names an emulator, else 0.
+
+    A plain search for a name's last word keeps nearly all rows away from the slower pattern.
+    """
+    lowered = F.lower(agent)
+    return flag(
+        any_of(
+            lowered.contains(words[-1]) & lowered.rlike("(?s)" + ".?".join(words))
+            for words in map(str.split, EMULATOR_NAMES)
+        )
+    )

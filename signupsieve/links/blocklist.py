@@ -1,67 +1,62 @@
-"""Checking addresses against lists of single addresses and whole networks."""
+"""Checking addresses against lists of single addresses and whole networks.
+
+Rather than by a range join, an address is looked up by equality under a few fixed prefix lengths.
+A network whose own length is not among them is cut into blocks of the next longer one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.functions.text import piece
+
+# No key covers more than 65,536 addresses, so a network such as 0.0.0.0/0 cannot draw them all into
+# one task. A network narrower than the first length makes at most eight blocks.
+KEY_LENGTHS = (16, 20, 24, 28, 32)
+
 
-# Wider networks are cut into blocks of this prefix length, so no join key covers more than 65,536
-# addresses, and a network such as 0.0.0.0/0 cannot draw them all into one task.
-SHORTEST_KEY = 16
+def _leading_bits(number: Column, count: Column) -> Column:
+    return F.call_function("shiftright", number, 32 - count)
 
 
 def _network_blocks(blocklist: DataFrame) -> DataFrame:
     """The usable entries as ``feed``, ``prefix`` and blocks given by ``key_length`` and ``key``."""
-    networks = (
-        blocklist.where(addresses.is_ipv4_network("network"))
-        .selectExpr(
-            "feed",
-            "coalesce(try_cast(split_part(network, '/', 2) AS INT), 32) AS prefix",
-            "substring_index(network, '/', 1) AS address",
-        )
-        .selectExpr(
-            "feed",
-            "prefix",
-            f"greatest(prefix, {SHORTEST_KEY}) AS key_length",
-            f"shiftright({addresses.ipv4_number('address')}, 32 - prefix) AS bits",
-        )
+    network, prefix = F.col("network"), F.col("prefix")
+    bits = _leading_bits(addresses.ipv4_number(piece(network, "/", 0)), prefix)
+    key_length = F.coalesce(*(F.when(prefix <= length, length) for length in KEY_LENGTHS))
+    blocks = F.pow(2, F.col("key_length") - prefix).cast("bigint")
+    first = F.col("bits") * blocks
+    return (
+        blocklist.where(addresses.is_ipv4_network(network))
+        .withColumn("prefix", F.coalesce(piece(network, "/", 1).try_cast("int"), F.lit(32)))
+        .select("feed", "prefix", bits.alias("bits"), key_length.alias("key_length"))
         .distinct()
+        .withColumn("key", F.explode(F.sequence(first, first + blocks - 1)))
     )
-    first, beyond = (f"shiftleft({bits}, key_length - prefix)" for bits in ("bits", "bits + 1"))
-    return networks.selectExpr("*", f"explode(sequence({first}, {beyond} - 1)) AS key")
 
 
 def check_addresses(seen: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """For each distinct ``ip_address``, how many listed networks and feeds cover it.
-
-    Rather than a range join, an address is looked up by equality under each key length that
-    occurs, of which there are at most 17. Only one network of each prefix length can cover it.
-    """
-    blocks = _network_blocks(blocklist)
-    lengths = [row.key_length for row in blocks.select("key_length").distinct().collect()]
-    distinct = seen.select("ip_address").where("ip_address IS NOT NULL").distinct()
+    """For each distinct ``ip_address``, how many listed networks and feeds cover it."""
+    address = F.col("ip_address")
+    distinct = seen.select(address).where(address.isNotNull()).distinct()
+    # Only one network of each prefix length can cover an address.
+    lengths_seen = F.bit_or(F.pow(2, "prefix").cast("bigint"))
     matches = (
-        distinct.selectExpr("*", f"{addresses.ipv4_number('ip_address')} AS number")
-        .selectExpr("*", f"explode(array({', '.join(map(str, lengths or [32]))})) AS key_length")
-        .selectExpr("ip_address", "key_length", "shiftright(number, 32 - key_length) AS key")
-        .join(blocks, ["key_length", "key"])
-        .groupBy("ip_address")
+        distinct.withColumn("number", addresses.ipv4_number(address))
+        .withColumn("key_length", F.explode(F.lit(list(KEY_LENGTHS))))
+        .withColumn("key", _leading_bits(F.col("number"), F.col("key_length")))
+        .join(_network_blocks(blocklist), ["key", "key_length"])
+        .groupBy(address)
         .agg(
-            *aggregates(
-                networks="bit_count(bit_or(shiftleft(1L, prefix)))",
-                feeds="count(DISTINCT feed)",
-                longest_prefix="max(prefix)",
-            )
+            F.bit_count(lengths_seen).cast("bigint").alias("matched_networks"),
+            F.count_distinct("feed").alias("matched_feeds"),
+            F.max("prefix").alias("longest_prefix"),
         )
     )
-    return distinct.join(matches, "ip_address", "left").selectExpr(
-        "ip_address",
-        *named(
-            is_ipv4=addresses.is_ipv4("ip_address"),
-            matched_networks="coalesce(networks, 0L)",
-            matched_feeds="coalesce(feeds, 0L)",
-        ),
-        "longest_prefix",
+    return (
+        distinct.withColumn("is_ipv4", addresses.is_ipv4(address))
+        .join(matches, "ip_address", "left")
+        .fillna(0, ["matched_networks", "matched_feeds"])
     )

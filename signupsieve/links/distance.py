@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates
 from signupsieve.links.rings import ring_labels
 from signupsieve.links.uses import LINK
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
+from signupsieve.operators.partitioning import shuffle_partitions
+from signupsieve.operators.unions import stacked
 from signupsieve.sources.scratch import materialize
 
 # A ring with more memberships than this is too large to be searched inside one task.
@@ -53,9 +54,8 @@ def _search_in_tasks(rings: DataFrame, hops: int, batches: int) -> DataFrame:
         found = [dict(zip(schema.names, entry)) for entry in queue[len(frontier) :]]
         return pa.Table.from_pylist(found, schema)
 
-    batched = rings.selectExpr(
-        *LINK, "user_id", "nearest_user", f"pmod(xxhash64(component), {batches}) AS batch"
-    )
+    batch = F.pmod(F.xxhash64("component"), F.lit(batches))
+    batched = rings.select(*LINK, "user_id", "nearest_user", batch.alias("batch"))
     return batched.groupBy("batch").applyInArrow(
         search, "user_id BIGINT, hops INT, nearest_user BIGINT"
     )
@@ -63,10 +63,10 @@ def _search_in_tasks(rings: DataFrame, hops: int, batches: int) -> DataFrame:
 
 def _advance(members: DataFrame, hot: HotKeys) -> DataFrame:
     """One hop by joins: the frontier leaves the table, and its neighbours become the frontier."""
-    nearest = aggregates(nearest_user="min(nearest_user)")
-    waiting = members.where("nearest_user IS NULL").selectExpr(*LINK, "user_id")
-    touched = members.where("nearest_user IS NOT NULL").groupBy(*LINK).agg(*nearest)
-    reached = hot.join(waiting, touched, LINK, "inner").groupBy("user_id").agg(*nearest)
+    nearest = F.min("nearest_user").alias("nearest_user")
+    waiting = members.where(F.col("nearest_user").isNull()).select(*LINK, "user_id")
+    touched = members.dropna(subset="nearest_user").groupBy(*LINK).agg(nearest)
+    reached = hot.join(waiting, touched, LINK, "inner").groupBy("user_id").agg(nearest)
     return materialize(hot.join(waiting, reached, "user_id"), "frontier")
 
 
@@ -76,8 +76,8 @@ def _with_ring_sizes(members: DataFrame, hot: HotKeys) -> DataFrame:
     sizes = (
         hot.join(members, labels, "user_id", "inner")
         .groupBy("component")
-        .agg(*aggregates(ring_size="count(*)", frontier="count(nearest_user)"))
-        .where("frontier > 0")
+        .agg(F.count("*").alias("ring_size"), F.count("nearest_user").alias("frontier"))
+        .where(F.col("frontier") > 0)
     )
     sized = balanced_join(labels, sizes.drop("frontier"), "component", "inner")
     return materialize(hot.join(members, sized, "user_id", "inner"), "sized-rings")
@@ -93,23 +93,24 @@ def distances(
         sources: The distinct ``user_id`` values to measure from. They come out with 0 hops.
         max_ring: The most memberships of a ring that is searched inside one task.
     """
-    found = [sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_user")]
+    frontier = sources.select("user_id", F.col("user_id").alias("nearest_user"))
+    found = [frontier.select("user_id", F.lit(0).alias("hops"), "nearest_user")]
     hot = HotKeys.find(members, "user_id", LINK)
-    members = hot.join(members, found[0].drop("hops"), "user_id")
+    members = hot.join(members, frontier, "user_id")
+    is_small = F.col("ring_size") <= max_ring
     hops = 0
     while True:
         sized = _with_ring_sizes(members, hot)
-        is_small = f"ring_size <= {max_ring}"
-        small, total = sized.agg(*aggregates(small=f"count_if({is_small})", all="count(*)")).first()
-        batches = max(math.ceil(small / max_ring), hot.slices)
+        small, total = sized.agg(F.count_if(is_small), F.count("*")).first()
+        batches = max(math.ceil(small / max_ring), shuffle_partitions(sized.sparkSession))
         found.append(_search_in_tasks(sized.where(is_small), hops, batches))
         if small == total:
-            return reduce(DataFrame.unionByName, found)
+            return stacked(*found)
 
-        members = sized.where(f"NOT {is_small}")
+        members = sized.where(~is_small)
         for _ in range(_HOPS_BETWEEN_SPLITS):
             members, hops = _advance(members, hot), hops + 1
-            frontier = members.where("nearest_user IS NOT NULL")
-            found.append(frontier.selectExpr("user_id", f"{hops} AS hops", "nearest_user").distinct())
-        hubs = members.groupBy(*LINK).agg(*aggregates(hub="min(user_id)"))
+            frontier = members.select("user_id", "nearest_user").dropna().distinct()
+            found.append(frontier.withColumn("hops", F.lit(hops)))
+        hubs = members.groupBy(*LINK).agg(F.min("user_id").alias("hub"))
         members = materialize(hot.join(members, hubs, LINK), "memberships")

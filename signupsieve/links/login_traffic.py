@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses
-from signupsieve.functions.sql import aggregates, literal
 from signupsieve.operators.hot_keys import HotKeys
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 
 # 2^12 registers give a standard error of 1.6 percent. Small sketches stay small and nearly exact.
@@ -23,35 +24,39 @@ def fraud_address_logins(
     """Login counts of the users who are not softblocked but have logged in from a fraud address."""
     logins = evidence.successful_logins(logins)
     per_address = logins.groupBy("user_id", "ip_address").agg(
-        *aggregates(logins="count(DISTINCT event_timestamp)", first_at="min(event_timestamp)")
+        F.count_distinct("event_timestamp").alias("logins"),
+        F.min("event_timestamp").alias("first_at"),
     )
-    fraud = fraud_addresses.where(addresses.is_real("ip_address")).selectExpr("*", "true AS fraud")
-    per_user = (
-        HotKeys.find(logins, "ip_address")
-        .join(per_address, fraud, "ip_address")
-        .unionByName(
-            evidence.softblockings(softblocks).selectExpr("user_id", "true AS softblocked"),
-            allowMissingColumns=True,
-        )
+    real = fraud_addresses.where(addresses.is_real(F.col("ip_address")))
+    marked = HotKeys.find(logins, "ip_address").join(
+        per_address, real.withColumn("is_fraud", F.lit(True)), "ip_address"
+    )
+    blocks = evidence.softblockings(softblocks).withColumnRenamed("event_timestamp", "blocked_at")
+    is_fraud = F.col("is_fraud")
+    return (
+        stacked(marked, blocks)
         .groupBy("user_id")
         .agg(
-            *aggregates(
-                all_logins="sum(logins)",
-                fraud_logins="sum(logins) FILTER (WHERE fraud)",
-                fraud_addresses="count(fraud)",
-                first_fraud_login_at="min(first_at) FILTER (WHERE fraud)",
-                softblocks="count(softblocked)",
-            )
+            F.sum("logins").alias("all_logins"),
+            F.sum(F.when(is_fraud, F.col("logins"))).alias("fraud_logins"),
+            F.count(is_fraud).alias("fraud_addresses"),
+            F.min(F.when(is_fraud, F.col("first_at"))).alias("first_fraud_login_at"),
+            F.count("blocked_at").alias("softblocks"),
         )
+        .where((F.col("fraud_addresses") > 0) & (F.col("softblocks") == 0))
+        .drop("softblocks")
     )
-    return per_user.where("fraud_addresses > 0 AND softblocks = 0").drop("softblocks")
 
 
 def estimated_accounts(logins: DataFrame) -> DataFrame:
     """About how many distinct users log in from each address, by HyperLogLog sketches."""
-    accounts = f"hll_sketch_estimate(hll_sketch_agg(user_id, {_ACCOUNT_SKETCH_BITS}))"
-    from_addresses = evidence.successful_logins(logins).where("ip_address IS NOT NULL")
-    return from_addresses.groupBy("ip_address").agg(*aggregates(accounts=accounts))
+    accounts = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _ACCOUNT_SKETCH_BITS))
+    return (
+        evidence.successful_logins(logins)
+        .where(F.col("ip_address").isNotNull())
+        .groupBy("ip_address")
+        .agg(accounts.alias("accounts"))
+    )
 
 
 def heavy_addresses(logins: DataFrame, share: float) -> DataFrame:
@@ -63,20 +68,21 @@ def heavy_addresses(logins: DataFrame, share: float) -> DataFrame:
     addresses can lie above that, so no more need to meet the total.
     """
     tracked, most = math.ceil(60 / share), math.ceil(1.25 / share)
-    frequent = f"approx_top_k(ip_address, {tracked}, {tracked})"
+    address, count = F.col("ip_address"), F.col("login_count")
+    frequent = F.call_function("approx_top_k", address, F.lit(tracked), F.lit(tracked))
     # The total travels along as the count of a null address.
-    total = "array(struct(NULL AS item, count(*) AS count))"
+    total = F.array(F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
     return (
         evidence.successful_logins(logins)
-        .where("ip_address IS NOT NULL AND event_timestamp IS NOT NULL")
-        .selectExpr("ip_address", f"spark_partition_id() % {_SKETCHES} AS sketch")
+        .where(address.isNotNull() & F.col("event_timestamp").isNotNull())
+        .select(address, (F.spark_partition_id() % _SKETCHES).alias("sketch"))
         .groupBy("sketch")
-        .agg(*aggregates(counts=f"concat({frequent}, {total})"))
-        .selectExpr("inline(counts) AS (ip_address, logins)")
-        .groupBy("ip_address")
-        .agg(*aggregates(login_count="sum(logins)"))
-        .orderBy("login_count", ascending=False)
+        .agg(F.concat(frequent, total).alias("counts"))
+        .select(F.inline("counts").alias("ip_address", "logins"))
+        .groupBy(address)
+        .agg(F.sum("logins").alias("login_count"))
+        .orderBy(count.desc())
         .limit(most + 1)
-        .selectExpr("*", "max(IF(ip_address IS NULL, login_count, 0)) OVER () AS total_logins")
-        .where(f"ip_address IS NOT NULL AND login_count >= {literal(0.9 * share)} * total_logins")
+        .withColumn("total_logins", F.max(F.when(address.isNull(), count)).over(Window.partitionBy()))
+        .where(address.isNotNull() & (count >= 0.9 * share * F.col("total_logins")))
     )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates, literal
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.sources.scratch import materialize
@@ -13,37 +13,47 @@ OWN_LABEL_WEIGHT = 0.5
 _ITERATIONS_PER_PLAN = 5
 
 
-def propagate_risk(registrations: DataFrame, users: DataFrame, iterations: int) -> DataFrame:
-    """``label`` and ``risk`` for users with ``is_softblocked``.
+def _graph(registrations: DataFrame, labels: DataFrame) -> DataFrame:
+    """``user_id``, ``label`` and a number for the ``link``, for all links of users who share one.
 
-    In each iteration a link takes the mean risk of its users, so a crowded link passes on little,
-    and a user takes half its label and half the mean of its links. A user who shares no link never
-    moves from its label, so only the others are iterated.
+    A user who shares no link never moves from its label, so it needs no iterating.
     """
-    labels = users.selectExpr("user_id", "INT(is_softblocked) AS label")
     uses = link_uses(registrations).drop("event_timestamp")
     hot = HotKeys.find(uses, LINK, "user_id")
     members = uses.distinct()
-    shared = members.groupBy(*LINK).count().where("count > 1")
-    sharers = hot.join(members, shared, LINK, "inner").select("user_id").distinct()
-    graph = materialize(hot.join(members, sharers.join(labels, "user_id"), "user_id", "inner"), "graph")
+    # Writing the numbers down fixes them, whichever tasks have to run again.
+    links = members.groupBy(*LINK).count().withColumn("link", F.monotonically_increasing_id())
+    numbered = hot.join(members, materialize(links, "links"), LINK, "inner")
+    numbered = materialize(numbered.drop(*LINK), "link-users")
+    sharers = numbered.where(F.col("count") > 1).select("user_id").distinct().join(labels, "user_id")
+    return materialize(hot.join(numbered.drop("count"), sharers, "user_id", "inner"), "graph")
+
+
+def propagate_risk(registrations: DataFrame, users: DataFrame, iterations: int) -> DataFrame:
+    """``label`` and ``risk`` for users with ``is_softblocked``.
+
+    In each iteration a link takes the mean risk of its users, so a crowded link passes on little,
+    and a user takes half its label and half the mean of its links. The means are merged with the
+    graph where they were aggregated, and the iterations of a plan share the shuffles of the graph,
+    so each moves only partial sums.
+    """
+    labels = users.select("user_id", F.col("is_softblocked").cast("int").alias("label"))
+    graph = _graph(registrations, labels)
+    hot = HotKeys.find(graph, "link", "user_id")
 
-    own = literal(OWN_LABEL_WEIGHT)
-    edges = graph.drop("label")
-    risks = graph.groupBy("user_id").agg(*aggregates(risk="DOUBLE(max(label))"))
+    mixed = OWN_LABEL_WEIGHT * F.max("label") + (1 - OWN_LABEL_WEIGHT) * F.avg("link_risk")
+    risks = graph.groupBy("user_id").agg(F.max("label").cast("double").alias("risk"))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             risks = materialize(risks, "risks")
         link_risks = (
-            hot.join(edges, risks, "user_id", "inner")
-            .groupBy(*LINK)
-            .agg(*aggregates(link_risk="avg(risk)"))
+            hot.join(graph.drop("label"), risks.hint("merge"), "user_id", "inner")
+            .groupBy("link")
+            .agg(F.avg("risk").alias("link_risk"))
         )
         risks = (
-            hot.join(graph, link_risks, LINK, "inner")
+            hot.join(graph, link_risks.hint("merge"), "link", "inner")
             .groupBy("user_id")
-            .agg(*aggregates(risk=f"{own} * max(label) + (1 - {own}) * avg(link_risk)"))
+            .agg(mixed.alias("risk"))
         )
-    return labels.join(risks, "user_id", "left").selectExpr(
-        "user_id", "label", "coalesce(risk, label) AS risk"
-    )
+    return labels.join(risks, "user_id", "left").withColumn("risk", F.coalesce("risk", "label"))

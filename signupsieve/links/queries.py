@@ -10,13 +10,15 @@ from signupsieve.sources.warehouse import Warehouse
 
 
 def _users(warehouse: Warehouse) -> DataFrame:
-    return rings.users_with_status(warehouse.events("registrations"), warehouse.events("softblocks"))
+    registrations, softblocks = warehouse.events("registrations"), warehouse.events("softblocks")
+    return rings.users_with_status(registrations, softblocks)
 
 
 def point_in_time_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device and address evidence as it stood at each sign-up, free of the user's own block."""
     warehouse = Warehouse(spark, data_dir)
-    return timelines.point_in_time(warehouse.events("registrations"), warehouse.events("softblocks"))
+    registrations, softblocks = warehouse.events("registrations"), warehouse.events("softblocks")
+    return timelines.point_in_time(registrations, softblocks)
 
 
 def signup_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions.addresses import PLACEHOLDER_ADDRESSES
-from signupsieve.functions.sql import aggregates, named, one_of
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.sources.scratch import materialize
 
@@ -22,12 +23,12 @@ def memberships(registrations: DataFrame, max_link_users: int = MAX_LINK_USERS)
     Those are the links that are no placeholder and have from two to ``max_link_users`` users; a
     gateway with more says nothing about them. ``hub`` is the link's smallest user.
     """
-    uses = link_uses(registrations).where(f"NOT {one_of('link_value', PLACEHOLDER_LINKS)}")
+    uses = link_uses(registrations).where(~F.col("link_value").isin(*PLACEHOLDER_LINKS))
     members = uses.drop("event_timestamp").distinct()
     ties = (
         members.groupBy(*LINK)
-        .agg(*aggregates(users="count(*)", hub="min(user_id)"))
-        .where(f"users BETWEEN 2 AND {max_link_users}")
+        .agg(F.count("*").alias("users"), F.min("user_id").alias("hub"))
+        .where(F.col("users").between(2, max_link_users))
         .drop("users")
     )
     return materialize(HotKeys.find(uses, LINK).join(members, ties, LINK, "inner"), "memberships")
@@ -38,30 +39,38 @@ def ring_labels(members: DataFrame) -> DataFrame:
 
     A link's users are tied to its hub only, so n users make n - 1 edges rather than all pairs.
     """
-    edges = members.where("user_id <> hub").selectExpr("user_id AS a", "hub AS b")
+    edges = members.select("user_id", "hub").where(F.col("user_id") != F.col("hub"))
     return materialize(connected_components(edges).withColumnRenamed("node", "user_id"), "rings")
 
 
 def users_with_status(registrations: DataFrame, softblocks: DataFrame) -> DataFrame:
     """Every registered user once, with ``is_softblocked``."""
-    softblocked = evidence.first_time(evidence.softblockings(softblocks), "blocked_at")
-    users = registrations.select("user_id").distinct().join(softblocked, "user_id", "left")
-    return users.selectExpr("user_id", "blocked_at IS NOT NULL AS is_softblocked")
+    events = stacked(
+        registrations.select("user_id", F.col("event_timestamp").alias("registered_at")),
+        evidence.softblockings(softblocks).withColumnRenamed("event_timestamp", "blocked_at"),
+    )
+    return (
+        events.groupBy("user_id")
+        .agg(F.count("registered_at").alias("signups"), F.count("blocked_at").alias("softblocks"))
+        .where(F.col("signups") > 0)
+        .select("user_id", (F.col("softblocks") > 0).alias("is_softblocked"))
+    )
 
 
 def describe_rings(users: DataFrame, labels: DataFrame) -> DataFrame:
     """Each of the ``users_with_status`` with its ring's smallest id, size and softblocked count."""
-    placed = users.join(labels, "user_id", "left")
     rings = (
-        placed.where("component IS NOT NULL")
+        users.join(labels, "user_id")
         .groupBy("component")
-        .agg(*aggregates(first="min(user_id)", size="count(*)", blocked="count_if(is_softblocked)"))
+        .agg(
+            F.min("user_id").alias("first"),
+            F.count("*").alias("size"),
+            F.count_if("is_softblocked").alias("blocked"),
+        )
     )
-    return users.join(balanced_join(labels, rings, "component"), "user_id", "left").selectExpr(
+    return users.join(balanced_join(labels, rings, "component"), "user_id", "left").select(
         "user_id",
-        *named(
-            ring_id="coalesce(first, user_id)",
-            ring_size="coalesce(size, 1)",
-            softblocked_members="coalesce(blocked, INT(is_softblocked))",
-        ),
+        F.coalesce("first", "user_id").alias("ring_id"),
+        F.coalesce("size", F.lit(1)).alias("ring_size"),
+        F.coalesce("blocked", F.col("is_softblocked").cast("int")).alias("softblocked_members"),
     )

@@ -2,62 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from signupsieve.functions.conditions import flag
 from signupsieve.functions.dates import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS
-from signupsieve.functions.sql import aggregates, flag, named
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.order_statistics import smallest
 from signupsieve.operators.running_totals import with_running_totals
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 
 _SIGNUP = ("user_id", "event_timestamp", "device_id", "ip_address")
-_DEVICE_USER = ("device_id", "user_id")
+_USER_ON_DEVICE = ("user_id", "device_id")
+
+
+def _comings_and_goings(uses: DataFrame) -> DataFrame:
+    """Each distinct use adds 1 to both counts at its time, and takes each back when it is too old."""
+
+    def entry(delay: int, last_hour: int, last_day: int) -> Column:
+        return F.struct(
+            F.lit(delay).cast("bigint").alias("delay"),
+            F.lit(last_hour).alias("last_hour"),
+            F.lit(last_day).alias("last_day"),
+        )
+
+    entries = F.array(entry(0, 1, 1), entry(HOUR_MICROS, -1, 0), entry(DAY_MICROS, 0, -1))
+    return (
+        uses.distinct()
+        .select("*", F.inline(entries))
+        .withColumn("micros", F.unix_micros("event_timestamp") + F.col("delay"))
+    )
 
 
 def velocity(registrations: DataFrame) -> DataFrame:
     """For each distinct use of a link, its uses in the ``last_hour`` and the ``last_day``.
 
-    A use adds 1 at its time and takes it back when it has become too old, so both counts are
-    running totals. A sliding window frame would instead count every burst again for each row in it.
+    Both counts are running totals of comings and goings. A sliding window frame would instead count
+    every burst again for each row in it.
     """
     uses = link_uses(registrations)
-    at = "unix_micros(event_timestamp)"
-    entries = uses.distinct().selectExpr(
-        *LINK,
-        f"""stack(3,
-            {at}, user_id, 1, 1,
-            {at} + {HOUR_MICROS}, NULL, -1, 0,
-            {at} + {DAY_MICROS}, NULL, 0, -1
-        ) AS (micros, user_id, last_hour, last_day)""",
-    )
     counts = ("last_hour", "last_day")
     totals = with_running_totals(
-        entries, LINK, "micros", counts, hot=HotKeys.find(uses, LINK), stretch=MINUTE_MICROS
-    )
-    return totals.where("user_id IS NOT NULL").selectExpr(
-        *LINK, "user_id", "timestamp_micros(micros) AS event_timestamp", *counts
+        uses,
+        LINK,
+        "micros",
+        counts,
+        hot=HotKeys.find(uses, LINK),
+        stretch=MINUTE_MICROS,
+        to_entries=_comings_and_goings,
     )
+    comings = totals.where(F.col("delay") == 0)
+    return comings.select("link_type", "link_value", "user_id", "event_timestamp", *counts)
 
 
 def _with_prior_accounts(registrations: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct sign-ups, with the number of other users seen on the device strictly earlier."""
-    on_devices = registrations.where("device_id IS NOT NULL")
-    arrivals = on_devices.groupBy(*_DEVICE_USER).agg(*aggregates(arrived="min(event_timestamp)"))
-    signups = hot.join(on_devices.distinct(), arrivals, _DEVICE_USER)
-    entries = signups.selectExpr("*", "unix_micros(event_timestamp) AS micros", "0 AS seen")
-    entries = entries.unionByName(
-        arrivals.selectExpr("device_id", "unix_micros(arrived) + 1 AS micros", "1 AS seen"),
-        allowMissingColumns=True,
+    time, has_device = F.col("event_timestamp"), F.col("device_id").isNotNull()
+    uses = registrations.where(has_device)
+    arrivals = evidence.first_time(uses, "arrived", "device_id")
+    signups = hot.join(uses.distinct(), arrivals, _USER_ON_DEVICE)
+    # An arrival counts from the next microsecond on.
+    counts_from = F.unix_micros("arrived") + 1
+    entries = stacked(
+        signups.withColumns({"micros": F.unix_micros(time), "seen": F.lit(0)}),
+        arrivals.select("device_id", counts_from.alias("micros"), F.lit(1).alias("seen")),
     )
     totals = with_running_totals(
         entries, ("device_id",), "micros", ["seen"], hot=hot, stretch=MINUTE_MICROS
     )
-    counted = totals.where("user_id IS NOT NULL").selectExpr(
-        *_SIGNUP, "seen - INT(arrived < event_timestamp) AS prior_device_accounts"
-    )
-    return counted.union(registrations.where("device_id IS NULL").distinct().selectExpr("*", "0"))
+
+    others = F.col("seen") - flag(F.col("arrived") < time)
+    on_devices = totals.dropna(subset="user_id").withColumn("prior_device_accounts", others)
+    deviceless = registrations.where(~has_device).distinct()
+    return stacked(on_devices, deviceless.withColumn("prior_device_accounts", F.lit(0)))
 
 
 def _first_offenders(offences: DataFrame, link: str) -> DataFrame:
@@ -66,30 +85,29 @@ def _first_offenders(offences: DataFrame, link: str) -> DataFrame:
     Whoever signs up, at least one of the two is somebody else.
     """
     per_user = (
-        offences.where(f"{link} IS NOT NULL")
+        offences.where(F.col(link).isNotNull())
         .groupBy(link, "user_id")
-        .agg(*aggregates(since="min(greatest(event_timestamp, blocked_at))"))
+        .agg(F.min(F.greatest("event_timestamp", "blocked_at")).alias("since"))
     )
-    return smallest(per_user, link, "struct(since, user_id)", 2, f"{link}_offenders")
+    return smallest(per_user, link, F.struct("since", "user_id"), 2, f"{link}_offenders")
+
+
+def _known_fraud(link: str) -> Column:
+    def is_earlier_other(offender: Column) -> Column:
+        return (offender.user_id != F.col("user_id")) & (offender.since < F.col("event_timestamp"))
+
+    return flag(F.exists(f"{link}_offenders", is_earlier_other))
 
 
 def point_in_time(registrations: DataFrame, softblocks: DataFrame) -> DataFrame:
     """Each distinct sign-up with the device and address evidence that others had left before it."""
-    registrations = registrations.selectExpr(*_SIGNUP)
-    hot = HotKeys.find(registrations, "user_id", "device_id", "ip_address", _DEVICE_USER)
+    registrations = registrations.select(*_SIGNUP)
+    hot = HotKeys.find(registrations, "user_id", "device_id", "ip_address", _USER_ON_DEVICE)
     softblocked = evidence.first_time(evidence.softblockings(softblocks), "blocked_at")
     offences = hot.join(registrations, softblocked, "user_id", "inner")
 
-    signups = _with_prior_accounts(registrations, hot)
-    for link in ("device_id", "ip_address"):
-        signups = hot.join(signups, _first_offenders(offences, link), link)
-
-    def known_fraud(link: str) -> str:
-        earlier_other = "other.user_id <> user_id AND other.since < event_timestamp"
-        return flag(f"exists({link}_offenders, other -> {earlier_other})")
-
-    return signups.selectExpr(
-        *_SIGNUP,
-        "prior_device_accounts",
-        *named(device_known_fraud=known_fraud("device_id"), ip_known_fraud=known_fraud("ip_address")),
-    )
+    signups = _with_prior_accounts(registrations, hot).select(*_SIGNUP, "prior_device_accounts")
+    for link, name in (("device_id", "device_known_fraud"), ("ip_address", "ip_known_fraud")):
+        joined = hot.join(signups, _first_offenders(offences, link), link)
+        signups = joined.select(*signups.columns, _known_fraud(link).alias(name))
+    return signups

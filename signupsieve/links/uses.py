@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-LINK = ("link_type", "link_value")
+# The key of a link. Spark sorts fastest when the column that tells most rows apart comes first.
+LINK = ("link_value", "link_type")
 
 
 def link_uses(registrations: DataFrame) -> DataFrame:
@@ -10,6 +11,8 @@ def link_uses(registrations: DataFrame) -> DataFrame:
 
     ``link_type`` is ``device`` or ``ip``. Null values are left out; all others are exact text.
     """
-    both = "stack(2, 'device', device_id, 'ip', ip_address) AS (link_type, link_value)"
-    uses = registrations.selectExpr(both, "user_id", "event_timestamp")
-    return uses.where("link_value IS NOT NULL")
+    return (
+        registrations.withColumnsRenamed({"device_id": "device", "ip_address": "ip"})
+        .unpivot(["user_id", "event_timestamp"], ["device", "ip"], "link_type", "link_value")
+        .dropna(subset="link_value")
+    )

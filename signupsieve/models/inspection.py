@@ -6,11 +6,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import literal, named
 from signupsieve.models.forest import Forest
-from signupsieve.models.training import Constant
+from signupsieve.models.training import Constant, feature_array
 from signupsieve.sources.scratch import scratch_folder
 
 
@@ -22,19 +22,18 @@ def importances(rows: DataFrame, features: Sequence[str], forest: Forest | Const
     listed = pa.table(
         {"place": range(len(features)), "feature": list(features), "importance": shares}
     )
-    values = f"array({', '.join(f'DOUBLE({feature})' for feature in features)})"
-    variety = rows.selectExpr(f"posexplode({values}) AS (place, value)").distinct()
+    values = rows.select(F.posexplode(feature_array(features)).alias("place", "value"))
+    variety = values.groupBy("place").agg(F.count_distinct("value").alias("values"))
+    by_importance = Window.orderBy(F.desc("importance"), "place")
     return (
         rows.sparkSession.createDataFrame(listed)
-        .join(variety.groupBy("place").count(), "place", "left")
-        .selectExpr(
-            *named(
-                feature="feature",
-                feature_position="INT(place + 1)",
-                distinct_values="coalesce(count, 0)",
-                importance="importance",
-                importance_rank="row_number() OVER (ORDER BY importance DESC, place)",
-            )
+        .join(variety, "place", "left")
+        .select(
+            "feature",
+            (F.col("place") + 1).cast("int").alias("feature_position"),
+            F.zeroifnull("values").alias("distinct_values"),
+            "importance",
+            F.row_number().over(by_importance).alias("importance_rank"),
         )
     )
 
@@ -46,16 +45,17 @@ def _tree_arrays(spark: SparkSession, forest: Forest) -> list[dict[str, np.ndarr
     """
     path = f"{scratch_folder(spark, 'forest')}/trees"
     forest.model.save(path)
-    nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
-    table = nodes.selectExpr(
-        *("treeID", "id", "leftChild", "rightChild"),
-        *named(
-            feature="split.featureIndex",
-            threshold="get(split.leftCategoriesOrThreshold, 0)",
-            fraud_share="impurityStats[1] / (impurityStats[0] + impurityStats[1])",
-        ),
-    ).toArrow()
-    trees = table.to_pandas().sort_values("id").groupby("treeID")
+    clean, fraud = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID",
+        "nodeData.id",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        (fraud / (clean + fraud)).alias("fraud_share"),
+    )
+    trees = nodes.toArrow().to_pandas().sort_values("id").groupby("treeID")
     return [{name: column.to_numpy() for name, column in tree.items()} for _, tree in trees]
 
 
@@ -82,7 +82,7 @@ def _with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
 
     baseline = float(np.mean([tree["fraud_share"][0] for tree in trees]))
     explained = rows.mapInArrow(follow_paths, f"{rows.schema.toDDL()}, contributions ARRAY<DOUBLE>")
-    return explained.selectExpr("*", f"{literal(baseline)} AS baseline")
+    return explained.withColumn("baseline", F.lit(baseline))
 
 
 def explanations(
@@ -95,25 +95,22 @@ def explanations(
     add up to exactly the forest's probability. ``variant`` tells apart the rows that agree in the
     carried columns, and ``contribution_rank`` is 1 for the feature that speaks most for fraud.
     """
-    inputs = f"array({', '.join(f'DOUBLE({feature})' for feature in features)}) AS inputs"
-    distinct = rows.selectExpr(*carried, inputs).distinct()
+    distinct = rows.select(*carried, feature_array(features).alias("inputs")).distinct()
     if isinstance(forest, Forest):
         explained = _with_contributions(distinct, forest)
     else:
-        nothing = f"array_repeat(0D, {len(features)})"
-        explained = distinct.selectExpr("*", *named(contributions=nothing, baseline=f"{forest.label}D"))
-    names = f"array({', '.join(map(literal, features))})"
-    ranked = "sort_array(arrays_zip(contributions, names, inputs), false)"
+        nothing, certainty = F.lit([0.0] * len(features)), F.lit(float(forest.label))
+        explained = distinct.withColumns({"contributions": nothing, "baseline": certainty})
+
+    entries = F.arrays_zip(
+        F.col("contributions").alias("contribution"),
+        F.lit(list(features)).alias("feature"),
+        F.col("inputs").alias("feature_value"),
+    )
+    ranked = F.posexplode(F.sort_array(entries, asc=False)).alias("place", "entry")
     return (
-        explained.selectExpr("*", f"{names} AS names", "xxhash64(inputs) AS variant")
-        .selectExpr("*", f"posexplode({ranked}) AS (place, entry)")
-        .selectExpr(
-            *(*carried, "variant", "baseline"),
-            *named(
-                feature="entry.names",
-                feature_value="entry.inputs",
-                contribution="entry.contributions",
-                contribution_rank="place + 1",
-            ),
-        )
+        explained.select(*carried, F.xxhash64("inputs").alias("variant"), "baseline", ranked)
+        .select("*", "entry.feature", "entry.feature_value", "entry.contribution")
+        .withColumn("contribution_rank", F.col("place") + 1)
+        .drop("place", "entry")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.analysis.rule_quality import firing_patterns
 from signupsieve.models import inspection, rule_weights, selection, signup_only, verdicts
 from signupsieve.models.boosting import fit_boosted
-from signupsieve.models.dataset import MODEL_FEATURES, examples_of, train_on
+from signupsieve.models.dataset import MODEL_FEATURES, SIGNUP_ID, examples_of, train_on
 from signupsieve.models.forest import decision, fit_forest
 from signupsieve.models.training import with_predictions, with_vector
 from signupsieve.scoring import evidence
@@ -18,23 +19,26 @@ from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
 
-_SIGNUP = ("user_id", "registration_day")
-_BESIDE_PREDICTIONS = (*_SIGNUP, "risk_score", "prev_blocked_email_handle", LABEL, "is_train")
+_BESIDE_PREDICTIONS = (*SIGNUP_ID, "risk_score", "prev_blocked_email_handle", LABEL, "is_train")
 
 
 def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return examples_of(ScoringRun.over(spark, data_dir, settings))
 
 
-def ml_feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ml_feature_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The numeric features and the fraud label on which the classifiers train and predict."""
     return _examples(spark, data_dir, settings).drop("is_train")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which feature rows the classifiers learn from: a random, repeatable share."""
     examples = _examples(spark, data_dir, settings)
-    return examples.selectExpr(*_SIGNUP, "risk_score", LABEL, "is_train")
+    return examples.select(*SIGNUP_ID, "risk_score", LABEL, "is_train")
 
 
 def forest_predictions(
@@ -44,9 +48,8 @@ def forest_predictions(
     examples = _examples(spark, data_dir, settings)
     forest = train_on(examples, settings.seed, forest=fit_forest)["forest"]
     estimated = forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
-    return estimated.selectExpr(
-        *_BESIDE_PREDICTIONS, "rf_probability", f"{decision('rf_probability')} AS rf_pred"
-    )
+    prediction = decision(F.col("rf_probability")).alias("rf_pred")
+    return estimated.select(*_BESIDE_PREDICTIONS, "rf_probability", prediction)
 
 
 def boosted_predictions(
@@ -56,7 +59,7 @@ def boosted_predictions(
     examples = _examples(spark, data_dir, settings)
     models = train_on(examples, settings.seed, adb_pred=fit_boosted)
     predicted = with_predictions(examples, MODEL_FEATURES, models)
-    return predicted.selectExpr(*_BESIDE_PREDICTIONS, "adb_pred")
+    return predicted.select(*_BESIDE_PREDICTIONS, "adb_pred")
 
 
 def ml_scored_registrations(
@@ -65,10 +68,9 @@ def ml_scored_registrations(
     """Publish all features with both predictions and the raised score; return the verdicts."""
     judged = verdicts.rescored(_examples(spark, data_dir, settings), settings.seed)
     written = Store.at(spark, output_dir).publish("ml_scored_registrations", judged)
-    return written.selectExpr(
-        *(*_SIGNUP, "risk_score_rules", f"{LABEL}_rules", "is_train"),
-        *("rf_pred", "adb_pred", "ml_predictions", LABEL, "risk_score_ml", "risk_score"),
-    )
+    before = ("risk_score_rules", f"{LABEL}_rules", "is_train")
+    after = ("rf_pred", "adb_pred", "ml_predictions", LABEL, "risk_score_ml", "risk_score")
+    return written.select(*SIGNUP_ID, *before, *after)
 
 
 def score_band_report(
@@ -111,8 +113,8 @@ def prediction_explanations(
     examples = _examples(spark, data_dir, settings)
     forest = train_on(examples, settings.seed, forest=fit_forest)["forest"]
     estimated = forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
-    flagged = estimated.where(f"{decision('rf_probability')} = 1")
-    return inspection.explanations(flagged, (*_SIGNUP, "rf_probability"), MODEL_FEATURES, forest)
+    flagged = estimated.where(decision(F.col("rf_probability")) == 1)
+    return inspection.explanations(flagged, (*SIGNUP_ID, "rf_probability"), MODEL_FEATURES, forest)
 
 
 def learned_rule_weights(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses, dates, mail, user_agent
-from signupsieve.functions.sql import flag, literal, named, one_of
+from signupsieve.functions.conditions import flag
+from signupsieve.functions.text import length_or_zero
 from signupsieve.models.forest import Forest
 from signupsieve.models.training import train, with_vector
 from signupsieve.operators.gibberish import with_gibberish
@@ -16,49 +18,54 @@ from signupsieve.scoring.base import RISKY_ORIGINS
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.sources.scratch import materialize
 
-SIGNUP_FEATURES = {
-    "bot_score": "coalesce(firewall_bot_score, 100)",
-    "lacks_bot_score": flag("firewall_bot_score IS NULL"),
-    "hour": dates.utc_hour("event_timestamp"),
-    "from_web": flag("startswith(lower(origin), 'web')"),
-    "from_iphone": flag("lower(origin) = 'iphone'"),
-    "from_android": flag("lower(origin) = 'android'"),
-    "risky_origin": flag(one_of("lower(origin)", RISKY_ORIGINS)),
-    "is_emulator": user_agent.is_emulator("user_agent"),
-    "has_device": flag("device_id RLIKE '[^0]'"),
-    "has_address": flag(addresses.is_real("ip_address")),
-    "by_mail": flag("signup_method = 'email'"),
-    "is_verified": flag("email_verified"),
-    "two_names": flag("contains(first_name, ' ')"),
-    "risky_name": flag("in_risky_first_name"),
-    "other_contact": flag("email <> username"),
-    "looks_invalid": flag(mail.looks_invalid("username", "handle", "domain")),
-    "handle_length": "coalesce(length(handle), 0)",
-    "handle_gibberish": "gibberish",
-    "handle_vowels": "coalesce(vowel_pct, 0)",
-    "digit_count": "coalesce(length(digits), 0)",
-    "risky_digits": flag("in_risky_email_nums"),
-    "common_domain": flag("in_common_domain"),
-    "disposable_domain": flag("in_disposable_domain"),
-}
 _IDENTITY = ("user_id", "event_timestamp", "firewall_bot_score")
 
 
+def _features() -> dict[str, Column]:
+    bot_score, origin, username = F.col("firewall_bot_score"), F.lower("origin"), F.col("username")
+    return {
+        "bot_score": F.coalesce(bot_score, F.lit(100)),
+        "lacks_bot_score": flag(bot_score.isNull()),
+        "hour": dates.utc_hour(F.col("event_timestamp")),
+        "from_web": flag(origin.startswith("web")),
+        "from_iphone": flag(origin == "iphone"),
+        "from_android": flag(origin == "android"),
+        "risky_origin": flag(origin.isin(*RISKY_ORIGINS)),
+        "is_emulator": user_agent.is_emulator(F.col("user_agent")),
+        "has_device": flag(F.col("device_id").rlike("[^0]")),
+        "has_address": flag(addresses.is_real(F.col("ip_address"))),
+        "by_mail": flag(F.col("signup_method") == "email"),
+        "is_verified": flag(F.col("email_verified")),
+        "two_names": flag(F.col("first_name").contains(" ")),
+        "risky_name": flag(F.col("in_risky_first_name")),
+        "other_contact": flag(F.col("email") != username),
+        "looks_invalid": flag(mail.looks_invalid(username, F.col("handle"), F.col("domain"))),
+        "handle_length": length_or_zero(F.col("handle")),
+        "handle_gibberish": F.col("gibberish"),
+        "handle_vowels": F.zeroifnull("vowel_pct"),
+        "digit_count": length_or_zero(F.col("digits")),
+        "risky_digits": flag(F.col("in_risky_email_nums")),
+        "common_domain": flag(F.col("in_common_domain")),
+        "disposable_domain": flag(F.col("in_disposable_domain")),
+    }
+
+
 def signup_features(registrations: DataFrame, lists: RuleLists, *carried: str) -> DataFrame:
-    """The carried columns and the ``SIGNUP_FEATURES``, none of which looks beyond the row."""
-    parts = named(
-        handle=mail.handle("username"),
-        domain=mail.domain("username"),
-        digits=mail.digit_runs("username"),
-    )
+    """The carried columns, followed by numeric features of which none looks beyond the row."""
+    username = F.col("username")
+    parts = {
+        "handle": mail.handle(username),
+        "domain": mail.domain(username),
+        "digits": mail.digit_runs(username),
+    }
     marked = lists.mark(
-        with_gibberish(registrations.selectExpr("*", *parts), "handle"),
+        with_gibberish(registrations.withColumns(parts), "handle"),
         risky_first_name="first_name",
         risky_email_nums="digits",
         common_domain="domain",
         disposable_domain="domain",
     )
-    return marked.selectExpr(*carried, *named(**SIGNUP_FEATURES))
+    return marked.select(*carried, *(value.alias(name) for name, value in _features().items()))
 
 
 def _fit_smooth_forest(training: DataFrame, seed: int) -> Forest:
@@ -72,12 +79,15 @@ def predict_after(labelled: DataFrame, lists: RuleLists, cut: datetime, seed: in
 
     ``labelled`` holds distinct registrations with ``blocked_at``.
     """
-    rows = materialize(signup_features(labelled, lists, *_IDENTITY, "blocked_at"), "signups")
-    past = rows.where(f"event_timestamp < {literal(cut)}").selectExpr(
-        "event_timestamp", *SIGNUP_FEATURES, f"{flag(f'blocked_at < {literal(cut)}')} AS known"
-    )
-    trained = train(past, list(SIGNUP_FEATURES), "known", {"forest": _fit_smooth_forest}, seed)
-    later = with_vector(rows.where(f"event_timestamp >= {literal(cut)}"), list(SIGNUP_FEATURES))
-    rated = trained["forest"].estimate(later, "fraud_probability")
-    is_blocked = f"{flag('blocked_at IS NOT NULL')} AS is_blocked"
-    return rated.selectExpr(*_IDENTITY, is_blocked, "fraud_probability")
+    carried = (*_IDENTITY, "blocked_at")
+    rows = materialize(signup_features(labelled, lists, *carried), "signups")
+    features = rows.columns[len(carried) :]
+    is_past, blocked_at = F.col("event_timestamp") < dates.instant(cut), F.col("blocked_at")
+
+    known = flag(blocked_at < dates.instant(cut)).alias("known")
+    past = rows.where(is_past).select("event_timestamp", *features, known)
+    forest = train(past, features, "known", {"forest": _fit_smooth_forest}, seed)["forest"]
+
+    rated = forest.estimate(with_vector(rows.where(~is_past), features), "fraud_probability")
+    is_blocked = flag(blocked_at.isNotNull()).alias("is_blocked")
+    return rated.select(*_IDENTITY, is_blocked, "fraud_probability")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.sources.scratch import materialize
 
@@ -24,18 +24,25 @@ MAX_REMAINDER_EDGES = 200_000
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame, HotKeys]:
     """One step: each ``node`` with its ``parent``, the edges between parents, and the hubs."""
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+
+    def place(node: Column | str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    arcs = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))
     hubs = HotKeys.find(arcs, "node")
-    first = f"min_by(neighbour, xxhash64({step}, neighbour))"
-    parent = f"IF(xxhash64({step}, {first}) < xxhash64({step}, node), {first}, node)"
-    parents = materialize(arcs.groupBy("node").agg(*aggregates(parent=parent)), "parents")
-
-    half_moved = hubs.join(edges.selectExpr("a AS node", "b"), parents, "node")
-    moved = hubs.join(half_moved.selectExpr("b AS node", "parent AS other"), parents, "node")
-    remaining = moved.where("parent <> other").selectExpr(
-        "least(parent, other) AS a", "greatest(parent, other) AS b"
+    first = F.min_by("neighbour", place("neighbour"))
+    parent = F.when(place(first) < place("node"), first).otherwise(F.col("node"))
+    parents = materialize(arcs.groupBy("node").agg(parent.alias("parent")), "parents")
+
+    one_end_moved = hubs.join(edges.toDF("node", "other"), parents, "node")
+    turned = one_end_moved.select(F.col("other").alias("node"), F.col("parent").alias("other"))
+    remaining = (
+        hubs.join(turned, parents, "node")
+        .where(F.col("parent") != F.col("other"))
+        .select(F.least("parent", "other").alias("a"), F.greatest("parent", "other").alias("b"))
+        .distinct()
     )
-    return parents, materialize(remaining.distinct(), "edges"), hubs
+    return parents, materialize(remaining, "edges"), hubs
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
@@ -60,9 +67,10 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
-    """Each ``node`` of the edges ``(a, b)`` with its ``component``, named after one of its nodes.
+    """Each ``node`` of the edges with its ``component``, named after one of its nodes.
 
-    Nodes are 64-bit integers. The edges are read several times, so they should be materialized.
+    The edges are two columns of 64-bit integers. They are read several times, so they should be
+    materialized.
     """
     steps = []
     while not steps or edges.count() > max_remainder:
@@ -71,8 +79,8 @@ def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_ED
 
     labels = _label_remainder(edges)
     for parents, hubs in reversed(steps):
-        children = parents.selectExpr("node AS child", "parent AS node")
-        labels = hubs.join(children, labels, "node").selectExpr(
-            "child AS node", "coalesce(component, node) AS component"
+        children = parents.toDF("child", "node")
+        labels = hubs.join(children, labels, "node").select(
+            F.col("child").alias("node"), F.coalesce("component", "node").alias("component")
         )
     return labels

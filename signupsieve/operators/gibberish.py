@@ -7,13 +7,16 @@ further a text strays from these three, the higher it scores. Null and empty tex
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import named
+from signupsieve.functions.ratios import quotient
 
 CHUNK_LENGTH = 35
 SHORTEST_LAST_CHUNK = 10
+VOWELS = "aeiouAEIOU"
 # The percentages between which ordinary prose lies.
 NORMAL_RANGES = {"unique_pct": (45, 50), "vowel_pct": (35, 45), "word_pct": (15, 20)}
 
@@ -22,58 +25,62 @@ NORMAL_RANGES = {"unique_pct": (45, 50), "vowel_pct": (35, 45), "word_pct": (15,
 _CHUNK = rf"(?s).{{1,{CHUNK_LENGTH}}}+(?:.{{1,{SHORTEST_LAST_CHUNK - 1}}}+\z)?"
 
 
-def _distinct_share(chunk: str) -> str:
-    return f"size(array_distinct(split({chunk}, ''))) / length({chunk})"
+def _distinct_share(chunk: Column) -> Column:
+    return F.size(F.array_distinct(F.split(chunk, ""))) / F.length(chunk)
 
 
-def _percentages(text: str) -> dict[str, str]:
-    chunk_count = f"(length({text}) + {CHUNK_LENGTH - SHORTEST_LAST_CHUNK}) DIV {CHUNK_LENGTH}"
-    summed_shares = (
-        f"aggregate(regexp_extract_all({text}, r'{_CHUNK}', 0), 0D,"
-        f" (total, chunk) -> total + {_distinct_share('chunk')})"
-    )
+def _mean_distinct_share(text: Column) -> Column:
+    chunk_count = quotient(F.length(text) + (CHUNK_LENGTH - SHORTEST_LAST_CHUNK), CHUNK_LENGTH)
+    chunks = F.regexp_extract_all(text, F.lit(_CHUNK), 0)
+    summed = F.aggregate(chunks, F.lit(0.0), lambda total, chunk: total + _distinct_share(chunk))
     # Nearly every mail address is a single chunk, which takes half the time uncut.
-    mean_share = (
-        f"IF({chunk_count} <= 1, {_distinct_share(text)}, {summed_shares} / ({chunk_count}))"
-    )
-    vowels = f"(length({text}) - length(translate({text}, 'aeiouAEIOU', '')))"
-    letters = rf"length({text}) - regexp_count({text}, r'\P{{L}}')"
-    words = rf"regexp_count({text}, r'[\p{{L}}\p{{N}}]+')"
+    return F.when(chunk_count <= 1, _distinct_share(text)).otherwise(summed / chunk_count)
+
+
+@cache
+def _percentages(column: str, prefix: str) -> dict[str, Column]:
+    """The three percentages of a text column, under names that start with the prefix."""
+    text = F.col(column)
+    length = F.length(text)
+    vowels = length - F.length(F.translate(text, VOWELS, ""))
+    letters = length - F.regexp_count(text, F.lit(r"\P{L}"))
+    words = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+"))
     shares = {
-        "unique_pct": mean_share,
-        "vowel_pct": f"{vowels} / greatest({letters}, 1)",
-        "word_pct": f"{words} / length({text})",
+        "unique_pct": _mean_distinct_share(text),
+        "vowel_pct": vowels / F.greatest(letters, F.lit(1)),
+        "word_pct": words / length,
     }
-    return {name: f"IF({text} <> '', {share} * 100, NULL)" for name, share in shares.items()}
+    return {prefix + name: F.when(text != "", share * 100) for name, share in shares.items()}
+
 
+def _deviation(percentage: Column, low: float, high: float) -> Column:
+    """How far a percentage lies outside its range, on a scale from 1 to 100."""
+    below = F.log(float(low), low - percentage)
+    above = F.log(100.0 - high, percentage - high)
+    # The logarithm of a distance that is not positive is null, and ``greatest`` skips nulls.
+    return F.greatest(100 * below, 100 * above, F.lit(1))
 
-def _score(prefix: str) -> str:
-    """The score, from percentage columns whose names start with the prefix.
 
-    The logarithm of a distance that is not positive is null, and ``greatest`` skips nulls, so at
-    most one side of each range counts.
-    """
-    deviations = " + ".join(
-        f"log10(greatest(1, 100 * log({low}, {low} - {prefix}{name}),"
-        f" 100 * log({100 - high}, {prefix}{name} - {high})))"
+@cache
+def _score(prefix: str) -> Column:
+    """The score, from the ``_percentages`` of that prefix."""
+    magnitudes = sum(
+        F.log10(_deviation(F.col(prefix + name), low, high))
         for name, (low, high) in NORMAL_RANGES.items()
     )
-    return f"IF({prefix}word_pct IS NULL, 0, greatest(({deviations}) / 6 * 100, 1))"
+    has_text = F.col(prefix + "word_pct").isNotNull()
+    return F.when(has_text, F.greatest(magnitudes / 6 * 100, F.lit(1))).otherwise(0)
 
 
 def with_gibberish(rows: DataFrame, text: str) -> DataFrame:
     """Add ``unique_pct``, ``vowel_pct``, ``word_pct`` and the exact ``gibberish`` of a column."""
-    measured = rows.selectExpr("*", *named(**_percentages(text)))
-    return measured.selectExpr("*", f"{_score('')} AS gibberish")
+    return rows.withColumns(_percentages(text, "")).withColumn("gibberish", _score(""))
 
 
 def with_gibberish_scores(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
     """Add a whole-number score, halves to even, for each pair of new name and text column."""
-    percentages = {
-        f"{score}_{name}": expression
-        for score, text in texts.items()
-        for name, expression in _percentages(text).items()
-    }
-    scores = {score: f"INT(rint({_score(score + '_')}))" for score in texts}
-    measured = rows.selectExpr("*", *named(**percentages))
-    return measured.selectExpr(f"* EXCEPT ({', '.join(percentages)})", *named(**scores))
+    percentages: dict[str, Column] = {}
+    for name, text in texts.items():
+        percentages |= _percentages(text, f"{name}_")
+    scores = {name: F.rint(_score(f"{name}_")).cast("int") for name in texts}
+    return rows.withColumns(percentages).withColumns(scores).drop(*percentages)

@@ -11,18 +11,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import one_of
+from signupsieve.operators.partitioning import shuffle_partitions
 
-# Session setting: the number of rows from which a key counts as hot.
+# Session setting: the number of rows from which a key counts as hot. Where it is unset, a key is
+# hot if it has both MIN_HOT_ROWS and HOT_PARTITION_SHARE of an average shuffle partition's rows.
 HOT_ROWS_SETTING = "spark.signupsieve.hotKeyRows"
-DEFAULT_HOT_ROWS = 10_000
-# Any further key holds less than 1/4096 of the rows and is joined in the ordinary way.
+MIN_HOT_ROWS = 10_000
+HOT_PARTITION_SHARE = 0.25
+# Any further key is small beside these, and is joined in the ordinary way.
 MAX_HOT_KEYS = 4096
+
 # How often the census expects to meet a key that is just hot.
 _SIGHTINGS = 100
+# Slices fall on partitions at random, so a few partitions only fill evenly with more slices.
+_MIN_SLICES = 256
 
 Key = str | tuple[str, ...]
 
@@ -31,10 +36,6 @@ def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
 
 
-def _hash(key: Key) -> str:
-    return f"xxhash64({', '.join(_columns(key))})"
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the hot values of some keys, and over how many slices each is spread.
@@ -48,50 +49,59 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key) -> HotKeys:
         """Estimate the hot values of all the keys in one pass over their columns."""
-        conf = rows.sparkSession.conf
-        slices = int(conf.get("spark.sql.shuffle.partitions"))
-        hot_rows = int(conf.get(HOT_ROWS_SETTING, None) or max(DEFAULT_HOT_ROWS, 50 * slices))
-        fraction = min(1.0, _SIGHTINGS / hot_rows)
+        partitions = shuffle_partitions(rows.sparkSession)
+        chosen_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        hot_rows = int(chosen_limit or max(MIN_HOT_ROWS, 50 * partitions))
+        limit = min(hot_rows, _SIGHTINGS)
+
+        # All rows share the last value, so its count is the size of the sample.
+        values = F.array(*(F.xxhash64(*_columns(key)) for key in keys), F.lit(0))
         hottest = (
-            rows.selectExpr(*sorted({column for key in keys for column in _columns(key)}))
-            .sample(fraction, seed=0)
-            .selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key_number, key_hash)")
+            rows.select(*sorted({column for key in keys for column in _columns(key)}))
+            .sample(limit / hot_rows, seed=0)
+            .select(F.posexplode(values).alias("key_number", "key_hash"))
             .groupBy("key_number", "key_hash")
-            .count()
-            .where(f"count >= {min(hot_rows, _SIGHTINGS)}")
-            .orderBy("count", ascending=False)
-            .take(MAX_HOT_KEYS)
+            .agg(F.count("*").alias("seen"))
+            .where(F.col("seen") >= limit)
+            .orderBy(F.desc("seen"))
+            .take(MAX_HOT_KEYS + 1)
         )
+        if hottest and not chosen_limit:
+            limit = HOT_PARTITION_SHARE * hottest[0].seen / partitions
         hashes = {
-            _columns(key): sorted(row.key_hash for row in hottest if row.key_number == number)
+            _columns(key): sorted(
+                row.key_hash for row in hottest if row.key_number == number and row.seen >= limit
+            )
             for number, key in enumerate(keys)
         }
-        return cls(hashes, slices)
+        return cls(hashes, max(partitions, _MIN_SLICES))
 
     def any_on(self, key: Key) -> bool:
         """Whether the key has a hot value."""
         return bool(self.hashes[_columns(key)])
 
-    def is_hot(self, key: Key) -> str:
+    def is_hot(self, key: Key) -> Column:
         """A condition, never null, that holds for rows with a hot value of the key."""
-        return one_of(_hash(key), self.hashes[_columns(key)])
+        return F.xxhash64(*_columns(key)).isin(list(self.hashes[_columns(key)]))
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
         """``rows.join(lookup, key, how)``, for a lookup with few rows per value of the key.
 
-        A row with a hot key goes to the slice of the partition it comes from, which spreads exact
-        copies too and is the same when a lost task runs again. The lookup rows of that key go to
-        every slice.
+        The lookup rows of a hot key go to every slice. A row's own slice follows from its ids and
+        times and, so that exact copies are spread too, from the partition it comes from. Unlike a
+        random salt, that is the same when a lost task runs again.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of the lookup rows")
         on = list(_columns(key))
         if not self.any_on(key):
             return rows.join(lookup, on, how)
-        ways = f"IF({self.is_hot(key)}, {self.slices}, 1)"
-        salted = rows.selectExpr("*", f"spark_partition_id() % {ways} AS _salt")
-        copies = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+        slices = F.when(self.is_hot(key), self.slices).otherwise(1)
+        ids_and_times = [name for name, kind in rows.dtypes if kind in ("bigint", "timestamp")]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *ids_and_times), slices)
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:

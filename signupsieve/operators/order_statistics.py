@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates
 from signupsieve.operators.running_totals import totals_by_position
 
 
-def smallest(rows: DataFrame, key: str, value: str, count: int, name: str) -> DataFrame:
+def smallest(rows: DataFrame, key: str, value: Column, count: int, name: str) -> DataFrame:
     """Per key, the sorted array of its ``count`` smallest values, which may be structs.
 
     Spark applies a rank limit of up to 1000 on both sides of the shuffle, so every task sends at
     most ``count`` rows per key.
     """
-    place = f"row_number() OVER (PARTITION BY {key} ORDER BY _value)"
     return (
-        rows.selectExpr(key, f"{value} AS _value")
-        .selectExpr("*", f"{place} AS _place")
-        .where(f"_place <= {count}")
+        rows.select(key, value.alias("_value"))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_value")))
+        .where(F.col("_place") <= count)
         .groupBy(key)
-        .agg(*aggregates(**{name: "sort_array(collect_list(_value))"}))
+        .agg(F.sort_array(F.collect_list("_value")).alias(name))
     )
 
 
@@ -36,8 +35,8 @@ def exact_medians(rows: DataFrame, sizes: DataFrame, value: str, stretch: int) -
         stretch: The range of values that one task ranks.
     """
     key, size = sizes.columns
-    counted = rows.selectExpr(key, value, "1 AS _rank")
+    counted = rows.select(key, value, F.lit(1).alias("_rank"))
     ranks = totals_by_position(counted, (key,), value, ["_rank"], stretch).join(sizes, key)
-    lower = f"min({value}) FILTER (WHERE 2 * _rank >= {size})"
-    upper = f"min({value}) FILTER (WHERE 2 * _rank > {size})"
-    return ranks.groupBy(key).agg(*aggregates(median=f"({lower} + {upper}) / 2"))
+    lower = F.min(F.when(2 * F.col("_rank") >= F.col(size), F.col(value)))
+    upper = F.min(F.when(2 * F.col("_rank") > F.col(size), F.col(value)))
+    return ranks.groupBy(key).agg(((lower + upper) / 2).alias("median"))

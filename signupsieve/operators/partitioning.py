@@ -1,6 +1,11 @@
-"""Giving every core a share of expensive per-row work."""
+"""How work is divided into tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

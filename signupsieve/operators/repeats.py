@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
@@ -18,8 +19,6 @@ def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
         return rows.dropDuplicates(names)
     types = dict(rows.dtypes)
     # JSON would cut a time to milliseconds.
-    fields = ", ".join(
-        f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in names
-    )
-    digest = f"unhex(sha2(to_json(struct({fields})), 256)) AS _digest"
-    return rows.selectExpr("*", digest).dropDuplicates(["_digest"]).drop("_digest")
+    fields = (F.unix_micros(n).alias(n) if types[n] == "timestamp" else F.col(n) for n in names)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates, columns, named
+from signupsieve.functions.ratios import quotient
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
+from signupsieve.operators.unions import stacked
 from signupsieve.sources.scratch import materialize
 
 
-def _accumulated(rows: DataFrame, key: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    window = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
-    return rows.withColumns(columns(**{amount: f"sum({amount}) {window}" for amount in amounts}))
+def _accumulated(
+    rows: DataFrame, key: Sequence[str], position: str, amounts: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*key).orderBy(F.asc_nulls_first(position))
+    return rows.withColumns({amount: F.sum(amount).over(so_far) for amount in amounts})
 
 
 def totals_by_position(
@@ -25,22 +29,20 @@ def totals_by_position(
     then raised by what the earlier stretches carry over, so a key's work is spread over as many
     tasks as it has stretches.
     """
-    sums = {amount: f"sum({amount})" for amount in amounts}
-    steps = rows.groupBy(*key, position).agg(*aggregates(**sums))
-    steps = steps.selectExpr("*", f"{position} DIV {stretch} AS _stretch")
-    # A stretch's total enters as a row without a position, which sorts before its other rows.
-    earlier = (
-        f"OVER (PARTITION BY {', '.join(key)} ORDER BY _stretch"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    steps = rows.groupBy(*key, position).agg(*sums)
+    steps = steps.withColumn("_stretch", quotient(F.col(position), stretch))
+
+    by_stretch = Window.partitionBy(*key).orderBy("_stretch")
+    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         steps.groupBy(*key, "_stretch")
-        .agg(*aggregates(**sums))
-        .selectExpr(*key, "_stretch", *named(**{a: f"sum({a}) {earlier}" for a in amounts}))
+        .agg(*sums)
+        .withColumns({amount: F.sum(amount).over(earlier) for amount in amounts})
     )
-    opened = steps.unionByName(carried, allowMissingColumns=True)
-    totals = _accumulated(opened, [*key, "_stretch"], f"{position} NULLS FIRST", amounts)
-    return totals.where(f"{position} IS NOT NULL").drop("_stretch")
+    # What is carried over enters as a row without a position, which sorts before the others.
+    totals = _accumulated(stacked(steps, carried), ["_stretch", *key], position, amounts)
+    return totals.where(F.col(position).isNotNull()).drop("_stretch")
 
 
 def with_running_totals(
@@ -51,15 +53,29 @@ def with_running_totals(
     *,
     hot: HotKeys,
     stretch: int,
+    to_entries: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Replace each amount by its sum over the key's rows up to this position, ties included.
+    """Replace each amount by its sum over the key's entries up to this position, ties included.
 
-    Ordinary keys take one window. Hot keys go through ``totals_by_position``. Neither key nor
-    position may be null.
+    Ordinary keys take one shuffle and one window. Hot keys go through ``totals_by_position``.
+
+    Args:
+        rows: Any table. Its key may not be null.
+        key: The columns by which to keep totals.
+        position: A column of whole numbers, never null, by which the entries are ordered.
+        amounts: The columns to sum.
+        hot: The hot values of the key.
+        stretch: The range of positions of a hot key that one task sums.
+        to_entries: Makes the entries from the rows, each key by itself. It shares the shuffle of
+            the window, so it can aggregate or multiply rows without another one.
     """
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        return _accumulated(to_entries(ordinary.repartition(*key)), key, position, amounts)
+
     if not hot.any_on(key):
-        return _accumulated(rows, key, position, amounts)
-    ordinary = _accumulated(rows.where(f"NOT {hot.is_hot(key)}"), key, position, amounts)
-    crowded = materialize(rows.where(hot.is_hot(key)), "hot-rows")
+        return by_window(rows)
+    crowded = materialize(to_entries(rows.where(hot.is_hot(key))), "hot-entries")
     totals = totals_by_position(crowded, key, position, amounts, stretch)
-    return ordinary.unionByName(balanced_join(crowded.drop(*amounts), totals, (*key, position)))
+    by_stretches = balanced_join(crowded.drop(*amounts), totals, (position, *key))
+    return by_window(rows.where(~hot.is_hot(key))).unionByName(by_stretches)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import columns, literal
-from signupsieve.scoring.drift import SCORED_COLUMNS
+from signupsieve.scoring.base import LABEL, WHO_AND_WHEN
+from signupsieve.scoring.drift import SCORED_COLUMNS, WEEK
 from signupsieve.scoring.first_layer import FIRST_LAYER_COLUMNS, MISSING_TEXT
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
@@ -26,11 +27,11 @@ def as_text(rows: DataFrame, names: Iterable[str], missing: str | None = MISSING
     """Turn columns into text, booleans as ``True`` and ``False`` and nulls as ``missing``."""
     types = dict(rows.dtypes)
 
-    def text(name: str) -> str:
-        value = f"initcap(STRING({name}))" if types[name] == "boolean" else f"STRING({name})"
-        return value if missing is None else f"coalesce({value}, {literal(missing)})"
+    def text(name: str) -> Column:
+        value = F.col(name).cast("string")
+        return F.coalesce(F.initcap(value) if types[name] == "boolean" else value, F.lit(missing))
 
-    return rows.withColumns(columns(**{name: text(name) for name in names}))
+    return rows.withColumns({name: text(name) for name in names})
 
 
 def drift_adjusted_scores(
@@ -38,10 +39,9 @@ def drift_adjusted_scores(
 ) -> DataFrame:
     """Publish the final rule-based scores with all their columns; return how each came about."""
     scores = ScoringRun.over(spark, data_dir, settings).final_scores(*FIRST_LAYER_COLUMNS)
-    Store.at(spark, output_dir).publish("drift_adjusted_scores", scores.selectExpr(*SCORED_COLUMNS))
-    return scores.selectExpr(
-        *("user_id", "registration_day", "registration_hour", "registration_week", "email"),
-        *("is_softblocked_tf", "layer1_score", "drift_points", "risk_score"),
+    Store.at(spark, output_dir).publish("drift_adjusted_scores", scores.select(*SCORED_COLUMNS))
+    return scores.select(
+        *WHO_AND_WHEN, WEEK, "email", LABEL, "layer1_score", "drift_points", "risk_score"
     )
 
 
@@ -50,6 +50,6 @@ def warehouse_export(
 ) -> DataFrame:
     """Publish the final rule-based scores with the ``TEXT_COLUMNS`` as text, and return those."""
     scores = ScoringRun.over(spark, data_dir, settings).final_scores(*FIRST_LAYER_COLUMNS)
-    export = as_text(scores.selectExpr(*SCORED_COLUMNS), TEXT_COLUMNS)
+    export = as_text(scores.select(*SCORED_COLUMNS), TEXT_COLUMNS)
     written = Store.at(spark, output_dir).publish("warehouse_export", export)
-    return written.selectExpr("user_id", "risk_score", *TEXT_COLUMNS)
+    return written.select("user_id", "risk_score", *TEXT_COLUMNS)

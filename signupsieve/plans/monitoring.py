@@ -15,11 +15,15 @@ def _volumes(run: ScoringRun, period: str) -> DataFrame:
     return drift.rule_volumes(drift.flag_counts(run.first_layer, period), period)
 
 
+def _weekly_rates(run: ScoringRun) -> DataFrame:
+    return run.weekly_rates(drift.flag_counts(run.first_layer, drift.WEEK))
+
+
 def rule_volume_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish how often each flag is set per day, with the change in volume."""
-    volumes = _volumes(ScoringRun.over(spark, data_dir, settings), "registration_day")
+    volumes = _volumes(ScoringRun.over(spark, data_dir, settings), drift.DAY)
     return Store.at(spark, output_dir).publish("rule_volume_daily", volumes)
 
 
@@ -27,7 +31,7 @@ def rule_volume_weekly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish how often each flag is set per week, with the change in volume."""
-    volumes = _volumes(ScoringRun.over(spark, data_dir, settings), "registration_week")
+    volumes = _volumes(ScoringRun.over(spark, data_dir, settings), drift.WEEK)
     return Store.at(spark, output_dir).publish("rule_volume_weekly", volumes)
 
 
@@ -35,8 +39,7 @@ def weekly_rule_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the weekly fire rates with one row per week; return one row per week and flag."""
-    run = ScoringRun.over(spark, data_dir, settings)
-    rates = materialize(run.weekly_rates(run.first_layer), "weekly-rates")
+    rates = materialize(_weekly_rates(ScoringRun.over(spark, data_dir, settings)), "weekly-rates")
     Store.at(spark, output_dir).publish("weekly_rule_rates", drift.wide_rates(rates))
     return rates
 
@@ -45,6 +48,5 @@ def weekly_rate_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the lagged changes in fire rate that move the scores, one row per week."""
-    run = ScoringRun.over(spark, data_dir, settings)
-    changes = drift.weekly_changes(run.weekly_rates(run.first_layer))
+    changes = drift.weekly_changes(_weekly_rates(ScoringRun.over(spark, data_dir, settings)))
     return Store.at(spark, output_dir).publish("weekly_rate_changes", changes)

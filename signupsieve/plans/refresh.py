@@ -6,9 +6,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.concurrency import side_by_side
-from signupsieve.functions.sql import aggregates
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.keyed_table import KeyedTable
@@ -16,12 +16,6 @@ from signupsieve.sources.scratch import materialize
 from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
 
-_CHANGE_KIND = """CASE
-    WHEN old_score IS NULL THEN 'inserted'
-    WHEN new_score IS NULL THEN 'expired'
-    WHEN old_score <> new_score THEN 'updated'
-    ELSE 'unchanged' END"""
-
 
 def stored_scores(store: Store) -> KeyedTable:
     """The table of ``user_id`` and ``score``."""
@@ -30,7 +24,7 @@ def stored_scores(store: Store) -> KeyedTable:
 
 def user_scores(run: ScoringRun) -> DataFrame:
     """Each scored user's greatest sum of rule weights."""
-    return run.scores.groupBy("user_id").agg(*aggregates(score="max(score)"))
+    return run.scores.groupBy("user_id").agg(F.max("score").alias("score"))
 
 
 def merge_scores(table: KeyedTable, scores: DataFrame) -> DataFrame:
@@ -39,16 +33,25 @@ def merge_scores(table: KeyedTable, scores: DataFrame) -> DataFrame:
     One commit applies the difference and publishes ``score_changes``, which is returned: one row
     per user of either side. Merging the same scores again finds them all unchanged.
     """
+    old, new = F.col("old_score"), F.col("new_score")
+    change_kind = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "expired")
+        .when(old != new, "updated")
+        .otherwise("unchanged")
+    )
+    stored = table.read().withColumnRenamed("score", "old_score")
+    compared = stored.join(scores.withColumnRenamed("score", "new_score"), "user_id", "full")
+
     store = table.store
-    old = table.read().withColumnRenamed("score", "old_score")
-    compared = old.join(scores.withColumnRenamed("score", "new_score"), "user_id", "full")
-    changes = store.stage(compared.selectExpr("*", f"{_CHANGE_KIND} AS change_kind"))
+    changes = store.stage(compared.withColumn("change_kind", change_kind))
     difference = (
         store.read_staged(changes)
-        .where("change_kind <> 'unchanged'")
-        .selectExpr("user_id", "new_score AS score")
+        .where(F.col("change_kind") != "unchanged")
+        .select("user_id", new.alias("score"))
     )
-    store.commit({"score_changes": changes, **table.stage(difference, "score IS NULL")})
+    is_expired = F.col("score").isNull()
+    store.commit({"score_changes": changes, **table.stage(difference, delete_where=is_expired)})
     table.compact()
     return store.read("score_changes")
 

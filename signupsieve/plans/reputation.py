@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates, literal
+from signupsieve.functions import dates
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import balanced_join
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.store import Part, Store
@@ -21,6 +22,7 @@ LOAD_BORDERS = (
     datetime(2023, 12, 1, tzinfo=timezone.utc),
     datetime(2024, 1, 1, tzinfo=timezone.utc),
 )
+_SOFTBLOCKED = "softblocked_accounts"
 _SCHEMA = """link_type STRING, link_value STRING, accounts BIGINT, softblocked_accounts BIGINT,
     first_seen TIMESTAMP_LTZ, last_seen TIMESTAMP_LTZ"""
 
@@ -52,11 +54,24 @@ class LinkReputation:
                 "softblocked": self._unseen("softblocked", softblocked),
             }
         )
-        increments = _summed(
-            uses.selectExpr(*LINK, "event_timestamp AS first_seen", "event_timestamp AS last_seen"),
-            self._new_counts(new["members"], new["softblocked"]),
+        increments = (
+            stacked(uses, self._newly_counted(new["members"], new["softblocked"]))
+            .groupBy(*LINK)
+            .agg(
+                F.count_if("just_joined").alias("new_accounts"),
+                F.count("just_blocked").alias("new_softblocked"),
+                F.min("event_timestamp").alias("first_in_load"),
+                F.max("event_timestamp").alias("last_in_load"),
+            )
+        )
+        merged = increments.join(self.table.read(), list(LINK), "left").select(
+            "link_type",
+            "link_value",
+            (F.zeroifnull("accounts") + F.col("new_accounts")).alias("accounts"),
+            (F.zeroifnull(_SOFTBLOCKED) + F.col("new_softblocked")).alias(_SOFTBLOCKED),
+            F.least("first_seen", "first_in_load").alias("first_seen"),
+            F.greatest("last_seen", "last_in_load").alias("last_seen"),
         )
-        merged = _summed(increments, self.table.read(only=increments))
         entries = {f"{ledger}/{len(self.finished_loads)}": part for ledger, part in new.items()}
         self.store.commit(entries | self.table.stage(merged), loads=[*self.finished_loads, load])
         self.table.compact()
@@ -66,40 +81,34 @@ class LinkReputation:
         if not earlier:
             return rows.distinct()
         # An anti join would be pushed below the distinct, where copies of one row can crowd a task.
-        seen = self.store.read(*earlier).selectExpr("*", "true AS seen")
-        return rows.distinct().join(seen, rows.columns, "left").where("seen IS NULL").drop("seen")
+        seen = self.store.read(*earlier).withColumn("seen", F.lit(True))
+        compared = rows.distinct().join(seen, rows.columns, "left")
+        return compared.where(F.col("seen").isNull()).drop("seen")
 
-    def _whole_ledger(self, ledger: str, new: Part, mark: str) -> DataFrame:
-        rows = self.store.read_staged(new).selectExpr("*", f"true AS {mark}")
+    def _whole_ledger(self, ledger: str, new: Part, is_new: str) -> DataFrame:
+        rows = self.store.read_staged(new).withColumn(is_new, F.lit(True))
         earlier = self.store.names(f"{ledger}/")
-        return rows.union(self.store.read(*earlier).selectExpr("*", "false")) if earlier else rows
+        if not earlier:
+            return rows
+        return rows.unionByName(self.store.read(*earlier).withColumn(is_new, F.lit(False)))
+
+    def _newly_counted(self, new_members: Part, new_softblocked: Part) -> DataFrame:
+        """The members who have ``just_joined`` or are ``just_blocked``, which is null if never.
 
-    def _new_counts(self, new_members: Part, new_softblocked: Part) -> DataFrame:
-        """A softblocked member counts in the load that brings the later of the two facts."""
+        So a softblocked member counts in the load that brings the later of the two facts.
+        """
         members = self._whole_ledger("members", new_members, "just_joined")
         softblocked = self._whole_ledger("softblocked", new_softblocked, "just_blocked")
-        return (
-            balanced_join(members, softblocked, "user_id")
-            .where("just_joined OR just_blocked")
-            .selectExpr(
-                *LINK,
-                "INT(just_joined) AS accounts",
-                "INT(just_blocked IS NOT NULL) AS softblocked_accounts",
-            )
-        )
+        joined = balanced_join(members, softblocked, "user_id")
+        return joined.where(F.col("just_joined") | F.col("just_blocked"))
 
 
-def _summed(*shares: DataFrame) -> DataFrame:
-    """One reputation row per link from partial ones, each of which may lack columns."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shares)
-    return rows.groupBy(*LINK).agg(
-        *aggregates(
-            accounts="coalesce(sum(accounts), 0)",
-            softblocked_accounts="coalesce(sum(softblocked_accounts), 0)",
-            first_seen="min(first_seen)",
-            last_seen="max(last_seen)",
-        )
-    )
+def _between(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    if start:
+        events = events.where(F.col("event_timestamp") >= dates.instant(start))
+    if end:
+        events = events.where(F.col("event_timestamp") < dates.instant(end))
+    return events
 
 
 def link_reputation_upsert(
@@ -116,12 +125,9 @@ def link_reputation_upsert(
     warehouse = Warehouse(spark, data_dir)
     reputation = LinkReputation(Store.at(spark, output_dir))
     sources = warehouse.fingerprint("registrations", "softblocks")
-    for start, end in pairwise([None, *sorted(borders), None]):
-        limits = [f"event_timestamp >= {literal(start)}"] if start else []
-        limits += [f"event_timestamp < {literal(end)}"] if end else []
-        span = " AND ".join(limits) or "true"
-        load = f"{span} in {sources}"
+    registrations, softblocks = warehouse.events("registrations"), warehouse.events("softblocks")
+    for span in pairwise([None, *sorted(borders), None]):
+        load = f"from {span[0]} to {span[1]} in {sources}"
         if load not in reputation.finished_loads:
-            registrations, softblocks = map(warehouse.events, ("registrations", "softblocks"))
-            reputation.merge(load, registrations.where(span), softblocks.where(span))
+            reputation.merge(load, _between(registrations, *span), _between(softblocks, *span))
     return reputation.table.read()

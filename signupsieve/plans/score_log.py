@@ -7,16 +7,15 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import literal
+from signupsieve.functions import dates
 from signupsieve.scoring.as_of_hour import hourly_base
 from signupsieve.scoring.focus import FocusedWarehouse
-from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import apply_rules
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
-from signupsieve.sources.warehouse import Warehouse
 
 LOG_COLUMNS = tuple(
     """run_instant user_id registration_day registration_hour email count_accounts
@@ -49,17 +48,17 @@ class ScoreLog:
 
     def replace_hour(self, run_instant: datetime, scores: DataFrame) -> DataFrame:
         """Make these scores the only ones of the run instant, and return them as logged."""
-        day, instant = str(_day_ending_at_or_after(run_instant)), literal(run_instant)
+        day, instant = str(_day_ending_at_or_after(run_instant)), dates.instant(run_instant)
         hour = f"{day}/{run_instant.astimezone(timezone.utc).isoformat()}"
-        parts = {hour: scores.selectExpr(f"{instant} AS run_instant", *LOG_COLUMNS[1:])}
+        parts = {hour: scores.withColumn("run_instant", instant).select(*LOG_COLUMNS)}
         if day in self.store.parts:
-            parts[day] = self.store.read(day).where(f"run_instant <> {instant}")
+            parts[day] = self.store.read(day).where(F.col("run_instant") != instant)
         self.store.commit(self.store.stage_all(parts))
         return self.store.read(hour)
 
     def replace_days(self, days: Sequence[date], scores: DataFrame) -> None:
         """Make these scores the only ones of the days, including days that have none."""
-        dated = scores.selectExpr(*LOG_COLUMNS, "registration_day AS day")
+        dated = scores.select(*LOG_COLUMNS, F.col("registration_day").alias("day"))
         parts = self.store.stage_by(dated, "day", map(str, days))
         self.store.commit(parts, drop=[name for day in parts for name in self.store.names(day)])
 
@@ -105,10 +104,10 @@ def hourly_score_backfill(
     if not days:
         raise ValueError("the window holds no whole day")
     log = ScoreLog(Store.at(spark, output_dir))
-    warehouse = Warehouse(spark, data_dir)
-    lists = RuleLists(warehouse.table("rule_lists"))
+    run = ScoringRun.over(spark, data_dir, settings)
     missing = [day for day in days if rebuild or not log.is_rebuilt(day)]
     for start in range(0, len(missing), days_per_pass):
         batch = missing[start : start + days_per_pass]
-        log.replace_days(batch, apply_rules(hourly_base(warehouse, batch, settings), lists, settings))
+        base = hourly_base(run.warehouse, batch, settings)
+        log.replace_days(batch, apply_rules(base, run.lists, settings))
     return log.read(days).drop("risk_rules_triggered")

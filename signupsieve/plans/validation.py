@@ -2,60 +2,72 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from signupsieve.functions.sql import aggregates, literal, named
 from signupsieve.functions.text import is_user_id
+from signupsieve.operators.unions import stacked
 from signupsieve.sources.schemas import EVENT_TABLES, RAW_SOURCES
 from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse, flatten
 
-# When a source's row lacks a usable key and, for the sources that have a time, a usable time.
-BAD_KEY = {
-    **dict.fromkeys(EVENT_TABLES, "header.user_id IS NULL"),
-    **dict.fromkeys(("active_metrics", "user_zip"), f"NOT {is_user_id('user_id')}"),
-    "zip_state": "zip IS NULL",
-    "domain_list": "domain IS NULL",
+# The columns without which a source's row is of no use.
+KEY_COLUMNS = {
+    **dict.fromkeys(EVENT_TABLES, "header.user_id"),
+    "active_metrics": "user_id",
+    "user_zip": "user_id",
+    "zip_state": "zip",
+    "domain_list": "domain",
 }
-BAD_TIME = {
-    **dict.fromkeys(EVENT_TABLES, "event_timestamp IS NULL"),
-    "active_metrics": "activity_date_pacific_time IS NULL",
+TIME_COLUMNS = {
+    **dict.fromkeys(EVENT_TABLES, "event_timestamp"),
+    "active_metrics": "activity_date_pacific_time",
 }
+# The sources whose key is a user id written as text.
+TEXT_ID_SOURCES = ("active_metrics", "user_zip")
+FAULTS = ("bad_key", "bad_time")
 
 
 def with_faults(raw: DataFrame, source: str) -> DataFrame:
-    """Add ``bad_key`` and ``bad_time`` to the stored rows of a source."""
-    faults = named(bad_key=BAD_KEY[source], bad_time=BAD_TIME.get(source, "false"))
-    return raw.selectExpr("*", *faults)
+    """Add the ``FAULTS`` to the stored rows of a source."""
+    key, time = F.col(KEY_COLUMNS[source]), TIME_COLUMNS.get(source)
+    return raw.withColumns(
+        {
+            "bad_key": ~is_user_id(key) if source in TEXT_ID_SOURCES else key.isNull(),
+            "bad_time": F.col(time).isNull() if time else F.lit(False),
+        }
+    )
+
+
+def _is_faulty() -> Column:
+    return F.col("bad_key") | F.col("bad_time")
 
 
 def quarantine(judged: DataFrame, source: str) -> DataFrame:
     """Of rows ``with_faults``, the faulty ones as stored, plus ``source_table`` and ``reason``."""
-    reason = "concat_ws(',', IF(bad_key, 'bad_key', NULL), IF(bad_time, 'bad_time', NULL))"
-    return judged.where("bad_key OR bad_time").selectExpr(
-        "* EXCEPT (bad_key, bad_time)", *named(source_table=literal(source), reason=reason)
-    )
+    reason = F.concat_ws(",", *(F.when(F.col(fault), fault) for fault in FAULTS))
+    faulty = judged.where(_is_faulty())
+    return faulty.withColumns({"source_table": F.lit(source), "reason": reason}).drop(*FAULTS)
 
 
 def fault_counts(judged: DataFrame, source: str) -> DataFrame:
     """One row of counts for rows ``with_faults``. A null header repeats a header of nulls."""
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
+
     rows = flatten(judged) if source in EVENT_TABLES else judged
-    distinct = rows.groupBy(*rows.columns).agg(*aggregates(copies="count(*)"))
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(copies) FILTER (WHERE {condition}), 0)"
-
-    return distinct.selectExpr(
-        *named(
-            source_table=literal(source),
-            row_count=rows_where("true"),
-            repeated_rows=f"{rows_where('true')} - count(*)",
-            bad_key_rows=rows_where("bad_key"),
-            bad_time_rows=rows_where("bad_time"),
-            quarantined_rows=rows_where("bad_key OR bad_time"),
-            accepted_rows=rows_where("NOT (bad_key OR bad_time)"),
+    all_rows, faulty_rows = F.zeroifnull(F.sum("copies")), rows_where(_is_faulty())
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            F.lit(source).alias("source_table"),
+            all_rows.alias("row_count"),
+            (all_rows - F.count("*")).alias("repeated_rows"),
+            *(rows_where(F.col(fault)).alias(f"{fault}_rows") for fault in FAULTS),
+            faulty_rows.alias("quarantined_rows"),
+            (all_rows - faulty_rows).alias("accepted_rows"),
         )
     )
 
@@ -66,7 +78,7 @@ def source_validation(
     """Check the raw sources' schemas; publish a ``report`` and ``quarantine/<source>`` tables."""
     warehouse = Warehouse(spark, data_dir).checked(*RAW_SOURCES)
     judged = {source: with_faults(warehouse.raw(source), source) for source in RAW_SOURCES}
-    report = reduce(DataFrame.union, (fault_counts(rows, name) for name, rows in judged.items()))
+    report = stacked(*(fault_counts(rows, name) for name, rows in judged.items()))
     faulty = {f"quarantine/{name}": quarantine(rows, name) for name, rows in judged.items()}
     store = Store.at(spark, output_dir)
     store.commit(store.stage_all({"report": report, **faulty}))

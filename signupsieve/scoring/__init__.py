@@ -1 +1,5 @@
-"""The rule-based score: lookups, base table, features, rules and the two adjusting layers."""
+"""The rule-based score: lookups, base table, features, rules and the two adjusting layers.
+
+A scored sign-up has over a hundred computed columns, and every operator on a column is a call into
+the JVM. So the wide projections are built by cached functions, once per process.
+"""

@@ -9,19 +9,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from signupsieve.functions import dates
-from signupsieve.functions.sql import aggregates, columns, literal, named, one_of
+from signupsieve.functions.conditions import holds
 from signupsieve.operators.hot_keys import HotKeys
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import base, evidence, lookups
 from signupsieve.settings import Settings
 from signupsieve.sources.warehouse import Warehouse
 
-_RUN_INSTANT = f"{dates.end_of_hour('event_timestamp')} AS run_instant"
 _DEVICE_HOUR = ("device_id", "run_instant")
 
 
+def _with_run_instant(events: DataFrame) -> DataFrame:
+    return events.withColumn("run_instant", dates.end_of_hour(F.col("event_timestamp")))
+
+
+def _was_known(since: str) -> Column:
+    return holds(F.col(since) < F.col("run_instant"))
+
+
 def _activity_marks(active_metrics: DataFrame, since: date, span: int) -> DataFrame:
     """Per user a few dates, ``active_on``, that tell of any ``span`` days whether it was active.
 
@@ -29,55 +38,52 @@ def _activity_marks(active_metrics: DataFrame, since: date, span: int) -> DataFr
     block and the start of the next, so they hold an active day exactly if they hold the first or
     the last active day of some block.
     """
+    day = F.col("activity_date")
     return (
         evidence.activity(active_metrics)
-        .where(f"activity_date >= {literal(since)}")
-        .selectExpr("*", f"floor(unix_date(activity_date) / {span}) AS block")
-        .groupBy("user_id", "block")
-        .agg(*aggregates(ends="array(min(activity_date), max(activity_date))"))
+        .where(day >= since)
+        .groupBy("user_id", F.floor(F.unix_date(day) / span))
+        .agg(F.array(F.min(day), F.max(day)).alias("ends"))
         .groupBy("user_id")
-        .agg(*aggregates(active_on="flatten(collect_list(ends))"))
+        .agg(F.flatten(F.collect_list("ends")).alias("active_on"))
     )
 
 
 def _user_timelines(warehouse: Warehouse, activity: DataFrame, hot: HotKeys) -> DataFrame:
     """Every combination of a user's locations, domains and handles, with when each became known."""
     history = warehouse.events("registrations")
-    domains = lookups.listed_domains(history, warehouse.table("domain_list"))
+    domain_uses = lookups.listed_domain_uses(history, warehouse.table("domain_list"))
+    domains = evidence.first_time(domain_uses, "domain_since", "email_domain")
     blocked = evidence.first_time(evidence.blocks_in(warehouse), "blocked_since")
-    users = activity
-    for lookup in (
+    return lookups.merged_by_user(
+        activity,
         evidence.first_time(evidence.bounces(warehouse.events("flags")), "bouncing_since"),
-        lookups.user_locations(warehouse.table("user_zip"), warehouse.table("zip_state")),
-        domains.selectExpr("*", "min(domain_since) OVER (PARTITION BY user_id) AS listed_since"),
+        lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state")).distinct(),
+        domains.withColumn("listed_since", F.min("domain_since").over(Window.partitionBy("user_id"))),
         lookups.contact_handles(history, blocked, hot),
-    ):
-        users = users.join(lookup, "user_id", "left")
-    return users
+    )
 
 
 def _as_known_of_user(joined: DataFrame, activity_days: int) -> DataFrame:
     """Reduce sign-ups joined with ``_user_timelines`` to what was known at their run instant."""
-    run_day = dates.utc_day("run_instant")
-    known = joined.withColumns(
-        columns(
-            listed="(listed_since < run_instant) IS TRUE",
-            blocked="(blocked_since < run_instant) IS TRUE",
+    run_day = dates.utc_day(F.col("run_instant"))
+    was_active = F.exists("active_on", lambda day: day.between(run_day - activity_days, run_day))
+    listed, blocked = _was_known("listed_since"), _was_known("blocked_since")
+    return (
+        joined.where(was_active)
+        .where(~listed | _was_known("domain_since"))
+        .where(~blocked | _was_known("handle_since"))
+        .withColumns(
+            {
+                "blocked": blocked,
+                "bouncing": _was_known("bouncing_since"),
+                "email_domain": F.when(listed, F.col("email_domain")),
+                "sb_email_handle": F.when(blocked, F.col("sb_email_handle")),
+            }
         )
-    ).where(
-        f"exists(active_on, day -> datediff({run_day}, day) >= 0"
-        f" AND datediff({run_day}, day) <= {activity_days})"
-        " AND (NOT listed OR domain_since < run_instant)"
-        " AND (NOT blocked OR handle_since < run_instant)"
+        .select("run_instant", *base.IDENTITY_COLUMNS, "blocked", "bouncing")
+        .distinct()
     )
-    return known.selectExpr(
-        *("run_instant", *base.SIGNUP_COLUMNS, "zip", "state_name", "blocked"),
-        *named(
-            bouncing="bouncing_since < run_instant",
-            email_domain="IF(listed, email_domain, NULL)",
-            sb_email_handle="IF(blocked, sb_email_handle, NULL)",
-        ),
-    ).distinct()
 
 
 def _hourly_account_counts(history: DataFrame) -> DataFrame:
@@ -85,17 +91,14 @@ def _hourly_account_counts(history: DataFrame) -> DataFrame:
 
     The running sum sees one row per hour, however busy the device is.
     """
-    uses = history.where("device_id IS NOT NULL").selectExpr("device_id", "user_id", _RUN_INSTANT)
-    arrivals = uses.groupBy("device_id", "user_id").agg(*aggregates(run_instant="min(run_instant)"))
+    uses = _with_run_instant(history.where(F.col("device_id").isNotNull()))
+    arrivals = uses.groupBy("device_id", "user_id").agg(F.min("run_instant").alias("run_instant"))
+    so_far = Window.partitionBy("device_id").orderBy("run_instant")
     return (
-        arrivals.selectExpr(*_DEVICE_HOUR, "1 AS arrivals")
-        .union(uses.selectExpr(*_DEVICE_HOUR, "0"))
+        stacked(arrivals, uses.select(*_DEVICE_HOUR))
         .groupBy(*_DEVICE_HOUR)
-        .agg(*aggregates(arrivals="sum(arrivals)"))
-        .selectExpr(
-            *_DEVICE_HOUR,
-            "sum(arrivals) OVER (PARTITION BY device_id ORDER BY run_instant) AS count_accounts",
-        )
+        .agg(F.count("user_id").alias("arrivals"))
+        .select(*_DEVICE_HOUR, F.sum("arrivals").over(so_far).alias("count_accounts"))
     )
 
 
@@ -103,11 +106,11 @@ def _fraud_since(warehouse: Warehouse, link: str, hot: HotKeys) -> DataFrame:
     """``<link>_fraud_since``: from when some user had both used the link and been softblocked."""
     softblockings = evidence.softblockings(warehouse.events("softblocks"))
     softblocked = evidence.first_time(softblockings, "blocked_at")
-    uses = warehouse.events("registrations").selectExpr("user_id", link, "event_timestamp")
+    uses = warehouse.events("registrations").select("user_id", link, "event_timestamp")
     return (
         hot.join(uses, softblocked, "user_id", "inner")
         .groupBy(link)
-        .agg(*aggregates(**{f"{link}_fraud_since": "min(greatest(event_timestamp, blocked_at))"}))
+        .agg(F.min(F.greatest("event_timestamp", "blocked_at")).alias(f"{link}_fraud_since"))
     )
 
 
@@ -117,30 +120,31 @@ def hourly_base(warehouse: Warehouse, days: Sequence[date], settings: Settings)
     ``device_is_blacklisted`` stays null: no rule reads it, so the logins need not be scanned.
     """
     history = warehouse.events("registrations")
-    hot = HotKeys.find(history.selectExpr("*", _RUN_INSTANT), *base.JOIN_KEYS, _DEVICE_HOUR)
+    hot = HotKeys.find(_with_run_instant(history), *base.JOIN_KEYS, _DEVICE_HOUR)
 
     pictures = base.picture_moments(warehouse.events("profile_pics"))
     start = datetime.combine(min(days), time.min, timezone.utc)
-    signups = (
-        base.recent_signups(history, pictures, start, hot)
-        .where(one_of("registration_day", days))
-        .selectExpr(_RUN_INSTANT, *base.SIGNUP_COLUMNS)
-    )
+    signups = base.recent_signups(history, pictures, start, hot)
+    signups = _with_run_instant(signups.where(F.col("registration_day").isin(list(days))))
     activity = _activity_marks(
         warehouse.table("active_metrics"),
         since=min(days) - timedelta(days=settings.activity_days),
         span=settings.activity_days + 1,
     )
-    joined = hot.join(signups, _user_timelines(warehouse, activity, hot), "user_id", "inner")
+    users = _user_timelines(warehouse, activity, hot)
+
+    joined = hot.join(signups, users.hint("merge"), "user_id", "inner")
     joined = _as_known_of_user(joined, settings.activity_days)
-    joined = hot.join(joined, _hourly_account_counts(history), _DEVICE_HOUR)
-    for link in ("device_id", "ip_address"):
-        joined = hot.join(joined, _fraud_since(warehouse, link, hot), link)
+    devices = _hourly_account_counts(history).join(
+        _fraud_since(warehouse, "device_id", hot).hint("merge"), "device_id", "left"
+    )
+    joined = hot.join(joined, devices, _DEVICE_HOUR)
+    joined = hot.join(joined, _fraud_since(warehouse, "ip_address", hot), "ip_address")
     judged = joined.withColumns(
-        columns(
-            fraud_device="device_id_fraud_since < run_instant",
-            fraud_address="ip_address_fraud_since < run_instant",
-            device_is_blacklisted="BOOLEAN(NULL)",
-        )
+        {
+            "fraud_device": _was_known("device_id_fraud_since"),
+            "fraud_address": _was_known("ip_address_fraud_since"),
+            "device_is_blacklisted": F.lit(None).cast("boolean"),
+        }
     )
-    return base.describe(judged, settings.app_token, "run_instant")
+    return base.as_base_rows(judged, settings.app_token, "run_instant")

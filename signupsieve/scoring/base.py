@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import dates, mail, user_agent
-from signupsieve.functions.sql import flag, literal, named, one_of
+from signupsieve.functions.conditions import flag
+from signupsieve.functions.text import length_or_zero
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.repeats import without_repeats
 from signupsieve.scoring import evidence, lookups
 from signupsieve.settings import Settings
 from signupsieve.sources.warehouse import Warehouse
 
+# The columns of the base table, in their published order.
 BASE_COLUMNS = tuple(
     """user_id registration_day registration_week user_agent state_name zip origin ip_address
     firewall_bot_score device_id first_name signup_method device_is_blacklisted email_verified
@@ -33,11 +37,15 @@ SIGNUP_COLUMNS = tuple(
 VARIANT_COLUMNS = ("zip", "state_name", "email_domain", "sb_email_handle")
 # Base rows have no id, but no two agree in all of these. The other columns follow from them.
 IDENTITY_COLUMNS = (*SIGNUP_COLUMNS, *VARIANT_COLUMNS)
+# The columns by which results name a sign-up.
+WHO_AND_WHEN = ("user_id", "registration_day", "registration_hour")
 
 # The fraud label: 1 if the user was softblocked or failed phone verification.
 LABEL = "is_softblocked_tf"
 
+# The lower-cased origins that set risky_origin.
 RISKY_ORIGINS = ("ipod", "ipad", "web_desktop")
+
 MOMENT = ("user_id", "event_timestamp")
 JOIN_KEYS = (MOMENT, "user_id", "device_id", "ip_address")
 
@@ -57,37 +65,28 @@ class Knowledge:
         history = warehouse.events("registrations")
         softblocks, flags = warehouse.events("softblocks"), warehouse.events("flags")
 
-        def marked(keys: DataFrame, name: str) -> DataFrame:
-            return keys.selectExpr("*", f"true AS {name}")
-
-        blocked = marked(evidence.blocks(softblocks, flags).select("user_id").distinct(), "blocked")
-        users = lookups.active_users(warehouse.table("active_metrics"), settings.active_since)
-        for lookup in (
-            lookups.latest_login(warehouse.events("logins"), ("device_is_blacklisted",)),
-            marked(lookups.bouncing_users(flags), "bouncing"),
-            lookups.user_locations(warehouse.table("user_zip"), warehouse.table("zip_state")),
-            lookups.listed_domains(history, warehouse.table("domain_list")),
-            lookups.contact_handles(history, blocked, hot),
-        ):
-            users = users.join(lookup, "user_id", "left")
-
-        fraud_devices = lookups.fraud_links(history, softblocks, "device_id", hot)
+        homes = lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state"))
+        domain_uses = lookups.listed_domain_uses(history, warehouse.table("domain_list"))
+        blocked = evidence.blocks(softblocks, flags).select("user_id").distinct()
+        users = lookups.merged_by_user(
+            lookups.active_users(warehouse.table("active_metrics"), settings.active_since),
+            lookups.latest_login(warehouse.events("logins"), ["device_is_blacklisted"]),
+            lookups.profiles(homes, domain_uses, flags),
+            lookups.contact_handles(history, blocked, hot).withColumn("blocked", F.lit(True)),
+        )
         fraud_addresses = lookups.fraud_links(history, softblocks, "ip_address", hot)
         return cls(
             pictures=picture_moments(warehouse.events("profile_pics")),
-            users=users.selectExpr(
-                "user_id", "device_is_blacklisted", "bouncing", "blocked", *VARIANT_COLUMNS
-            ),
-            devices=lookups.device_account_counts(history).join(
-                marked(fraud_devices, "fraud_device"), "device_id", "left"
-            ),
-            addresses=marked(fraud_addresses, "fraud_address"),
+            # If the sign-ups were broadcast to the users, too few tasks would be left to score them.
+            users=users.drop("last_login_at", "handle_since").hint("merge"),
+            devices=lookups.device_reputation(history, softblocks, hot),
+            addresses=fraud_addresses.withColumn("fraud_address", F.lit(True)),
         )
 
 
 def picture_moments(profile_pics: DataFrame) -> DataFrame:
     """The distinct users and instants of picture uploads."""
-    return profile_pics.selectExpr(*MOMENT).distinct().selectExpr("*", "true AS has_picture")
+    return profile_pics.select(*MOMENT).distinct().withColumn("has_picture", F.lit(True))
 
 
 def recent_signups(
@@ -98,42 +97,47 @@ def recent_signups(
     From here on ``email`` is the address used to log in. Of the contact address only the digits
     remain, as ``email_nums``.
     """
-    recent = registrations.where(f"event_timestamp >= {literal(since)}")
+    time = F.col("event_timestamp")
+    recent = registrations.where(time >= dates.instant(since))
     computed = {
-        "registration_day": dates.utc_day("event_timestamp"),
-        "registration_hour": dates.utc_hour("event_timestamp"),
-        "email": "username",
-        "email_nums": mail.digit_runs("email"),
-        "added_profile_pic": flag("has_picture"),
+        "registration_day": dates.utc_day(time),
+        "registration_hour": dates.utc_hour(time),
+        "email": F.col("username"),
+        "email_nums": mail.digit_runs(F.col("email")),
+        "added_profile_pic": flag(F.col("has_picture")),
+    }
+    return hot.join(recent, pictures, MOMENT).withColumns(computed).drop("username", "has_picture")
+
+
+@cache
+def _parsed_columns(app_token: str) -> dict[str, Column]:
+    email, day, blocked = F.col("email"), F.col("registration_day"), F.col("blocked")
+    return {
+        **user_agent.client_fields(F.col("user_agent"), app_token),
+        "registration_week": dates.week_start(day),
+        "registration_date": day,
+        "length_email_handle": F.length("email_handle"),
+        "top_level_domain": mail.top_level_domain(email),
+        "count_email_nums": length_or_zero(F.col("email_nums")),
+        "risky_origin": flag(F.lower("origin").isin(*RISKY_ORIGINS)),
+        "disposable_domain_test": flag(F.col("email_domain").isNotNull()),
+        "is_fraud_ip_address": flag(F.col("fraud_address")),
+        "is_fraud_device_id": flag(F.col("fraud_device")),
+        "emails_are_bouncing": flag(F.col("bouncing")),
+        "is_softblocked": F.when(blocked, "softblocked").otherwise("not_softblocked"),
+        LABEL: flag(blocked),
     }
-    return hot.join(recent, pictures, MOMENT).selectExpr(
-        "event_timestamp", *named(**{name: computed.get(name, name) for name in SIGNUP_COLUMNS})
-    )
 
 
-def describe(joined: DataFrame, app_token: str, *carried: str) -> DataFrame:
+def as_base_rows(joined: DataFrame, app_token: str, *carried: str) -> DataFrame:
     """Turn sign-ups that have met their lookups into ``BASE_COLUMNS``, after the carried ones.
 
     Parsing comes last, so that the parsed text never passes through a shuffle.
     """
-    computed = {
-        **user_agent.client_fields("user_agent", app_token),
-        "registration_week": dates.week_start("registration_day"),
-        "registration_date": "registration_day",
-        "length_email_handle": f"length({mail.handle('email')})",
-        "email_handle": mail.handle("email"),
-        "top_level_domain": mail.top_level_domain("email"),
-        "count_email_nums": "coalesce(length(email_nums), 0)",
-        "risky_origin": flag(one_of("lower(origin)", RISKY_ORIGINS)),
-        "disposable_domain_test": flag("email_domain IS NOT NULL"),
-        "is_fraud_ip_address": flag("fraud_address"),
-        "is_fraud_device_id": flag("fraud_device"),
-        "emails_are_bouncing": flag("bouncing"),
-        "is_softblocked": "IF(blocked, 'softblocked', 'not_softblocked')",
-        "is_softblocked_tf": flag("blocked"),
-    }
-    return joined.selectExpr(
-        *carried, *named(**{name: computed.get(name, name) for name in BASE_COLUMNS})
+    return (
+        joined.withColumn("email_handle", mail.handle(F.col("email")))
+        .withColumns(_parsed_columns(app_token))
+        .select(*carried, *BASE_COLUMNS)
     )
 
 
@@ -146,10 +150,10 @@ def registration_base(
     blocked, contact handles.
     """
     signups = recent_signups(registrations, knowledge.pictures, settings.window_start, hot)
-    joined = hot.join(signups.drop("event_timestamp"), knowledge.users, "user_id", "inner")
+    joined = hot.join(signups, knowledge.users, "user_id", "inner").drop("event_timestamp")
     # Comparing only these columns lets Spark drop the logins, the largest source, from every query
     # that does not select device_is_blacklisted.
     joined = without_repeats(joined, IDENTITY_COLUMNS)
     joined = hot.join(joined, knowledge.devices, "device_id")
     joined = hot.join(joined, knowledge.addresses, "ip_address")
-    return describe(joined, settings.app_token)
+    return as_base_rows(joined, settings.app_token)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from signupsieve.functions.sql import one_of
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,8 +50,8 @@ STATE_HOURS = (4, 5, 6, 7, 9, 10, 11, 12, 13, 14, 16, 23)
 CROWDED_DEVICE_ACCOUNTS = 15
 
 _ODD_ORIGIN = "startswith(lower(origin), 'web') OR lower(origin) IN ('ipod', 'ipad', 'unknown')"
-_HUMAN_IN_USUAL_HOUR = f"bot_score_bucket > 60 AND {one_of('registration_hour', HUMAN_HOURS)}"
-_STATE_IN_USUAL_HOUR = f"in_hour_state AND {one_of('registration_hour', STATE_HOURS)}"
+_HUMAN_IN_USUAL_HOUR = f"bot_score_bucket > 60 AND registration_hour IN {HUMAN_HOURS}"
+_STATE_IN_USUAL_HOUR = f"in_hour_state AND registration_hour IN {STATE_HOURS}"
 
 # A rule's number is its place in this list, from 1, and its slot in the signature.
 RULES = (
@@ -66,7 +64,7 @@ RULES = (
     Rule("likely_invalid_email", 100, "likely_invalid_email = 1"),
     Rule("zip", 100, "in_risky_zip"),
     Rule("signup_method", 10, "signup_method = 'email'"),
-    Rule("registration_hour", 10, one_of("registration_hour", RISKY_HOURS)),
+    Rule("registration_hour", 10, f"registration_hour IN {RISKY_HOURS}"),
     Rule("email_nums", 100, "in_risky_email_nums"),
     Rule("count_email_nums", 200, "count_email_nums > 5"),
     Rule("state_name", -50, "in_low_risk_state"),
@@ -81,6 +79,7 @@ RULES = (
     Rule("device_linked_ge_15_accts", 200, f"count_accounts >= {CROWDED_DEVICE_ACCOUNTS}", ""),
 )
 RULES_BY_NAME = {rule.name: rule for rule in RULES}
+RULES_BY_NUMBER = dict(enumerate(RULES, start=1))
 
 # Fires on the signature of the other rules. It has no weight and no number, but a tag and a flag.
 COMBO_RULE = Rule("low_risk_rules_triggered", 0, "in_low_risk_combo")

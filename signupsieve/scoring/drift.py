@@ -1,16 +1,17 @@
 """How often the rules fire over time, and the second layer that feeds this back into the score.
 
-One aggregation counts all flags of a period. Every window function here runs on its result, whose
+One aggregation counts all flags of a period. Every window and pivot here runs on its result, whose
 size is set by the calendar and not by the number of sign-ups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signupsieve.functions.ratios import ratio, relative_change
-from signupsieve.functions.sql import aggregates, literal, named
 from signupsieve.scoring.catalogue import RULE_FLAGS
 from signupsieve.scoring.first_layer import (
     DISGUISED_FRAUD_DEVICE,
@@ -18,6 +19,8 @@ from signupsieve.scoring.first_layer import (
     GIBBERISH_HANDLE,
 )
 
+DAY, WEEK = "registration_day", "registration_week"
+
 _PREFIX_KEPT_FROM = RULE_FLAGS.index("rule_fraud_dev_bot_reg_hr")
 # The monitored flags in their published order, each with the stem of its columns in wide tables.
 STEMS = {
@@ -28,6 +31,15 @@ STEMS = {
 MONITORED_FLAGS = tuple(STEMS)
 CHANGE_COLUMNS = tuple(f"{stem}_sb_rate_pct_chg" for stem in STEMS.values())
 SCORED_COLUMNS = (*FIRST_LAYER_COLUMNS, *CHANGE_COLUMNS)
+# The measures of the weekly rates, each with the ending of its columns in the wide table.
+RATE_ENDINGS = {
+    "n0": "0",
+    "n1": "1",
+    "total": "total",
+    "sb_rate": "1_sb_rate",
+    "prev_wk_sb_rate": "prev_wk_sb_rate",
+    "sb_rate_pct_chg": "sb_rate_pct_chg",
+}
 
 # Flags whose weekly rate has always been computed from the count of another flag.
 BORROWED_COUNTS = {
@@ -40,10 +52,19 @@ DRIFT_POINTS = 25
 MODERATE_GROWTH = (0.01, 0.99)
 
 
-def flag_counts(rows: DataFrame, period: str) -> DataFrame:
-    """Per value of the column ``period``: ``row_count``, and each monitored flag's sum."""
-    sums = {flag: f"sum({flag})" for flag in MONITORED_FLAGS}
-    return rows.groupBy(period).agg(*aggregates(row_count="count(*)", **sums))
+@cache
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("row_count", *MONITORED_FLAGS)]
+
+
+def flag_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """Per value of the given columns: ``row_count``, and each monitored flag's sum."""
+    return coarser_counts(rows.withColumn("row_count", F.lit(1)), *by)
+
+
+def coarser_counts(counts: DataFrame, *by: str) -> DataFrame:
+    """``flag_counts`` added up to fewer of their columns."""
+    return counts.groupBy(*by).agg(*_sums())
 
 
 def rule_volumes(counts: DataFrame, period: str) -> DataFrame:
@@ -52,25 +73,13 @@ def rule_volumes(counts: DataFrame, period: str) -> DataFrame:
     The rows form one sequence, by flag and then by period, so a flag's first period is compared
     with the last period of the flag before it.
     """
-    volumes = ", ".join(
-        f"{position}, '{flag}', {flag}" for position, flag in enumerate(MONITORED_FLAGS)
-    )
+    position = F.array_position(F.lit(list(MONITORED_FLAGS)), F.col("rule"))
+    preceding = F.lag("metric_value").over(Window.orderBy(position, period))
+    by_period = Window.partitionBy("rule").orderBy(period)
     return (
-        counts.selectExpr(
-            period, f"stack({len(MONITORED_FLAGS)}, {volumes}) AS (position, rule, metric_value)"
-        )
-        .selectExpr("*", f"lag(metric_value) OVER (ORDER BY position, {period}) AS preceding_value")
-        .selectExpr(
-            period,
-            "rule",
-            "metric_value",
-            f"{relative_change('metric_value', 'preceding_value')} AS weekly_vol_pct_change",
-        )
-        .selectExpr(
-            "*",
-            f"lag(weekly_vol_pct_change) OVER (PARTITION BY rule ORDER BY {period})"
-            " AS prev_weekly_vol_pct_change",
-        )
+        counts.unpivot(period, list(MONITORED_FLAGS), "rule", "metric_value")
+        .withColumn("weekly_vol_pct_change", relative_change(F.col("metric_value"), preceding))
+        .withColumn("prev_weekly_vol_pct_change", F.lag("weekly_vol_pct_change").over(by_period))
     )
 
 
@@ -82,78 +91,77 @@ def weekly_rates(counts: DataFrame, own_counts: bool = False) -> DataFrame:
     known one. ``own_counts`` turns the ``BORROWED_COUNTS`` off.
     """
     lenders = {} if own_counts else BORROWED_COUNTS
-    tallies = ", ".join(
-        f"'{flag}', row_count - {flag}, {lenders.get(flag, flag)}" for flag in MONITORED_FLAGS
+    n0, n1 = F.col("row_count") - F.col("fired"), F.col("fired")
+    for borrower, lender in lenders.items():
+        n1 = F.when(F.col("rule") == borrower, F.col(lender)).otherwise(n1)
+
+    by_week = Window.partitionBy("rule").orderBy(WEEK)
+    last_known, known_before = (
+        F.last("sb_rate", ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, end))
+        for end in (-1, -2)
     )
-    by_week = "OVER (PARTITION BY rule ORDER BY registration_week)"
     return (
-        counts.selectExpr(
-            "registration_week", f"stack({len(MONITORED_FLAGS)}, {tallies}) AS (rule, n0, n1)"
-        )
-        .selectExpr("*", *named(total="n0 + n1", sb_rate=ratio("n1", "n0 + n1")))
-        .selectExpr(
-            "*",
-            *named(
-                prev_wk_sb_rate=f"lag(sb_rate) {by_week}",
-                known_rate=f"lag(sb_rate) IGNORE NULLS {by_week}",
-            ),
-        )
-        .selectExpr("*", f"lag(known_rate) {by_week} AS earlier_rate")
-        .selectExpr(
-            "* EXCEPT (known_rate, earlier_rate)",
-            f"{relative_change('known_rate', 'earlier_rate')} AS sb_rate_pct_chg",
+        counts.unpivot([WEEK, "row_count", *lenders.values()], list(STEMS), "rule", "fired")
+        .withColumns({"n0": n0, "n1": n1, "total": n0 + n1, "sb_rate": ratio(n1, n0 + n1)})
+        .withColumns(
+            {
+                "prev_wk_sb_rate": F.lag("sb_rate").over(by_week),
+                "sb_rate_pct_chg": relative_change(last_known, known_before),
+            }
         )
+        .select(WEEK, "rule", *RATE_ENDINGS)
     )
 
 
-def _one_row_per_week(rates: DataFrame, cells: dict[str, str]) -> DataFrame:
-    """Pivot ``weekly_rates``. A cell reads its flag's row from the map ``by_flag``."""
-    by_flag = "map_from_entries(collect_list(struct(rule, struct(*))))"
-    weeks = rates.groupBy("registration_week").agg(*aggregates(by_flag=by_flag))
-    return weeks.selectExpr("registration_week", *named(**cells))
-
-
 def wide_rates(rates: DataFrame) -> DataFrame:
     """``weekly_rates`` with one row per week and six columns per flag."""
-    cells = {}
-    for flag, stem in STEMS.items():
-        endings = {
-            "n0": "0",
-            "n1": "1",
-            "total": "total",
-            "sb_rate": "sb_rate" if flag == GIBBERISH_HANDLE.flag else "1_sb_rate",
-            "prev_wk_sb_rate": "prev_wk_sb_rate",
-            "sb_rate_pct_chg": "sb_rate_pct_chg",
-        }
-        cells |= {f"{stem}_{end}": f"by_flag['{flag}'].{name}" for name, end in endings.items()}
-    return _one_row_per_week(rates, cells)
+    names = [f"{stem}_{ending}" for stem in STEMS.values() for ending in RATE_ENDINGS.values()]
+    handle_stem = STEMS[GIBBERISH_HANDLE.flag]
+    return (
+        rates.groupBy(WEEK)
+        .pivot("rule", list(MONITORED_FLAGS))
+        .agg(*(F.first(measure) for measure in RATE_ENDINGS))
+        .toDF(WEEK, *names)
+        .withColumnRenamed(f"{handle_stem}_1_sb_rate", f"{handle_stem}_sb_rate")
+    )
 
 
 def weekly_changes(rates: DataFrame) -> DataFrame:
     """From ``weekly_rates``, one row per week with the ``CHANGE_COLUMNS``; 0 where undefined."""
-    cells = {
-        column: f"coalesce(by_flag['{flag}'].sb_rate_pct_chg, 0)"
-        for flag, column in zip(MONITORED_FLAGS, CHANGE_COLUMNS, strict=True)
-    }
-    return _one_row_per_week(rates, cells)
+    return (
+        rates.groupBy(WEEK)
+        .pivot("rule", list(MONITORED_FLAGS))
+        .agg(F.first(F.coalesce("sb_rate_pct_chg", F.lit(0.0))))
+        .toDF(WEEK, *CHANGE_COLUMNS)
+    )
+
+
+def with_points(changes: DataFrame) -> DataFrame:
+    """Add ``drift_points`` to ``weekly_changes``.
+
+    Every moderately growing fire rate adds points and every falling one takes them off.
+    """
+
+    def add_step(steps: Column, change: Column) -> Column:
+        return steps + F.when(change < 0, -1).when(change.between(*MODERATE_GROWTH), 1).otherwise(0)
+
+    steps = F.aggregate(F.array(*CHANGE_COLUMNS), F.lit(0), add_step)
+    return changes.withColumn("drift_points", DRIFT_POINTS * steps)
+
+
+def drifted(score: Column, points: Column) -> Column:
+    """A first-layer score moved by drift points. A row without a score ends at 0."""
+    return F.coalesce(score + points, F.lit(0))
 
 
 def with_drift(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Move the ``risk_score`` of first-layer rows by the ``drift_points`` of their week.
+    """Move the ``risk_score`` of all first-layer rows of a week by that week's ``drift_points``.
 
-    Every moderately growing fire rate adds points and every falling one takes them off, for all
-    rows of the week alike. The incoming score stays as ``layer1_score``; a row without one ends at
-    0. The week's ``CHANGE_COLUMNS`` are added too.
+    The incoming score stays as ``layer1_score``. The week's ``CHANGE_COLUMNS`` are added too.
     """
-    least, most = map(literal, MODERATE_GROWTH)
-    steps = (
-        f"aggregate(array({', '.join(CHANGE_COLUMNS)}), 0, (steps, change) ->"
-        f" steps + IF(change < 0, -1, INT(change >= {least} AND change <= {most})))"
-    )
-    weeks = changes.selectExpr("*", f"{DRIFT_POINTS} * {steps} AS drift_points")
     # The broadcast side has one row per calendar week, however many sign-ups there are.
     return (
         rows.withColumnRenamed("risk_score", "layer1_score")
-        .join(F.broadcast(weeks), "registration_week")
-        .selectExpr("*", "coalesce(layer1_score + drift_points, 0) AS risk_score")
+        .join(F.broadcast(with_points(changes)), WEEK)
+        .withColumn("risk_score", drifted(F.col("layer1_score"), F.col("drift_points")))
     )

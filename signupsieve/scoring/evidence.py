@@ -6,47 +6,57 @@ Event tables come in flattened, with only the rows that have a user and a time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import aggregates, one_of
 from signupsieve.functions.text import as_user_id, is_user_id
 from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.sources.warehouse import Warehouse
 
+# Types of flags that mark bouncing mail, and a failed phone verification.
 BOUNCE_FLAGS = ("emails_are_bouncing", "bouncing_email")
 PHONE_FAILURE_FLAG = "restrict_all_access_phone_verify"
 
 
+def with_numeric_user(rows: DataFrame) -> DataFrame:
+    """The rows whose text ``user_id`` can be read, with the number in its place."""
+    text = F.col("user_id")
+    return rows.where(is_user_id(text)).withColumn("user_id", as_user_id(text))
+
+
 def activity(active_metrics: DataFrame) -> DataFrame:
     """``user_id`` and ``activity_date`` of the rows that count a readable user as active."""
-    day = "activity_date_pacific_time"
-    active = active_metrics.where(
-        f"metric_name = 'Active User' AND {day} IS NOT NULL AND {is_user_id('user_id')}"
-    )
-    return active.selectExpr(f"{as_user_id('user_id')} AS user_id", f"{day} AS activity_date")
+    day = F.col("activity_date_pacific_time")
+    active = active_metrics.where((F.col("metric_name") == "Active User") & day.isNotNull())
+    return with_numeric_user(active).select("user_id", day.alias("activity_date"))
 
 
 def successful_logins(logins: DataFrame) -> DataFrame:
     """The session events that are logins."""
-    return logins.where("action = 'login'")
+    return logins.where(F.col("action") == "login")
 
 
 def bounces(flags: DataFrame) -> DataFrame:
     """The flags that speak of bouncing mail, whether they were put on or taken off."""
-    return flags.where(one_of("flag_type", BOUNCE_FLAGS))
+    return flags.where(F.col("flag_type").isin(*BOUNCE_FLAGS))
 
 
 def softblockings(softblocks: DataFrame) -> DataFrame:
     """``user_id`` and ``event_timestamp`` of each softblock. Lifts take nothing back."""
-    imposed = softblocks.where("user_softblock_change_type = 'softblocked'")
-    return imposed.selectExpr("user_id", "event_timestamp")
+    imposed = softblocks.where(F.col("user_softblock_change_type") == "softblocked")
+    return imposed.select("user_id", "event_timestamp")
+
+
+def softblocked_users(softblocks: DataFrame) -> DataFrame:
+    """Every user who was ever softblocked, once."""
+    return softblockings(softblocks).select("user_id").distinct()
 
 
 def blocks(softblocks: DataFrame, flags: DataFrame) -> DataFrame:
     """The events behind the fraud label, with their ``reason``: softblock or phone_verify."""
+    imposed = softblockings(softblocks).withColumn("reason", F.lit("softblock"))
     phone_failures = flags.where(
-        f"flag_type = '{PHONE_FAILURE_FLAG}' AND lower(change_type) = 'added'"
-    ).selectExpr("user_id", "event_timestamp", "'phone_verify' AS reason")
-    imposed = softblockings(softblocks).selectExpr("*", "'softblock' AS reason")
+        (F.col("flag_type") == PHONE_FAILURE_FLAG) & (F.lower("change_type") == "added")
+    ).select("user_id", "event_timestamp", F.lit("phone_verify").alias("reason"))
     return imposed.unionByName(phone_failures)
 
 
@@ -55,15 +65,15 @@ def blocks_in(warehouse: Warehouse) -> DataFrame:
     return blocks(warehouse.events("softblocks"), warehouse.events("flags"))
 
 
-def first_time(events: DataFrame, name: str) -> DataFrame:
-    """One row per user, with the time of the user's earliest event under the given name."""
-    return events.groupBy("user_id").agg(*aggregates(**{name: "min(event_timestamp)"}))
+def first_time(events: DataFrame, name: str, *also_by: str) -> DataFrame:
+    """The time of each user's earliest event, under the given name."""
+    return events.groupBy("user_id", *also_by).agg(F.min("event_timestamp").alias(name))
 
 
 def labelled(signups: DataFrame, block_events: DataFrame) -> DataFrame:
     """Add ``is_blocked`` and ``blocked_at``, the time of the user's first block event."""
     joined = balanced_join(signups, first_time(block_events, "blocked_at"), "user_id")
-    return joined.selectExpr("*", "blocked_at IS NOT NULL AS is_blocked")
+    return joined.withColumn("is_blocked", F.col("blocked_at").isNotNull())
 
 
 def labelled_history(warehouse: Warehouse) -> DataFrame:

@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import bands, mail, user_agent
-from signupsieve.functions.sql import flag, named
+from signupsieve.functions.conditions import flag
 from signupsieve.scoring.lists import RuleLists
 
-FEATURES = {
-    "ua_part1": user_agent.product("user_agent"),
-    "is_two_names": flag("contains(first_name, ' ')"),
-    # The handle comes from the user's own block, so this feature restates the fraud label.
-    "prev_blocked_email_handle": flag("sb_email_handle = email_handle"),
-    # email_domain is null unless the domain list has it, so an unlisted domain is never uncommon.
-    "uncommon_domain": flag("email_domain IS NOT NULL AND NOT in_common_domain"),
-    "likely_invalid_email": flag(mail.looks_invalid("email", "email_handle", "email_domain")),
-    "disposable_domain": flag("in_disposable_domain"),
-    "bot_score_bucket": bands.bot_score_bucket("firewall_bot_score"),
-    "is_emulator": user_agent.is_emulator("user_agent"),
-    "length_email_handle_bin": bands.handle_length_bin("length_email_handle"),
-    # Despite its name, this column has always been set for every first name.
-    "first_name_spec_char": flag("first_name IS NOT NULL"),
-}
+# The features, in their published order.
+FEATURE_COLUMNS = tuple(
+    """ua_part1 is_two_names prev_blocked_email_handle uncommon_domain likely_invalid_email
+    disposable_domain bot_score_bucket is_emulator length_email_handle_bin
+    first_name_spec_char""".split()
+)
+
+
+@cache
+def _features() -> dict[str, Column]:
+    agent, name = F.col("user_agent"), F.col("first_name")
+    handle, domain = F.col("email_handle"), F.col("email_domain")
+    return {
+        "ua_part1": user_agent.product(agent),
+        "is_two_names": flag(name.contains(" ")),
+        # The handle comes from the user's own block, so this feature restates the fraud label.
+        "prev_blocked_email_handle": flag(F.col("sb_email_handle") == handle),
+        # The domain is null unless the domain list has it, so an unlisted one is never uncommon.
+        "uncommon_domain": flag(domain.isNotNull() & ~F.col("in_common_domain")),
+        "likely_invalid_email": flag(mail.looks_invalid(F.col("email"), handle, domain)),
+        "disposable_domain": flag(F.col("in_disposable_domain")),
+        "bot_score_bucket": bands.bot_score_bucket(F.col("firewall_bot_score")),
+        "is_emulator": user_agent.is_emulator(agent),
+        "length_email_handle_bin": bands.handle_length_bin(F.col("length_email_handle")),
+        # Despite its name, this column has always been set for every first name.
+        "first_name_spec_char": flag(name.isNotNull()),
+    }
 
 
 def with_features(base: DataFrame, lists: RuleLists) -> DataFrame:
-    """Add the ``FEATURES`` to base rows."""
+    """Add the ``FEATURE_COLUMNS`` to base rows."""
     marked = lists.mark(base, common_domain="email_domain", disposable_domain="email_domain")
-    return marked.selectExpr("*", *named(**FEATURES))
+    return marked.withColumns(_features())

@@ -5,9 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses
-from signupsieve.functions.sql import columns, flag, literal, named
+from signupsieve.functions.conditions import flag
 from signupsieve.operators.gibberish import with_gibberish_scores
 from signupsieve.scoring.rules import RULE_SCORE_COLUMNS
 
@@ -16,7 +17,7 @@ MISSING_TEXT = "None"
 
 
 class LayerRule(NamedTuple):
-    """A rule that adds its points to the banded score and its tag to the signature."""
+    """A SQL condition that adds its points to the banded score and its tag to the signature."""
 
     flag: str
     tag: str
@@ -24,6 +25,7 @@ class LayerRule(NamedTuple):
     condition: str
 
 
+# The gibberish scores, each with the column that it rates.
 GIBBERISH_SCORES = {
     "classify_email_score": "email",
     "classify_handle_score": "email_handle",
@@ -43,7 +45,8 @@ DISGUISED_FRAUD_DEVICE = LayerRule(
     " AND rule_is_fraud_device_id = 1 AND rule_fraud_ip_reg_hour = 1",
 )
 LAYER_RULES = (GIBBERISH_HANDLE, DISGUISED_FRAUD_DEVICE)
-FIRST_LAYER_COLUMNS = (*RULE_SCORE_COLUMNS, *GIBBERISH_SCORES, *(rule.flag for rule in LAYER_RULES))
+LAYER_FLAGS = tuple(rule.flag for rule in LAYER_RULES)
+FIRST_LAYER_COLUMNS = (*RULE_SCORE_COLUMNS, *GIBBERISH_SCORES, *LAYER_FLAGS)
 
 
 def with_first_layer(scored: DataFrame) -> DataFrame:
@@ -52,20 +55,17 @@ def with_first_layer(scored: DataFrame) -> DataFrame:
     A row without a band keeps its null ``risk_score``.
     """
     cleaned = scored.withColumns(
-        columns(
-            ip_address=addresses.cleaned("ip_address"),
-            length_email_handle="coalesce(length_email_handle, 0)",
-            email=f"coalesce(email, {literal(MISSING_TEXT)})",
-        )
-    )
-    flagged = with_gibberish_scores(cleaned, GIBBERISH_SCORES).selectExpr(
-        "*", *named(**{rule.flag: flag(rule.condition) for rule in LAYER_RULES})
-    )
-    points = " + ".join(f"{rule.flag} * {rule.points}" for rule in LAYER_RULES)
-    tags = ", ".join(f"IF({rule.flag} = 1, ', {rule.tag}', '')" for rule in LAYER_RULES)
-    return flagged.withColumns(
-        columns(
-            risk_score=f"risk_score + {points}",
-            risk_rules_triggered=f"concat(risk_rules_triggered, {tags})",
-        )
+        {
+            "ip_address": addresses.cleaned(F.col("ip_address")),
+            "length_email_handle": F.coalesce("length_email_handle", F.lit(0)),
+            "email": F.coalesce("email", F.lit(MISSING_TEXT)),
+        }
     )
+    flags = {rule.flag: flag(F.expr(rule.condition)) for rule in LAYER_RULES}
+    points = sum(F.col(rule.flag) * rule.points for rule in LAYER_RULES)
+    tags = (F.when(F.col(rule.flag) == 1, f", {rule.tag}").otherwise("") for rule in LAYER_RULES)
+    adjusted = {
+        "risk_score": F.col("risk_score") + points,
+        "risk_rules_triggered": F.concat("risk_rules_triggered", *tags),
+    }
+    return with_gibberish_scores(cleaned, GIBBERISH_SCORES).withColumns(flags).withColumns(adjusted)

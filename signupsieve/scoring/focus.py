@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signupsieve.functions.sql import literal
+from signupsieve.functions import dates
 from signupsieve.functions.text import as_user_id
 from signupsieve.sources.scratch import materialize
-from signupsieve.sources.warehouse import IS_USABLE_EVENT, Warehouse
+from signupsieve.sources.warehouse import Warehouse, usable
 
 # Up to this many keys, eight bytes each, are sent to every executor.
 MAX_FOCUS_KEYS = 5_000_000
-_KEY_HASHES = "array(xxhash64(user_id), xxhash64(device_id), xxhash64(ip_address))"
+_KEYS = ("user_id", "device_id", "ip_address")
 
 
 class FocusedWarehouse(Warehouse):
@@ -29,20 +30,21 @@ class FocusedWarehouse(Warehouse):
         self, spark: SparkSession, folder: str, since: datetime, max_keys: int = MAX_FOCUS_KEYS
     ):
         super().__init__(spark, folder)
-        history = super().table("registrations").where(IS_USABLE_EVENT)
-        keyed = history.selectExpr("*", f"explode({_KEY_HASHES}) AS key_hash")
-        recent = keyed.where(f"event_timestamp >= {literal(since)}")
+        history = usable(super().table("registrations"))
+        keyed = history.withColumn("key_hash", F.explode(F.array(*map(F.xxhash64, _KEYS))))
+        recent = keyed.where(F.col("event_timestamp") >= dates.instant(since))
         self._keys = materialize(recent.select("key_hash").distinct(), "focus-keys")
         self._focused: dict[str, DataFrame] = {}
         if self._keys.count() <= max_keys:
             self._focused["registrations"] = materialize(self._matching(keyed), "focused-history")
+            user_hash = F.xxhash64(as_user_id(F.col("user_id")))
             for name in ("active_metrics", "user_zip"):
-                key = f"xxhash64({as_user_id('user_id')}) AS key_hash"
-                self._focused[name] = self._matching(super().table(name).selectExpr("*", key))
+                rows = super().table(name).withColumn("key_hash", user_hash)
+                self._focused[name] = self._matching(rows)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table that can matter to the sign-ups in focus."""
         return self._focused[name] if name in self._focused else super().table(name)
 
     def _matching(self, keyed: DataFrame) -> DataFrame:
-        return keyed.join(self._keys.hint("broadcast"), "key_hash", "left_semi").drop("key_hash")
+        return keyed.join(F.broadcast(self._keys), "key_hash", "left_semi").drop("key_hash")

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
 
-from signupsieve.functions.sql import columns, literal, named, one_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from signupsieve.functions.conditions import holds
 from signupsieve.sources.scratch import materialize
 
 MAX_INLINE_ENTRIES = 10_000
 
 
+def entries_of(rule_lists: DataFrame, list_name: str) -> DataFrame:
+    """The ``entry`` values of one list."""
+    return rule_lists.where(F.col("list_name") == list_name).select("entry")
+
+
+@lru_cache(maxsize=64)
+def _is_among(column: str, entries: tuple[str, ...]) -> Column:
+    return holds(F.col(column).isin(list(entries)))
+
+
 class RuleLists:
     """Membership tests against a table of ``list_name`` and ``entry``, by exact text.
 
@@ -18,7 +31,7 @@ class RuleLists:
     """
 
     def __init__(self, rule_lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        entries = rule_lists.selectExpr("list_name", "entry")
+        entries = rule_lists.select("list_name", "entry")
         head = entries.take(max_inline + 1)
         self._inline = sorted(set(head)) if len(head) <= max_inline else None
         # Once written, the table enters a join straight from a shuffle, so that adaptive execution
@@ -29,18 +42,15 @@ class RuleLists:
         """For each ``list_name=column``, add the boolean ``in_<list_name>``; false for null."""
         if self._inline is not None:
             tests = {f"in_{name}": self._inline_test(name, tested[name]) for name in tested}
-            return rows.selectExpr("*", *named(**tests))
+            return rows.withColumns(tests)
         for name, column in tested.items():
             rows = self._joined_test(rows, name, column)
         return rows
 
-    def _inline_test(self, list_name: str, column: str) -> str:
-        entries = [entry for name, entry in self._inline if name == list_name]
-        return f"({one_of(column, entries)} IS TRUE)"
+    def _inline_test(self, list_name: str, column: str) -> Column:
+        return _is_among(column, tuple(entry for name, entry in self._inline if name == list_name))
 
     def _joined_test(self, rows: DataFrame, list_name: str, column: str) -> DataFrame:
         mark = f"in_{list_name}"
-        members = self._table.where(f"list_name = {literal(list_name)}").selectExpr(
-            f"entry AS {column}", f"true AS {mark}"
-        )
-        return rows.join(members, column, "left").withColumns(columns(**{mark: f"{mark} IS TRUE"}))
+        members = entries_of(self._table, list_name).toDF(column).withColumn(mark, F.lit(True))
+        return rows.join(members, column, "left").withColumn(mark, holds(F.col(mark)))

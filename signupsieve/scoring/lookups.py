@@ -6,14 +6,15 @@ rows neither travel through the joins nor multiply their output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import mail
-from signupsieve.functions.sql import aggregates, literal
-from signupsieve.functions.text import as_user_id, is_user_id
 from signupsieve.operators.hot_keys import HotKeys
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 
 LOGIN_DETAILS = ("device_is_blacklisted", "ip_address", "login_source", "ou_captcha_session_id")
@@ -21,62 +22,95 @@ LOGIN_DETAILS = ("device_is_blacklisted", "ip_address", "login_source", "ou_capt
 
 def active_users(active_metrics: DataFrame, since: date) -> DataFrame:
     """The users who were active on or after the date."""
-    recent = evidence.activity(active_metrics).where(f"activity_date >= {literal(since)}")
+    recent = evidence.activity(active_metrics).where(F.col("activity_date") >= since)
     return recent.select("user_id").distinct()
 
 
-def user_locations(user_zip: DataFrame, zip_state: DataFrame) -> DataFrame:
-    """Each user's distinct ``zip`` and ``state_name``; both null for a code that is not known."""
-    readable = user_zip.where(is_user_id("user_id"))
-    homes = readable.selectExpr(f"{as_user_id('user_id')} AS user_id", "geoid10")
-    places = zip_state.selectExpr("zip AS geoid10", "zip", "state_name")
-    return homes.join(places, "geoid10", "left").drop("geoid10").distinct()
+def homes(user_zip: DataFrame, zip_state: DataFrame) -> DataFrame:
+    """Users with ``zip`` and ``state_name``, both null for an unknown code. Rows may repeat."""
+    places = zip_state.withColumn("geoid10", F.col("zip"))
+    return evidence.with_numeric_user(user_zip).join(places, "geoid10", "left").drop("geoid10")
 
 
-def listed_domains(registrations: DataFrame, domain_list: DataFrame) -> DataFrame:
-    """Each user's distinct ``email_domain`` values that are listed, used since ``domain_since``."""
-    used = registrations.selectExpr(
-        "user_id", f"{mail.domain('username')} AS email_domain", "event_timestamp"
+def listed_domain_uses(registrations: DataFrame, domain_list: DataFrame) -> DataFrame:
+    """User, ``email_domain`` and time of every registration whose domain is listed."""
+    uses = registrations.select(
+        "user_id", mail.domain(F.col("username")).alias("email_domain"), "event_timestamp"
     )
-    known = domain_list.where("domain <> ''").selectExpr("domain AS email_domain")
-    listed = used.join(known, "email_domain", "left_semi")
-    return listed.groupBy("user_id", "email_domain").agg(
-        *aggregates(domain_since="min(event_timestamp)")
+    listed = domain_list.select(F.nullif("domain", F.lit("")).alias("domain"))
+    return uses.join(listed, F.col("email_domain") == F.col("domain"), "left_semi")
+
+
+def profiles(user_homes: DataFrame, domain_uses: DataFrame, flags: DataFrame) -> DataFrame:
+    """Every combination of a user's homes and listed domains, with whether mail is ``bouncing``.
+
+    The three sources share one shuffle. A user's two sets cannot outgrow the postal codes and the
+    domain list, however many rows the user has.
+    """
+    facts = stacked(
+        user_homes.select("user_id", F.struct("zip", "state_name").alias("home")),
+        domain_uses.select("user_id", "email_domain"),
+        evidence.bounces(flags).select("user_id", F.lit(True).alias("bouncing")),
+    )
+    return (
+        facts.groupBy("user_id")
+        .agg(
+            F.collect_set("home").alias("homes"),
+            F.collect_set("email_domain").alias("domains"),
+            F.max("bouncing").alias("bouncing"),
+        )
+        .withColumn("home", F.explode_outer("homes"))
+        .withColumn("email_domain", F.explode_outer("domains"))
+        .select("user_id", "home.zip", "home.state_name", "email_domain", "bouncing")
     )
 
 
-def latest_login(logins: DataFrame, details: tuple[str, ...] = LOGIN_DETAILS) -> DataFrame:
+def latest_login(logins: DataFrame, details: Sequence[str] = LOGIN_DETAILS) -> DataFrame:
     """Each user's ``last_login_at``, with the details of that login. Also works on a stream.
 
     This is an aggregation rather than a ranking, so a scripted user's logins shrink to one row per
     task before the shuffle. The details break ties, which makes the choice repeatable.
     """
-    latest = f"max(struct(event_timestamp AS last_login_at, {', '.join(details)}))"
-    per_user = evidence.successful_logins(logins).groupBy("user_id").agg(*aggregates(latest=latest))
-    return per_user.selectExpr("user_id", "latest.*")
+    login = F.struct(F.col("event_timestamp").alias("last_login_at"), *details)
+    return (
+        evidence.successful_logins(logins)
+        .groupBy("user_id")
+        .agg(F.max(login).alias("latest"))
+        .select("user_id", "latest.*")
+    )
 
 
-def device_account_counts(registrations: DataFrame) -> DataFrame:
-    """``count_accounts``: the distinct users who ever registered from each device."""
+def device_account_counts(registrations: DataFrame, *marks: str) -> DataFrame:
+    """Per device: ``count_accounts``, its distinct users, and whether any row has each mark."""
     return (
-        registrations.where("device_id IS NOT NULL AND event_timestamp IS NOT NULL")
+        registrations.where(F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .groupBy("device_id")
-        .agg(*aggregates(count_accounts="count(DISTINCT user_id)"))
+        .agg(
+            F.count_distinct("user_id").alias("count_accounts"),
+            *(F.max(mark).alias(mark) for mark in marks),
+        )
     )
 
 
+def device_reputation(registrations: DataFrame, softblocks: DataFrame, hot: HotKeys) -> DataFrame:
+    """``device_account_counts``, and ``fraud_device`` if a softblocked user is among them."""
+    softblocked = evidence.softblocked_users(softblocks).withColumn("fraud_device", F.lit(True))
+    uses = registrations.select("user_id", "device_id", "event_timestamp")
+    return device_account_counts(hot.join(uses, softblocked, "user_id"), "fraud_device")
+
+
 def fraud_links(
     registrations: DataFrame, softblocks: DataFrame, link: str, hot: HotKeys
 ) -> DataFrame:
     """The distinct values of the column ``link`` from which a softblocked user ever registered."""
-    uses = registrations.where(f"{link} IS NOT NULL").selectExpr("user_id", link)
-    softblocked = evidence.softblockings(softblocks).select("user_id").distinct()
+    uses = registrations.select("user_id", link, "event_timestamp").where(F.col(link).isNotNull())
+    softblocked = evidence.softblocked_users(softblocks)
     return hot.join(uses, softblocked, "user_id", "left_semi").select(link).distinct()
 
 
 def bouncing_users(flags: DataFrame) -> DataFrame:
     """The users whose mail was ever flagged as bouncing, with the greatest such ``flag_type``."""
-    return evidence.bounces(flags).groupBy("user_id").agg(*aggregates(flag_type="max(flag_type)"))
+    return evidence.bounces(flags).groupBy("user_id").agg(F.max("flag_type").alias("flag_type"))
 
 
 def contact_handles(registrations: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
@@ -85,19 +119,28 @@ def contact_handles(registrations: DataFrame, users: DataFrame, hot: HotKeys) ->
     Adds ``sb_email_handle``, where null is a handle too, and ``handle_since``, its first use.
     Users who never registered drop out.
     """
-    addresses = registrations.selectExpr("user_id", "email", "event_timestamp")
+    addresses = registrations.select("user_id", "email", "event_timestamp")
     return (
         hot.join(addresses, users, "user_id", "inner")
-        .selectExpr("*", f"{mail.handle('email')} AS sb_email_handle")
-        .groupBy(*users.columns, "sb_email_handle")
-        .agg(*aggregates(handle_since="min(event_timestamp)"))
+        .groupBy(*users.columns, mail.handle(F.col("email")).alias("sb_email_handle"))
+        .agg(F.min("event_timestamp").alias("handle_since"))
     )
 
 
 def blocked_users(registrations: DataFrame, block_events: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per blocked user, reason and contact handle, with the reason's latest time."""
-    reasons = block_events.groupBy("user_id", "reason").agg(
-        *aggregates(max_ts="max(event_timestamp)")
-    )
+    latest = F.max("event_timestamp").alias("max_ts")
+    reasons = block_events.groupBy("user_id", "reason").agg(latest)
     handles = contact_handles(registrations, reasons, hot)
-    return handles.selectExpr("user_id", "reason", "sb_email_handle", "max_ts")
+    return handles.select("user_id", "reason", "sb_email_handle", "max_ts")
+
+
+def merged_by_user(users: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """The users with every combination of their rows in the lookups; nulls where they have none.
+
+    Tables that were aggregated by user are already partitioned alike, so merging them in place
+    costs less than broadcasting even a small one.
+    """
+    for lookup in lookups:
+        users = users.join(lookup.hint("merge"), "user_id", "left")
+    return users

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.functions import bands, dates, mail, user_agent
-from signupsieve.functions.sql import columns, named
+from signupsieve.functions.text import length_or_zero
 from signupsieve.operators.gibberish import with_gibberish
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.partitioning import on_all_cores
 from signupsieve.scoring import base, drift, evidence, lookups
+from signupsieve.scoring.base import WHO_AND_WHEN
 from signupsieve.scoring.catalogue import COMBO_RULE
-from signupsieve.scoring.features import FEATURES
-from signupsieve.scoring.first_layer import GIBBERISH_SCORES, LAYER_RULES
+from signupsieve.scoring.features import FEATURE_COLUMNS
+from signupsieve.scoring.first_layer import GIBBERISH_SCORES, LAYER_FLAGS
 from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, fired_rules
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.warehouse import Warehouse
 
-WHO_AND_WHEN = ("user_id", "registration_day", "registration_hour")
-
 
 def active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users who were active in the past year. Only they are scored."""
@@ -30,7 +30,7 @@ def active_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def user_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's postal codes and states."""
     warehouse = Warehouse(spark, data_dir)
-    return lookups.user_locations(warehouse.table("user_zip"), warehouse.table("zip_state"))
+    return lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state")).distinct()
 
 
 def device_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def listed_domain_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who registered with a mail domain on the domain list, and that domain."""
     warehouse = Warehouse(spark, data_dir)
     registrations, domain_list = warehouse.events("registrations"), warehouse.table("domain_list")
-    return lookups.listed_domains(registrations, domain_list).drop("domain_since")
+    return lookups.listed_domain_uses(registrations, domain_list).drop("event_timestamp").distinct()
 
 
 def latest_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most recent login, with the state of the device at that moment."""
-    return lookups.latest_login(Warehouse(spark, data_dir).events("logins")).selectExpr(
+    return lookups.latest_login(Warehouse(spark, data_dir).events("logins")).select(
         "user_id",
         "last_login_at",
         "login_source",
@@ -90,17 +90,17 @@ def recent_registrations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The window's registrations of active users, with calendar fields and the picture mark."""
-    run = ScoringRun.over(spark, data_dir, settings)
-    warehouse, hot = run.warehouse, run.hot_keys
-    pictures = base.picture_moments(warehouse.events("profile_pics"))
+    warehouse = Warehouse(spark, data_dir)
     registrations = warehouse.events("registrations")
+    hot = HotKeys.find(registrations, base.MOMENT, "user_id")
+    pictures = base.picture_moments(warehouse.events("profile_pics"))
     recent = base.recent_signups(registrations, pictures, settings.window_start, hot)
     active = lookups.active_users(warehouse.table("active_metrics"), settings.active_since)
-    return hot.join(recent, active, "user_id", "left_semi").selectExpr(
+    return hot.join(recent, active, "user_id", "left_semi").select(
         "user_id",
         "event_timestamp",
         "registration_day",
-        f"{dates.week_start('registration_day')} AS registration_week",
+        dates.week_start(F.col("registration_day")).alias("registration_week"),
         "registration_hour",
         "added_profile_pic",
     )
@@ -110,30 +110,32 @@ def user_agent_fields(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every registration's user agent, parsed into app, device, system and language."""
-    fields = named(
-        **user_agent.client_fields("user_agent", settings.app_token),
-        ua_part1=user_agent.product("user_agent"),
-        is_emulator=user_agent.is_emulator("user_agent"),
-    )
+    agent = F.col("user_agent")
+    fields = {
+        **user_agent.client_fields(agent, settings.app_token),
+        "ua_part1": user_agent.product(agent),
+        "is_emulator": user_agent.is_emulator(agent),
+    }
     registrations = Warehouse(spark, data_dir).table("registrations")
-    return registrations.selectExpr("user_id", "event_timestamp", "user_agent", *fields)
+    return registrations.select("user_id", "event_timestamp", "user_agent").withColumns(fields)
 
 
 def email_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle and ending of every registration's login address, and its contact address's digits."""
+    username, handle_length = F.col("username"), F.length("email_handle")
+    parts = {"email_handle": mail.handle(username), "email_nums": mail.digit_runs(F.col("email"))}
     registrations = Warehouse(spark, data_dir).table("registrations")
-    parts = registrations.selectExpr(
-        "*", *named(email_handle=mail.handle("username"), email_nums=mail.digit_runs("email"))
-    )
-    fields = named(
-        email_handle="email_handle",
-        length_email_handle="length(email_handle)",
-        length_email_handle_bin=bands.handle_length_bin("length(email_handle)"),
-        top_level_domain=mail.top_level_domain("username"),
-        email_nums="email_nums",
-        count_email_nums="coalesce(length(email_nums), 0)",
+    return registrations.withColumns(parts).select(
+        "user_id",
+        "event_timestamp",
+        "username",
+        "email_handle",
+        handle_length.alias("length_email_handle"),
+        bands.handle_length_bin(handle_length).alias("length_email_handle_bin"),
+        mail.top_level_domain(username).alias("top_level_domain"),
+        "email_nums",
+        length_or_zero(F.col("email_nums")).alias("count_email_nums"),
     )
-    return parts.selectExpr("user_id", "event_timestamp", "username", *fields)
 
 
 def registration_base(
@@ -149,38 +151,38 @@ def registration_features(
     """The features of each base row, beside the values they come from."""
     inputs = ("first_name", "email", "email_domain", "sb_email_handle", "firewall_bot_score")
     features = ScoringRun.over(spark, data_dir, settings).features
-    return features.selectExpr(*WHO_AND_WHEN, *inputs, *FEATURES)
+    return features.select(*WHO_AND_WHEN, *inputs, *FEATURE_COLUMNS)
 
 
 def rule_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The audit trail: one row for every rule that a base row fires."""
     hits = ScoringRun.over(spark, data_dir, settings).hits
-    return fired_rules(hits).selectExpr(*WHO_AND_WHEN, "rule_number")
+    return fired_rules(hits).select(*WHO_AND_WHEN, "rule_number")
 
 
 def rule_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each base row's sum of weights, its signature and the name of its band."""
     scores = ScoringRun.over(spark, data_dir, settings).scores
-    return scores.selectExpr(*WHO_AND_WHEN, "score", "rules_triggered", "score_bin")
+    return scores.select(*WHO_AND_WHEN, "score", "rules_triggered", "score_bin")
 
 
 def rule_scoring_job(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All that the catalogue gives for each base row: flags, scores, signatures and features."""
-    return ScoringRun.over(spark, data_dir, settings).scores.selectExpr(*RULE_SCORE_COLUMNS)
+    return ScoringRun.over(spark, data_dir, settings).scores.select(*RULE_SCORE_COLUMNS)
 
 
 def combo_override(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The scores when signatures are cut to the layout in which low-risk combinations are listed."""
+    """The scores when signatures are cut to the layout of the listed low-risk combinations."""
     scores = ScoringRun.over(spark, data_dir, settings.with_listed_combo_layout()).scores
     outcome = ("score", "signature", COMBO_RULE.flag, "final_score", "risk_scores", "risk_score")
-    return scores.selectExpr(*WHO_AND_WHEN, *outcome)
+    return scores.select(*WHO_AND_WHEN, *outcome)
 
 
 def gibberish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every registration's login address looks like random typing."""
-    logins = Warehouse(spark, data_dir).table("registrations").selectExpr("user_id", "username")
+    logins = Warehouse(spark, data_dir).table("registrations").select("user_id", "username")
     return with_gibberish(on_all_cores(logins), "username")
 
 
@@ -192,13 +194,9 @@ def gibberish_long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer1_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned sign-ups with their gibberish scores, after the two first-layer rules."""
-    return ScoringRun.over(spark, data_dir, settings).first_layer.selectExpr(
-        *WHO_AND_WHEN,
-        *("ip_address", "email", "email_handle", "email_domain", "length_email_handle"),
-        *GIBBERISH_SCORES,
-        *(rule.flag for rule in LAYER_RULES),
-        "risk_rules_triggered",
-        "risk_score",
+    inputs = ("ip_address", "email", "email_handle", "email_domain", "length_email_handle")
+    return ScoringRun.over(spark, data_dir, settings).first_layer.select(
+        *WHO_AND_WHEN, *inputs, *GIBBERISH_SCORES, *LAYER_FLAGS, "risk_rules_triggered", "risk_score"
     )
 
 
@@ -210,22 +208,19 @@ def corrected_drift_scores(
     Neither repair touches the first-layer score, so one scoring pass serves both versions.
     """
     run = ScoringRun.over(spark, data_dir, settings)
-    rows = run.stored_first_layer((*WHO_AND_WHEN, "emails_are_bouncing"))
-    repaired = rows.withColumns(columns(rule_emails_are_bouncing="emails_are_bouncing"))
-    repaired_rates = drift.weekly_rates(
-        drift.flag_counts(repaired, "registration_week"), own_counts=True
-    )
-    corrected = drift.with_drift(rows, drift.weekly_changes(repaired_rates)).selectExpr(
-        *WHO_AND_WHEN,
-        "registration_week",
-        *named(
-            corrected_drift_points="drift_points",
-            corrected_score="risk_score",
-            risk_score="layer1_score",
-        ),
+    rows = run.stored_first_layer(*WHO_AND_WHEN, "emails_are_bouncing")
+    changes = drift.weekly_changes(run.weekly_rates(drift.flag_counts(rows, drift.WEEK)))
+
+    repaired = rows.withColumn("rule_emails_are_bouncing", F.col("emails_are_bouncing"))
+    repaired_rates = drift.weekly_rates(drift.flag_counts(repaired, drift.WEEK), own_counts=True)
+    repaired_points = drift.with_points(drift.weekly_changes(repaired_rates)).select(
+        drift.WEEK, F.col("drift_points").alias("corrected_drift_points")
     )
-    return drift.with_drift(corrected, drift.weekly_changes(run.weekly_rates(rows))).selectExpr(
-        *WHO_AND_WHEN,
-        "registration_week",
-        *("layer1_score", "risk_score", "corrected_drift_points", "corrected_score"),
+    corrected_score = drift.drifted(F.col("layer1_score"), F.col("corrected_drift_points"))
+    # The broadcast side has one row per calendar week.
+    return (
+        drift.with_drift(rows, changes)
+        .join(F.broadcast(repaired_points), drift.WEEK)
+        .select(*WHO_AND_WHEN, drift.WEEK, "layer1_score", "risk_score", "corrected_drift_points")
+        .withColumn("corrected_score", corrected_score)
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from signupsieve.functions import bands
-from signupsieve.functions.sql import flag, named
+from signupsieve.functions.conditions import any_of, holds
 from signupsieve.scoring.base import BASE_COLUMNS
 from signupsieve.scoring.catalogue import (
     COMBO_RULE,
@@ -15,43 +17,75 @@ from signupsieve.scoring.catalogue import (
     LISTED_COLUMNS,
     RULE_FLAGS,
     RULES,
-    Rule,
+    RULES_BY_NAME,
+    RULES_BY_NUMBER,
 )
-from signupsieve.scoring.features import FEATURES, with_features
+from signupsieve.scoring.features import FEATURE_COLUMNS, with_features
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.settings import Settings
 
 COMBO_POINTS = 200
-RULE_SCORE_COLUMNS = (
-    *RULE_FLAGS,
-    *"risk_score risk_scores risk_rules_triggered score_bin rules_triggered score".split(),
-    *FEATURES,
-    *BASE_COLUMNS,
-    "final_score",
+SCORE_COLUMNS = tuple(
+    "risk_score risk_scores risk_rules_triggered score_bin rules_triggered score".split()
 )
+RULE_SCORE_COLUMNS = (*RULE_FLAGS, *SCORE_COLUMNS, *FEATURE_COLUMNS, *BASE_COLUMNS, "final_score")
 
 
-def _slots(hits_and_names: Iterable[tuple[str, str]]) -> str:
+def _slots(names_by_hit: Mapping[str, str]) -> Column:
     """One slot per rule: its name if it fired, and always a comma."""
-    slots = ", ".join(f"IF({hit}, '{name},', ',')" for hit, name in hits_and_names)
-    return f"concat({slots})"
+    slots = (F.when(F.col(hit), f"{name},").otherwise(",") for hit, name in names_by_hit.items())
+    return F.concat(*slots)
 
 
-def _flag_condition(rule: Rule, settings: Settings) -> str:
+@cache
+def _hits() -> dict[str, Column]:
+    return {rule.hit: holds(F.expr(rule.condition)) for rule in RULES}
+
+
+@cache
+def _score_and_signature(combo_slots: int | None) -> dict[str, Column]:
+    return {
+        "score": sum(F.col(rule.hit).cast("int") * rule.weight for rule in RULES),
+        "rules_triggered": _slots({rule.hit: rule.name for rule in RULES}),
+        "signature": _slots({rule.hit: rule.name for rule in RULES[:combo_slots]}),
+    }
+
+
+@cache
+def _override() -> dict[str, Column]:
+    is_listed, score = F.expr(COMBO_RULE.condition), F.col("score")
+    return {
+        COMBO_RULE.hit: is_listed,
+        "final_score": F.when(is_listed, score - COMBO_POINTS).otherwise(0),
+        "risk_scores": F.when(is_listed, COMBO_POINTS).otherwise(score),
+        "score_band": bands.score_band(score),
+    }
+
+
+@cache
+def _bands_and_flags(repair_bounce_flag: bool) -> dict[str, Column]:
     """A flag tells whether the rule's tag occurs anywhere in the tagged signature.
 
     So ``rule_origin`` is also set by ``rule_origin_fraud_ip``, and ``rule_state_name`` by
     ``rule_state_name_reg_hour``.
     """
-    if rule.name == "emails_are_bouncing" and not settings.repair_bounce_flag:
-        return "false"
-    return " OR ".join(other.hit for other in FLAGGED_RULES if rule.tag in other.tag)
+    flags = {
+        rule.flag: any_of(F.col(other.hit) for other in FLAGGED_RULES if rule.tag in other.tag)
+        for rule in FLAGGED_RULES
+    }
+    if not repair_bounce_flag:
+        flags[RULES_BY_NAME["emails_are_bouncing"].flag] = F.lit(False)
+    return {
+        "score_bin": bands.score_band_name(F.col("score_band")),
+        "risk_score": bands.score_band(F.col("risk_scores")),
+        "risk_rules_triggered": _slots({rule.hit: rule.tag for rule in FLAGGED_RULES}),
+        **{name: is_set.cast("int") for name, is_set in flags.items()},
+    }
 
 
 def with_hits(featured: DataFrame, lists: RuleLists) -> DataFrame:
     """Add each rule's ``hit_<name>``. A condition that meets a null does not fire."""
-    hits = {rule.hit: f"({rule.condition}) IS TRUE" for rule in RULES}
-    return lists.mark(featured, **LISTED_COLUMNS).selectExpr("*", *named(**hits))
+    return lists.mark(featured, **LISTED_COLUMNS).withColumns(_hits())
 
 
 def with_scores(hits: DataFrame, lists: RuleLists, settings: Settings) -> DataFrame:
@@ -61,32 +95,11 @@ def with_scores(hits: DataFrame, lists: RuleLists, settings: Settings) -> DataFr
     ``risk_scores`` is a flat 200 and ``final_score`` what that takes off the score; elsewhere they
     are the score and 0. ``risk_score`` is the band of ``risk_scores``.
     """
-    names = [(rule.hit, rule.name) for rule in RULES]
-    scored = hits.selectExpr(
-        "*",
-        *named(
-            score=" + ".join(f"IF({rule.hit}, {rule.weight}, 0)" for rule in RULES),
-            rules_triggered=_slots(names),
-            signature=_slots(names[: settings.combo_slots]),
-        ),
-    )
-    overridden = lists.mark(scored, low_risk_combo="signature").selectExpr(
-        "*",
-        f"{COMBO_RULE.condition} AS {COMBO_RULE.hit}",
-        *named(
-            final_score=f"IF({COMBO_RULE.condition}, score - {COMBO_POINTS}, 0)",
-            risk_scores=f"IF({COMBO_RULE.condition}, {COMBO_POINTS}, score)",
-            score_band=bands.score_band("score"),
-        ),
-    )
-    return overridden.selectExpr(
-        "*",
-        *named(
-            score_bin=bands.score_band_name("score_band"),
-            risk_score=bands.score_band("risk_scores"),
-            risk_rules_triggered=_slots((rule.hit, rule.tag) for rule in FLAGGED_RULES),
-            **{rule.flag: flag(_flag_condition(rule, settings)) for rule in FLAGGED_RULES},
-        ),
+    scored = hits.withColumns(_score_and_signature(settings.combo_slots))
+    return (
+        lists.mark(scored, low_risk_combo="signature")
+        .withColumns(_override())
+        .withColumns(_bands_and_flags(settings.repair_bounce_flag))
     )
 
 
@@ -97,8 +110,6 @@ def apply_rules(base: DataFrame, lists: RuleLists, settings: Settings) -> DataFr
 
 def fired_rules(hits: DataFrame) -> DataFrame:
     """Each row once for every rule that it fired, with that ``rule_number``."""
-    numbers = ", ".join(
-        f"IF({rule.hit}, {number}, NULL)" for number, rule in enumerate(RULES, start=1)
-    )
-    slots = hits.selectExpr("*", f"explode(array({numbers})) AS rule_number")
-    return slots.where("rule_number IS NOT NULL")
+    numbers = (F.when(F.col(rule.hit), number) for number, rule in RULES_BY_NUMBER.items())
+    slots = hits.withColumn("rule_number", F.explode(F.array(*numbers)))
+    return slots.where(F.col("rule_number").isNotNull())

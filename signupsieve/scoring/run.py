@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.scoring import drift
@@ -14,6 +13,7 @@ from signupsieve.scoring.features import with_features
 from signupsieve.scoring.first_layer import with_first_layer
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import with_hits, with_scores
+from signupsieve.session import COMPILABLE_METHODS, set_defaults
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.warehouse import Warehouse
@@ -31,6 +31,7 @@ class ScoringRun:
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         self.warehouse = warehouse
         self.settings = settings
+        set_defaults(warehouse.spark, COMPILABLE_METHODS)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> ScoringRun:
@@ -78,21 +79,32 @@ class ScoringRun:
         """Adds gibberish scores and applies the two first-layer rules."""
         return with_first_layer(self.scores)
 
-    def stored_first_layer(self, carried: Iterable[str]) -> DataFrame:
-        """The first layer on shared storage: what drift needs, and the carried expressions.
+    def weekly_rates(self, counts: DataFrame) -> DataFrame:
+        """The weekly fire rates from ``flag_counts`` by week or finer, under the run's settings."""
+        weekly = drift.coarser_counts(counts, drift.WEEK)
+        return drift.weekly_rates(weekly, self.settings.repair_weekly_counts)
+
+    def stored_first_layer(self, *carried: str, **computed: Column) -> DataFrame:
+        """The first layer on shared storage: what drift needs, and the given columns.
 
         Drift reads the rows twice, to count and to adjust, and should not run the joins twice.
         """
-        needed = ("registration_week", "risk_score", *drift.MONITORED_FLAGS, *carried)
-        return materialize(self.first_layer.selectExpr(*dict.fromkeys(needed)), "first-layer")
-
-    def weekly_rates(self, first_layer: DataFrame) -> DataFrame:
-        """The weekly fire rates of first-layer rows, under this run's settings."""
-        counts = drift.flag_counts(first_layer, "registration_week")
-        return drift.weekly_rates(counts, self.settings.repair_weekly_counts)
-
-    def final_scores(self, *carried: str) -> DataFrame:
-        """The drift-adjusted ``risk_score``, with the carried expressions on the first layer."""
-        rows = self.stored_first_layer(carried)
-        changes = materialize(drift.weekly_changes(self.weekly_rates(rows)), "weekly-changes")
-        return drift.with_drift(rows, changes)
+        needed = (drift.WEEK, "risk_score", *drift.MONITORED_FLAGS, *carried, *computed)
+        rows = self.first_layer.withColumns(computed).select(*dict.fromkeys(needed))
+        return materialize(rows, "first-layer")
+
+    def final_scores(self, *carried: str, **computed: Column) -> DataFrame:
+        """The drift-adjusted ``risk_score``, with the given columns of the first layer."""
+        rows = self.stored_first_layer(*carried, **computed)
+        changes = drift.weekly_changes(self.weekly_rates(drift.flag_counts(rows, drift.WEEK)))
+        return drift.with_drift(rows, materialize(changes, "weekly-changes"))
+
+    def final_score_counts(self, *by: str) -> DataFrame:
+        """``final_scores`` as a ``row_count`` per week, score and value of the given columns.
+
+        Drift moves whole weeks, so it can be applied to the counts. Reports on the distribution of
+        the score therefore never store or read a table with a row per sign-up.
+        """
+        counts = drift.flag_counts(self.first_layer, drift.WEEK, "risk_score", *by)
+        counts = materialize(counts, "score-counts")
+        return drift.with_drift(counts, drift.weekly_changes(self.weekly_rates(counts)))

@@ -6,8 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods of more than 8000 bytes, and whole-stage code for a scored row is
+# longer. With this limit Spark generates short methods instead, which halves the time per row.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results never depend on these settings; they only make the jobs faster or their output readable.
 RECOMMENDED = {
+    **COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,8 +21,6 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One scoring run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM does not compile longer methods, and all columns of a scored row make one that long.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Join by hashing instead of sorting wherever a lookup's partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,7 +32,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
     Leave ``master`` out under ``spark-submit``, which sets it.
     """
-    builder = SparkSession.builder.appName("signupsieve").config(map={**RECOMMENDED, **(conf or {})})
+    builder = SparkSession.builder.appName("signupsieve").config(map=RECOMMENDED | dict(conf or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has made no choice of its own, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from signupsieve.sources.store import Part, Store
 
@@ -41,14 +42,18 @@ class KeyedTable:
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
         if sum(1 for name in names if self.store.parts[name].folder) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _revision DESC)"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        return rows.where("NOT _deleted").drop("_deleted", "_revision", "_age")
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first))
+            rows = rows.where(F.col("_age") == 1)
+        return rows.where(~F.col("_deleted")).drop("_deleted", "_revision", "_age")
 
-    def stage(self, rows: DataFrame, delete_where: str = "false") -> dict[str, Part]:
+    def stage(self, rows: DataFrame, delete_where: Column | None = None) -> dict[str, Part]:
         """Write a change, at most one row per key, for the caller to commit."""
-        marked = rows.selectExpr(
-            "*", f"{delete_where} AS _deleted", f"{self.store.version + 1}L AS _revision"
+        marked = rows.withColumns(
+            {
+                "_deleted": F.lit(False) if delete_where is None else delete_where,
+                "_revision": F.lit(self.store.version + 1).cast("bigint"),
+            }
         )
         return {self._next_name(): self.store.stage(marked)}
 

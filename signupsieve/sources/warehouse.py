@@ -7,18 +7,22 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.concurrency import side_by_side
-from signupsieve.functions.sql import literal
+from signupsieve.functions import dates
 from signupsieve.sources.files import Folder, parquet_stream
 from signupsieve.sources.schemas import EVENT_TABLES, SCHEMAS, SourceSchemaError, mismatches
 
-IS_USABLE_EVENT = "user_id IS NOT NULL AND event_timestamp IS NOT NULL"
-
 
 def flatten(events: DataFrame) -> DataFrame:
     """Events with the fields of their header as columns of their own."""
-    return events.selectExpr("header.*", "* EXCEPT (header)")
+    return events.select("header.*", "*").drop("header")
+
+
+def usable(events: DataFrame) -> DataFrame:
+    """The flattened events that have both a user and a time."""
+    return events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
 class Warehouse:
@@ -53,15 +57,15 @@ class Warehouse:
         """The known rows of a table, with event headers flattened."""
         rows = flatten(self.raw(name)) if name in EVENT_TABLES else self.raw(name)
         if self.known_before and name in EVENT_TABLES:
-            return rows.where(f"event_timestamp < {literal(self.known_before)}")
+            return rows.where(F.col("event_timestamp") < dates.instant(self.known_before))
         if self.known_before and name == "active_metrics":
             day = self.known_before.astimezone(timezone.utc).date()
-            return rows.where(f"activity_date_pacific_time < {literal(day)}")
+            return rows.where(F.col("activity_date_pacific_time") < day)
         return rows
 
     def events(self, name: str) -> DataFrame:
         """The rows of an event table that have both a user and a time."""
-        return self.table(name).where(IS_USABLE_EVENT)
+        return usable(self.table(name))
 
     def raw_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, read with the declared schema."""
@@ -71,7 +75,7 @@ class Warehouse:
 
     def event_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of flattened events that have both a user and a time."""
-        return flatten(self.raw_stream(name, files_per_batch)).where(IS_USABLE_EVENT)
+        return usable(flatten(self.raw_stream(name, files_per_batch)))
 
     def checked(self, *names: str) -> Warehouse:
         """This warehouse, once the named tables have proved to fit their declared schemas.

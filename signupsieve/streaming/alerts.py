@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses, dates
-from signupsieve.functions.sql import aggregates, named
+from signupsieve.functions.ratios import quotient
 from signupsieve.operators.order_statistics import smallest
+from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.scoring.catalogue import CROWDED_DEVICE_ACCOUNTS
 from signupsieve.sources.keyed_table import KeyedTable
@@ -15,8 +17,8 @@ from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
 from signupsieve.streaming.sinks import append_to_files, for_each_batch, upsert_to_table
 
-BURST_WINDOW_SECONDS = 3600
-BURST_SLIDE_SECONDS = 900
+BURST_WINDOW = "1 hour"
+BURST_SLIDE = "15 minutes"
 
 
 class DeviceWatch:
@@ -40,35 +42,28 @@ class DeviceWatch:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Merge sign-ups whose ``is_new`` marks each user's first appearance on a device."""
-        pair = ("device_id", "user_id")
+        pair, first_arrival = ("device_id", "user_id"), F.min("arrived").alias("arrived")
         # A batch that comes again must still run, for the stream to commit its own state.
-        arrivals = materialize(
-            batch.groupBy(*pair).agg(*aggregates(arrived="min(arrived)", is_new="some(is_new)")),
-            "arrivals",
-        )
+        arrivals = batch.groupBy(*pair).agg(first_arrival, F.max("is_new").alias("is_new"))
+        arrivals = materialize(arrivals, "arrivals")
         if batch_id <= self.store.notes.get("device_batch", -1):
             return
+
         known = self.summaries.read(only=arrivals.select("device_id").distinct())
-        counts = (
-            arrivals.selectExpr("device_id", "BIGINT(is_new) AS count_accounts")
-            .union(known.drop("earliest"))
-            .groupBy("device_id")
-            .agg(*aggregates(count_accounts="sum(count_accounts)"))
-        )
-        candidates = (
-            arrivals.drop("is_new")
-            .unionByName(known.selectExpr("device_id", "inline(earliest)"))
-            .groupBy(*pair)
-            .agg(*aggregates(arrived="min(arrived)"))
-        )
+        accounts = F.zeroifnull(F.max("count_accounts")) + F.count_if("is_new")
+        counts = stacked(arrivals, known).groupBy("device_id").agg(accounts.alias("count_accounts"))
+        known_arrivals = known.select("device_id", F.inline("earliest"))
+        candidates = stacked(arrivals, known_arrivals).groupBy(*pair).agg(first_arrival)
         earliest = smallest(
-            candidates, "device_id", "struct(arrived, user_id)", self.threshold, "earliest"
+            candidates, "device_id", F.struct("arrived", "user_id"), self.threshold, "earliest"
         )
+
         summaries = self.summaries.stage(counts.join(earliest, "device_id"))
+        reached_at = F.array_max("earliest.arrived").alias("reached_at")
         crowded = (
             self.store.read_staged(*summaries.values())
-            .where(f"count_accounts >= {self.threshold}")
-            .selectExpr("device_id", "count_accounts", "array_max(earliest.arrived) AS reached_at")
+            .where(F.col("count_accounts") >= self.threshold)
+            .select("device_id", "count_accounts", reached_at)
         )
         self.store.commit(summaries | self.alerts.stage(crowded), device_batch=batch_id)
         self.summaries.compact()
@@ -85,11 +80,11 @@ def stream_device_alerts(
 ) -> DataFrame:
     """Keep an alert for every device that has reached that many accounts, and since when."""
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    signups = registrations.where("device_id IS NOT NULL").selectExpr(
-        "device_id", "user_id", "event_timestamp AS arrived"
+    signups = registrations.where(F.col("device_id").isNotNull()).select(
+        "device_id", "user_id", F.col("event_timestamp").alias("arrived")
     )
-    newcomers = signups.dropDuplicates(["device_id", "user_id"]).selectExpr("*", "true AS is_new")
-    marked = newcomers.union(signups.selectExpr("*", "false"))
+    newcomers = signups.dropDuplicates(["device_id", "user_id"]).withColumn("is_new", F.lit(True))
+    marked = stacked(newcomers, signups)
     watch = DeviceWatch(Store.at(spark, output_dir), min_accounts)
     for_each_batch(marked, watch.store, "device_alerts", "append", watch.absorb)
     return watch.alerts.read()
@@ -109,25 +104,21 @@ def stream_ip_bursts(
     gateway's state is many small entries and not one growing set.
     """
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    last = dates.period_number("event_timestamp", BURST_SLIDE_SECONDS)
-    overlap = BURST_WINDOW_SECONDS // BURST_SLIDE_SECONDS
-    counts = (
-        registrations.where(addresses.is_real("ip_address"))
-        .selectExpr("*", f"explode(sequence({last} - {overlap - 1}, {last})) AS slide")
-        .selectExpr("ip_address", "slide", "stack(2, user_id, NULL, NULL, device_id) AS (u, d)")
-        .where("u IS NOT NULL OR d IS NOT NULL")
+    window = F.window("event_timestamp", BURST_WINDOW, BURST_SLIDE)
+    bursts = (
+        registrations.where(addresses.is_real(F.col("ip_address")))
+        .select("ip_address", window, F.col("user_id").cast("string"), "device_id")
+        .unpivot(["ip_address", "window"], ["user_id", "device_id"], "kind", "member")
+        .dropna(subset="member")
         .distinct()
-        .groupBy("ip_address", "slide")
-        .agg(*aggregates(accounts="count(u)", devices="count(d)"))
-    )
-    start = f"slide * {BURST_SLIDE_SECONDS}"
-    bursts = counts.where(f"accounts >= {min_accounts}").selectExpr(
-        "ip_address",
-        *named(
-            window_start=f"timestamp_seconds({start})",
-            window_end=f"timestamp_seconds({start} + {BURST_WINDOW_SECONDS})",
-        ),
-        *("accounts", "devices"),
+        .groupBy("ip_address", "window")
+        .agg(
+            F.count_if(F.col("kind") == "user_id").alias("accounts"),
+            F.count_if(F.col("kind") == "device_id").alias("devices"),
+        )
+        .where(F.col("accounts") >= min_accounts)
+        .select("ip_address", "window.*", "accounts", "devices")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
     store = Store.at(spark, output_dir)
     return upsert_to_table(bursts, store, "ip_bursts", ["ip_address", "window_start"])
@@ -147,26 +138,26 @@ def stream_fast_blocks(
     period and the one before. That spreads a scripted user over the calendar.
     """
     warehouse = Warehouse(spark, data_dir)
-    period = dates.period_number("event_timestamp", within_hours * 3600)
+    registrations = warehouse.event_stream("registrations", files_per_batch)
+    softblocks = evidence.softblockings(warehouse.event_stream("softblocks", files_per_batch))
+
+    period = dates.period_number(F.col("event_timestamp"), within_hours * dates.HOUR_SECONDS)
     registered = (
-        warehouse.event_stream("registrations", files_per_batch)
-        .selectExpr("user_id", "event_timestamp")
+        registrations.select("user_id", "event_timestamp")
         .distinct()
-        .selectExpr("user_id", "event_timestamp AS registered_at", f"{period} AS period")
+        .withColumn("period", period)
+        .withColumnRenamed("event_timestamp", "registered_at")
     )
     blocked = (
-        evidence.softblockings(warehouse.event_stream("softblocks", files_per_batch))
-        .distinct()
-        .selectExpr(
-            "user_id",
-            "event_timestamp AS blocked_at",
-            f"explode(array({period} - 1, {period})) AS period",
-        )
+        softblocks.distinct()
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumnRenamed("event_timestamp", "blocked_at")
     )
-    delay = dates.micros_between("registered_at", "blocked_at")
+    delay = dates.micros_between(F.col("registered_at"), F.col("blocked_at"))
     matches = (
         registered.join(blocked, ["user_id", "period"])
-        .where(f"{delay} >= 0 AND {delay} <= {within_hours * dates.HOUR_MICROS}")
-        .selectExpr("* EXCEPT (period)", f"{delay} DIV {dates.SECOND_MICROS} AS delay_seconds")
+        .where(delay.between(0, within_hours * dates.HOUR_MICROS))
+        .withColumn("delay_seconds", quotient(delay, dates.SECOND_MICROS))
+        .drop("period")
     )
     return append_to_files(matches, Store.at(spark, output_dir), "fast_blocks")

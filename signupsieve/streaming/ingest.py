@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.functions import dates
 from signupsieve.operators.repeats import without_repeats
@@ -29,12 +30,12 @@ def stream_registration_ingest(
     The tables are the folders ``registrations`` and ``quarantine``.
     """
     warehouse, store = Warehouse(spark, data_dir), Store.at(spark, output_dir)
-    dated = without_repeats(warehouse.event_stream("registrations", files_per_batch)).selectExpr(
-        "*",
-        f"{dates.utc_day('event_timestamp')} AS registration_day",
-        f"spark_partition_id() DIV {_PARTITIONS_PER_FILE} AS writer",
-    )
-    by_day = dated.repartition("registration_day", "writer").drop("writer")
+    distinct = without_repeats(warehouse.event_stream("registrations", files_per_batch))
+    placing = {
+        "registration_day": dates.utc_day(F.col("event_timestamp")),
+        "writer": F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE),
+    }
+    by_day = distinct.withColumns(placing).repartition(*placing).drop("writer")
     landed = FileSink(by_day, store, "registrations", partition_by=["registration_day"])
 
     judged = with_faults(warehouse.raw_stream("registrations", files_per_batch), "registrations")
@@ -50,7 +51,7 @@ def stream_latest_login(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each user's latest login and device state current. A late, older login changes nothing."""
+    """Keep each user's latest login and device state current, whatever the order of arrival."""
     logins = Warehouse(spark, data_dir).event_stream("logins", files_per_batch)
     latest = lookups.latest_login(logins, ("device_is_blacklisted", "ip_address"))
     return upsert_to_table(latest, Store.at(spark, output_dir), "latest_login", ["user_id"])

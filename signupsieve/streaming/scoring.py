@@ -6,16 +6,16 @@ import uuid
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupsieve.functions import bands, dates
 from signupsieve.functions.ratios import ratio
-from signupsieve.functions.sql import aggregates, columns, named
 from signupsieve.models.dataset import MODEL_FEATURES, examples_of, train_on
 from signupsieve.models.forest import fit_forest, load_forest, save_forest
 from signupsieve.models.training import with_predictions
 from signupsieve.models.verdicts import raised
 from signupsieve.operators.repeats import without_repeats
-from signupsieve.scoring.base import LABEL, Knowledge, registration_base
+from signupsieve.scoring.base import LABEL, WHO_AND_WHEN, Knowledge, registration_base
 from signupsieve.scoring.catalogue import RULES_BY_NAME
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import apply_rules
@@ -34,7 +34,8 @@ def prepare_lookups(run: ScoringRun, store: Store) -> None:
     """Store the lookups and lists that the stream scores against, or renew them between runs."""
     tables = {name: getattr(run.knowledge, name) for name in _LOOKUPS}
     # No rule reads the latest login, so the stream does without that largest of the sources.
-    tables["users"] = tables["users"].withColumns(columns(device_is_blacklisted="BOOLEAN(NULL)"))
+    unknown = F.lit(None).cast("boolean")
+    tables["users"] = tables["users"].withColumn("device_is_blacklisted", unknown)
     tables["lists"] = run.warehouse.table("rule_lists")
     store.commit(store.stage_all({f"lookups/{name}": rows for name, rows in tables.items()}))
 
@@ -47,18 +48,16 @@ def stream_rule_scores(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score arriving sign-ups with the rule catalogue, against lookups prepared at the first run."""
+    """Score arriving sign-ups with the rule catalogue, against lookups made at the first run."""
     run, store = ScoringRun.over(spark, data_dir, settings), Store.at(spark, output_dir)
     if not store.names("lookups/"):
         prepare_lookups(run, store)
     knowledge = Knowledge(**{name: store.read(f"lookups/{name}") for name in _LOOKUPS})
     registrations = run.warehouse.event_stream("registrations", files_per_batch)
     base = registration_base(registrations, knowledge, settings, run.hot_keys)
-    scores = apply_rules(base, RuleLists(store.read("lookups/lists")), settings).selectExpr(
-        *("user_id", "registration_day", "registration_hour", "email"),
-        *("score", "risk_score", "risk_rules_triggered"),
-    )
-    return append_to_files(scores, store, "rule_scores")
+    scores = apply_rules(base, RuleLists(store.read("lookups/lists")), settings)
+    logged = scores.select(*WHO_AND_WHEN, "email", "score", "risk_score", "risk_rules_triggered")
+    return append_to_files(logged, store, "rule_scores")
 
 
 def stream_rule_volumes(
@@ -70,21 +69,21 @@ def stream_rule_volumes(
 ) -> DataFrame:
     """Keep daily counts of the ``SELF_CONTAINED_RULES`` current, over distinct registrations."""
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    signups = without_repeats(registrations).selectExpr(
-        "*",
-        *named(
-            registration_day=dates.utc_day("event_timestamp"),
-            registration_hour=dates.utc_hour("event_timestamp"),
-            bot_score_bucket=bands.bot_score_bucket("firewall_bot_score"),
-        ),
+    signups = without_repeats(registrations).withColumns(
+        {
+            "registration_day": dates.utc_day(F.col("event_timestamp")),
+            "registration_hour": dates.utc_hour(F.col("event_timestamp")),
+            "bot_score_bucket": bands.bot_score_bucket(F.col("firewall_bot_score")),
+        }
     )
-    hits = {name: f"count_if({RULES_BY_NAME[name].condition})" for name in SELF_CONTAINED_RULES}
-    per_rule = ", ".join(f"'{name}', signups, {name}" for name in hits)
+    rules = [RULES_BY_NAME[name] for name in SELF_CONTAINED_RULES]
+    hits = (F.count_if(F.expr(rule.condition)).alias(rule.name) for rule in rules)
     volumes = (
         signups.groupBy("registration_day")
-        .agg(*aggregates(signups="count(*)", **hits))
-        .selectExpr("registration_day", f"stack({len(hits)}, {per_rule}) AS (rule, signups, fired)")
-        .selectExpr("*", f"{ratio('fired', 'signups')} AS fire_rate")
+        .agg(F.count("*").alias("signups"), *hits)
+        .unpivot(["registration_day", "signups"], list(SELF_CONTAINED_RULES), "rule", "fired")
+        .select("registration_day", "rule", "signups", "fired")
+        .withColumn("fire_rate", ratio(F.col("fired"), F.col("signups")))
     )
     store = Store.at(spark, output_dir)
     return upsert_to_table(volumes, store, "rule_volumes", ["registration_day", "rule"])
@@ -93,9 +92,13 @@ def stream_rule_volumes(
 def predict_arrivals(feature_rows: DataFrame, model_path: str) -> DataFrame:
     """Apply the forest saved at the path to a stream of feature rows."""
     forest, features = load_forest(feature_rows.sparkSession, model_path)
-    return with_predictions(feature_rows, features, {"rf_pred": forest}).selectExpr(
-        *("user_id", "registration_day", LABEL, "risk_score AS risk_score_rules", "rf_pred"),
-        f"{raised('risk_score', 'rf_pred', LABEL)} AS risk_score_ml",
+    return with_predictions(feature_rows, features, {"rf_pred": forest}).select(
+        "user_id",
+        "registration_day",
+        LABEL,
+        F.col("risk_score").alias("risk_score_rules"),
+        "rf_pred",
+        raised(F.col("risk_score"), F.greatest("rf_pred", LABEL)).alias("risk_score_ml"),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from signupsieve.session import set_defaults
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.store import Store
 
@@ -15,6 +16,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,11 +27,9 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     State goes to RocksDB unless the session has chosen otherwise. A stream copies the settings when
     it starts, so the session is left as it was.
     """
-    added = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    added = set_defaults(spark, _STATE_ON_DISK)
     queries = []
     try:
-        for key in added:
-            spark.conf.set(key, _STATE_ON_DISK[key])
         for writer in writers:
             queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from signupsieve import Store
 from signupsieve.definitions import sql_for
@@ -66,9 +67,9 @@ def frame(spark, **values):
     return spark.createDataFrame(pa.table(values))
 
 
-def evaluate(spark, expression, values, arrow_type=None):
-    """The results of a SQL expression in ``x`` for each of the values, in their order."""
-    rows = frame(spark, x=pa.array(values, arrow_type)).selectExpr(expression)
+def evaluate(spark, function, values):
+    """The results of a function of one column for each of the values, in their order."""
+    rows = frame(spark, x=values).select(function(F.col("x")))
     return rows.toArrow().column(0).to_pylist()
 
 

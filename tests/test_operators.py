@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
@@ -87,7 +88,7 @@ def test_running_totals_spread_a_single_key(spark, as_on_a_cluster, position):
 
 def test_smallest_cuts_each_partition_before_the_shuffle(spark, capsys):
     rows = spark.range(0, 1000, numPartitions=4).selectExpr("id % 2 AS key", "id DIV 4 AS value")
-    first = smallest(rows, "key", "value", 3, "first")
+    first = smallest(rows, "key", F.col("value"), 3, "first")
     assert dict(first.collect()) == {0: [0, 0, 1], 1: [0, 0, 1]}
     assert "row_number(), 3, Partial" in plan_of(first, capsys)
 
@@ -118,12 +119,12 @@ def test_rate_limits_are_inclusive_and_come_after_the_shares(spark):
     rows = [(value, n < fraud) for value, (size, fraud) in cells.items() for n in range(size)]
     values, labels = zip(*rows, (None, True))
     table = frame(spark, value=values, fraud=labels)
-    limited = rate_table(table, "value", "fraud", min_rate=20, max_rate=50, min_count=5)
+    limited = rate_table(table, "value", table.fraud, min_rate=20, max_rate=50, min_count=5)
     assert limited.collect() == [(2, 4, 1, 20.0, 5, 25.0), (3, 3, 3, 50.0, 6, 30.0)]
-    assert rate_table(table, "value", "fraud").count() == len(cells)
+    assert rate_table(table, "value", table.fraud).count() == len(cells)
 
 
 def test_bands_come_in_numeric_order(spark):
     scores = frame(spark, score=[1001, 30, -60, 0, 2001, 101])
-    bands = [row.risk_score for row in band_rates(scores, "score", "true").collect()]
+    bands = [row.risk_score for row in band_rates(scores, "score", F.lit(True)).collect()]
     assert bands == ["-100", "-50", "25", "100", "1000"]

@@ -10,7 +10,7 @@ from signupsieve.scoring.catalogue import RULES
 from signupsieve.scoring.drift import SCORED_COLUMNS
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, apply_rules
-from tests.support import assert_as_defined, plan_of
+from tests.support import assert_as_defined, frame, plan_of
 from tests.tables import activity, event, listed, login, registration, softblock, write_sources
 
 NOON, EVENING = "2024-01-10 12:00", "2024-01-10 18:00"
@@ -215,10 +215,20 @@ def test_missing_values_are_filled_before_gibberish(scored):
     assert row.count_accounts is None
 
 
+@pytest.mark.parametrize("max_inline", [0, 100])
+def test_any_text_can_be_listed_and_a_list_can_be_empty(spark, max_inline):
+    # Made up to look like SQL and like a variable.
+    texts = ["", "plain", "O'Neil", "') OR true --", "back\\n", "${env:HOME}", "Zoë\n😀"]
+    lists = RuleLists(frame(spark, list_name=["odd"] * len(texts), entry=texts), max_inline)
+    marked = lists.mark(frame(spark, x=[*texts, "other", None]), odd="x", empty="x")
+    expected = {(text, text in texts, False) for text in [*texts, "other", None]}
+    assert set(marked.select("x", "in_odd", "in_empty").collect()) == expected
+
+
 def test_lists_too_long_to_inline_give_the_same_scores(spark, awkward_data):
     run = ScoringRun.over(spark, awkward_data)
     lists = RuleLists(run.warehouse.table("rule_lists"), max_inline=3)
-    scores = apply_rules(run.base, lists, run.settings).selectExpr(*RULE_SCORE_COLUMNS)
+    scores = apply_rules(run.base, lists, run.settings).select(*RULE_SCORE_COLUMNS)
     assert_as_defined(scores, awkward_data, "rule_scoring_job")
 
 

@@ -131,7 +131,7 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp
     expected = {}
     for change in ({1: 10, 2: 20}, {2: 21, 3: 30}, {1: -1}, {1: 12, 3: -1}, {4: 40}):
         rows = frame(spark, key=list(change), value=list(change.values()))
-        store.commit(table.stage(rows, delete_where="value < 0"))
+        store.commit(table.stage(rows, delete_where=rows.value < 0))
         table.compact()
         expected = {key: value for key, value in (expected | change).items() if value >= 0}
         assert sorted(table.read().collect()) == sorted(expected.items())
