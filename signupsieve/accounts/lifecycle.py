@@ -10,7 +10,7 @@ from signupsieve.functions.conditions import flag
 from signupsieve.functions.ratios import quotient
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.order_statistics import exact_medians
-from signupsieve.operators.running_totals import with_running_totals
+from signupsieve.operators.windows import with_running_totals
 from signupsieve.scoring import evidence
 from signupsieve.scoring.lookups import merged_by_user
 from signupsieve.sources.scratch import materialize
@@ -43,7 +43,7 @@ def blocked_periods(softblocks: DataFrame) -> DataFrame:
         ["lifts"],
         hot=HotKeys.find(changes, "user_id"),
         stretch=dates.MINUTE_MICROS,
-        to_entries=per_instant,
+        prepare=per_instant,
     )
     return (
         counted.groupBy("user_id", (F.col("lifts") - flag(is_lift)).alias("period"))

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signupsieve.functions.text import piece
-
 UNKNOWN_ADDRESS = "0.0.0.0"
 # What the tracking writes when it has no address.
 MISSING_MARKS = (" ", "nan", "NaN")
@@ -39,6 +37,7 @@ def is_ipv4_network(network: Column) -> Column:
 def ipv4_number(address: Column) -> Column:
     """An IPv4 address as a 32-bit number; null for any other text."""
     number = F.lit(0)
-    for place in range(4):
-        number = number * 256 + piece(address, ".", place).try_cast("bigint")
+    for place in (1, 2, 3, 4):
+        octet = F.substring_index(F.substring_index(address, ".", place), ".", -1)
+        number = number * 256 + octet.try_cast("bigint")
     return F.when(is_ipv4(address), number)

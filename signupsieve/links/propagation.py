@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.links.uses import LINK, link_uses
+from signupsieve.links.uses import LINK, link_members, link_uses
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.sources.scratch import materialize
 
@@ -13,33 +13,28 @@ OWN_LABEL_WEIGHT = 0.5
 _ITERATIONS_PER_PLAN = 5
 
 
-def _graph(registrations: DataFrame, labels: DataFrame) -> DataFrame:
-    """``user_id``, ``label`` and a number for the ``link``, for all links of users who share one.
+def _graph(uses: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
+    """All links of the users who share at least one, with the users' labels.
 
     A user who shares no link never moves from its label, so it needs no iterating.
     """
-    uses = link_uses(registrations).drop("event_timestamp")
-    hot = HotKeys.find(uses, LINK, "user_id")
-    members = uses.distinct()
-    # Writing the numbers down fixes them, whichever tasks have to run again.
-    links = members.groupBy(*LINK).count().withColumn("link", F.monotonically_increasing_id())
-    numbered = hot.join(members, materialize(links, "links"), LINK, "inner")
-    numbered = materialize(numbered.drop(*LINK), "link-users")
-    sharers = numbered.where(F.col("count") > 1).select("user_id").distinct().join(labels, "user_id")
-    return materialize(hot.join(numbered.drop("count"), sharers, "user_id", "inner"), "graph")
+    members = materialize(link_members(uses, hot).drop("hub"), "link-members")
+    sharers = members.where(F.col("users") > 1).select("user_id").distinct().join(labels, "user_id")
+    return materialize(hot.join(members.drop("users"), sharers, "user_id", "inner"), "graph")
 
 
 def propagate_risk(registrations: DataFrame, users: DataFrame, iterations: int) -> DataFrame:
     """``label`` and ``risk`` for users with ``is_softblocked``.
 
     In each iteration a link takes the mean risk of its users, so a crowded link passes on little,
-    and a user takes half its label and half the mean of its links. The means are merged with the
+    and a user takes half its label and half the mean of its links. The means are joined with the
     graph where they were aggregated, and the iterations of a plan share the shuffles of the graph,
     so each moves only partial sums.
     """
     labels = users.select("user_id", F.col("is_softblocked").cast("int").alias("label"))
-    graph = _graph(registrations, labels)
-    hot = HotKeys.find(graph, "link", "user_id")
+    uses = link_uses(registrations)
+    hot = HotKeys.find(uses, LINK, "user_id")
+    graph = _graph(uses, labels, hot)
 
     mixed = OWN_LABEL_WEIGHT * F.max("label") + (1 - OWN_LABEL_WEIGHT) * F.avg("link_risk")
     risks = graph.groupBy("user_id").agg(F.max("label").cast("double").alias("risk"))
@@ -47,12 +42,12 @@ def propagate_risk(registrations: DataFrame, users: DataFrame, iterations: int)
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             risks = materialize(risks, "risks")
         link_risks = (
-            hot.join(graph.drop("label"), risks.hint("merge"), "user_id", "inner")
-            .groupBy("link")
+            hot.join(graph.drop("label"), risks.hint("shuffle_hash"), "user_id", "inner")
+            .groupBy(*LINK)
             .agg(F.avg("risk").alias("link_risk"))
         )
         risks = (
-            hot.join(graph, link_risks.hint("merge"), "link", "inner")
+            hot.join(graph, link_risks.hint("shuffle_hash"), LINK, "inner")
             .groupBy("user_id")
             .agg(mixed.alias("risk"))
         )

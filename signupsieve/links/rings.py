@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signupsieve.functions.addresses import PLACEHOLDER_ADDRESSES
-from signupsieve.links.uses import LINK, link_uses
+from signupsieve.links.uses import LINK, link_members, link_uses
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
 from signupsieve.operators.unions import stacked
@@ -18,20 +18,15 @@ MAX_LINK_USERS = 100
 
 
 def memberships(registrations: DataFrame, max_link_users: int = MAX_LINK_USERS) -> DataFrame:
-    """The distinct pairs of user and link, for the links that tie accounts together.
+    """The ``link_members`` of the links that tie accounts together.
 
     Those are the links that are no placeholder and have from two to ``max_link_users`` users; a
-    gateway with more says nothing about them. ``hub`` is the link's smallest user.
+    gateway with more says nothing about them.
     """
     uses = link_uses(registrations).where(~F.col("link_value").isin(*PLACEHOLDER_LINKS))
-    members = uses.drop("event_timestamp").distinct()
-    ties = (
-        members.groupBy(*LINK)
-        .agg(F.count("*").alias("users"), F.min("user_id").alias("hub"))
-        .where(F.col("users").between(2, max_link_users))
-        .drop("users")
-    )
-    return materialize(HotKeys.find(uses, LINK).join(members, ties, LINK, "inner"), "memberships")
+    members = link_members(uses, HotKeys.find(uses, LINK))
+    tied = members.where(F.col("users").between(2, max_link_users))
+    return materialize(tied.drop("users"), "memberships")
 
 
 def ring_labels(members: DataFrame) -> DataFrame:

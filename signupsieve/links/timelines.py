@@ -10,8 +10,9 @@ from signupsieve.functions.dates import DAY_MICROS, HOUR_MICROS, MINUTE_MICROS
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.order_statistics import smallest
-from signupsieve.operators.running_totals import with_running_totals
+from signupsieve.operators.repeats import without_repeats
 from signupsieve.operators.unions import stacked
+from signupsieve.operators.windows import with_group_totals, with_running_totals
 from signupsieve.scoring import evidence
 
 _SIGNUP = ("user_id", "event_timestamp", "device_id", "ip_address")
@@ -19,7 +20,7 @@ _USER_ON_DEVICE = ("user_id", "device_id")
 
 
 def _comings_and_goings(uses: DataFrame) -> DataFrame:
-    """Each distinct use adds 1 to both counts at its time, and takes each back when it is too old."""
+    """Each distinct use adds 1 to both counts at its time, and takes it back once too old."""
 
     def entry(delay: int, last_hour: int, last_day: int) -> Column:
         return F.struct(
@@ -51,30 +52,46 @@ def velocity(registrations: DataFrame) -> DataFrame:
         counts,
         hot=HotKeys.find(uses, LINK),
         stretch=MINUTE_MICROS,
-        to_entries=_comings_and_goings,
+        prepare=_comings_and_goings,
     )
     comings = totals.where(F.col("delay") == 0)
     return comings.select("link_type", "link_value", "user_id", "event_timestamp", *counts)
 
 
+def _signups_and_arrivals(uses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The distinct sign-ups with when their user ``arrived`` on the device.
+
+    An arrival can be ``seen`` from the next microsecond on, so the sign-up that brings it has a
+    second row there, whose ``delay`` is 1.
+    """
+    # Of a user's sign-ups at one instant, the address picks one as the first.
+    signup = F.struct("event_timestamp", "ip_address")
+    signups = with_group_totals(
+        uses, _USER_ON_DEVICE, {"first": F.min(signup)}, hot=hot, prepare=without_repeats
+    )
+    delays = F.sequence(F.lit(0), flag(signup == F.col("first")))
+    return (
+        signups.withColumn("delay", F.explode(delays))
+        .withColumns(
+            {
+                "arrived": F.col("first.event_timestamp"),
+                "micros": F.unix_micros("event_timestamp") + F.col("delay"),
+                "seen": F.col("delay"),
+            }
+        )
+        .drop("first")
+    )
+
+
 def _with_prior_accounts(registrations: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct sign-ups, with the number of other users seen on the device strictly earlier."""
     time, has_device = F.col("event_timestamp"), F.col("device_id").isNotNull()
-    uses = registrations.where(has_device)
-    arrivals = evidence.first_time(uses, "arrived", "device_id")
-    signups = hot.join(uses.distinct(), arrivals, _USER_ON_DEVICE)
-    # An arrival counts from the next microsecond on.
-    counts_from = F.unix_micros("arrived") + 1
-    entries = stacked(
-        signups.withColumns({"micros": F.unix_micros(time), "seen": F.lit(0)}),
-        arrivals.select("device_id", counts_from.alias("micros"), F.lit(1).alias("seen")),
-    )
+    entries = _signups_and_arrivals(registrations.where(has_device), hot)
     totals = with_running_totals(
         entries, ("device_id",), "micros", ["seen"], hot=hot, stretch=MINUTE_MICROS
     )
-
     others = F.col("seen") - flag(F.col("arrived") < time)
-    on_devices = totals.dropna(subset="user_id").withColumn("prior_device_accounts", others)
+    on_devices = totals.where(F.col("delay") == 0).withColumn("prior_device_accounts", others)
     deviceless = registrations.where(~has_device).distinct()
     return stacked(on_devices, deviceless.withColumn("prior_device_accounts", F.lit(0)))
 

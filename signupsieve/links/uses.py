@@ -1,6 +1,11 @@
 """Devices and addresses under one name: links."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signupsieve.operators.hot_keys import HotKeys
+from signupsieve.operators.repeats import without_repeats
+from signupsieve.operators.windows import with_group_totals
 
 # The key of a link. Spark sorts fastest when the column that tells most rows apart comes first.
 LINK = ("link_value", "link_type")
@@ -14,5 +19,15 @@ def link_uses(registrations: DataFrame) -> DataFrame:
     return (
         registrations.withColumnsRenamed({"device_id": "device", "ip_address": "ip"})
         .unpivot(["user_id", "event_timestamp"], ["device", "ip"], "link_type", "link_value")
-        .dropna(subset="link_value")
+        .where(F.col("link_value").isNotNull())
     )
+
+
+def link_members(uses: DataFrame, hot: HotKeys) -> DataFrame:
+    """The distinct pairs of link and user, with the link's number of ``users`` and its ``hub``.
+
+    The hub is the link's smallest user.
+    """
+    totals = {"users": F.count("*"), "hub": F.min("user_id")}
+    pairs = uses.select(*LINK, "user_id")
+    return with_group_totals(pairs, LINK, totals, hot=hot, prepare=without_repeats)

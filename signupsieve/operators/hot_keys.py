@@ -8,7 +8,7 @@ beforehand, and their rows are salted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +84,20 @@ class HotKeys:
         """A condition, never null, that holds for rows with a hot value of the key."""
         return F.xxhash64(*_columns(key)).isin(list(self.hashes[_columns(key)]))
 
+    def each_its_way(
+        self,
+        rows: DataFrame,
+        key: Key,
+        *,
+        ordinary: Callable[[DataFrame], DataFrame],
+        crowded: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Take the rows of ordinary keys and those of hot keys through separate steps."""
+        if not self.any_on(key):
+            return ordinary(rows)
+        is_hot = self.is_hot(key)
+        return ordinary(rows.where(~is_hot)).unionByName(crowded(rows.where(is_hot)))
+
     def join(self, rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
         """``rows.join(lookup, key, how)``, for a lookup with few rows per value of the key.
 

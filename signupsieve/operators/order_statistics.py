@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signupsieve.operators.running_totals import totals_by_position
+from signupsieve.operators.windows import totals_by_stretches
 
 
 def smallest(rows: DataFrame, key: str, value: Column, count: int, name: str) -> DataFrame:
@@ -29,14 +29,14 @@ def exact_medians(rows: DataFrame, sizes: DataFrame, value: str, stretch: int) -
     Spark's own ``median`` holds all distinct values of a group in one task's memory.
 
     Args:
-        rows: The key and the non-null values.
+        rows: The key and the non-null values. They are read several times.
         sizes: Two columns: the key, and its number of rows.
         value: The column of values.
         stretch: The range of values that one task ranks.
     """
     key, size = sizes.columns
     counted = rows.select(key, value, F.lit(1).alias("_rank"))
-    ranks = totals_by_position(counted, (key,), value, ["_rank"], stretch).join(sizes, key)
+    ranks = totals_by_stretches(counted, (key,), value, ["_rank"], stretch).join(sizes, key)
     lower = F.min(F.when(2 * F.col("_rank") >= F.col(size), F.col(value)))
     upper = F.min(F.when(2 * F.col("_rank") > F.col(size), F.col(value)))
     return ranks.groupBy(key).agg(((lower + upper) / 2).alias("median"))

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from signupsieve.concurrency import side_by_side
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.scoring import drift
 from signupsieve.scoring.base import JOIN_KEYS, Knowledge, registration_base
@@ -15,6 +16,7 @@ from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import with_hits, with_scores
 from signupsieve.session import COMPILABLE_METHODS, set_defaults
 from signupsieve.settings import DEFAULTS, Settings
+from signupsieve.sources.schemas import RAW_SOURCES
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.warehouse import Warehouse
 
@@ -50,7 +52,13 @@ class ScoringRun:
 
     @cached_property
     def knowledge(self) -> Knowledge:
-        """The lookups, from all history."""
+        """The lookups, from all history. Their files are listed while the hot keys are counted."""
+        others = [name for name in RAW_SOURCES if name != "registrations"]
+        preparations = {
+            "hot keys": lambda: self.hot_keys,
+            "files": lambda: [self.warehouse.raw(name) for name in others],
+        }
+        side_by_side(self.warehouse.spark, preparations)
         return Knowledge.gather(self.warehouse, self.settings, self.hot_keys)
 
     @cached_property

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signupsieve.concurrency import side_by_side
 from signupsieve.functions import dates
@@ -25,6 +26,12 @@ def usable(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
+def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Without the columns that Spark adds for a table stored in folders such as ``day=...``."""
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    return rows if rows.columns == declared else rows.select(*declared)
+
+
 class Warehouse:
     """A folder with one ``<table>.parquet``, a file or a directory, for each raw table.
 
@@ -50,7 +57,8 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         """All stored rows, read with the declared schema."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = _declared_columns(rows, name)
         return self._opened[name]
 
     def table(self, name: str) -> DataFrame:
@@ -71,7 +79,8 @@ class Warehouse:
         """The table as a stream of its files, read with the declared schema."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{name}[.]parquet"
-        return parquet_stream(self.spark, pattern, SCHEMAS[name], files_per_batch)
+        rows = parquet_stream(self.spark, pattern, SCHEMAS[name], files_per_batch)
+        return _declared_columns(rows, name)
 
     def event_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of flattened events that have both a user and a time."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
 from signupsieve.streaming.sinks import append_to_files, for_each_batch, upsert_to_table
 
-BURST_WINDOW = "1 hour"
-BURST_SLIDE = "15 minutes"
+BURST_WINDOW_MINUTES = 60
+BURST_SLIDE_MINUTES = 15
 
 
 class DeviceWatch:
@@ -104,21 +106,25 @@ def stream_ip_bursts(
     gateway's state is many small entries and not one growing set.
     """
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    window = F.window("event_timestamp", BURST_WINDOW, BURST_SLIDE)
-    bursts = (
+    window = F.window(
+        "event_timestamp", f"{BURST_WINDOW_MINUTES} minutes", f"{BURST_SLIDE_MINUTES} minutes"
+    )
+    is_user = F.col("is_user")
+    members = (
         registrations.where(addresses.is_real(F.col("ip_address")))
-        .select("ip_address", window, F.col("user_id").cast("string"), "device_id")
-        .unpivot(["ip_address", "window"], ["user_id", "device_id"], "kind", "member")
-        .dropna(subset="member")
+        .select("ip_address", "user_id", "device_id", window.start.alias("window_start"))
+        .withColumn("is_user", F.explode(F.lit([True, False])))
+        .withColumn("user_id", F.when(is_user, F.col("user_id")))
+        .withColumn("device_id", F.when(~is_user, F.col("device_id")))
+        .drop("is_user")
         .distinct()
-        .groupBy("ip_address", "window")
-        .agg(
-            F.count_if(F.col("kind") == "user_id").alias("accounts"),
-            F.count_if(F.col("kind") == "device_id").alias("devices"),
-        )
+    )
+    window_end = F.col("window_start") + timedelta(minutes=BURST_WINDOW_MINUTES)
+    bursts = (
+        members.groupBy("ip_address", "window_start")
+        .agg(F.count("user_id").alias("accounts"), F.count("device_id").alias("devices"))
         .where(F.col("accounts") >= min_accounts)
-        .select("ip_address", "window.*", "accounts", "devices")
-        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        .select("ip_address", "window_start", window_end.alias("window_end"), "accounts", "devices")
     )
     store = Store.at(spark, output_dir)
     return upsert_to_table(bursts, store, "ip_bursts", ["ip_address", "window_start"])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from signupsieve.session import set_defaults
+from signupsieve.session import temporary_defaults
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.store import Store
 
@@ -27,18 +28,14 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     State goes to RocksDB unless the session has chosen otherwise. A stream copies the settings when
     it starts, so the session is left as it was.
     """
-    added = set_defaults(spark, _STATE_ON_DISK)
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+    with ExitStack() as running:
+        with temporary_defaults(spark, _STATE_ON_DISK):
+            queries = []
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-        for key in added:
-            spark.conf.unset(key)
 
 
 def _writer(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:

@@ -5,13 +5,14 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
 from signupsieve.operators.order_statistics import exact_medians, smallest
 from signupsieve.operators.rate_tables import band_rates, rate_table
-from signupsieve.operators.running_totals import with_running_totals
+from signupsieve.operators.windows import with_group_totals, with_running_totals
 from tests.support import (
     assert_same_rows,
     frame,
@@ -58,6 +59,17 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert not hot.any_on("even") and not hot.any_on(("uneven", "even"))
 
 
+def test_group_totals_equal_the_plain_window_but_are_spread(spark, as_on_a_cluster):
+    key = "IF(id % 3 = 0, -1, id DIV 5) AS key"
+    rows = spark.range(0, 9000, numPartitions=32).selectExpr(key, "id")
+    totals = {"size": F.count("*"), "last": F.max("id")}
+    group = Window.partitionBy("key")
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        found = with_group_totals(rows, ("key",), totals, hot=HotKeys.find(rows, "key"))
+        assert_same_rows(found, rows.withColumns({n: t.over(group) for n, t in totals.items()}))
+        assert largest_partition_share(found) < 0.1
+
+
 def running_totals(rows, stretch):
     hot = HotKeys.find(rows, "key")
     return with_running_totals(rows, ("key",), "at", ["amount"], hot=hot, stretch=stretch)
@@ -77,13 +89,16 @@ def test_running_totals_include_ties_and_cross_stretches(spark, as_on_a_cluster)
     )
 
 
-@pytest.mark.parametrize("position", ["id", "0L"])
-def test_running_totals_spread_a_single_key(spark, as_on_a_cluster, position):
+@pytest.mark.parametrize("position, stretch", [("id", 10), ("0L", 10), ("id", 10**5)])
+def test_running_totals_spread_a_single_key(spark, as_on_a_cluster, position, stretch):
     rows = spark.range(0, 9000, numPartitions=32).selectExpr(
         "id DIV 9000 AS key", f"{position} AS at", "1 AS amount"
     )
     with session_settings(spark, UNMERGED_PARTITIONS | {"spark.sql.files.minPartitionNum": "32"}):
-        assert largest_partition_share(running_totals(rows, stretch=10)) < 0.2
+        totals = running_totals(rows, stretch)
+        assert largest_partition_share(totals.where("amount > 0")) < 0.2
+        expected = list(range(1, 9001)) if position == "id" else [9000] * 9000
+        assert sorted(row.amount for row in totals.collect()) == expected
 
 
 def test_smallest_cuts_each_partition_before_the_shuffle(spark, capsys):
