@@ -56,7 +56,7 @@ def state_hour_block_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fraud rate per state and sign-up hour: the evidence behind the state and hour rule."""
-    return segments.state_hour_rates(ScoringRun.over(spark, data_dir, settings).base)
+    return segments.state_hour_rates(ScoringRun.over(spark, data_dir, settings).compact_base)
 
 
 def email_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,12 @@ def watchlist_candidates(
     """Postal codes, first names and mail digits with a high fraud rate, to renew the lists."""
     run = ScoringRun.over(spark, data_dir, settings)
     rule_lists = run.warehouse.table("rule_lists")
-    return segments.watchlist_entries(run.base, rule_lists, min_users, min_lift)
+    return segments.watchlist_entries(run.compact_base, rule_lists, min_users, min_lift)
 
 
 def _patterns(spark: SparkSession, data_dir: str, settings: Settings, *by: str) -> DataFrame:
-    return rule_quality.firing_patterns(ScoringRun.over(spark, data_dir, settings).hits, *by)
+    scores = ScoringRun.over(spark, data_dir, settings).compact_scores
+    return rule_quality.firing_patterns(scores, *by)
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,21 +17,16 @@ from signupsieve.operators.unions import stacked
 from signupsieve.scoring.base import LABEL
 from signupsieve.scoring.catalogue import RULES
 from signupsieve.scoring.lists import entries_of
+from signupsieve.scoring.rules import fires, rule_numbers, summed_weights
 from signupsieve.sources.scratch import materialize
 
 # A pass of the subset sums multiplies a pattern by at most 2^6 before it merges them again.
 _RULES_PER_PASS = 6
 
 
-def fires(rule_number: Column | int) -> Column:
-    """Whether the rule of that number is among those of the column ``pattern``."""
-    return F.bit_get("pattern", F.lit(rule_number - 1)) == 1
-
-
-def firing_patterns(hits: DataFrame, *by: str) -> DataFrame:
-    """All ``rows`` and the ``blocked`` ones per ``pattern``, which has a bit per fired rule."""
-    pattern = sum(F.col(rule.hit).cast("bigint") * (1 << bit) for bit, rule in enumerate(RULES))
-    return hits.groupBy(*by, pattern.alias("pattern")).agg(
+def firing_patterns(scores: DataFrame, *by: str) -> DataFrame:
+    """All ``rows`` and the ``blocked`` ones per ``pattern`` of fired rules."""
+    return scores.groupBy(*by, "pattern").agg(
         F.count("*").alias("rows"), F.sum(LABEL).alias("blocked")
     )
 
@@ -41,14 +36,10 @@ def tally(condition: Column, counted: str = "rows") -> Column:
     return F.sum(F.when(condition, F.col(counted)).otherwise(0))
 
 
-def _rule_numbers() -> Column:
-    return F.sequence(F.lit(1), F.lit(len(RULES)))
-
-
-def for_each_rule(patterns: DataFrame, name: str = "rule_number") -> DataFrame:
+def _for_each_rule(patterns: DataFrame, name: str = "rule_number") -> DataFrame:
     """Each pattern once per rule. A pattern that counts nothing keeps the rules of empty input."""
     nothing = patterns.sparkSession.sql("SELECT 0L AS pattern, 0L AS rows, 0L AS blocked")
-    return patterns.unionByName(nothing).withColumn(name, F.explode(_rule_numbers()))
+    return patterns.unionByName(nothing).withColumn(name, F.explode(rule_numbers()))
 
 
 def accuracy(patterns: DataFrame) -> DataFrame:
@@ -57,7 +48,7 @@ def accuracy(patterns: DataFrame) -> DataFrame:
     caught, missed = tally(fired, "blocked"), tally(~fired, "blocked")
     precision = ratio(caught, tally(fired))
     return (
-        for_each_rule(patterns)
+        _for_each_rule(patterns)
         .groupBy("rule_number")
         .agg(
             caught.alias("fired_blocked"),
@@ -76,7 +67,7 @@ def weekly_block_rates(weekly_patterns: DataFrame) -> DataFrame:
     fired = fires(F.col("rule_number"))
     by_day = Window.partitionBy("rule_number").orderBy(F.unix_date("registration_week"))
     return (
-        weekly_patterns.withColumn("rule_number", F.explode(_rule_numbers()))
+        weekly_patterns.withColumn("rule_number", F.explode(rule_numbers()))
         .groupBy("registration_week", "rule_number")
         .agg(tally(fired).alias("fired"), tally(fired, "blocked").alias("fired_blocked"))
         .withColumn("block_rate", ratio(F.col("fired_blocked"), F.col("fired")))
@@ -88,15 +79,12 @@ def weekly_block_rates(weekly_patterns: DataFrame) -> DataFrame:
 def ablation(patterns: DataFrame, cutoff: int) -> DataFrame:
     """What would be flagged at the cut-off if each rule in turn had the weight 0."""
     weights = F.lit([rule.weight for rule in RULES])
-
-    def points(rule_number: Column) -> Column:
-        return F.when(fires(rule_number), F.element_at(weights, rule_number)).otherwise(0)
-
-    score = F.aggregate(_rule_numbers(), F.lit(0), lambda total, number: total + points(number))
-    with_it, without_it = F.col("score") >= cutoff, F.col("score") - F.col("points") >= cutoff
+    number = F.col("rule_number")
+    points = F.when(fires(number), F.element_at(weights, number)).otherwise(0)
+    with_it, without_it = F.col("score") >= cutoff, F.col("score") - points >= cutoff
     return (
-        for_each_rule(patterns)
-        .withColumns({"score": score, "points": points(F.col("rule_number"))})
+        _for_each_rule(patterns)
+        .withColumn("score", summed_weights())
         .groupBy("rule_number")
         .agg(
             tally(without_it).alias("flagged"),
@@ -111,8 +99,8 @@ def pair_overlap(patterns: DataFrame) -> DataFrame:
     """For every two rules of the catalogue, how far they fire on the same rows."""
     first_fires, second_fires = fires(F.col("rule_a")), fires(F.col("rule_b"))
     counts = (
-        for_each_rule(patterns, "rule_a")
-        .withColumn("rule_b", F.explode(_rule_numbers()))
+        _for_each_rule(patterns, "rule_a")
+        .withColumn("rule_b", F.explode(rule_numbers()))
         .where(F.col("rule_a") < F.col("rule_b"))
         .groupBy("rule_a", "rule_b")
         .agg(
@@ -160,7 +148,7 @@ def frequent_sets(patterns: DataFrame, min_share: float) -> DataFrame:
         _subset_sums(patterns)
         .where((F.col("pattern") != 0) & (F.col("rows") >= min_support))
         .select(
-            F.array_join(F.filter(_rule_numbers(), fires), ",").alias("rule_set"),
+            F.array_join(F.filter(rule_numbers(), fires), ",").alias("rule_set"),
             F.bit_count("pattern").alias("set_size"),
             F.col("rows").alias("support"),
             F.col("blocked").alias("blocked_rows"),

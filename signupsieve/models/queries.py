@@ -121,8 +121,8 @@ def learned_rule_weights(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, penalty: float = 0.005
 ) -> DataFrame:
     """The weights that a logistic model gives the rules, beside the hand-set ones."""
-    hits = ScoringRun.over(spark, data_dir, settings).hits
-    return rule_weights.fit_rule_weights(firing_patterns(hits), penalty)
+    scores = ScoringRun.over(spark, data_dir, settings).compact_scores
+    return rule_weights.fit_rule_weights(firing_patterns(scores), penalty)
 
 
 def leak_free_model(

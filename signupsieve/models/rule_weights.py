@@ -7,17 +7,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.analysis.rule_quality import fires, tally
+from signupsieve.analysis.rule_quality import tally
 from signupsieve.models.training import with_vector
-from signupsieve.scoring.catalogue import RULES, RULES_BY_NUMBER
+from signupsieve.scoring.catalogue import RULES
+from signupsieve.scoring.rules import fires
 from signupsieve.sources.scratch import materialize
 
+_RULE_NUMBERS = range(1, len(RULES) + 1)
+
 
 def _coefficients(patterns: DataFrame, penalty: float) -> list[float]:
     """The intercept, then one coefficient per rule."""
     counts_by_label = F.array(F.col("rows") - F.col("blocked"), "blocked")
     classes = patterns.select("pattern", F.posexplode(counts_by_label).alias("label", "weight"))
-    training = with_vector(classes.where(F.col("weight") > 0), [*map(fires, RULES_BY_NUMBER)])
+    training = with_vector(classes.where(F.col("weight") > 0), [*map(fires, _RULE_NUMBERS)])
     # Spark ML halves its regularisation parameter.
     model = LogisticRegression(
         weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-9
@@ -33,7 +36,7 @@ def fit_rule_weights(patterns: DataFrame, penalty: float) -> DataFrame:
     optimum as a fit on all rows. With only one class the coefficients are null.
     """
     patterns = materialize(patterns, "firing-patterns")
-    tallies = (F.sum("blocked"), F.sum("rows"), *(tally(fires(n)) for n in RULES_BY_NUMBER))
+    tallies = (F.sum("blocked"), F.sum("rows"), *(tally(fires(n)) for n in _RULE_NUMBERS))
     blocked, *fired = patterns.select(*map(F.zeroifnull, tallies)).first()
     has_both_classes = 0 < blocked < fired[0]
     coefficients = _coefficients(patterns, penalty) if has_both_classes else [None] * len(fired)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signupsieve.scoring.base import LABEL, WHO_AND_WHEN
 from signupsieve.scoring.drift import SCORED_COLUMNS, WEEK
-from signupsieve.scoring.first_layer import FIRST_LAYER_COLUMNS, MISSING_TEXT
+from signupsieve.scoring.first_layer import MISSING_TEXT
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
@@ -38,7 +38,7 @@ def drift_adjusted_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the final rule-based scores with all their columns; return how each came about."""
-    scores = ScoringRun.over(spark, data_dir, settings).final_scores(*FIRST_LAYER_COLUMNS)
+    scores = ScoringRun.over(spark, data_dir, settings).published_scores()
     Store.at(spark, output_dir).publish("drift_adjusted_scores", scores.select(*SCORED_COLUMNS))
     return scores.select(
         *WHO_AND_WHEN, WEEK, "email", LABEL, "layer1_score", "drift_points", "risk_score"
@@ -49,7 +49,7 @@ def warehouse_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the final rule-based scores with the ``TEXT_COLUMNS`` as text, and return those."""
-    scores = ScoringRun.over(spark, data_dir, settings).final_scores(*FIRST_LAYER_COLUMNS)
+    scores = ScoringRun.over(spark, data_dir, settings).published_scores()
     export = as_text(scores.select(*SCORED_COLUMNS), TEXT_COLUMNS)
     written = Store.at(spark, output_dir).publish("warehouse_export", export)
     return written.select("user_id", "risk_score", *TEXT_COLUMNS)

@@ -12,11 +12,11 @@ from signupsieve.sources.store import Store
 
 
 def _volumes(run: ScoringRun, period: str) -> DataFrame:
-    return drift.rule_volumes(drift.flag_counts(run.first_layer, period), period)
+    return drift.rule_volumes(run.flag_counts(period), period)
 
 
 def _weekly_rates(run: ScoringRun) -> DataFrame:
-    return run.weekly_rates(drift.flag_counts(run.first_layer, drift.WEEK))
+    return run.weekly_rates(run.flag_counts(drift.WEEK))
 
 
 def rule_volume_daily(

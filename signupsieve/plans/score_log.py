@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signupsieve.functions import dates
 from signupsieve.scoring.as_of_hour import hourly_base
 from signupsieve.scoring.focus import FocusedWarehouse
-from signupsieve.scoring.rules import apply_rules
+from signupsieve.scoring.rules import apply_rules, with_score_details
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
@@ -108,6 +108,6 @@ def hourly_score_backfill(
     missing = [day for day in days if rebuild or not log.is_rebuilt(day)]
     for start in range(0, len(missing), days_per_pass):
         batch = missing[start : start + days_per_pass]
-        base = hourly_base(run.warehouse, batch, settings)
-        log.replace_days(batch, apply_rules(base, run.lists, settings))
+        scores = apply_rules(hourly_base(run.warehouse, batch, settings), run.lists, settings)
+        log.replace_days(batch, with_score_details(scores, settings))
     return log.read(days).drop("risk_rules_triggered")

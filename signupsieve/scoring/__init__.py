@@ -1,5 +1,9 @@
 """The rule-based score: lookups, base table, features, rules and the two adjusting layers.
 
-A scored sign-up has over a hundred computed columns, and every operator on a column is a call into
-the JVM. So the wide projections are built by cached functions, once per process.
+A published score has over a hundred columns, but only a third of them matter to a later stage. So
+the stages pass on *compact* rows, in which one bit pattern stands for all rules that fired. The
+*details*, such as parsed fields, signatures and flags, are spelled out once, at the very end.
+
+Every operator on a column is a call into the JVM, so the long expressions are built by cached
+functions, once per process.
 """

@@ -115,7 +115,7 @@ def _fraud_since(warehouse: Warehouse, link: str, hot: HotKeys) -> DataFrame:
 
 
 def hourly_base(warehouse: Warehouse, days: Sequence[date], settings: Settings) -> DataFrame:
-    """``run_instant`` and the base columns for the sign-ups of the given UTC days.
+    """Compact base rows with their ``run_instant``, for the sign-ups of the given UTC days.
 
     ``device_is_blacklisted`` stays null: no rule reads it, so the logins need not be scanned.
     """
@@ -147,4 +147,4 @@ def hourly_base(warehouse: Warehouse, days: Sequence[date], settings: Settings)
             "device_is_blacklisted": F.lit(None).cast("boolean"),
         }
     )
-    return base.as_base_rows(judged, settings.app_token, "run_instant")
+    return base.as_base_rows(judged)

@@ -49,6 +49,14 @@ RISKY_ORIGINS = ("ipod", "ipad", "web_desktop")
 MOMENT = ("user_id", "event_timestamp")
 JOIN_KEYS = (MOMENT, "user_id", "device_id", "ip_address")
 
+# The 0/1 columns that follow from the marks of the lookups, which are null without a match.
+_FLAGS_OF_MARKS = {
+    "is_fraud_ip_address": "fraud_address",
+    "is_fraud_device_id": "fraud_device",
+    "emails_are_bouncing": "bouncing",
+    LABEL: "blocked",
+}
+
 
 @dataclass(frozen=True)
 class Knowledge:
@@ -110,50 +118,47 @@ def recent_signups(
 
 
 @cache
-def _parsed_columns(app_token: str) -> dict[str, Column]:
-    email, day, blocked = F.col("email"), F.col("registration_day"), F.col("blocked")
+def _rule_inputs() -> dict[str, Column]:
     return {
-        **user_agent.client_fields(F.col("user_agent"), app_token),
-        "registration_week": dates.week_start(day),
-        "registration_date": day,
-        "length_email_handle": F.length("email_handle"),
-        "top_level_domain": mail.top_level_domain(email),
+        "registration_week": dates.week_start(F.col("registration_day")),
+        "email_handle": mail.handle(F.col("email")),
         "count_email_nums": length_or_zero(F.col("email_nums")),
-        "risky_origin": flag(F.lower("origin").isin(*RISKY_ORIGINS)),
-        "disposable_domain_test": flag(F.col("email_domain").isNotNull()),
-        "is_fraud_ip_address": flag(F.col("fraud_address")),
-        "is_fraud_device_id": flag(F.col("fraud_device")),
-        "emails_are_bouncing": flag(F.col("bouncing")),
-        "is_softblocked": F.when(blocked, "softblocked").otherwise("not_softblocked"),
-        LABEL: flag(blocked),
+        **{name: flag(F.col(mark)) for name, mark in _FLAGS_OF_MARKS.items()},
     }
 
 
-def as_base_rows(joined: DataFrame, app_token: str, *carried: str) -> DataFrame:
-    """Turn sign-ups that have met their lookups into ``BASE_COLUMNS``, after the carried ones.
-
-    Parsing comes last, so that the parsed text never passes through a shuffle.
-    """
-    return (
-        joined.withColumn("email_handle", mail.handle(F.col("email")))
-        .withColumns(_parsed_columns(app_token))
-        .select(*carried, *BASE_COLUMNS)
-    )
+def as_base_rows(joined: DataFrame) -> DataFrame:
+    """Turn sign-ups that have met their lookups into compact base rows."""
+    return joined.withColumns(_rule_inputs()).drop(*_FLAGS_OF_MARKS.values())
 
 
-def registration_base(
-    registrations: DataFrame, knowledge: Knowledge, settings: Settings, hot: HotKeys
+def enrich(
+    registrations: DataFrame, knowledge: Knowledge, since: datetime, hot: HotKeys
 ) -> DataFrame:
-    """The distinct base rows of the registrations, which may be a stream.
+    """The distinct compact base rows of the registrations from an instant on; also of a stream.
 
     A sign-up has one row for each combination of its user's locations, listed domains and, if
     blocked, contact handles.
     """
-    signups = recent_signups(registrations, knowledge.pictures, settings.window_start, hot)
+    signups = recent_signups(registrations, knowledge.pictures, since, hot)
     joined = hot.join(signups, knowledge.users, "user_id", "inner").drop("event_timestamp")
     # Comparing only these columns lets Spark drop the logins, the largest source, from every query
     # that does not select device_is_blacklisted.
     joined = without_repeats(joined, IDENTITY_COLUMNS)
     joined = hot.join(joined, knowledge.devices, "device_id")
     joined = hot.join(joined, knowledge.addresses, "ip_address")
-    return as_base_rows(joined, settings.app_token)
+    return as_base_rows(joined)
+
+
+@cache
+def base_details(app_token: str) -> dict[str, Column]:
+    """The ``BASE_COLUMNS`` that compact base rows lack."""
+    return {
+        **user_agent.client_fields(F.col("user_agent"), app_token),
+        "registration_date": F.col("registration_day"),
+        "length_email_handle": F.length("email_handle"),
+        "top_level_domain": mail.top_level_domain(F.col("email")),
+        "risky_origin": flag(F.lower("origin").isin(*RISKY_ORIGINS)),
+        "disposable_domain_test": flag(F.col("email_domain").isNotNull()),
+        "is_softblocked": F.when(F.col(LABEL) == 1, "softblocked").otherwise("not_softblocked"),
+    }

@@ -17,11 +17,6 @@ class Rule:
     condition: str
     tag_prefix: str = "rule_"
 
-    @property
-    def hit(self) -> str:
-        """Name of the boolean column that tells whether the rule fired."""
-        return f"hit_{self.name}"
-
     @property
     def flag(self) -> str:
         """Name of the rule's published 0/1 column."""
@@ -79,10 +74,12 @@ RULES = (
     Rule("device_linked_ge_15_accts", 200, f"count_accounts >= {CROWDED_DEVICE_ACCOUNTS}", ""),
 )
 RULES_BY_NAME = {rule.name: rule for rule in RULES}
-RULES_BY_NUMBER = dict(enumerate(RULES, start=1))
 
 # Fires on the signature of the other rules. It has no weight and no number, but a tag and a flag.
 COMBO_RULE = Rule("low_risk_rules_triggered", 0, "in_low_risk_combo")
 _COMBO_SLOT = RULES.index(RULES_BY_NAME["risky_first_name"])
 FLAGGED_RULES = (*RULES[:_COMBO_SLOT], COMBO_RULE, *RULES[_COMBO_SLOT:])
 RULE_FLAGS = tuple(rule.flag for rule in FLAGGED_RULES)
+
+# Each rule's bit in a pattern of fired rules. A pattern is a 64-bit number, so 63 rules fit.
+BITS = {rule: 1 << place for place, rule in enumerate((*RULES, COMBO_RULE))}

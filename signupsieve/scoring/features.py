@@ -20,12 +20,9 @@ FEATURE_COLUMNS = tuple(
 
 
 @cache
-def _features() -> dict[str, Column]:
-    agent, name = F.col("user_agent"), F.col("first_name")
+def _rule_inputs() -> dict[str, Column]:
     handle, domain = F.col("email_handle"), F.col("email_domain")
     return {
-        "ua_part1": user_agent.product(agent),
-        "is_two_names": flag(name.contains(" ")),
         # The handle comes from the user's own block, so this feature restates the fraud label.
         "prev_blocked_email_handle": flag(F.col("sb_email_handle") == handle),
         # The domain is null unless the domain list has it, so an unlisted one is never uncommon.
@@ -33,14 +30,24 @@ def _features() -> dict[str, Column]:
         "likely_invalid_email": flag(mail.looks_invalid(F.col("email"), handle, domain)),
         "disposable_domain": flag(F.col("in_disposable_domain")),
         "bot_score_bucket": bands.bot_score_bucket(F.col("firewall_bot_score")),
-        "is_emulator": user_agent.is_emulator(agent),
-        "length_email_handle_bin": bands.handle_length_bin(F.col("length_email_handle")),
-        # Despite its name, this column has always been set for every first name.
-        "first_name_spec_char": flag(name.isNotNull()),
+        "is_emulator": user_agent.is_emulator(F.col("user_agent")),
     }
 
 
 def with_features(base: DataFrame, lists: RuleLists) -> DataFrame:
-    """Add the ``FEATURE_COLUMNS`` to base rows."""
+    """Add the features that rules read to compact base rows."""
     marked = lists.mark(base, common_domain="email_domain", disposable_domain="email_domain")
-    return marked.withColumns(_features())
+    return marked.withColumns(_rule_inputs()).drop("in_common_domain", "in_disposable_domain")
+
+
+@cache
+def feature_details() -> dict[str, Column]:
+    """The rest of the ``FEATURE_COLUMNS``."""
+    name = F.col("first_name")
+    return {
+        "ua_part1": user_agent.product(F.col("user_agent")),
+        "is_two_names": flag(name.contains(" ")),
+        "length_email_handle_bin": bands.handle_length_bin(F.length("email_handle")),
+        # Despite its name, this column has always been set for every first name.
+        "first_name_spec_char": flag(name.isNotNull()),
+    }

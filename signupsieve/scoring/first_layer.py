@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from signupsieve.functions import addresses
 from signupsieve.functions.conditions import flag
 from signupsieve.operators.gibberish import with_gibberish_scores
-from signupsieve.scoring.rules import RULE_SCORE_COLUMNS
+from signupsieve.scoring.catalogue import RULE_FLAGS
+from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, rule_flags, with_score_details
+from signupsieve.settings import Settings
 
 # How published text columns spell a missing value.
 MISSING_TEXT = "None"
@@ -49,23 +51,30 @@ LAYER_FLAGS = tuple(rule.flag for rule in LAYER_RULES)
 FIRST_LAYER_COLUMNS = (*RULE_SCORE_COLUMNS, *GIBBERISH_SCORES, *LAYER_FLAGS)
 
 
-def with_first_layer(scored: DataFrame) -> DataFrame:
-    """Clean scored rows, rate their mail addresses and apply the ``LAYER_RULES``.
+def apply_first_layer(scored: DataFrame, settings: Settings) -> DataFrame:
+    """Clean compact scored rows, rate their mail addresses and apply the ``LAYER_RULES``.
 
     A row without a band keeps its null ``risk_score``.
     """
-    cleaned = scored.withColumns(
-        {
-            "ip_address": addresses.cleaned(F.col("ip_address")),
-            "length_email_handle": F.coalesce("length_email_handle", F.lit(0)),
-            "email": F.coalesce("email", F.lit(MISSING_TEXT)),
-        }
-    )
+    cleaned = {
+        "ip_address": addresses.cleaned(F.col("ip_address")),
+        "email": F.coalesce("email", F.lit(MISSING_TEXT)),
+    }
     flags = {rule.flag: flag(F.expr(rule.condition)) for rule in LAYER_RULES}
-    points = sum(F.col(rule.flag) * rule.points for rule in LAYER_RULES)
+    points = sum(flags[rule.flag] * rule.points for rule in LAYER_RULES)
+    return (
+        with_gibberish_scores(scored.withColumns(cleaned), GIBBERISH_SCORES)
+        .withColumns(rule_flags(settings.repair_bounce_flag))
+        .withColumns({**flags, "risk_score": F.col("risk_score") + points})
+        .drop(*RULE_FLAGS)
+    )
+
+
+def with_all_details(first_layer: DataFrame, settings: Settings) -> DataFrame:
+    """Add the rest of ``FIRST_LAYER_COLUMNS`` to compact first-layer rows."""
     tags = (F.when(F.col(rule.flag) == 1, f", {rule.tag}").otherwise("") for rule in LAYER_RULES)
-    adjusted = {
-        "risk_score": F.col("risk_score") + points,
+    amended = {
+        "length_email_handle": F.zeroifnull("length_email_handle"),
         "risk_rules_triggered": F.concat("risk_rules_triggered", *tags),
     }
-    return with_gibberish_scores(cleaned, GIBBERISH_SCORES).withColumns(flags).withColumns(adjusted)
+    return with_score_details(first_layer, settings).withColumns(amended)

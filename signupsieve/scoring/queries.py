@@ -150,14 +150,14 @@ def registration_features(
 ) -> DataFrame:
     """The features of each base row, beside the values they come from."""
     inputs = ("first_name", "email", "email_domain", "sb_email_handle", "firewall_bot_score")
-    features = ScoringRun.over(spark, data_dir, settings).features
-    return features.select(*WHO_AND_WHEN, *inputs, *FEATURE_COLUMNS)
+    scores = ScoringRun.over(spark, data_dir, settings).scores
+    return scores.select(*WHO_AND_WHEN, *inputs, *FEATURE_COLUMNS)
 
 
 def rule_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The audit trail: one row for every rule that a base row fires."""
-    hits = ScoringRun.over(spark, data_dir, settings).hits
-    return fired_rules(hits).select(*WHO_AND_WHEN, "rule_number")
+    scores = ScoringRun.over(spark, data_dir, settings).compact_scores
+    return fired_rules(scores).select(*WHO_AND_WHEN, "rule_number")
 
 
 def rule_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applying the rule catalogue: hits, score, signatures, bands and flags."""
+"""Applying the rule catalogue: fired rules, score, signatures, bands and flags."""
 
 from __future__ import annotations
 
@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signupsieve.functions import bands
-from signupsieve.functions.conditions import any_of, holds
-from signupsieve.scoring.base import BASE_COLUMNS
+from signupsieve.functions.codegen import unfused
+from signupsieve.functions.conditions import flag
+from signupsieve.scoring.base import BASE_COLUMNS, base_details
 from signupsieve.scoring.catalogue import (
+    BITS,
     COMBO_RULE,
     FLAGGED_RULES,
     LISTED_COLUMNS,
     RULE_FLAGS,
     RULES,
     RULES_BY_NAME,
-    RULES_BY_NUMBER,
+    Rule,
 )
-from signupsieve.scoring.features import FEATURE_COLUMNS, with_features
+from signupsieve.scoring.features import FEATURE_COLUMNS, feature_details, with_features
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.settings import Settings
 
@@ -31,85 +33,113 @@ SCORE_COLUMNS = tuple(
 RULE_SCORE_COLUMNS = (*RULE_FLAGS, *SCORE_COLUMNS, *FEATURE_COLUMNS, *BASE_COLUMNS, "final_score")
 
 
-def _slots(names_by_hit: Mapping[str, str]) -> Column:
-    """One slot per rule: its name if it fired, and always a comma."""
-    slots = (F.when(F.col(hit), f"{name},").otherwise(",") for hit, name in names_by_hit.items())
-    return F.concat(*slots)
+def rule_numbers() -> Column:
+    """The numbers of all rules, as an array."""
+    return F.sequence(F.lit(1), F.lit(len(RULES)))
+
+
+def fires(rule_number: Column | int) -> Column:
+    """Whether the rule of that number is among those of the column ``pattern``."""
+    return F.bit_get("pattern", F.lit(rule_number - 1)) == 1
 
 
 @cache
-def _hits() -> dict[str, Column]:
-    return {rule.hit: holds(F.expr(rule.condition)) for rule in RULES}
+def summed_weights() -> Column:
+    """The score of the rules in the column ``pattern``."""
+    return sum(F.bit_get("pattern", F.lit(bit)) * rule.weight for bit, rule in enumerate(RULES))
 
 
 @cache
-def _score_and_signature(combo_slots: int | None) -> dict[str, Column]:
-    return {
-        "score": sum(F.col(rule.hit).cast("int") * rule.weight for rule in RULES),
-        "rules_triggered": _slots({rule.hit: rule.name for rule in RULES}),
-        "signature": _slots({rule.hit: rule.name for rule in RULES[:combo_slots]}),
-    }
+def _pattern() -> Column:
+    """The bits of the rules that fire. A condition that meets a null does not."""
+    bits = (flag(F.expr(rule.condition)) * BITS[rule] for rule in RULES)
+    return sum(bits, F.lit(0).cast("bigint"))
+
+
+def _slots(pattern: Column, names: Mapping[Rule, str]) -> Column:
+    """One slot per rule: its name if it fired, and always a comma."""
+    slots = (
+        F.when(pattern.bitwiseAND(BITS[rule]) != 0, f"{name},").otherwise(",")
+        for rule, name in names.items()
+    )
+    return F.concat(*slots)
 
 
 @cache
-def _override() -> dict[str, Column]:
-    is_listed, score = F.expr(COMBO_RULE.condition), F.col("score")
-    return {
-        COMBO_RULE.hit: is_listed,
-        "final_score": F.when(is_listed, score - COMBO_POINTS).otherwise(0),
-        "risk_scores": F.when(is_listed, COMBO_POINTS).otherwise(score),
-        "score_band": bands.score_band(score),
-    }
+def _signature(slots: int | None) -> Column:
+    return _slots(F.col("pattern"), {rule: rule.name for rule in RULES[:slots]})
+
+
+def apply_rules(base: DataFrame, lists: RuleLists, settings: Settings) -> DataFrame:
+    """Score compact base rows, which may be a stream.
+
+    ``pattern`` has a bit for each fired rule, and ``score`` sums their weights. Where the signature
+    is a listed low-risk combination, ``risk_scores`` is a flat 200; elsewhere it is the score.
+    ``risk_score`` is its band, and ``flag_pattern`` the pattern with a bit for the combination too.
+    """
+    scored = (
+        lists.mark(with_features(base, lists), **LISTED_COLUMNS)
+        .withColumn("pattern", unfused(_pattern()))
+        .withColumn("score", unfused(summed_weights()))
+        .withColumn("signature", _signature(settings.combo_slots))
+    )
+    is_listed = F.expr(COMBO_RULE.condition)
+    overridden = F.when(is_listed, COMBO_POINTS).otherwise(F.col("score"))
+    return (
+        lists.mark(scored, low_risk_combo="signature")
+        .withColumns(
+            {
+                "flag_pattern": F.col("pattern") + flag(is_listed) * BITS[COMBO_RULE],
+                "risk_scores": overridden,
+                "risk_score": bands.score_band(overridden),
+            }
+        )
+        .drop("signature", "in_low_risk_combo", *(f"in_{name}" for name in LISTED_COLUMNS))
+    )
 
 
 @cache
-def _bands_and_flags(repair_bounce_flag: bool) -> dict[str, Column]:
-    """A flag tells whether the rule's tag occurs anywhere in the tagged signature.
+def rule_flags(repair_bounce_flag: bool) -> dict[str, Column]:
+    """The ``RULE_FLAGS``. Each tells whether its rule's tag occurs in the tagged signature.
 
     So ``rule_origin`` is also set by ``rule_origin_fraud_ip``, and ``rule_state_name`` by
     ``rule_state_name_reg_hour``.
     """
-    flags = {
-        rule.flag: any_of(F.col(other.hit) for other in FLAGGED_RULES if rule.tag in other.tag)
+    masks = {
+        rule.flag: sum(BITS[other] for other in FLAGGED_RULES if rule.tag in other.tag)
         for rule in FLAGGED_RULES
     }
     if not repair_bounce_flag:
-        flags[RULES_BY_NAME["emails_are_bouncing"].flag] = F.lit(False)
-    return {
-        "score_bin": bands.score_band_name(F.col("score_band")),
-        "risk_score": bands.score_band(F.col("risk_scores")),
-        "risk_rules_triggered": _slots({rule.hit: rule.tag for rule in FLAGGED_RULES}),
-        **{name: is_set.cast("int") for name, is_set in flags.items()},
-    }
+        masks[RULES_BY_NAME["emails_are_bouncing"].flag] = 0
+    pattern = F.col("flag_pattern")
+    return {name: (pattern.bitwiseAND(mask) != 0).cast("int") for name, mask in masks.items()}
 
 
-def with_hits(featured: DataFrame, lists: RuleLists) -> DataFrame:
-    """Add each rule's ``hit_<name>``. A condition that meets a null does not fire."""
-    return lists.mark(featured, **LISTED_COLUMNS).withColumns(_hits())
-
+@cache
+def _score_details(combo_slots: int | None) -> dict[str, Column]:
+    score, pattern = F.col("score"), F.col("flag_pattern")
+    is_listed = pattern.bitwiseAND(BITS[COMBO_RULE]) != 0
+    tags = {rule: rule.tag for rule in FLAGGED_RULES}
+    return {
+        "rules_triggered": _signature(None),
+        "signature": _signature(combo_slots),
+        "risk_rules_triggered": unfused(_slots(pattern, tags)),
+        "score_bin": bands.score_band_name(bands.score_band(score)),
+        "final_score": F.when(is_listed, score - COMBO_POINTS).otherwise(0),
+    }
 
-def with_scores(hits: DataFrame, lists: RuleLists, settings: Settings) -> DataFrame:
-    """Add the rest of ``RULE_SCORE_COLUMNS``, and ``signature``, to rows with hits.
 
-    ``score`` sums the weights. Where ``signature`` is a listed low-risk combination,
-    ``risk_scores`` is a flat 200 and ``final_score`` what that takes off the score; elsewhere they
-    are the score and 0. ``risk_score`` is the band of ``risk_scores``.
-    """
-    scored = hits.withColumns(_score_and_signature(settings.combo_slots))
-    return (
-        lists.mark(scored, low_risk_combo="signature")
-        .withColumns(_override())
-        .withColumns(_bands_and_flags(settings.repair_bounce_flag))
+def with_score_details(scored: DataFrame, settings: Settings) -> DataFrame:
+    """Add the rest of ``RULE_SCORE_COLUMNS``, and the compared ``signature``, to scored rows."""
+    return scored.withColumns(
+        base_details(settings.app_token)
+        | feature_details()
+        | _score_details(settings.combo_slots)
+        | rule_flags(settings.repair_bounce_flag)
     )
 
 
-def apply_rules(base: DataFrame, lists: RuleLists, settings: Settings) -> DataFrame:
-    """Take base rows, which may be a stream, through features, hits and scores."""
-    return with_scores(with_hits(with_features(base, lists), lists), lists, settings)
-
-
-def fired_rules(hits: DataFrame) -> DataFrame:
+def fired_rules(scored: DataFrame) -> DataFrame:
     """Each row once for every rule that it fired, with that ``rule_number``."""
-    numbers = (F.when(F.col(rule.hit), number) for number, rule in RULES_BY_NUMBER.items())
-    slots = hits.withColumn("rule_number", F.explode(F.array(*numbers)))
-    return slots.where(F.col("rule_number").isNotNull())
+    slots = scored.withColumn("rule_number", F.explode(rule_numbers()))
+    return slots.where(fires(F.col("rule_number")))

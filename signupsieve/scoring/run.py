@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from signupsieve.concurrency import side_by_side
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.scoring import drift
-from signupsieve.scoring.base import JOIN_KEYS, Knowledge, registration_base
-from signupsieve.scoring.features import with_features
-from signupsieve.scoring.first_layer import with_first_layer
+from signupsieve.scoring.base import BASE_COLUMNS, JOIN_KEYS, Knowledge, base_details, enrich
+from signupsieve.scoring.catalogue import RULE_FLAGS
+from signupsieve.scoring.first_layer import LAYER_FLAGS, apply_first_layer, with_all_details
 from signupsieve.scoring.lists import RuleLists
-from signupsieve.scoring.rules import with_hits, with_scores
-from signupsieve.session import COMPILABLE_METHODS, set_defaults
+from signupsieve.scoring.rules import apply_rules, rule_flags, with_score_details
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.schemas import RAW_SOURCES
 from signupsieve.sources.scratch import materialize
@@ -22,9 +21,9 @@ from signupsieve.sources.warehouse import Warehouse
 
 
 class ScoringRun:
-    """Each stage adds columns to the one before and keeps its rows.
+    """Each stage has the rows of the one before, and further columns.
 
-    base -> features -> hits -> scores -> first_layer -> final_scores()
+    base -> scores -> first_layer -> final_scores() or published_scores()
 
     Select only what you need from a stage: Spark then drops the parsing, and even the lookups,
     behind the other columns.
@@ -33,7 +32,6 @@ class ScoringRun:
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         self.warehouse = warehouse
         self.settings = settings
-        set_defaults(warehouse.spark, COMPILABLE_METHODS)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> ScoringRun:
@@ -62,33 +60,47 @@ class ScoringRun:
         return Knowledge.gather(self.warehouse, self.settings, self.hot_keys)
 
     @cached_property
-    def base(self) -> DataFrame:
-        """Recent sign-ups of active users, joined with the lookups."""
+    def compact_base(self) -> DataFrame:
+        """``base`` without its details."""
         registrations = self.warehouse.events("registrations")
-        return registration_base(registrations, self.knowledge, self.settings, self.hot_keys)
+        return enrich(registrations, self.knowledge, self.settings.window_start, self.hot_keys)
 
     @cached_property
-    def features(self) -> DataFrame:
-        """Adds name, mail, bot-score and emulator features."""
-        return with_features(self.base, self.lists)
+    def compact_scores(self) -> DataFrame:
+        """``scores`` without their details."""
+        return apply_rules(self.compact_base, self.lists, self.settings)
 
     @cached_property
-    def hits(self) -> DataFrame:
-        """Adds whether each rule fired."""
-        return with_hits(self.features, self.lists)
+    def compact_first_layer(self) -> DataFrame:
+        """``first_layer`` without its details."""
+        return apply_first_layer(self.compact_scores, self.settings)
 
-    @cached_property
+    @property
+    def base(self) -> DataFrame:
+        """Recent sign-ups of active users, joined with the lookups."""
+        details = base_details(self.settings.app_token)
+        return self.compact_base.withColumns(details).select(*BASE_COLUMNS)
+
+    @property
     def scores(self) -> DataFrame:
-        """Adds the score with its band, signatures and flags."""
-        return with_scores(self.hits, self.lists, self.settings)
+        """Adds the features, and the score with its band, signatures and flags."""
+        return with_score_details(self.compact_scores, self.settings)
 
-    @cached_property
+    @property
     def first_layer(self) -> DataFrame:
         """Adds gibberish scores and applies the two first-layer rules."""
-        return with_first_layer(self.scores)
+        return with_all_details(self.compact_first_layer, self.settings)
+
+    def with_flags(self, compact: DataFrame) -> DataFrame:
+        """Add the flag of every rule to compact scored rows."""
+        return compact.withColumns(rule_flags(self.settings.repair_bounce_flag))
+
+    def flag_counts(self, *by: str) -> DataFrame:
+        """The first layer's ``drift.flag_counts`` by some of its compact columns."""
+        return drift.flag_counts(self.with_flags(self.compact_first_layer), *by)
 
     def weekly_rates(self, counts: DataFrame) -> DataFrame:
-        """The weekly fire rates from ``flag_counts`` by week or finer, under the run's settings."""
+        """The weekly fire rates from flag counts by week or finer, under the run's settings."""
         weekly = drift.coarser_counts(counts, drift.WEEK)
         return drift.weekly_rates(weekly, self.settings.repair_weekly_counts)
 
@@ -97,15 +109,19 @@ class ScoringRun:
 
         Drift reads the rows twice, to count and to adjust, and should not run the joins twice.
         """
-        needed = (drift.WEEK, "risk_score", *drift.MONITORED_FLAGS, *carried, *computed)
-        rows = self.first_layer.withColumns(computed).select(*dict.fromkeys(needed))
-        return materialize(rows, "first-layer")
+        for_drift = (drift.WEEK, "risk_score", "flag_pattern", *LAYER_FLAGS)
+        names = [name for name in dict.fromkeys((*for_drift, *carried)) if name not in RULE_FLAGS]
+        rows = self.first_layer.withColumns(computed).select(*names, *computed)
+        return self.with_flags(materialize(rows, "first-layer"))
 
     def final_scores(self, *carried: str, **computed: Column) -> DataFrame:
         """The drift-adjusted ``risk_score``, with the given columns of the first layer."""
-        rows = self.stored_first_layer(*carried, **computed)
-        changes = drift.weekly_changes(self.weekly_rates(drift.flag_counts(rows, drift.WEEK)))
-        return drift.with_drift(rows, materialize(changes, "weekly-changes"))
+        return self._with_drift(self.stored_first_layer(*carried, **computed))
+
+    def published_scores(self) -> DataFrame:
+        """``final_scores`` with all columns. Only the compact rows are stored on the way."""
+        adjusted = self._with_drift(materialize(self.compact_first_layer, "first-layer"))
+        return with_all_details(adjusted, self.settings)
 
     def final_score_counts(self, *by: str) -> DataFrame:
         """``final_scores`` as a ``row_count`` per week, score and value of the given columns.
@@ -113,6 +129,10 @@ class ScoringRun:
         Drift moves whole weeks, so it can be applied to the counts. Reports on the distribution of
         the score therefore never store or read a table with a row per sign-up.
         """
-        counts = drift.flag_counts(self.first_layer, drift.WEEK, "risk_score", *by)
-        counts = materialize(counts, "score-counts")
+        counts = materialize(self.flag_counts(drift.WEEK, "risk_score", *by), "score-counts")
         return drift.with_drift(counts, drift.weekly_changes(self.weekly_rates(counts)))
+
+    def _with_drift(self, stored: DataFrame) -> DataFrame:
+        counts = drift.flag_counts(self.with_flags(stored), drift.WEEK)
+        changes = drift.weekly_changes(self.weekly_rates(counts))
+        return drift.with_drift(stored, materialize(changes, "weekly-changes"))

@@ -15,10 +15,10 @@ from signupsieve.models.forest import fit_forest, load_forest, save_forest
 from signupsieve.models.training import with_predictions
 from signupsieve.models.verdicts import raised
 from signupsieve.operators.repeats import without_repeats
-from signupsieve.scoring.base import LABEL, WHO_AND_WHEN, Knowledge, registration_base
+from signupsieve.scoring.base import LABEL, WHO_AND_WHEN, Knowledge, enrich
 from signupsieve.scoring.catalogue import RULES_BY_NAME
 from signupsieve.scoring.lists import RuleLists
-from signupsieve.scoring.rules import apply_rules
+from signupsieve.scoring.rules import apply_rules, with_score_details
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
@@ -54,9 +54,11 @@ def stream_rule_scores(
         prepare_lookups(run, store)
     knowledge = Knowledge(**{name: store.read(f"lookups/{name}") for name in _LOOKUPS})
     registrations = run.warehouse.event_stream("registrations", files_per_batch)
-    base = registration_base(registrations, knowledge, settings, run.hot_keys)
+    base = enrich(registrations, knowledge, settings.window_start, run.hot_keys)
     scores = apply_rules(base, RuleLists(store.read("lookups/lists")), settings)
-    logged = scores.select(*WHO_AND_WHEN, "email", "score", "risk_score", "risk_rules_triggered")
+    logged = with_score_details(scores, settings).select(
+        *WHO_AND_WHEN, "email", "score", "risk_score", "risk_rules_triggered"
+    )
     return append_to_files(logged, store, "rule_scores")
 
 

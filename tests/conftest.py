@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from signupsieve import build_session
-from signupsieve.operators.hot_keys import HOT_ROWS_SETTING
-from tests.support import session_settings
+from tests.support import AS_ON_A_CLUSTER, session_settings
 from tests.tables import awkward_tables, write_sources
 
 
@@ -43,9 +42,8 @@ def sample_data():
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs like huge ones: no automatic broadcast, and a few rows make a key hot."""
-    settings = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    """Plan small inputs like huge ones."""
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

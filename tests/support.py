@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from signupsieve import Store
 from signupsieve.definitions import sql_for
+from signupsieve.operators.hot_keys import HOT_ROWS_SETTING
+
+# Small inputs are planned like huge ones: no automatic broadcast, and a few rows make a key hot.
+AS_ON_A_CLUSTER = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def run_sql(data_dir, sql):

@@ -1,16 +1,18 @@
 """The rules, their oddities and the first layer, on one hand-made sign-up per case."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from signupsieve import ScoringRun, Settings
+from signupsieve.scoring import queries
 from signupsieve.scoring.catalogue import RULES
 from signupsieve.scoring.drift import SCORED_COLUMNS
 from signupsieve.scoring.lists import RuleLists
-from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, apply_rules
-from tests.support import assert_as_defined, frame, plan_of
+from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, apply_rules, with_score_details
+from tests.support import assert_as_defined, frame, plan_of, session_settings
 from tests.tables import activity, event, listed, login, registration, softblock, write_sources
 
 NOON, EVENING = "2024-01-10 12:00", "2024-01-10 18:00"
@@ -228,8 +230,8 @@ def test_any_text_can_be_listed_and_a_list_can_be_empty(spark, max_inline):
 def test_lists_too_long_to_inline_give_the_same_scores(spark, awkward_data):
     run = ScoringRun.over(spark, awkward_data)
     lists = RuleLists(run.warehouse.table("rule_lists"), max_inline=3)
-    scores = apply_rules(run.base, lists, run.settings).select(*RULE_SCORE_COLUMNS)
-    assert_as_defined(scores, awkward_data, "rule_scoring_job")
+    scores = with_score_details(apply_rules(run.compact_base, lists, run.settings), run.settings)
+    assert_as_defined(scores.select(*RULE_SCORE_COLUMNS), awkward_data, "rule_scoring_job")
 
 
 def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(
@@ -238,5 +240,27 @@ def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(
     plan = plan_of(ScoringRun.over(spark, awkward_data).first_layer.select("risk_score"), capsys)
     assert "logins.parquet" not in plan
     assert "GreaterThanOrEqual(event_timestamp" in plan
-    assert "struct<header:struct<user_id:bigint,device_id:string>,event_timestamp:timestamp>" in plan
+    device_scan = "struct<header:struct<user_id:bigint,device_id:string>,event_timestamp:timestamp>"
+    assert device_scan in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.registration_base,
+        queries.rule_scores,
+        queries.combo_override,
+        queries.rule_scoring_job,
+        queries.layer1_scores,
+        lambda spark, folder: ScoringRun.over(spark, folder).compact_first_layer,
+        lambda spark, folder: ScoringRun.over(spark, folder).flag_counts("registration_week"),
+    ],
+)
+def test_the_jvm_can_compile_every_generated_method(
+    spark, awkward_data, as_on_a_cluster, capsys, query
+):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, awkward_data).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
