@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signupsieve.accounts import audience, handles, lifecycle, strangeness
+from signupsieve.accounts import audience, handles, lifecycle, mailboxes, strangeness
 from signupsieve.functions import mail
 from signupsieve.scoring import evidence
 from signupsieve.sources.warehouse import Warehouse
@@ -47,6 +47,11 @@ def similar_blocked_handles(
     return handles.near_blocked_handles(history, min_length)
 
 
+def shared_mailboxes(spark: SparkSession, data_dir: str, *, min_users: int = 2) -> DataFrame:
+    """Mailboxes behind several accounts, however dots, capitals and plus tags disguise them."""
+    return mailboxes.shared(evidence.labelled_history(Warehouse(spark, data_dir)), min_users)
+
+
 def handle_strangeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the language of the documents each distinct mail handle is."""
     warehouse = Warehouse(spark, data_dir)

@@ -91,6 +91,14 @@ def watchlist_candidates(
     return segments.watchlist_entries(run.compact_base, rule_lists, min_users, min_lift)
 
 
+def list_entry_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Users and fraud rate of every listed value, to retire entries that no longer earn a place."""
+    run = ScoringRun.over(spark, data_dir, settings)
+    return segments.listed_entry_rates(run.compact_base, run.warehouse.table("rule_lists"))
+
+
 def _patterns(spark: SparkSession, data_dir: str, settings: Settings, *by: str) -> DataFrame:
     scores = ScoringRun.over(spark, data_dir, settings).compact_scores
     return rule_quality.firing_patterns(scores, *by)

@@ -67,7 +67,7 @@ def areas_under_curve(counts: DataFrame, scores: Mapping[str, Column]) -> DataFr
 
 
 def weekly_percentiles(counts: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Per week and level, the least ``risk_score`` that this percentage of the rows stays within."""
+    """Per week and level, the least ``risk_score`` that covers this percentage of the rows."""
     week = Window.partitionBy("registration_week")
     ranks = {
         "scored_rows": F.sum("row_count").over(week),

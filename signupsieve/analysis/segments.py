@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
 
@@ -14,7 +15,8 @@ from signupsieve.functions.ratios import percent, ratio
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring.base import LABEL
 from signupsieve.scoring.catalogue import LISTED_COLUMNS
-from signupsieve.scoring.lists import entries_of
+from signupsieve.scoring.features import DOMAIN_LISTS
+from signupsieve.scoring.lists import RuleLists, entries_of
 from signupsieve.sources.scratch import materialize
 
 WATCHLISTS = ("risky_zip", "risky_first_name", "risky_email_nums")
@@ -94,22 +96,39 @@ def client_rates(labelled: DataFrame, app_token: str) -> DataFrame:
     )
 
 
+def _users_per_entry(base: DataFrame, entries: Mapping[str, Column]) -> DataFrame:
+    """``_user_counts`` per ``list_name`` and non-null ``entry``, given a row's entry by list."""
+    values = (value.alias(list_name) for list_name, value in entries.items())
+    return (
+        base.select("user_id", (F.col(LABEL) == 1).alias("is_blocked"), *values)
+        .unpivot(["user_id", "is_blocked"], list(entries), "list_name", "entry")
+        .where(F.col("entry").isNotNull())
+        .distinct()
+        .groupBy("list_name", "entry")
+        .agg(*_user_counts())
+    )
+
+
+def listed_entry_rates(base: DataFrame, rule_lists: DataFrame) -> DataFrame:
+    """For every entry of the lists of values, the users it matches and their fraud rate."""
+    tested = DOMAIN_LISTS | LISTED_COLUMNS
+    listed = {name: F.when(F.col(f"in_{name}"), F.col(column)) for name, column in tested.items()}
+    matches = _users_per_entry(RuleLists(rule_lists).mark(base, **tested), listed)
+    return (
+        rule_lists.where(F.col("list_name").isin(*tested))
+        .distinct()
+        .join(matches, ["list_name", "entry"], "left")
+        .fillna(0, ["users", "blocked_users"])
+    )
+
+
 def watchlist_entries(
     base: DataFrame, rule_lists: DataFrame, min_users: int, min_lift: float
 ) -> DataFrame:
     """Values for the ``WATCHLISTS`` whose users are blocked ``min_lift`` times as often or more."""
-    entries = [F.col(LISTED_COLUMNS[name]).alias(name) for name in WATCHLISTS]
+    entries = {name: F.nullif(F.col(LISTED_COLUMNS[name]), F.lit("")) for name in WATCHLISTS}
     # An extra list that everybody is on yields the overall counts in the same pass.
-    everybody = F.lit("*").alias("everybody")
-    counts = (
-        base.select("user_id", (F.col(LABEL) == 1).alias("is_blocked"), *entries, everybody)
-        .unpivot(["user_id", "is_blocked"], None, "list_name", "entry")
-        .where(F.col("entry") != "")
-        .distinct()
-        .groupBy("list_name", "entry")
-        .agg(*_user_counts())
-    )
-    counts = materialize(counts, "entry-counts")
+    counts = materialize(_users_per_entry(base, entries | {"everybody": F.lit("*")}), "entries")
 
     is_overall = F.col("list_name") == "everybody"
     overall = counts.where(is_overall).first()

@@ -72,6 +72,7 @@ def heavy_addresses(logins: DataFrame, share: float) -> DataFrame:
     frequent = F.call_function("approx_top_k", address, F.lit(tracked), F.lit(tracked))
     # The total travels along as the count of a null address.
     total = F.array(F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
+    total_logins = F.max(F.when(address.isNull(), count)).over(Window.partitionBy())
     return (
         evidence.successful_logins(logins)
         .where(address.isNotNull() & F.col("event_timestamp").isNotNull())
@@ -83,6 +84,6 @@ def heavy_addresses(logins: DataFrame, share: float) -> DataFrame:
         .agg(F.sum("logins").alias("login_count"))
         .orderBy(count.desc())
         .limit(most + 1)
-        .withColumn("total_logins", F.max(F.when(address.isNull(), count)).over(Window.partitionBy()))
+        .withColumn("total_logins", total_logins)
         .where(address.isNotNull() & (count >= 0.9 * share * F.col("total_logins")))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signupsieve.links import blocklist, distance, login_traffic, propagation, rings, timelines
+from signupsieve.links.campaigns import campaigns
 from signupsieve.scoring.queries import fraud_ip_addresses
 from signupsieve.sources.warehouse import Warehouse
 
@@ -26,6 +27,15 @@ def signup_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.velocity(Warehouse(spark, data_dir).events("registrations"))
 
 
+def signup_campaigns(
+    spark: SparkSession, data_dir: str, *, gap_minutes: int = 30, min_signups: int = 3
+) -> DataFrame:
+    """Runs of sign-ups in quick succession from one device or address, to be judged together."""
+    warehouse = Warehouse(spark, data_dir)
+    registrations, softblocks = warehouse.events("registrations"), warehouse.events("softblocks")
+    return campaigns(registrations, softblocks, gap_minutes, min_signups)
+
+
 def ip_blocklist_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up address, with the listed networks and the feeds that cover it."""
     warehouse = Warehouse(spark, data_dir)

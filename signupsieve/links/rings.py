@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.functions.addresses import PLACEHOLDER_ADDRESSES
-from signupsieve.links.uses import LINK, link_members, link_uses
+from signupsieve.links.uses import LINK, link_members, real_link_uses
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.sources.scratch import materialize
 
-PLACEHOLDER_LINKS = (*PLACEHOLDER_ADDRESSES, "0000000000000000")
 MAX_LINK_USERS = 100
 
 
@@ -23,7 +21,7 @@ def memberships(registrations: DataFrame, max_link_users: int = MAX_LINK_USERS)
     Those are the links that are no placeholder and have from two to ``max_link_users`` users; a
     gateway with more says nothing about them.
     """
-    uses = link_uses(registrations).where(~F.col("link_value").isin(*PLACEHOLDER_LINKS))
+    uses = real_link_uses(registrations)
     members = link_members(uses, HotKeys.find(uses, LINK))
     tied = members.where(F.col("users").between(2, max_link_users))
     return materialize(tied.drop("users"), "memberships")

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signupsieve.functions.addresses import PLACEHOLDER_ADDRESSES
 from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.repeats import without_repeats
 from signupsieve.operators.windows import with_group_totals
 
 # The key of a link. Spark sorts fastest when the column that tells most rows apart comes first.
 LINK = ("link_value", "link_type")
+# What clients send when they have no address or no device id.
+PLACEHOLDER_LINKS = (*PLACEHOLDER_ADDRESSES, "0000000000000000")
 
 
 def link_uses(registrations: DataFrame) -> DataFrame:
@@ -23,6 +26,11 @@ def link_uses(registrations: DataFrame) -> DataFrame:
     )
 
 
+def real_link_uses(registrations: DataFrame) -> DataFrame:
+    """``link_uses`` without the ``PLACEHOLDER_LINKS``."""
+    return link_uses(registrations).where(~F.col("link_value").isin(*PLACEHOLDER_LINKS))
+
+
 def link_members(uses: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct pairs of link and user, with the link's number of ``users`` and its ``hub``.
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupsieve.analysis.rule_quality import firing_patterns
-from signupsieve.models import inspection, rule_weights, selection, signup_only, verdicts
+from signupsieve.models import health, inspection, rule_weights, selection, signup_only, verdicts
 from signupsieve.models.boosting import fit_boosted
 from signupsieve.models.dataset import MODEL_FEATURES, SIGNUP_ID, examples_of, train_on
-from signupsieve.models.forest import decision, fit_forest
-from signupsieve.models.training import with_predictions, with_vector
+from signupsieve.models.forest import Forest, decision, fit_forest
+from signupsieve.models.training import Constant, with_predictions, with_vector
 from signupsieve.scoring import evidence
 from signupsieve.scoring.base import LABEL
+from signupsieve.scoring.drift import WEEK
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
@@ -26,6 +27,12 @@ def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
     return examples_of(ScoringRun.over(spark, data_dir, settings))
 
 
+def _forest_estimates(examples: DataFrame, seed: int) -> tuple[Forest | Constant, DataFrame]:
+    """The forest trained on the training rows, and all rows with its ``rf_probability``."""
+    forest = train_on(examples, seed, forest=fit_forest)["forest"]
+    return forest, forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
+
+
 def ml_feature_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -45,9 +52,7 @@ def forest_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train a random forest on the training rows and predict fraud for all rows."""
-    examples = _examples(spark, data_dir, settings)
-    forest = train_on(examples, settings.seed, forest=fit_forest)["forest"]
-    estimated = forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
+    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
     prediction = decision(F.col("rf_probability")).alias("rf_pred")
     return estimated.select(*_BESIDE_PREDICTIONS, "rf_probability", prediction)
 
@@ -110,13 +115,27 @@ def prediction_explanations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Why the forest flags a sign-up: its fraud probability, split into one row per feature."""
-    examples = _examples(spark, data_dir, settings)
-    forest = train_on(examples, settings.seed, forest=fit_forest)["forest"]
-    estimated = forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
+    forest, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
     flagged = estimated.where(decision(F.col("rf_probability")) == 1)
     return inspection.explanations(flagged, (*SIGNUP_ID, "rf_probability"), MODEL_FEATURES, forest)
 
 
+def forest_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, bins: int = 10
+) -> DataFrame:
+    """Whether the forest's probabilities can be taken at face value, judged on held-out rows."""
+    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
+    return health.calibration(estimated.where(~F.col("is_train")), "rf_probability", bins)
+
+
+def feature_stability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each model feature has moved from the earlier weeks, to tell when to train again."""
+    examples = examples_of(ScoringRun.over(spark, data_dir, settings), WEEK)
+    return health.weekly_shifts(examples, MODEL_FEATURES)
+
+
 def learned_rule_weights(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, penalty: float = 0.005
 ) -> DataFrame:

@@ -54,12 +54,13 @@ def _user_timelines(warehouse: Warehouse, activity: DataFrame, hot: HotKeys) ->
     history = warehouse.events("registrations")
     domain_uses = lookups.listed_domain_uses(history, warehouse.table("domain_list"))
     domains = evidence.first_time(domain_uses, "domain_since", "email_domain")
+    listed_since = F.min("domain_since").over(Window.partitionBy("user_id"))
     blocked = evidence.first_time(evidence.blocks_in(warehouse), "blocked_since")
     return lookups.merged_by_user(
         activity,
         evidence.first_time(evidence.bounces(warehouse.events("flags")), "bouncing_since"),
         lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state")).distinct(),
-        domains.withColumn("listed_since", F.min("domain_since").over(Window.partitionBy("user_id"))),
+        domains.withColumn("listed_since", listed_since),
         lookups.contact_handles(history, blocked, hot),
     )
 

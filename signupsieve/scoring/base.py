@@ -85,7 +85,7 @@ class Knowledge:
         fraud_addresses = lookups.fraud_links(history, softblocks, "ip_address", hot)
         return cls(
             pictures=picture_moments(warehouse.events("profile_pics")),
-            # If the sign-ups were broadcast to the users, too few tasks would be left to score them.
+            # Broadcasting the sign-ups to the users would leave too few tasks to score them.
             users=users.drop("last_login_at", "handle_since").hint("merge"),
             devices=lookups.device_reputation(history, softblocks, hot),
             addresses=fraud_addresses.withColumn("fraud_address", F.lit(True)),

@@ -96,10 +96,9 @@ def weekly_rates(counts: DataFrame, own_counts: bool = False) -> DataFrame:
         n1 = F.when(F.col("rule") == borrower, F.col(lender)).otherwise(n1)
 
     by_week = Window.partitionBy("rule").orderBy(WEEK)
-    last_known, known_before = (
-        F.last("sb_rate", ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, end))
-        for end in (-1, -2)
-    )
+    known_rate = F.last("sb_rate", ignorenulls=True)
+    last_known = known_rate.over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+    known_before = known_rate.over(by_week.rowsBetween(Window.unboundedPreceding, -2))
     return (
         counts.unpivot([WEEK, "row_count", *lenders.values()], list(STEMS), "rule", "fired")
         .withColumns({"n0": n0, "n1": n1, "total": n0 + n1, "sb_rate": ratio(n1, n0 + n1)})

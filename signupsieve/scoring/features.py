@@ -17,6 +17,8 @@ FEATURE_COLUMNS = tuple(
     disposable_domain bot_score_bucket is_emulator length_email_handle_bin
     first_name_spec_char""".split()
 )
+# The hand-kept lists that features read, each with the column it is compared with.
+DOMAIN_LISTS = {"common_domain": "email_domain", "disposable_domain": "email_domain"}
 
 
 @cache
@@ -36,8 +38,8 @@ def _rule_inputs() -> dict[str, Column]:
 
 def with_features(base: DataFrame, lists: RuleLists) -> DataFrame:
     """Add the features that rules read to compact base rows."""
-    marked = lists.mark(base, common_domain="email_domain", disposable_domain="email_domain")
-    return marked.withColumns(_rule_inputs()).drop("in_common_domain", "in_disposable_domain")
+    featured = lists.mark(base, **DOMAIN_LISTS).withColumns(_rule_inputs())
+    return featured.drop(*(f"in_{name}" for name in DOMAIN_LISTS))
 
 
 @cache

@@ -195,9 +195,9 @@ def gibberish_long_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer1_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned sign-ups with their gibberish scores, after the two first-layer rules."""
     inputs = ("ip_address", "email", "email_handle", "email_domain", "length_email_handle")
-    return ScoringRun.over(spark, data_dir, settings).first_layer.select(
-        *WHO_AND_WHEN, *inputs, *GIBBERISH_SCORES, *LAYER_FLAGS, "risk_rules_triggered", "risk_score"
-    )
+    outcome = (*GIBBERISH_SCORES, *LAYER_FLAGS, "risk_rules_triggered", "risk_score")
+    first_layer = ScoringRun.over(spark, data_dir, settings).first_layer
+    return first_layer.select(*WHO_AND_WHEN, *inputs, *outcome)
 
 
 def corrected_drift_scores(

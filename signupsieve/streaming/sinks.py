@@ -48,7 +48,9 @@ class FileSink:
     Spark logs the files of every finished batch there, and readers see only those.
     """
 
-    def __init__(self, stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()
+    ):
         self._stream = stream
         self._path = f"{store.path}/{name}"
         writer = _writer(stream, store, name).format("parquet").option("path", self._path)

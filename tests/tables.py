@@ -156,13 +156,16 @@ def awkward_tables(seed=0, signups=450):
     def address():
         return pick(["10.1.2.3", pick(_ADDRESSES), f"10.1.{pick([2, 3])}.{choose.randrange(90)}"])
 
+    def device():
+        return pick(["0" * 16] * 4 + [None, ""] + [f"d{choose.randrange(signups // 2)}"] * 6)
+
     def mail(owner):
         variety = 3 if owner == busy_user else None
         return pick([None] + [f"{pick(_HANDLES[:variety])}@{pick(_DOMAINS)}"] * 14 + ["no-at-sign"])
 
     def text_id(number):
-        odd = [f" {number} ", f"+00{number}", f"{number}.0", f"\t{number}", f"{number}" * 3, "", None]
-        return pick([str(number)] * 14 + odd)
+        odd = [f" {number} ", f"+00{number}", f"{number}.0", f"\t{number}", f"{number}" * 3]
+        return pick([str(number)] * 14 + odd + ["", None])
 
     def signup():
         owner = user()
@@ -174,7 +177,7 @@ def awkward_tables(seed=0, signups=450):
             origin=pick([None, "iPhone", "iphone", "android", "WEB_mobile", "web_desktop", "iPad"]),
             ip_address=address(),
             firewall_bot_score=pick([None, -7, 0, 5, 6, 60, 61, 90, 91, 95, 96, 255]),
-            device_id=pick(["0" * 16] * 4 + [None, ""] + [f"d{choose.randrange(signups // 2)}"] * 6),
+            device_id=device(),
             first_name=pick(_NAMES),
             signup_method=pick(["email", "email", "Email", "phone", None]),
             email_verified=pick([True, False, None]),
@@ -190,7 +193,10 @@ def awkward_tables(seed=0, signups=450):
     active_days = [date(2023, 1, day) for day in (21, 29, 30, 31)] + [date(2023, 9, 1), None]
     active_days += [date(2022, 11, 2), date(2024, 1, 30), date(2024, 1, 31), date(2024, 3, 1)]
     networks = ["0.0.0.0/0", "10.0.0.0/8", "10.1.2.77/24", "10.1.2.0/24", "10.1.2.3", "10.1.2.3/32"]
-    networks += ["010.1.3.0/026", "10.1.3.0/26", "10.1.0.0/09", "10.1.2.3/33", "10.1.2.3/", " ", None]
+    networks += ["010.1.3.0/026", "10.1.3.0/26", "10.1.0.0/09"]
+    networks += ["10.1.2.3/33", "10.1.2.3/", " ", None]
+    postal_codes = ["01001", "20002", "30003", "1001", None]
+    domains = ["mail.example", "drop.invalid", "firm.co", " OTHER.test", "a@b.test", "", None]
     tables = {
         "registrations": registrations,
         "logins": [
@@ -224,18 +230,14 @@ def awkward_tables(seed=0, signups=450):
         ]
         + [activity(busy_user), activity(users[7])],
         "user_zip": [
-            {"user_id": text_id(pick(users)), "geoid10": pick(["01001", "20002", "30003", "1001", None])}
-            for _ in users
+            {"user_id": text_id(pick(users)), "geoid10": pick(postal_codes)} for _ in users
         ],
         "zip_state": [
             {"zip": code, "state_name": state}
             for code, state in [("01001", "AA"), ("20002", "BB"), ("20002", "CC"), ("30003", None)]
             + [(None, "DD")]
         ],
-        "domain_list": [
-            {"domain": name}
-            for name in ["mail.example", "drop.invalid", "firm.co", " OTHER.test", "a@b.test", "", None]
-        ],
+        "domain_list": [{"domain": name} for name in domains],
         "rule_lists": listed(
             common_domain=["mail.example"],
             disposable_domain=["drop.invalid", "müll.example"],
@@ -247,7 +249,8 @@ def awkward_tables(seed=0, signups=450):
             low_risk_combo=["," * 16, "," * 22, "never,seen,"],
         ),
         "ip_blocklist": [
-            {"network": network, "feed": pick(["first", "second", None])} for network in networks * 2
+            {"network": network, "feed": pick(["first", "second", None])}
+            for network in networks * 2
         ],
         "documents": [
             {"doc_id": number, "text": text}

@@ -64,7 +64,8 @@ def test_drift_points_for_moderate_growth_and_any_fall(spark, changed_flags):
     changes |= dict.fromkeys(drift.CHANGE_COLUMNS[:changed_flags], list(points))
     days = weeks(len(points))
     rows = frame(spark, **{WEEK: days * 2}, risk_score=[100] * len(days) + [None] * len(days))
-    adjusted = drift.with_drift(rows, frame(spark, **{WEEK: days}, **changes)).orderBy(WEEK).collect()
+    weekly = frame(spark, **{WEEK: days}, **changes)
+    adjusted = drift.with_drift(rows, weekly).orderBy(WEEK).collect()
     banded = [row.risk_score for row in adjusted if row.layer1_score is not None]
     assert banded == [100 + changed_flags * step for step in points.values()]
     assert [row.risk_score for row in adjusted if row.layer1_score is None] == [0] * len(days)

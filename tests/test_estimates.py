@@ -40,11 +40,10 @@ def test_active_users(spark, data):
 def test_trailing_windows_hold_exactly_their_days(spark, daily_users, tolerance):
     days = [day for day in range(-400, 500) if day % 7]
     activity = spark.range(daily_users).selectExpr("id", f"explode(array{tuple(days)}) AS day")
-    estimates = trailing_users(
-        activity.selectExpr("id * 1000 + day AS user_id", "date_from_unix_date(day) AS activity_date")
-    )
+    columns = ("id * 1000 + day AS user_id", "date_from_unix_date(day) AS activity_date")
+    estimates = trailing_users(activity.selectExpr(*columns))
     for end, (_, *users) in zip(days, sorted(estimates.collect()), strict=True):
-        exact = [daily_users * sum(end - span < day <= end for day in days) for span in (1, 31, 366)]
+        exact = [daily_users * sum(end - n < day <= end for day in days) for n in (1, 31, 366)]
         assert users == pytest.approx(exact, rel=tolerance)
 
 
@@ -68,7 +67,7 @@ def assert_heavy(reported, exact):
 
 
 def test_heavy_addresses(spark, data):
-    logins = "SELECT header.ip_address FROM logins WHERE action = 'login' AND event_timestamp NOTNULL"
+    logins = "SELECT header.* FROM logins WHERE action = 'login' AND event_timestamp IS NOT NULL"
     exact = run_sql(data, logins).to_pandas().ip_address.value_counts().to_dict()
     assert_heavy(heavy_login_ips(spark, data).collect(), exact)
 

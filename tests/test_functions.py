@@ -61,7 +61,10 @@ CASES = {
         bands.lower_edge,
         {-100: None, -50: -100, 0: -50, 25: 0, 201: 200, 1050: 1000, 2000: 1050, 2001: None},
     ),
-    "steps toward zero": (lambda x: bands.toward_zero(x, 10), {-17: -10, -7: 0, 17: 10, None: None}),
+    "steps toward zero": (
+        lambda x: bands.toward_zero(x, 10),
+        {-17: -10, -7: 0, 17: 10, None: None},
+    ),
     "change from zero": (
         lambda x: ratios.relative_change(x, F.lit(0)),
         {0: None, 3: inf, None: None},

@@ -1,4 +1,4 @@
-"""Near handles and strangeness on made-up handles."""
+"""Near handles, shared mailboxes and strangeness on made-up handles."""
 
 import math
 import random
@@ -13,7 +13,7 @@ from tests.tables import registration, softblock, write_sources
 
 def test_every_single_edit_is_found_wherever_it_lies(spark, as_on_a_cluster, tmp_path):
     choose = random.Random(7)
-    blocked = ["".join(choose.choices("abcdefgh", k=length)) for length in (6, 7, 8, 9, 10, 11, 250)]
+    blocked = ["".join(choose.choices("abcdefgh", k=size)) for size in (6, 7, 8, 9, 10, 11, 250)]
     edited = [
         handle[:place] + put + handle[place + cut :]
         for handle in blocked
@@ -22,14 +22,21 @@ def test_every_single_edit_is_found_wherever_it_lies(spark, as_on_a_cluster, tmp
     ]
     dense = ["".join(choose.choices("ab", k=choose.randint(5, 9))) for _ in range(300)]
     handles = [*blocked, *dense, *edited]
-    data = write_sources(
-        tmp_path,
-        registrations=[registration(n, username=f"{text}@x.test") for n, text in enumerate(handles)],
-        softblocks=[softblock(n) for n in range(100)],
-    )
+    signups = [registration(n, username=f"{text}@x.test") for n, text in enumerate(handles)]
+    blocks = [softblock(n) for n in range(100)]
+    data = write_sources(tmp_path, registrations=signups, softblocks=blocks)
     assert_as_defined(queries.similar_blocked_handles(spark, data), data, "similar_blocked_handles")
 
 
+def test_dots_capitals_and_tags_do_not_hide_a_mailbox(spark, tmp_path):
+    same = ["tala.m@x.test", " TalaM+1@X.test", "t.a.l.a.m+a+b@x.test"]
+    other = ["talam@xtest", "+1@x.test", "+2@x.test", "talam", "talam", None]
+    signups = [registration(n, username=address) for n, address in enumerate(same + other)]
+    data = write_sources(tmp_path, registrations=signups * 2, softblocks=[softblock(1)])
+    (row,) = queries.shared_mailboxes(spark, data).collect()
+    assert row[:4] == ("talam@x.test", 3, 1, 2)
+
+
 def strangeness(spark, handles, corpus):
     texts = frame(spark, text=["unused", *corpus]).where("text IS DISTINCT FROM 'unused'")
     return dict(with_strangeness(frame(spark, email_handle=handles), texts).collect())

@@ -9,7 +9,7 @@ from signupsieve.links import queries
 from signupsieve.links.distance import distances
 from signupsieve.links.rings import memberships, users_with_status
 from tests.support import assert_as_defined
-from tests.tables import registration, softblock, write_sources
+from tests.tables import at, registration, softblock, write_sources
 
 
 def chain(users, name):
@@ -22,7 +22,8 @@ def chain(users, name):
 
 def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
     users = random.Random(5).sample(range(10**6), 3000)
-    data = write_sources(tmp_path, registrations=chain(users, "c"), softblocks=[softblock(users[0])])
+    signups = chain(users, "c")
+    data = write_sources(tmp_path, registrations=signups, softblocks=[softblock(users[0])])
     expected = {(user, hops, users[0]) for hops, user in enumerate(users)}
     assert set(queries.block_distance(spark, data).collect()) == expected
     rings = queries.account_rings(spark, data).drop("user_id").distinct()
@@ -35,8 +36,8 @@ def test_rings_too_large_for_a_task_give_the_same_distances(
 ):
     choose = random.Random(6)
     web = [
-        registration(user, device_id=f"d{choose.randrange(60)}", ip_address=f"a{choose.randrange(60)}")
-        for user in range(150)
+        registration(n, device_id=f"d{choose.randrange(60)}", ip_address=f"a{choose.randrange(60)}")
+        for n in range(150)
     ]
     collector = [registration(7, device_id=f"d{device}") for device in range(25)]
     chains = chain([3, *range(200, 209)], "tail") + chain(range(300, 311), "tie")
@@ -58,3 +59,14 @@ def test_a_link_with_too_many_users_ties_nobody(spark, tmp_path):
     data = write_sources(tmp_path, registrations=signups)
     rings = queries.account_rings(spark, data, max_link_users=3).select("user_id", "ring_id")
     assert dict(rings.collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7}
+
+
+def test_a_campaign_survives_a_pause_of_exactly_the_gap(spark, tmp_path):
+    times = ["10:29", "10:59", "11:29", "11:59:00.000001", "12:00", "12:00"]
+    signups = [registration(n, f"2024-01-10 {time}", device_id="d") for n, time in enumerate(times)]
+    data = write_sources(tmp_path, registrations=signups * 2, softblocks=[softblock(0)])
+    found = queries.signup_campaigns(spark, data).orderBy("started_at").toArrow().to_pylist()
+    assert [tuple(row.values())[2:] for row in found] == [
+        (at("2024-01-10 10:29"), at("2024-01-10 11:29"), 3, 1),
+        (at("2024-01-10 11:59:00.000001"), at("2024-01-10 12:00"), 3, 0),
+    ]

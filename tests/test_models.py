@@ -2,14 +2,14 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from signupsieve import ScoringRun, Settings, Store
-from signupsieve.models import inspection, queries, selection, verdicts
+from signupsieve.models import health, inspection, queries, selection, verdicts
 from signupsieve.models.boosting import LEARNING_RATE, MAX_TREES, fit_boosted
 from signupsieve.models.dataset import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, examples_of, train_on
 from signupsieve.models.forest import fit_forest, load_forest, save_forest
@@ -217,6 +217,25 @@ def test_contributions_add_up_to_the_probability(spark, sample_data, examples, f
     assert not rows.contribution[rows.feature == "rule_emails_are_bouncing"].any()
 
 
+def test_calibration_describes_the_held_out_probabilities(spark, sample_data, examples, forest):
+    estimated = forest.estimate(with_vector(examples, MODEL_FEATURES), "p")
+    rows = estimated.where("NOT is_train").select("p", LABEL).toPandas()
+    rows["error"] = (rows.p - rows[LABEL]) ** 2
+    expected = [
+        (step / 10, len(part), part.p.mean(), part[LABEL].mean(), part.error.mean())
+        for step, part in rows.groupby(np.minimum(np.floor(rows.p * 10), 9))
+    ]
+    assert np.allclose(queries.forest_calibration(spark, sample_data).collect(), expected)
+
+
+def test_a_shift_is_the_share_of_rows_that_would_have_to_change(spark):
+    weeks = [date(2024, 1, day) for day in (7, 7, 14, 14, 28, 28, 28, 28)]
+    rows = frame(spark, registration_week=weeks, x=[0, 1, 0, 1, 0, 2, 2, 2])
+    shifts = health.weekly_shifts(rows, ["x"]).orderBy("registration_week").collect()
+    expected = [(2, 0.5, None, None), (2, 0.5, 0.5, 0), (4, 1.5, 0.5, 0.75)]
+    assert [row[2:] for row in shifts] == expected
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_learned_weights_are_the_optimum_that_newtons_method_finds(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -247,11 +266,12 @@ def test_the_sign_up_alone_ranks_better_than_the_bot_score(spark, sample_data):
 
 def test_blocks_from_the_cut_on_change_no_probability(spark, tmp_path):
     choose = random.Random(4)
+    bot_scores = [choose.randrange(99) for _ in range(400)]
     signups = [
-        registration(n, at("2023-12-20") + timedelta(hours=n), firewall_bot_score=choose.randrange(99))
-        for n in range(400)
+        registration(n, at("2023-12-20") + timedelta(hours=n), firewall_bot_score=bot_score)
+        for n, bot_score in enumerate(bot_scores)
     ]
-    known = [softblock(n, "2023-12-31") for n in range(200) if signups[n]["firewall_bot_score"] < 30]
+    known = [softblock(n, "2023-12-31") for n in range(200) if bot_scores[n] < 30]
     later = [softblock(n, "2024-01-01") for n in range(0, 400, 3)]
     before, after = (
         queries.leak_free_model(
@@ -271,6 +291,7 @@ def test_blocks_from_the_cut_on_change_no_probability(spark, tmp_path):
         (queries.classifier_selection, 9),
         (queries.feature_importance, 37),
         (queries.prediction_explanations, 0),
+        (queries.forest_calibration, 0),
         (queries.learned_rule_weights, 23),
         (queries.leak_free_model, 0),
     ],
