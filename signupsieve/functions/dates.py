@@ -26,6 +26,11 @@ def period_number(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def period_start(time: Column, seconds: int) -> Column:
+    """The start of the period of the given length that holds the time."""
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
+
+
 def utc_day(time: Column) -> Column:
     """The UTC date of the time."""
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def thinned(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+    """The rows without most of their repeats, at the cost of neither a shuffle nor state.
+
+    Unlike a batch, a stream sends every copy of a row to the one task that remembers it. Keeping
+    only the first copy of each Arrow batch beforehand shrinks a flood of them a thousandfold.
+    """
+    names = list(compared or rows.columns)
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.append_column("_row", pa.array(np.arange(batch.num_rows))))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
     """One of the rows that agree in the compared columns, by default in all of a flat table.
 
@@ -21,4 +40,5 @@ def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
     # JSON would cut a time to milliseconds.
     fields = (F.unix_micros(n).alias(n) if types[n] == "timestamp" else F.col(n) for n in names)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    marked = thinned(rows, names).withColumn("_digest", digest)
+    return marked.dropDuplicates(["_digest"]).drop("_digest")

@@ -91,9 +91,10 @@ def weekly_rates(counts: DataFrame, own_counts: bool = False) -> DataFrame:
     known one. ``own_counts`` turns the ``BORROWED_COUNTS`` off.
     """
     lenders = {} if own_counts else BORROWED_COUNTS
-    n0, n1 = F.col("row_count") - F.col("fired"), F.col("fired")
+    counted = F.col("fired")
     for borrower, lender in lenders.items():
-        n1 = F.when(F.col("rule") == borrower, F.col(lender)).otherwise(n1)
+        counted = F.when(F.col("rule") == borrower, F.col(lender)).otherwise(counted)
+    total = F.col("n0") + F.col("n1")
 
     by_week = Window.partitionBy("rule").orderBy(WEEK)
     known_rate = F.last("sb_rate", ignorenulls=True)
@@ -101,7 +102,8 @@ def weekly_rates(counts: DataFrame, own_counts: bool = False) -> DataFrame:
     known_before = known_rate.over(by_week.rowsBetween(Window.unboundedPreceding, -2))
     return (
         counts.unpivot([WEEK, "row_count", *lenders.values()], list(STEMS), "rule", "fired")
-        .withColumns({"n0": n0, "n1": n1, "total": n0 + n1, "sb_rate": ratio(n1, n0 + n1)})
+        .withColumns({"n0": F.col("row_count") - F.col("fired"), "n1": counted})
+        .withColumns({"total": total, "sb_rate": ratio(F.col("n1"), total)})
         .withColumns(
             {
                 "prev_wk_sb_rate": F.lag("sb_rate").over(by_week),

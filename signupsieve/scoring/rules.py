@@ -52,8 +52,7 @@ def summed_weights() -> Column:
 @cache
 def _pattern() -> Column:
     """The bits of the rules that fire. A condition that meets a null does not."""
-    bits = (flag(F.expr(rule.condition)) * BITS[rule] for rule in RULES)
-    return sum(bits, F.lit(0).cast("bigint"))
+    return sum(flag(F.expr(rule.condition)).cast("bigint") * BITS[rule] for rule in RULES)
 
 
 def _slots(pattern: Column, names: Mapping[Rule, str]) -> Column:

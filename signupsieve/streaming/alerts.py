@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from signupsieve.functions import addresses, dates
 from signupsieve.functions.ratios import quotient
 from signupsieve.operators.order_statistics import smallest
+from signupsieve.operators.repeats import thinned
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.scoring.catalogue import CROWDED_DEVICE_ACCOUNTS
@@ -43,7 +44,7 @@ class DeviceWatch:
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge sign-ups whose ``is_new`` marks each user's first appearance on a device."""
+        """Merge sign-ups, among which a row with ``is_new`` marks a user's first on a device."""
         pair, first_arrival = ("device_id", "user_id"), F.min("arrived").alias("arrived")
         # A batch that comes again must still run, for the stream to commit its own state.
         arrivals = batch.groupBy(*pair).agg(first_arrival, F.max("is_new").alias("is_new"))
@@ -85,7 +86,7 @@ def stream_device_alerts(
     signups = registrations.where(F.col("device_id").isNotNull()).select(
         "device_id", "user_id", F.col("event_timestamp").alias("arrived")
     )
-    newcomers = signups.dropDuplicates(["device_id", "user_id"]).withColumn("is_new", F.lit(True))
+    newcomers = thinned(signups.drop("arrived")).distinct().withColumn("is_new", F.lit(True))
     marked = stacked(newcomers, signups)
     watch = DeviceWatch(Store.at(spark, output_dir), min_accounts)
     for_each_batch(marked, watch.store, "device_alerts", "append", watch.absorb)
@@ -106,17 +107,23 @@ def stream_ip_bursts(
     gateway's state is many small entries and not one growing set.
     """
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    window = F.window(
-        "event_timestamp", f"{BURST_WINDOW_MINUTES} minutes", f"{BURST_SLIDE_MINUTES} minutes"
+    uses = registrations.where(addresses.is_real(F.col("ip_address"))).select(
+        "ip_address",
+        "user_id",
+        "device_id",
+        dates.period_start(F.col("event_timestamp"), 60 * BURST_SLIDE_MINUTES).alias("slide"),
     )
+    window = F.window("slide", f"{BURST_WINDOW_MINUTES} minutes", f"{BURST_SLIDE_MINUTES} minutes")
     is_user = F.col("is_user")
     members = (
-        registrations.where(addresses.is_real(F.col("ip_address")))
-        .select("ip_address", "user_id", "device_id", window.start.alias("window_start"))
+        thinned(uses)
         .withColumn("is_user", F.explode(F.lit([True, False])))
-        .withColumn("user_id", F.when(is_user, F.col("user_id")))
-        .withColumn("device_id", F.when(~is_user, F.col("device_id")))
-        .drop("is_user")
+        .select(
+            "ip_address",
+            window.start.alias("window_start"),
+            F.when(is_user, F.col("user_id")).alias("user_id"),
+            F.when(~is_user, F.col("device_id")).alias("device_id"),
+        )
         .distinct()
     )
     window_end = F.col("window_start") + timedelta(minutes=BURST_WINDOW_MINUTES)
@@ -149,13 +156,14 @@ def stream_fast_blocks(
 
     period = dates.period_number(F.col("event_timestamp"), within_hours * dates.HOUR_SECONDS)
     registered = (
-        registrations.select("user_id", "event_timestamp")
+        thinned(registrations.select("user_id", "event_timestamp"))
         .distinct()
         .withColumn("period", period)
         .withColumnRenamed("event_timestamp", "registered_at")
     )
     blocked = (
-        softblocks.distinct()
+        thinned(softblocks)
+        .distinct()
         .withColumn("period", F.explode(F.array(period - 1, period)))
         .withColumnRenamed("event_timestamp", "blocked_at")
     )

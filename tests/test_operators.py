@@ -12,6 +12,7 @@ from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
 from signupsieve.operators.order_statistics import exact_medians, smallest
 from signupsieve.operators.rate_tables import band_rates, rate_table
+from signupsieve.operators.repeats import thinned
 from signupsieve.operators.windows import with_group_totals, with_running_totals
 from tests.support import (
     assert_same_rows,
@@ -59,6 +60,13 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert not hot.any_on("even") and not hot.any_on(("uneven", "even"))
 
 
+def test_thinning_keeps_every_distinct_row_but_few_copies(skewed, capsys):
+    thin = thinned(skewed)
+    assert_same_rows(thin.distinct(), skewed.distinct())
+    assert thin.count() == 3000 + 2 * 32
+    assert "Exchange" not in plan_of(thin, capsys)
+
+
 def test_group_totals_equal_the_plain_window_but_are_spread(spark, as_on_a_cluster):
     key = "IF(id % 3 = 0, -1, id DIV 5) AS key"
     rows = spark.range(0, 9000, numPartitions=32).selectExpr(key, "id")

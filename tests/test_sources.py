@@ -36,6 +36,14 @@ def test_narrower_types_and_further_columns_are_read(spark, tmp_path):
     assert rows.toArrow().to_pylist() == [{"user_id": 7, "event_timestamp": at("2024-01-02")}]
 
 
+def test_a_table_in_partition_folders_has_only_its_declared_columns(spark, tmp_path):
+    stored = pa.table({"domain": ["a.test", "a.test"], "loaded": [1, 2]})
+    pq.write_to_dataset(stored, tmp_path / "domain_list.parquet", partition_cols=["loaded"])
+    warehouse = Warehouse(spark, tmp_path).checked("domain_list")
+    assert warehouse.table("domain_list").collect() == [("a.test",)] * 2
+    assert warehouse.raw_stream("domain_list").columns == ["domain"]
+
+
 def test_an_earlier_state_hides_the_instant_and_its_day(spark, tmp_path):
     folder = write_sources(
         tmp_path,
