@@ -23,15 +23,13 @@ from signupsieve.plans import (
 from signupsieve.scoring import queries as scoring_queries
 from signupsieve.streaming import alerts, ingest, scoring
 
-_MODULES = (
-    *(full_run, export, monitoring, refresh, reputation, score_log, validation),
-    *(scoring_queries, analysis_queries, account_queries, link_queries, model_queries),
-    *(ingest, scoring, alerts),
-)
+_PUBLISHING = (full_run, export, monitoring, refresh, reputation, score_log, validation)
+_QUERIES = (scoring_queries, analysis_queries, account_queries, link_queries, model_queries)
+_STREAMS = (ingest, scoring, alerts)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _PUBLISHING + _QUERIES + _STREAMS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

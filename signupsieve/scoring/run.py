@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from signupsieve.scoring.rules import apply_rules, rule_flags, with_score_detail
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.schemas import RAW_SOURCES
 from signupsieve.sources.scratch import materialize
+from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
 
 
@@ -61,9 +63,18 @@ class ScoringRun:
 
     @cached_property
     def compact_base(self) -> DataFrame:
-        """``base`` without its details."""
-        registrations = self.warehouse.events("registrations")
-        return enrich(registrations, self.knowledge, self.settings.window_start, self.hot_keys)
+        """``base`` without its details; from ``settings.base_dir`` if another job has left it."""
+        warehouse, settings = self.warehouse, self.settings
+
+        def join_sources() -> DataFrame:
+            registrations = warehouse.events("registrations")
+            return enrich(registrations, self.knowledge, settings.window_start, self.hot_keys)
+
+        if settings.base_dir is None:
+            return join_sources()
+        inputs = (warehouse.fingerprint(*RAW_SOURCES), settings.window_start, settings.active_since)
+        folder = f"{settings.base_dir}/{hashlib.sha256(repr(inputs).encode()).hexdigest()}"
+        return Store(warehouse.spark, folder).publish_once("base", join_sources)
 
     @cached_property
     def compact_scores(self) -> DataFrame:

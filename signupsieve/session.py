@@ -7,13 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The JVM only interprets methods of more than 8000 bytes, and whole-stage code for a scored row is
-# longer. With this limit Spark generates short methods instead, which halves the time per row.
-COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 # Results never depend on these settings; they only make the jobs faster or their output readable.
 RECOMMENDED = {
-    **COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,9 +17,13 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One scoring run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so Spark should generate short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Join by hashing instead of sorting wherever a lookup's partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording where each column was built makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -39,20 +38,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings for which the session has made no choice of its own, and name them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``set_defaults`` for the length of a block."""
-    applied = set_defaults(spark, settings)
+    """For the length of a block, apply the settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key in applied:
+        for key in unset:
             spark.conf.unset(key)

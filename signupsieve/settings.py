@@ -28,6 +28,8 @@ class Settings:
             two flags borrow the count of their neighbour.
         train_fraction: The share of the sign-ups from which the classifiers learn.
         seed: Fixes the choice of those sign-ups and all randomness in training.
+        base_dir: A folder in which to keep the joined base rows. All jobs that name it and have
+            the same source files and windows then run the joins only once between them.
     """
 
     run_instant: datetime = datetime(2024, 1, 31, tzinfo=timezone.utc)
@@ -39,6 +41,7 @@ class Settings:
     repair_weekly_counts: bool = False
     train_fraction: float = 0.1
     seed: int = 1
+    base_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.run_instant.tzinfo is None:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -107,6 +107,15 @@ class Store:
         self.commit({name: self.stage(rows)})
         return self.read(name)
 
+    def publish_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The named table, computed only if no job has published it here yet."""
+        if name in self.parts:
+            return self.read(name)
+        try:
+            return self.publish(name, compute())
+        except FileExistsError:
+            return Store(self.spark, self.path).read(name)
+
     def superseded(self) -> list[str]:
         """The data folders that the latest version does not use, for a retention job to expire."""
         in_use = {part.folder.partition("/")[0] for part in self.parts.values() if part.folder}

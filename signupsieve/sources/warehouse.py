@@ -103,7 +103,7 @@ class Warehouse:
     def fingerprint(self, *names: str) -> str:
         """A digest of the named tables' files, to tell later whether they have changed."""
         files = {path: Folder(self.spark, path).fingerprint() for path in map(self.path, names)}
-        return hashlib.sha256(repr(files).encode()).hexdigest()
+        return hashlib.sha256(repr((files, self.known_before)).encode()).hexdigest()
 
     def _problems(self, name: str) -> list[str]:
         if not Folder(self.spark, self.path(name)).exists():

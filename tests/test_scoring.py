@@ -2,7 +2,8 @@
 
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -13,7 +14,16 @@ from signupsieve.scoring.drift import SCORED_COLUMNS
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, apply_rules, with_score_details
 from tests.support import assert_as_defined, frame, plan_of, session_settings
-from tests.tables import activity, event, listed, login, registration, softblock, write_sources
+from tests.tables import (
+    activity,
+    add_file,
+    event,
+    listed,
+    login,
+    registration,
+    softblock,
+    write_sources,
+)
 
 NOON, EVENING = "2024-01-10 12:00", "2024-01-10 18:00"
 TAINTED = {"device_id": "tainted", "ip_address": "192.0.2.1"}
@@ -234,6 +244,22 @@ def test_lists_too_long_to_inline_give_the_same_scores(spark, awkward_data):
     assert_as_defined(scores.select(*RULE_SCORE_COLUMNS), awkward_data, "rule_scoring_job")
 
 
+def test_a_kept_base_is_shared_until_its_sources_or_windows_change(spark, tmp_path):
+    source = write_sources(tmp_path / "in", registrations=[registration(1, first_name="Zed")])
+    shared = Settings(base_dir=str(tmp_path / "base"))
+
+    def scores(settings):
+        return [row.score for row in queries.rule_scores(spark, source, settings).collect()]
+
+    assert scores(shared) == [0]
+    add_file(source, "rule_lists", listed(risky_first_name=["Zed"]))
+    with patch.object(ScoringRun, "knowledge", None):
+        assert scores(shared) == [50]
+    assert scores(replace(shared, window=timedelta(days=1))) == []
+    add_file(source, "softblocks", [softblock(1)])
+    assert scores(shared) == [450]
+
+
 def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(
     spark, awkward_data, as_on_a_cluster, capsys
 ):

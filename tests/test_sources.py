@@ -121,6 +121,13 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"writer": "quick"}
 
 
+def test_of_two_jobs_that_publish_once_the_first_to_finish_counts(spark, tmp_path):
+    slow = Store(spark, tmp_path)
+    assert Store(spark, tmp_path).publish_once("numbers", lambda: spark.range(2)).count() == 2
+    assert slow.publish_once("numbers", lambda: spark.range(3)).count() == 2
+    assert Store(spark, tmp_path).publish_once("numbers", pytest.fail).count() == 2
+
+
 def test_reading_an_unknown_table_fails(spark, tmp_path):
     with pytest.raises(KeyError, match="scores"):
         Store(spark, tmp_path).read("scores")
