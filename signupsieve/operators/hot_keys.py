@@ -28,6 +28,7 @@ MAX_HOT_KEYS = 4096
 _SIGHTINGS = 100
 # Slices fall on partitions at random, so a few partitions only fill evenly with more slices.
 _MIN_SLICES = 256
+_ID_AND_TIME_TYPES = ("bigint", "timestamp")
 
 Key = str | tuple[str, ...]
 
@@ -101,9 +102,9 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
         """``rows.join(lookup, key, how)``, for a lookup with few rows per value of the key.
 
-        The lookup rows of a hot key go to every slice. A row's own slice follows from its ids and
-        times and, so that exact copies are spread too, from the partition it comes from. Unlike a
-        random salt, that is the same when a lost task runs again.
+        The lookup rows of a hot key go to every slice. A row's own slice follows from its keys, ids
+        and times and, so that exact copies are spread too, from the partition it comes from. Unlike
+        a random salt, that is the same when a lost task runs again.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of the lookup rows")
@@ -112,8 +113,9 @@ class HotKeys:
             return rows.join(lookup, on, how)
 
         slices = F.when(self.is_hot(key), self.slices).otherwise(1)
-        ids_and_times = [name for name, kind in rows.dtypes if kind in ("bigint", "timestamp")]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *ids_and_times), slices)
+        keys = {column for columns in self.hashes for column in columns}
+        varied = [name for name, kind in rows.dtypes if name in keys or kind in _ID_AND_TIME_TYPES]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *varied), slices)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 

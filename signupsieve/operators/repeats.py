@@ -27,18 +27,21 @@ def thinned(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
     return rows.mapInArrow(first_copies, rows.schema)
 
 
-def without_repeats(rows: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
-    """One of the rows that agree in the compared columns, by default in all of a flat table.
+def without_repeats(
+    rows: DataFrame, compared: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
+    """The kept columns of one of the rows that agree in the compared ones. Both default to all.
 
     A stream has to remember every row for good, since copies can arrive far apart. It keeps a
     SHA-256 digest in place of the row, so its state does not become a copy of the table.
     """
     names = list(compared or rows.columns)
+    unwanted = [name for name in rows.columns if kept and name not in kept]
     if not rows.isStreaming:
-        return rows.dropDuplicates(names)
+        return rows.dropDuplicates(names).drop(*unwanted)
     types = dict(rows.dtypes)
     # JSON would cut a time to milliseconds.
     fields = (F.unix_micros(n).alias(n) if types[n] == "timestamp" else F.col(n) for n in names)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    marked = thinned(rows, names).withColumn("_digest", digest)
-    return marked.dropDuplicates(["_digest"]).drop("_digest")
+    marked = rows.withColumn("_digest", digest).drop(*unwanted)
+    return thinned(marked, ["_digest"]).dropDuplicates(["_digest"]).drop("_digest")

@@ -44,7 +44,7 @@ def merge_scores(table: KeyedTable, scores: DataFrame) -> DataFrame:
     compared = stored.join(scores.withColumnRenamed("score", "new_score"), "user_id", "full")
 
     store = table.store
-    changes = store.stage(compared.withColumn("change_kind", change_kind))
+    changes = store.stage(compared.withColumn("change_kind", change_kind), "score_changes")
     difference = (
         store.read_staged(changes)
         .where(F.col("change_kind") != "unchanged")

@@ -55,7 +55,8 @@ class KeyedTable:
                 "_revision": F.lit(self.store.version + 1).cast("bigint"),
             }
         )
-        return {self._next_name(): self.store.stage(marked)}
+        name = self._next_name()
+        return {name: self.store.stage(marked, name)}
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Doing it twice changes nothing."""

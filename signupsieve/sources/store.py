@@ -2,7 +2,7 @@
 
 A store is a folder with two children::
 
-    data/<id>/            plain Parquet, written once by Spark and never changed
+    data/<label>-<id>/    plain Parquet, written once by Spark and never changed
     commits/<n>.json      names the folders that make up version n
 
 A job stages its output under ``data`` and then commits. Readers follow the latest commit, so a
@@ -13,6 +13,7 @@ deleting anything that a reader may still have open. One job writes to a store a
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
@@ -70,21 +71,20 @@ class Store:
         folders = [self._location(part.folder) for part in parts if part.folder]
         return self.spark.read.schema(parts[0].schema).parquet(*folders)
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write the rows where no reader looks yet."""
-        folder = uuid.uuid4().hex
+    def stage(self, rows: DataFrame, label: str = "part") -> Part:
+        """Write the rows where no reader looks yet. The label starts the folder's name."""
+        folder = _new_folder(label)
         rows.write.parquet(self._location(folder))
         return Part(folder, rows.schema.toDDL())
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
         """Stage several tables at the same time."""
-        return side_by_side(
-            self.spark, {name: partial(self.stage, rows) for name, rows in tables.items()}
-        )
+        writes = {name: partial(self.stage, rows, name) for name, rows in tables.items()}
+        return side_by_side(self.spark, writes)
 
     def stage_by(self, rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, Part]:
         """Stage, in one pass, a part for each of the column's values, without that column."""
-        folder = uuid.uuid4().hex
+        folder = _new_folder(f"by-{column}")
         rows.hint("rebalance", column).write.partitionBy(column).parquet(self._location(folder))
         written = {
             name.partition("=")[2]: f"{folder}/{name}"
@@ -104,7 +104,7 @@ class Store:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as it was written."""
-        self.commit({name: self.stage(rows)})
+        self.commit({name: self.stage(rows, name)})
         return self.read(name)
 
     def publish_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -137,5 +137,9 @@ class Store:
         return bisect_left(range(1, beyond), True, key=is_absent)
 
 
+def _new_folder(label: str) -> str:
+    return re.sub(r"\W", "-", label) + f"-{uuid.uuid4().hex}"
+
+
 def _file(version: int) -> str:
     return f"{version:010d}.json"

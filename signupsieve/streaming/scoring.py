@@ -71,7 +71,8 @@ def stream_rule_volumes(
 ) -> DataFrame:
     """Keep daily counts of the ``SELF_CONTAINED_RULES`` current, over distinct registrations."""
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
-    signups = without_repeats(registrations).withColumns(
+    inputs = ("event_timestamp", "firewall_bot_score", "origin", "signup_method")
+    signups = without_repeats(registrations, kept=inputs).withColumns(
         {
             "registration_day": dates.utc_day(F.col("event_timestamp")),
             "registration_hour": dates.utc_hour(F.col("event_timestamp")),
@@ -115,7 +116,7 @@ def stream_model_scoring(
     """Apply a saved forest to the feature table as a stream. Only the first run trains it."""
     store = Store.at(spark, output_dir)
     if "model" not in store.notes:
-        features = store.stage(examples_of(ScoringRun.over(spark, data_dir, settings)))
+        features = store.stage(examples_of(ScoringRun.over(spark, data_dir, settings)), "features")
         forest = train_on(store.read_staged(features), settings.seed, forest=fit_forest)["forest"]
         model = f"models/{uuid.uuid4().hex}"
         save_forest(spark, f"{store.path}/{model}", forest, MODEL_FEATURES)

@@ -8,7 +8,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from signupsieve.session import temporary_defaults
+from signupsieve.session import is_local, temporary_defaults
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.store import Store
 
@@ -25,11 +25,15 @@ _STATE_ON_DISK = {
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams together until they have processed everything that has arrived.
 
-    State goes to RocksDB unless the session has chosen otherwise. A stream copies the settings when
-    it starts, so the session is left as it was.
+    Unless the session has chosen otherwise, state goes to RocksDB and, on a single machine, into
+    one partition per core. A stream copies the settings when it starts, so the session is left as
+    it was.
     """
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as running:
-        with temporary_defaults(spark, _STATE_ON_DISK):
+        with temporary_defaults(spark, defaults):
             queries = []
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())

@@ -147,6 +147,13 @@ def test_rate_limits_are_inclusive_and_come_after_the_shares(spark):
     assert rate_table(table, "value", table.fraud).count() == len(cells)
 
 
+def test_a_rate_table_counts_its_rows_only_once(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 7 AS value", "id % 3 = 0 AS fraud")
+    rates = rate_table(rows, "value", rows.fraud)
+    rates.collect()
+    assert "ReusedExchange" in plan_of(rates, capsys)
+
+
 def test_bands_come_in_numeric_order(spark):
     scores = frame(spark, score=[1001, 30, -60, 0, 2001, 101])
     bands = [row.risk_score for row in band_rates(scores, "score", F.lit(True)).collect()]
