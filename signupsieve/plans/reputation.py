@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from itertools import pairwise
 
@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from signupsieve.functions import dates
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import balanced_join
+from signupsieve.operators.key_filter import KeyFilter
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.sources.keyed_table import KeyedTable
-from signupsieve.sources.store import Part, Store
+from signupsieve.sources.scratch import materialize
+from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
 
 LOAD_BORDERS = (
     datetime(2023, 12, 1, tzinfo=timezone.utc),
     datetime(2024, 1, 1, tzinfo=timezone.utc),
 )
-_SOFTBLOCKED = "softblocked_accounts"
 _SCHEMA = """link_type STRING, link_value STRING, accounts BIGINT, softblocked_accounts BIGINT,
     first_seen TIMESTAMP_LTZ, last_seen TIMESTAMP_LTZ"""
 
@@ -32,7 +33,8 @@ class LinkReputation:
 
     ``members/<n>`` holds the pairs of link and user that load n was the first to show, and
     ``softblocked/<n>`` the users it was the first to softblock. A load counts only what is in
-    neither ledger, so it can be applied twice or out of order.
+    neither ledger, so it can be applied twice or out of order. It scans ledgers and table, but
+    shuffles only the rows of its own users and their links.
     """
 
     def __init__(self, store: Store):
@@ -47,60 +49,73 @@ class LinkReputation:
     def merge(self, load: str, registrations: DataFrame, softblocks: DataFrame) -> None:
         """Merge one load of events. Table, ledgers and the load's name go in one commit."""
         uses = link_uses(registrations)
-        softblocked = evidence.softblockings(softblocks).select("user_id")
-        new = self.store.stage_all(
-            {
-                "members": self._unseen("members", uses.drop("event_timestamp")),
-                "softblocked": self._unseen("softblocked", softblocked),
-            }
-        )
-        increments = (
-            stacked(uses, self._newly_counted(new["members"], new["softblocked"]))
-            .groupBy(*LINK)
-            .agg(
-                F.count_if("just_joined").alias("new_accounts"),
-                F.count("just_blocked").alias("new_softblocked"),
-                F.min("event_timestamp").alias("first_in_load"),
-                F.max("event_timestamp").alias("last_in_load"),
+        loaded = {
+            "members": uses.drop("event_timestamp"),
+            "softblocked": evidence.softblockings(softblocks).select("user_id"),
+        }
+        earlier = self._earlier_entries(loaded)
+        new = self.store.stage_all({name: _unseen(loaded[name], earlier[name]) for name in loaded})
+
+        def whole_ledger(name: str, is_new: str) -> DataFrame:
+            return stacked(
+                self.store.read_staged(new[name]).withColumn(is_new, F.lit(True)),
+                earlier[name].withColumn(is_new, F.lit(False)),
             )
-        )
-        merged = increments.join(self.table.read(), list(LINK), "left").select(
-            "link_type",
-            "link_value",
-            (F.zeroifnull("accounts") + F.col("new_accounts")).alias("accounts"),
-            (F.zeroifnull(_SOFTBLOCKED) + F.col("new_softblocked")).alias(_SOFTBLOCKED),
-            F.least("first_seen", "first_in_load").alias("first_seen"),
-            F.greatest("last_seen", "last_in_load").alias("last_seen"),
-        )
-        entries = {f"{ledger}/{len(self.finished_loads)}": part for ledger, part in new.items()}
+
+        members = whole_ledger("members", "just_joined")
+        softblocked = whole_ledger("softblocked", "just_blocked")
+        increments = materialize(_increments(uses, members, softblocked), "increments")
+        merged = _added(increments, self.table.read(only=increments))
+
+        entries = {f"{name}/{len(self.finished_loads)}": part for name, part in new.items()}
         self.store.commit(entries | self.table.stage(merged), loads=[*self.finished_loads, load])
         self.table.compact()
 
-    def _unseen(self, ledger: str, rows: DataFrame) -> DataFrame:
-        earlier = self.store.names(f"{ledger}/")
-        if not earlier:
-            return rows.distinct()
-        # An anti join would be pushed below the distinct, where copies of one row can crowd a task.
-        seen = self.store.read(*earlier).withColumn("seen", F.lit(True))
-        compared = rows.distinct().join(seen, rows.columns, "left")
-        return compared.where(F.col("seen").isNull()).drop("seen")
-
-    def _whole_ledger(self, ledger: str, new: Part, is_new: str) -> DataFrame:
-        rows = self.store.read_staged(new).withColumn(is_new, F.lit(True))
-        earlier = self.store.names(f"{ledger}/")
-        if not earlier:
-            return rows
-        return rows.unionByName(self.store.read(*earlier).withColumn(is_new, F.lit(False)))
-
-    def _newly_counted(self, new_members: Part, new_softblocked: Part) -> DataFrame:
-        """The members who have ``just_joined`` or are ``just_blocked``, which is null if never.
-
-        So a softblocked member counts in the load that brings the later of the two facts.
-        """
-        members = self._whole_ledger("members", new_members, "just_joined")
-        softblocked = self._whole_ledger("softblocked", new_softblocked, "just_blocked")
-        joined = balanced_join(members, softblocked, "user_id")
-        return joined.where(F.col("just_joined") | F.col("just_blocked"))
+    def _earlier_entries(self, loaded: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Per ledger, at least its entries about the users of a load."""
+        if not self.finished_loads:
+            return {name: rows.limit(0) for name, rows in loaded.items()}
+        user_hash = F.xxhash64("user_id")
+        users = KeyFilter(stacked(*loaded.values()), user_hash)
+        ledgers = {name: self.store.read(*self.store.names(f"{name}/")) for name in loaded}
+        return {name: users.narrow(rows, user_hash) for name, rows in ledgers.items()}
+
+
+def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    # An anti join would be pushed below the distinct, where copies of one row can crowd a task.
+    compared = rows.distinct().join(seen.withColumn("seen", F.lit(True)), rows.columns, "left")
+    return compared.where(F.col("seen").isNull()).drop("seen")
+
+
+def _increments(uses: DataFrame, members: DataFrame, softblocked: DataFrame) -> DataFrame:
+    """What a load adds to each link that it touches.
+
+    A softblocked member counts in the load that brings the later of the two facts, so when it has
+    ``just_joined`` or is ``just_blocked``.
+    """
+    joined = balanced_join(members, softblocked, "user_id")
+    return (
+        stacked(uses, joined.where(F.col("just_joined") | F.col("just_blocked")))
+        .groupBy(*LINK)
+        .agg(
+            F.count_if("just_joined").alias("new_accounts"),
+            F.count("just_blocked").alias("new_softblocked"),
+            F.min("event_timestamp").alias("first_in_load"),
+            F.max("event_timestamp").alias("last_in_load"),
+        )
+    )
+
+
+def _added(increments: DataFrame, stored: DataFrame) -> DataFrame:
+    softblocked = F.zeroifnull("softblocked_accounts") + F.col("new_softblocked")
+    return increments.join(stored, list(LINK), "left").select(
+        "link_type",
+        "link_value",
+        (F.zeroifnull("accounts") + F.col("new_accounts")).alias("accounts"),
+        softblocked.alias("softblocked_accounts"),
+        F.least("first_seen", "first_in_load").alias("first_seen"),
+        F.greatest("last_seen", "last_in_load").alias("last_seen"),
+    )
 
 
 def _between(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition on a row with features, and the points it adds when it holds.
+    """A SQL condition on a compact row with features, and the points it adds when it holds.
 
+    For a rule on a detail, such as the app version, move that column to the inputs of its stage.
     ``tag_prefix`` precedes the name in the tagged signature ``risk_rules_triggered``.
     """
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from signupsieve.functions import dates
 from signupsieve.functions.text import as_user_id
+from signupsieve.operators.key_filter import MAX_FILTER_KEYS, KeyFilter
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.warehouse import Warehouse, usable
 
-# Up to this many keys, eight bytes each, are sent to every executor.
-MAX_FOCUS_KEYS = 5_000_000
 _KEYS = ("user_id", "device_id", "ip_address")
 
 
@@ -21,30 +20,27 @@ class FocusedWarehouse(Warehouse):
     """Only the history of the users, devices and addresses that have signed up since an instant.
 
     Those sign-ups score exactly as on the whole tables, but the lookups shuffle a sliver of the
-    history. Keys are compared by hash, so a collision merely lets a needless row through, and a
-    registration comes once for each key it shares, which no lookup minds. With more than
+    history. A registration comes once for each key it shares, which no lookup minds. With more than
     ``max_keys`` keys the tables stay whole.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, since: datetime, max_keys: int = MAX_FOCUS_KEYS
+        self, spark: SparkSession, folder: str, since: datetime, max_keys: int = MAX_FILTER_KEYS
     ):
         super().__init__(spark, folder)
-        history = usable(super().table("registrations"))
+        history, key_hash = usable(super().table("registrations")), F.col("key_hash")
         keyed = history.withColumn("key_hash", F.explode(F.array(*map(F.xxhash64, _KEYS))))
         recent = keyed.where(F.col("event_timestamp") >= dates.instant(since))
-        self._keys = materialize(recent.select("key_hash").distinct(), "focus-keys")
+        focus = KeyFilter(recent, key_hash, max_keys)
+
         self._focused: dict[str, DataFrame] = {}
-        if self._keys.count() <= max_keys:
-            self._focused["registrations"] = materialize(self._matching(keyed), "focused-history")
+        if focus.is_active:
+            related = focus.narrow(keyed, key_hash).drop("key_hash")
+            self._focused["registrations"] = materialize(related, "focused-history")
             user_hash = F.xxhash64(as_user_id(F.col("user_id")))
             for name in ("active_metrics", "user_zip"):
-                rows = super().table(name).withColumn("key_hash", user_hash)
-                self._focused[name] = self._matching(rows)
+                self._focused[name] = focus.narrow(super().table(name), user_hash)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table that can matter to the sign-ups in focus."""
         return self._focused[name] if name in self._focused else super().table(name)
-
-    def _matching(self, keyed: DataFrame) -> DataFrame:
-        return keyed.join(F.broadcast(self._keys), "key_hash", "left_semi").drop("key_hash")

@@ -27,6 +27,7 @@ from signupsieve.scoring.lists import RuleLists
 from signupsieve.settings import Settings
 
 COMBO_POINTS = 200
+# The columns of the rule-based score, in their published order.
 SCORE_COLUMNS = tuple(
     "risk_score risk_scores risk_rules_triggered score_bin rules_triggered score".split()
 )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signupsieve.operators.key_filter import KeyFilter
 from signupsieve.sources.store import Part, Store
 
 
@@ -36,12 +37,22 @@ class KeyedTable:
         return self
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``only``."""
+        """The current rows: all of them, or those whose key, by its hash, occurs in ``only``.
+
+        Unless ``only`` has very many keys, the other rows are dropped as they are read, so that a
+        small change does not shuffle the whole table.
+        """
         names = self.store.names(self._prefix)
         rows = self.store.read(*names)
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
-        if sum(1 for name in names if self.store.parts[name].folder) > 1:
+        written_parts = sum(1 for name in names if self.store.parts[name].folder)
+        if only is not None and written_parts:
+            key_hash = F.xxhash64(*self.keys)
+            wanted = KeyFilter(only, key_hash)
+            if wanted.is_active:
+                rows = wanted.narrow(rows, key_hash)
+            else:
+                rows = rows.join(only, self.keys, "left_semi")
+        if written_parts > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first))
             rows = rows.where(F.col("_age") == 1)

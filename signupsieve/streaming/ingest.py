@@ -15,7 +15,7 @@ from signupsieve.streaming.sinks import FileSink, catch_up, upsert_to_table
 
 # A day's file collects the rows of at most this many partitions. That spares quiet days a file per
 # partition, and still gives a busy day many writers.
-_PARTITIONS_PER_FILE = 8
+_PARTITIONS_PER_FILE = 4
 
 
 def stream_registration_ingest(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signupsieve.operators.components import connected_components
 from signupsieve.operators.hot_keys import HotKeys, balanced_join
+from signupsieve.operators.key_filter import KeyFilter
 from signupsieve.operators.order_statistics import exact_medians, smallest
 from signupsieve.operators.rate_tables import band_rates, rate_table
 from signupsieve.operators.repeats import thinned
@@ -60,6 +61,13 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert not hot.any_on("even") and not hot.any_on(("uneven", "even"))
 
 
+@pytest.mark.parametrize("max_keys, passing", [(4, 6001), (3, 9000)])
+def test_a_key_filter_is_broadcast_only_within_its_limit(skewed, lookup, capsys, max_keys, passing):
+    narrowed = KeyFilter(lookup, F.xxhash64("key"), max_keys).narrow(skewed, F.xxhash64("key"))
+    assert narrowed.count() == passing
+    assert ("BroadcastExchange" in plan_of(narrowed, capsys)) == (passing < 9000)
+
+
 def test_thinning_keeps_every_distinct_row_but_few_copies(skewed, capsys):
     thin = thinned(skewed)
     assert_same_rows(thin.distinct(), skewed.distinct())
