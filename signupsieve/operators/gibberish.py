@@ -37,17 +37,24 @@ def _mean_distinct_share(text: Column) -> Column:
     return F.when(chunk_count <= 1, _distinct_share(text)).otherwise(summed / chunk_count)
 
 
+def _vowel_count(text: Column) -> Column:
+    # Ten searches for a byte are faster than one translate(), which makes a string per character.
+    rest = text
+    for vowel in VOWELS:
+        rest = F.replace(rest, F.lit(vowel))
+    return F.octet_length(text) - F.octet_length(rest)
+
+
 @cache
 def _percentages(column: str, prefix: str) -> dict[str, Column]:
     """The three percentages of a text column, under names that start with the prefix."""
     text = F.col(column)
     length = F.length(text)
-    vowels = length - F.length(F.translate(text, VOWELS, ""))
     letters = length - F.regexp_count(text, F.lit(r"\P{L}"))
     words = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+"))
     shares = {
         "unique_pct": _mean_distinct_share(text),
-        "vowel_pct": vowels / F.greatest(letters, F.lit(1)),
+        "vowel_pct": _vowel_count(text) / F.greatest(letters, F.lit(1)),
         "word_pct": words / length,
     }
     return {prefix + name: F.when(text != "", share * 100) for name, share in shares.items()}
