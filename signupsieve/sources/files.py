@@ -40,6 +40,14 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._to_path(self._root, name))
 
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when files are added, removed or replaced."""
         content = self._files.getContentSummary(self._root)

@@ -6,10 +6,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signupsieve.session import is_local
+from signupsieve.session import is_local, temporary_defaults
 from signupsieve.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +37,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, write them to shared storage and read them back.
 
     This cuts the lineage like ``checkpoint()``, but later readers can prune columns, and Spark
-    plans their joins knowing the true size.
+    plans their joins knowing the true size. The shuffle files behind the rows are freed at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with temporary_defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
