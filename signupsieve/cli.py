@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta, timezone
 
@@ -16,6 +16,8 @@ from signupsieve.session import build_session
 from signupsieve.settings import Settings
 from signupsieve.sources.store import Store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def instant(text: str) -> datetime:
     """An ISO date or time, in UTC unless it names an offset."""
@@ -50,12 +52,12 @@ def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One command per job. Its options are its keyword parameters and the settings it takes."""
-    parser = argparse.ArgumentParser(prog="signupsieve", description="Fraud scoring of sign-ups.")
+    parser = argparse.ArgumentParser(prog="signupsieve", description="Run one of the jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     setting_hints = typing.get_type_hints(Settings)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about, hints = inspect.getdoc(job), typing.get_type_hints(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--source", required=True, help="folder with the raw tables")
@@ -68,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, options: argparse.Namespace, jobs: Jobs = JOBS) -> DataFrame:
     """Run the chosen job. The result of one that writes nothing itself goes under its name."""
-    job, given = JOBS[options.job], vars(options)
+    job, given = jobs[options.job], vars(options)
     accepted = inspect.signature(job).parameters
     arguments = {parameter.name: given[parameter.name] for parameter in _own_parameters(job)}
     if "settings" in accepted:
@@ -81,9 +83,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Store(spark, options.output).publish(options.job, result) if options.output else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job and print the first rows of its result."""
-    options = build_parser().parse_args(arguments)
-    result = run(build_session(), options)
+    options = build_parser(jobs).parse_args(arguments)
+    result = run(build_session(), options, jobs)
     if options.show:
         result.show(options.show, truncate=40)

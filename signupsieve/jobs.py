@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,10 +28,16 @@ _PUBLISHING = (full_run, export, monitoring, refresh, reputation, score_log, val
 _QUERIES = (scoring_queries, analysis_queries, account_queries, link_queries, model_queries)
 _STREAMS = (ingest, scoring, alerts)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _PUBLISHING + _QUERIES + _STREAMS
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_PUBLISHING, *_QUERIES, *_STREAMS)
