@@ -14,14 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signupsieve.functions.names import quoted, unused_name
 from signupsieve.operators.partitioning import shuffle_partitions
+from signupsieve.sources.scratch import materialize
 
 # Session setting: the number of rows from which a key counts as hot. Where it is unset, a key is
 # hot if it has both MIN_HOT_ROWS and HOT_PARTITION_SHARE of an average shuffle partition's rows.
 HOT_ROWS_SETTING = "spark.signupsieve.hotKeyRows"
 MIN_HOT_ROWS = 10_000
 HOT_PARTITION_SHARE = 0.25
-# Any further key is small beside these, and is joined in the ordinary way.
+# Under the default limit, few enough values are hot to list them all. A chosen limit can make more
+# so; then this many per key are split, and any further one is small beside them.
 MAX_HOT_KEYS = 4096
 
 # How often the census expects to meet a key that is just hot.
@@ -46,6 +49,7 @@ class HotKeys:
 
     hashes: Mapping[tuple[str, ...], Sequence[int]]
     slices: int
+    hot_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key) -> HotKeys:
@@ -54,6 +58,7 @@ class HotKeys:
         chosen_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
         hot_rows = int(chosen_limit or max(MIN_HOT_ROWS, 50 * partitions))
         limit = min(hot_rows, _SIGHTINGS)
+        most_per_key = max(MAX_HOT_KEYS, int(partitions / HOT_PARTITION_SHARE))
 
         # All rows share the last value, so its count is the size of the sample.
         values = F.array(*(F.xxhash64(*_columns(key)) for key in keys), F.lit(0))
@@ -65,7 +70,7 @@ class HotKeys:
             .agg(F.count("*").alias("seen"))
             .where(F.col("seen") >= limit)
             .orderBy(F.desc("seen"))
-            .take(MAX_HOT_KEYS + 1)
+            .take(len(keys) * most_per_key + 1)
         )
         if hottest and not chosen_limit:
             limit = HOT_PARTITION_SHARE * hottest[0].seen / partitions
@@ -75,7 +80,7 @@ class HotKeys:
             )
             for number, key in enumerate(keys)
         }
-        return cls(hashes, max(partitions, _MIN_SLICES))
+        return cls(hashes, max(partitions, _MIN_SLICES), hot_rows)
 
     def any_on(self, key: Key) -> bool:
         """Whether the key has a hot value."""
@@ -115,9 +120,59 @@ class HotKeys:
         slices = F.when(self.is_hot(key), self.slices).otherwise(1)
         keys = {column for columns in self.hashes for column in columns}
         varied = [name for name, kind in rows.dtypes if name in keys or kind in _ID_AND_TIME_TYPES]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *varied), slices)
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+        own = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, varied)), slices)
+        salt = unused_name(rows, "_salt")
+        copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return rows.withColumn(salt, own).join(copies, [*on, salt], how).drop(salt)
+
+    def join_many(
+        self, rows: DataFrame, lookup: DataFrame, key: str, wanted: Column, counted: DataFrame
+    ) -> DataFrame:
+        """A left join in which a hot key may have many rows on both sides.
+
+        The pairs of such a key are laid out as a grid of just as many cells as they need. Each row
+        goes to the cells of one line and each lookup row to those of one column, and the shorter
+        side is the one that is copied more. So no more is shuffled than twice the result.
+
+        Args:
+            rows: Distinct rows.
+            lookup: Distinct rows that share only the key's column with them.
+            key: The column to join on.
+            wanted: Whether a row takes matches at all.
+            counted: A table that is cheap to read and has about as many rows per key as ``rows``.
+        """
+        matches = wanted & (F.col(key) == F.col("_key"))
+        if not self.any_on(key):
+            return rows.join(lookup.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+        def sizes(table: DataFrame, name: str) -> DataFrame:
+            return table.where(self.is_hot(key)).groupBy(key).agg(F.sum(F.lit(1.0)).alias(name))
+
+        left, right = F.col("left"), F.col("right")
+        cells = F.least(F.ceil(left * right / self.hot_rows), F.lit(self.slices))
+        height = F.least(F.ceil(F.sqrt(cells * left / right)), cells)
+        shapes = sizes(counted, "left").join(sizes(lookup, "right"), key)
+        shapes = shapes.select(key, height, F.ceil(cells / height)).toDF(key, "_lines", "_columns")
+        # One row per hot key, and their number is bounded.
+        grids = F.broadcast(materialize(shapes, "grids"))
+        lines, columns = (F.coalesce(name, F.lit(1)) for name in ("_lines", "_columns"))
+
+        def placed(table: DataFrame, one_of: Column, all_of: Column) -> DataFrame:
+            one = F.pmod(F.hash(*(name for name in table.columns if name in varied)), one_of)
+            gridded = table.join(grids, key, "left").withColumn("_one", one)
+            return gridded.withColumn("_each", F.explode(F.sequence(F.lit(0), all_of - 1)))
+
+        varied = {*counted.columns, *lookup.columns}
+        copies = placed(lookup, columns, lines).drop("_lines", "_columns")
+        copies = copies.withColumnsRenamed({key: "_key", "_one": "_column", "_each": "_line"})
+        same_cell = (F.col("_one") == F.col("_line")) & (F.col("_each") == F.col("_column"))
+        reach = F.when(wanted, columns).otherwise(1)
+        return (
+            placed(rows, lines, reach)
+            .join(copies, matches & same_cell, "left")
+            .where(F.col("_key").isNotNull() | (reach == 1))
+            .select(*rows.columns, *lookup.drop(key).columns)
+        )
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
