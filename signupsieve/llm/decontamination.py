@@ -1,9 +1,9 @@
 """Finding benchmark passages in training documents, also where some words were substituted.
 
-A spaced seed is a mask that hashes some positions of a run of words and ignores the others. The masks
-are chosen so that, wherever the allowed substitutions fall in a window, one mask still fits between
-them (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005). So joining the seed hashes of
-both sides loses no overlap, and each hit is then verified word by word.
+A spaced seed is a mask that hashes some positions of a run of words and ignores the others. The
+masks are chosen so that, wherever the allowed substitutions fall in a window, one mask still fits
+between them (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005). So joining the
+seed hashes of both sides loses no overlap, and each hit is then verified word by word.
 
 The corpus is read once. A Bloom filter of fixed size stops nearly all its seeds before the join, so
 only hits are shuffled. Only DataFrame functions are used.
@@ -18,7 +18,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.llm.frames import join_lookup, row_key, unused_name, without_keys
+from signupsieve.functions.names import unused_name
+from signupsieve.llm.frames import join_lookup, row_key, without_keys
 from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.sources.scratch import materialize
 
@@ -78,13 +79,10 @@ def _words() -> Column:
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
-    """For rows with ``words``: a ``seed`` per ``position`` and mask, with the words around it.
-
-    That ``context`` starts ``lead`` words before the seed, and has nulls beyond the text's ends.
-    """
+    """For rows with ``words``: a ``seed`` per ``position`` and mask, with its ``stretch``."""
     width, no_word = rule.lead + rule.window, F.lit(None).cast("string")
     carried = [name for name in texts.columns if name != "words"]
-    padded = F.concat(F.array_repeat(no_word, rule.lead), "words", F.array_repeat(no_word, rule.window))
+    before, after = (F.array_repeat(no_word, count) for count in (rule.lead, rule.window))
     stretches = F.transform(
         F.sequence(F.lit(0), F.size("padded") - width, F.lit(_STRETCH_WORDS)),
         lambda start: F.slice("padded", start + 1, _STRETCH_WORDS + width - 1),
@@ -97,7 +95,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
 
     seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
     return (
-        texts.select(*carried, padded.alias("padded"))
+        texts.select(*carried, F.concat(before, "words", after).alias("padded"))
         .select(*carried, F.posexplode(stretches).alias("number", "stretch"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size(stretch) - width)))
         .withColumn("seed", F.explode(seeds))
@@ -107,6 +105,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _context(rule: OverlapRule) -> Column:
+    """The words of all windows that hold one of the ``_seeds``, null beyond the text's ends."""
     return F.slice("stretch", F.col("offset") + 1, rule.lead + rule.window)
 
 
@@ -167,8 +166,9 @@ def benchmark_overlaps(
         "benchmark-seeds",
     )
     texts = docs.select("doc_id", row_key().alias("row_key"), _words().alias("words"))
-    suspects = _maybe_among(_seeds(texts, rule), index)
-    suspects = suspects.select("doc_id", "row_key", "seed", "position", _context(rule).alias("context"))
+    suspects = _maybe_among(_seeds(texts, rule), index).select(
+        "doc_id", "row_key", "seed", "position", _context(rule).alias("context")
+    )
 
     hits = balanced_join(materialize(suspects, "suspect-seeds"), index, "seed", "inner")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
@@ -212,4 +212,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows without any of the ``benchmark_overlaps``. Each is judged by its own text."""
-    return without_keys(docs, row_key(), benchmark_overlaps(docs, benchmark, rule).select("row_key"))
+    overlaps = benchmark_overlaps(docs, benchmark, rule)
+    return without_keys(docs, row_key(), overlaps.select("row_key"))

@@ -20,7 +20,7 @@ _DRAWS = 1 << 40
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder. A small one in few files is spread over all cores."""
+    """The table ``<name>.parquet`` of a folder. A small one is spread over all cores."""
     path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
     rows = spark.read.parquet(path)
     if len(rows.inputFiles()) < cores and Folder(spark, path).size() in _SMALL_TABLE_BYTES:
@@ -33,14 +33,6 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return rows.withColumns({name: record[name] for name in names})
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, lengthened until no column of the rows has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:
     """Join a lookup of fixed-width columns: by broadcast if it proves small, else with salting."""
     lookup = materialize(lookup, "lookup")
@@ -83,7 +75,7 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``limit`` documents, drawn by a hash of the id."""
+    """``doc_id``, ``label`` and ``text`` of at most ``limit`` documents, drawn by their ids."""
     labelled = known_labels(labels, column).join(docs.select("doc_id").distinct(), "doc_id")
     labelled = materialize(labelled, "labelled")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 # What is known of each block beside its text. The flags are 0 or 1.
 BLOCK_FEATURES = """words link_density heading_level in_paragraph in_article beside_article
-    in_furniture in_header in_form in_largest_container in_title_container""".split()
+    in_furniture in_header in_form in_largest_container in_title_container
+    beside_title_container""".split()
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -22,33 +23,44 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond Unicode already, and Python refuses to read some thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _INLINE_TAGS = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
-    picture q rt ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
+    optgroup option picture q rt ruby s samp select small source span strike strong sub sup svg time
+    tt u var wbr""".split()
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _PARAGRAPH_TAGS = frozenset("p pre blockquote li dd dt figcaption".split())
-_SELF_ENDING_TAGS = frozenset("a li dd dt td th tr option".split())
+# The open elements, innermost first, that a start tag ends without saying so.
+_IMPLIED_ENDS = (
+    {name: (name,) for name in ("a", "li", "option")}
+    | dict.fromkeys(["dd", "dt"], ("dd", "dt"))
+    | dict.fromkeys(["td", "th"], ("td", "th"))
+    | {"tr": ("td", "th", "tr")}
+)
 
 # Marks that an element hands down to all inside it, and the tags and name parts that set them.
-_LINK, _UNSEEN, _ARTICLE, _FURNITURE, _HEADER, _FORM = (1 << bit for bit in range(6))
+_LINK, _UNSEEN, _ARTICLE, _MAIN, _FURNITURE, _HEADER, _FORM = (1 << bit for bit in range(7))
 _MARK_OF_TAG = (
-    {"a": _LINK, "article": _ARTICLE, "main": _ARTICLE, "header": _HEADER, "form": _FORM}
+    {"a": _LINK, "article": _ARTICLE, "main": _MAIN, "header": _HEADER, "form": _FORM}
     | dict.fromkeys(["nav", "aside", "footer", "menu", "dialog"], _FURNITURE)
     | dict.fromkeys(["button", "select", "svg", "object", "video", "audio", "canvas"], _UNSEEN)
 )
 _FURNITURE_NAMES = """ad ads advert adverts advertisement advertising alert banner breadcrumb
     breadcrumbs byline comment comments complementary consent contentinfo cookie cookies copyright
-    dialog discussion disqus foot footer gdpr legal login menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply responses share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    dialog discussion disqus foot footer gdpr legal login menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply responses share
+    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+    widget""".split()
 _MARK_OF_NAME = (
     dict.fromkeys(_FURNITURE_NAMES, _FURNITURE)
     | dict.fromkeys(["header", "masthead"], _HEADER)
-    | dict.fromkeys(["article", "entry", "main", "post", "story"], _ARTICLE)
+    | dict.fromkeys(["article", "entry", "post", "story"], _ARTICLE)
+    | dict.fromkeys(["content", "main"], _MAIN)
 )
 # A name such as "has-sidebar" or "tag-social" says nothing of the element's own purpose.
 _DESCRIBING_NAMES = frozenset("has with without no tag category".split())
@@ -76,7 +88,7 @@ def _own_marks(name: str, attributes: str) -> int:
                 parts = [part.lower() for part in _NAME_PART.findall(word)]
                 for part in parts if _DESCRIBING_NAMES.isdisjoint(parts) else ():
                     marks |= _MARK_OF_NAME.get(part, 0)
-    return marks & ~_ARTICLE if marks & _FURNITURE else marks
+    return marks & ~(_ARTICLE | _MAIN) if marks & _FURNITURE else marks
 
 
 class _Flattener:
@@ -91,7 +103,7 @@ class _Flattener:
 
     def text(self, raw: str) -> None:
         if raw and not self._open[-1].marks & _UNSEEN:
-            self._parts.append(html.unescape(re.sub(r"&#0*(\d{8})\d+", r"&#\1", raw)) if "&" in raw else raw)
+            self._parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._after_break &= raw.isspace()
             if self._open[-1].marks & _LINK:
                 self._linked += len("".join(self._parts[-1].split()))
@@ -112,14 +124,16 @@ class _Flattener:
             self.end_block()
         if self._open[-1].block_name == "p" and name not in _INLINE_TAGS and name != "br":
             self.end("p")
-        if name in _SELF_ENDING_TAGS and name in (self._open[-1].name, self._open[-1].block_name):
-            self.end(name)
+        for ended in _IMPLIED_ENDS.get(name, ()):
+            if ended in (self._open[-1].name, self._open[-1].block_name):
+                self.end(ended)
         if name in _EMPTY_TAGS or name != "a" and attributes.endswith("/"):
             return
 
         parent, own = self._open[-1], _own_marks(name, attributes)
         # Some sites wrap the whole page in a form, or in an element named after its side column.
-        shed = _FURNITURE | _HEADER | _FORM if name == "main" else _FORM if own & _ARTICLE else 0
+        shed = _FORM if own & (_ARTICLE | _MAIN) else 0
+        shed |= _FURNITURE | _HEADER if name == "main" else 0
         element = _Element(name, parent.marks & ~shed | own, len(self.blocks))
         holds_text = not is_block or name in _PARAGRAPH_TAGS or name in _HEADING_LEVELS
         element.block_name = name if is_block else parent.block_name
@@ -140,11 +154,39 @@ class _Flattener:
                 return
 
 
+def _likely_places(blocks: list[tuple[str, float, _Element]]) -> tuple[int, range, range]:
+    """Three guesses at where a page's article lies, from the unlinked text outside its furniture.
+
+    They are the narrowest mark for it that the page uses, the blocks of the container that directly
+    holds most text, and those of the fullest one with a main heading, unless that is the whole
+    page.
+    """
+    held, text_before, titled, marks = Counter(), [0], [], 0
+    for text, link_density, element in blocks:
+        amount = 0 if element.marks & (_FURNITURE | _HEADER) else len(text) * (1 - link_density)
+        text_before.append(text_before[-1] + amount)
+        if amount:
+            held[element.container] += amount
+            marks |= element.marks
+            titled += [element.container] * (element.block_name == "h1")
+
+    def span(box: _Element | None) -> range:
+        return range(box.first_block, min(box.end_block, len(blocks))) if box else range(0)
+
+    def fullness(box: _Element) -> float:
+        return text_before[span(box).stop] - text_before[span(box).start]
+
+    largest = max(held, key=held.get, default=None)
+    parts = [box for box in titled if box is largest or len(span(box)) < len(blocks)]
+    fullest = max(parts, key=fullness, default=None)
+    return marks & _ARTICLE or marks & _MAIN, span(largest), span(fullest)
+
+
 def text_blocks(page: str) -> list[tuple]:
     """The text of each visible block, followed by its ``BLOCK_FEATURES``.
 
-    Character references are decoded and white space is reduced to single spaces. One line break is a
-    space, and two in a row end the block.
+    Character references are decoded and white space is reduced to single spaces. One line break is
+    a space, and two in a row end the block.
     """
     flattener, position = _Flattener(), 0
     for tag in _MARKUP.finditer(page):
@@ -157,14 +199,7 @@ def text_blocks(page: str) -> list[tuple]:
     flattener.text(page[position:])
     flattener.end_block()
 
-    plain_text, titled, has_article = Counter(), None, False
-    for text, link_density, element in flattener.blocks:
-        if not element.marks & (_FURNITURE | _HEADER):
-            plain_text[element.container] += len(text) * (1 - link_density)
-            has_article |= bool(element.marks & _ARTICLE)
-            if element.block_name == "h1" and link_density < 1:
-                titled = titled or element.container
-    largest = max(plain_text, key=plain_text.get, default=None)
+    article, largest, titled = _likely_places(flattener.blocks)
     return [
         (
             text,
@@ -172,10 +207,12 @@ def text_blocks(page: str) -> list[tuple]:
             link_density,
             _HEADING_LEVELS.get(element.block_name, 0),
             int(element.block_name in _PARAGRAPH_TAGS),
-            int(element.marks & _ARTICLE > 0),
-            int(has_article and not element.marks & _ARTICLE),
+            int(element.marks & article > 0),
+            int(element.marks & article < article),
             *(int(element.marks & mark > 0) for mark in (_FURNITURE, _HEADER, _FORM)),
-            *(int(bool(box) and box.first_block <= n < box.end_block) for box in (largest, titled)),
+            int(n in largest),
+            int(n in titled),
+            int(n not in titled and len(titled) > 2),
         )
         for n, (text, link_density, element) in enumerate(flattener.blocks)
     ]

@@ -1,8 +1,8 @@
 """An exact Jaccard self-join of word shingles, filtered by prefixes under several global orders.
 
 Two sets that link share a prefix token under every order of the tokens. So a pair is verified only
-if its prefixes meet under all of several orders (Rong and others, "Efficient and scalable processing
-of string similarity join", 2013).
+if its prefixes meet under all of several orders (Rong and others, "Efficient and scalable
+processing of string similarity join", 2013).
 
 Pairs are never listed as rows, because a group of near copies may hold a third of the corpus:
 
@@ -10,12 +10,12 @@ Pairs are never listed as rows, because a group of near copies may hold a third
 2. Each set follows an anchor, the most central set with which it shares a prefix token. The
    followers that link with their anchor form a closed cell; they are connected through it, and need
    no comparing with each other. Its other followers form an open cell.
-3. Cells are cut into blocks of bounded size. A set visits the blocks of every heavier cell with which
-   it shares a prefix token, and those of its own if that is open. A task holds one block, and filters
-   and verifies its visitors as they stream by.
+3. Cells are cut into blocks of bounded size. A set visits the blocks of every heavier cell with
+   which it shares a prefix token, and those of its own if that is open. A task holds one block, and
+   filters and verifies its visitors as they stream by.
 
-Work grows with the square of a group only where many sets are nearly similar enough without linking,
-and is then spread over many tasks.
+Work grows with the square of a group only where many sets are nearly similar enough without
+linking, and is then spread over many tasks.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class _Block:
 
     def __init__(self, hosts: list[dict], similarity: Similarity):
         self._similarity = similarity
-        self._ids, self._sizes = (np.array([host[name] for host in hosts]) for name in ("id", "size"))
+        self._ids, self._sizes = np.array([(host["id"], host["size"]) for host in hosts]).T
         self._tokens = _BitSets([host["tokens"] for host in hosts])
         self._prefixes = [_BitSets(under) for under in zip(*(host["prefixes"] for host in hosts))]
         self._connected = np.arange(len(hosts))
@@ -97,7 +97,8 @@ def _links_in_blocks(
                 hosts.append(guest)
             elif hosts:
                 block = block or _Block(hosts, similarity)
-                yield from ((guest["id"], host) for host in block.partners(guest, spanning).tolist())
+                for partner in block.partners(guest, spanning).tolist():
+                    yield guest["id"], partner
 
 
 def _postings(sets: DataFrame, *columns: Column | str) -> DataFrame:
@@ -109,12 +110,13 @@ class JaccardJoin:
 
     Words are the runs between ASCII white space, with A to Z taken as lower case. A text without
     words has an empty set and links with nothing; neither does a row without an id. Rows that share
-    an id are one document, with the greatest of their texts. A similarity that equals the limit links.
+    an id are one document, with the greatest of their texts. A similarity that equals the limit
+    links.
 
     Attributes:
         docs: The documents, one row per id.
-        members: Each ``doc_id`` with ``n_shingles`` and its ``representative``, the smallest id that
-            has the same set.
+        members: Each ``doc_id`` with ``n_shingles`` and its ``representative``, the smallest id
+            that has the same set.
     """
 
     def __init__(
@@ -127,8 +129,8 @@ class JaccardJoin:
         summaries = materialize(set_summaries(texts, similarity.shingle_words), "set-summaries")
         distinct = materialize(
             summaries.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("id"), *(F.any_value(c).alias(c) for c in ("size", "sample"))),
+            .groupBy("digest", "size")
+            .agg(F.min("doc_id").alias("id"), F.any_value("sample").alias("sample")),
             "distinct-sets",
         )
         representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id"))
@@ -151,14 +153,16 @@ class JaccardJoin:
         return self._compare(self._cells(self._sets, attempt=0, may_close=False), spanning=False)
 
     def components(self) -> DataFrame:
-        """The ``members`` with ``component_id``, the smallest id that links lead to; null without id."""
+        """The ``members`` with ``component_id``, the smallest id in reach; null without an id."""
         cells = self._settled_cells()
         anchored = cells.where(F.col("cell.is_closed") & (F.col("id") != F.col("cell.anchor")))
         links = self._compare(cells, spanning=True).union(anchored.select("id", "cell.anchor"))
         nodes = materialize(connected_components(materialize(links, "links")), "components")
         smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
-        named = join_lookup(nodes, smallest, "component").select("node", "smallest")
-        return join_lookup(self.members, named.toDF("representative", "smallest"), "representative").select(
+        named = join_lookup(nodes, smallest, "component").select(
+            F.col("node").alias("representative"), "smallest"
+        )
+        return join_lookup(self.members, named, "representative").select(
             "doc_id",
             "n_shingles",
             F.coalesce("smallest", "representative").alias("component_id"),
@@ -168,9 +172,9 @@ class JaccardJoin:
     def _cells(self, sets: DataFrame, attempt: int, may_close: bool) -> DataFrame:
         """Each set's ``id`` with its ``cell``, which sorts by weight, and its ``block`` in that."""
         postings = _postings(sets, F.struct("rarity", "id").alias("rank"))
-        leaders = materialize(postings.groupBy("token").agg(F.min("rank").alias("leader")), "leaders")
+        leaders = postings.groupBy("token").agg(F.min("rank").alias("leader"))
         anchors = materialize(
-            self._hot.join(postings.drop("rank"), leaders, "token", "inner")
+            self._hot.join(postings.drop("rank"), materialize(leaders, "leaders"), "token", "inner")
             .groupBy("id")
             .agg(F.min("leader")["id"].alias("anchor")),
             "anchors",
@@ -206,7 +210,7 @@ class JaccardJoin:
         return materialize(placed, "cells")
 
     def _settled_cells(self) -> DataFrame:
-        """Cells for all sets. Large open ones try anchors of their own for as long as that helps."""
+        """Cells for all sets. Large open ones try anchors of their own while that helps."""
         is_crowded = ~F.col("cell.is_closed") & (F.col("cell.blocks") > 4)
         sets, settled, before = self._sets, [], float("inf")
         for attempt in count():
@@ -221,18 +225,18 @@ class JaccardJoin:
         """Which set (``id``) must be compared with which ``block`` of which ``cell``."""
         homes = cells.toDF("id", "home", "home_block")
         postings = _postings(self._sets.join(homes, "id"), "home", "home_block")
-        offered = materialize(postings.select("token", F.col("home").alias("cell")).distinct(), "offers")
+        offered = postings.select("token", F.col("home").alias("cell")).distinct()
         cell, home, block = F.col("cell"), F.col("home"), F.col("block")
         first_block = F.when(cell == home, F.col("home_block")).otherwise(0)
         visits = (
-            self._hot.join(postings, offered, "token", "inner")
+            self._hot.join(postings, materialize(offered, "cell-tokens"), "token", "inner")
             .where((cell > home) | ((cell == home) & ~cell["is_closed"]))
             .drop("token")
             .distinct()
             .withColumn("block", F.explode(F.sequence(first_block, cell["blocks"] - 1)))
-            .select("id", cell, block, ((cell == home) & (block == first_block)).alias("is_at_home"))
+            .withColumn("is_at_home", (cell == home) & (block == first_block))
         )
-        return materialize(visits, "visits")
+        return materialize(visits.drop("home", "home_block"), "visits")
 
     def _compare(self, cells: DataFrame, spanning: bool) -> DataFrame:
         similarity = self._similarity
@@ -243,7 +247,8 @@ class JaccardJoin:
                 yield pa.record_batch(list(np.sort(links).T), ["doc_id", "other_id"])
 
         visits = self._visits(cells)
-        hosts = cells.join(visits.select("cell", "block").distinct(), ["cell", "block"], "left_semi")
+        visited = visits.select("cell", "block").distinct()
+        hosts = cells.join(visited, visited.columns, "left_semi")
         guests = stacked(
             hosts.withColumns({"is_visitor": F.lit(False), "is_at_home": F.lit(True)}),
             visits.withColumn("is_visitor", F.lit(True)),

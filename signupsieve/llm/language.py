@@ -69,7 +69,8 @@ def _forward(
     positions = np.arange(len(is_border))
     depth = end - np.maximum.accumulate(positions * is_border)[start]
     source = np.where(is_border[start], 0, start)
-    order = np.argsort(depth * len(positions) + end)
+    # With ties broken, a word's sums are the same to the last bit whatever words stand beside it.
+    order = np.argsort((depth * len(positions) + end) * np.max(end - start) + end - start)
     sums = np.zeros((len(positions), *weights.shape[1:]))
     for edges in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
         ends = end[edges]
@@ -174,7 +175,7 @@ def fit_languages(docs: DataFrame, vocabulary: PieceModel, iterations: int = 3)
 
 
 class _WordScores:
-    """Log likelihoods of words. Those of a task's first words, the frequent ones, are remembered."""
+    """Log likelihoods of words. A task remembers its first ones, among them all frequent ones."""
 
     def __init__(self, trie: _PieceTrie, columns: int):
         self._trie = trie
@@ -203,7 +204,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     background = np.full((model.trie.size, 1), -np.log(model.trie.size))
-    shared = docs.sparkSession.sparkContext.broadcast(np.hstack([model.log_probabilities, background]))
+    log_probabilities = np.hstack([model.log_probabilities, background])
+    shared = docs.sparkSession.sparkContext.broadcast(log_probabilities)
     languages = pa.array(model.languages)
     word_scores = _WordScores(model.trie, len(languages) + 1)
 

@@ -1,9 +1,9 @@
 """The main text of web pages, by a decision tree over their flat blocks of text.
 
-The tree sees word count and link density of a block and of its two neighbours (Kohlschütter, Fankhauser
-and Nejdl, "Boilerplate detection using shallow text features", 2010), and what the markup says of the
-block's place. Spark ML learns it from a small labelled table. It is applied as a column expression to
-each page's array of blocks, so extraction shuffles nothing.
+The tree sees word count and link density of a block and of its two neighbours (Kohlschütter,
+Fankhauser and Nejdl, "Boilerplate detection using shallow text features", 2010), and what the
+markup says of the block's place. Spark ML learns it from a small labelled table. It is applied as a
+column expression to each page's array of blocks, so extraction shuffles nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.llm.frames import unused_name
+from signupsieve.functions.names import unused_name
 from signupsieve.llm.html_blocks import BLOCK_FEATURES, text_blocks
 from signupsieve.llm.texts import per_row
 from signupsieve.sources.scratch import materialize
@@ -29,6 +29,7 @@ NEIGHBOUR_FEATURES = ("words", "link_density")
 
 # Spark ML takes split points from all rows for as long as they number less than its square.
 _BINS = 128
+_MIN_LEAF_BLOCKS = 5
 
 
 class Split(NamedTuple):
@@ -60,12 +61,13 @@ def _features(blocks: Column, block: Column, number: Column) -> dict[str, Column
 
 
 def _read_tree(lines: Iterator[str], names: list[str]) -> Split | bool:
-    """The subtree that starts at the next line of Spark ML's description, without its Else lines."""
+    """The next subtree in the lines of Spark ML's description, without those that say Else."""
     line = next(lines)
     split = re.search(r"If \(feature (\d+) <= (\S+)\)", line)
     if not split:
         return line.endswith("1.0")
-    return Split(names[int(split[1])], float(split[2]), _read_tree(lines, names), _read_tree(lines, names))
+    up_to, above = _read_tree(lines, names), _read_tree(lines, names)
+    return Split(names[int(split[1])], float(split[2]), up_to, above)
 
 
 def fit_block_tree(
@@ -73,8 +75,8 @@ def fit_block_tree(
 ) -> Split | bool:
     """Learn from pages with their ``html`` and its right main ``text``.
 
-    At most ``max_blocks`` blocks, drawn by a hash, are used. Pages without a text are ignored; if no
-    block is left, the tree keeps everything.
+    At most ``max_blocks`` blocks, drawn by a hash, are used. Pages without a text are ignored; if
+    no block is left, the tree keeps everything.
     """
     blocks, block, number = F.col("blocks"), F.col("block"), F.col("number")
     pages = labelled.dropna(subset="text").select(
@@ -94,7 +96,9 @@ def fit_block_tree(
     examples = materialize(drawn, "labelled-blocks")
     if examples.isEmpty():
         return True
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_BINS, minInstancesPerNode=5, seed=0)
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, maxBins=_BINS, minInstancesPerNode=_MIN_LEAF_BLOCKS, seed=0
+    )
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     lines = (line for line in model.toDebugString.splitlines()[1:] if "Else" not in line)
     return _read_tree(lines, list(_features(blocks, block, number)))
@@ -103,8 +107,8 @@ def fit_block_tree(
 def _verdict(tree: Split | bool, features: Mapping[str, Column]) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)
-    goes_left = features[tree.feature] <= tree.threshold
-    return F.when(goes_left, _verdict(tree.up_to, features)).otherwise(_verdict(tree.above, features))
+    up_to, above = _verdict(tree.up_to, features), _verdict(tree.above, features)
+    return F.when(features[tree.feature] <= tree.threshold, up_to).otherwise(above)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:

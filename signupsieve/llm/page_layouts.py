@@ -53,7 +53,7 @@ class _Page:
         return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
     def _remark(self, least: int, most: int) -> str:
-        tag = self._random.choice(["p", "div"])
+        tag, most = self._random.choice(["p", "div"]), most * self._random.choice([1, 1, 1, 4])
         return f"<{tag}>{self._words(least, most)} {self._sometimes(0.3, self._link(3))}</{tag}>"
 
     def _main_block(self, tag: str, least: int, most: int, link_words: int = 0) -> str:
@@ -63,33 +63,35 @@ class _Page:
 
     def _passage(self, tag: str) -> str:
         kinds = [
-            lambda: self._main_block(tag, 12, 120),
+            lambda: self._main_block(tag, 12, self._random.choice([60, 120, 300])),
             lambda: self._main_block(tag, 1, 12),
             lambda: self._main_block(tag, 4, 40, link_words=self._random.randint(1, 6)),
             lambda: self._main_block(self._random.choice(["h2", "h3"]), 1, 9),
             lambda: self._main_block(self._random.choice(["blockquote", "pre"]), 3, 50),
             lambda: f"<ul>{self._main_block('li', 1, 15)}{self._main_block('li', 1, 15)}</ul>",
-            lambda: f"<table><tr>{self._main_block('td', 1, 4)}{self._main_block('td', 1, 9)}</table>",
+            lambda: f"<table><tr>{self._main_block('td', 1, 9)}</tr></table>",
         ]
         return self._random.choices(kinds, [10, 4, 3, 2, 1, 1, 0.5])[0]()
 
     def _comments(self) -> str:
-        comments = (
-            f"<div><div>{self._link(2)} {self._words(1, 3)}</div>{self._remark(2, 60)}</div>"
-            for _ in range(self._random.randint(1, 4))
-        )
-        return f"<h3>{self._words(1, 3)}</h3>{''.join(comments)}"
+        comments = [self._remark(2, 60) for _ in range(self._random.randint(1, 4))]
+        if self._random.random() < 0.7:
+            signed = "<div><div>{} {}</div>{}</div>"
+            comments = [signed.format(self._link(2), self._words(1, 3), text) for text in comments]
+        return self._sometimes(0.6, f"<h3>{self._words(1, 3)}</h3>") + "".join(comments)
 
     def _form(self) -> str:
         return f"<form>{self._remark(2, 25)}<label>{self._words(1, 3)}</label><input></form>"
 
     def _article(self) -> str:
         is_marked = self._style != "bare"
-        parts = [self._main_block("h1", 1, 14)] if self._random.random() < 0.9 else []
+        parts = [self._main_block("h1", 1, 14)] if self._random.random() < 0.8 else []
         if parts and is_marked and self._random.random() < 0.3:
             parts = [self._part("header", "header", parts[0] + self._remark(2, 8))]
+        elif parts and self._random.random() < 0.15:
+            parts = [f"<div>{parts[0]}</div>"]
         tag = self._random.choices(["p", "div"], [4, 1])[0]
-        body = [self._passage(tag) for _ in range(self._random.choice([1, 2, 3, 5, 8, 12]))]
+        body = [self._passage(tag) for _ in range(self._random.choice([1, 3, 5, 8, 12, 16]))]
         inserts = [(0.2, self._part("div", "share", self._links(6), self._random.random() < 0.5))]
         inserts.append((0.1, self._form()))
         if is_marked:
@@ -98,15 +100,18 @@ class _Page:
         for share, insert in inserts:
             body.insert(self._random.randint(1, len(body)), self._sometimes(share, insert))
         if is_marked and self._random.random() < 0.4:
-            middle = len(body) // 2
-            body = ["<section>", *body[:middle], "</section><section>", *body[middle:], "</section>"]
-        return self._part("article", "post", "".join(parts + body))
+            body.insert(len(body) // 2, "</section><section>")
+            body = ["<section>", *body, "</section>"]
+        elif self._random.random() < 0.3:
+            body = ["<div>", *body, "</div>"]
+        return self._part("article", "post", "".join(parts + body), self._random.random() < 0.85)
 
     def markup(self) -> str:
         heading = f"<h3>{self._words(1, 4)}</h3>"
         sidebar = heading + self._sometimes(0.6, self._remark(5, 50)) + self._links(9)
         site_tag = self._random.choice(["div", "h1"])
-        site = f"<{site_tag}>{self._link(3)}</{site_tag}>{self._sometimes(0.5, self._remark(2, 12))}"
+        motto = self._sometimes(0.5, self._remark(2, 12))
+        site = f"<{site_tag}>{self._link(3)}</{site_tag}>{motto}"
         before = [
             self._furniture(0.6, "header", "masthead", site),
             self._sometimes(0.15, f"<header><h1>{self._words(1, 4)}</h1></header>"),

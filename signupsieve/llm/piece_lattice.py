@@ -3,10 +3,10 @@
 A word's substrings are exploded and joined with the table of pieces. The edges that result are
 grouped by word again, and Viterbi's algorithm is folded over them with Spark's ``aggregate``.
 
-For a unigram model, a path costs minus the sum of its pieces' log probabilities. The scores of a BPE
-model are priorities and must not be added. There a path costs the list of all merges that build its
-pieces, in the order in which they would be made, and lists compare lexicographically. BPE always makes
-the most urgent merge that is possible, so the cheapest path is exactly its result.
+For a unigram model, a path costs minus the sum of its pieces' log probabilities. The scores of a
+BPE model are priorities and must not be added. There a path costs the list of all merges that build
+its pieces, in the order in which they would be made, and lists compare lexicographically. BPE
+always makes the most urgent merge that is possible, so the cheapest path is exactly its result.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from signupsieve.llm.pieces import PieceModel
 # The fold takes time in the square of a word's length, and a merge has nine bits for its position.
 MAX_WORD_CHARS = 512
 
-# A merge is one number made of three fields: the greatest key of its piece so far, how many merges ago
-# that was, and its own key. A key is the rank of the merged piece followed by its position. So a merge
-# that had to wait for a less urgent one sorts right behind that.
+# A merge is one number made of three fields: the greatest key of its piece so far, how many merges
+# ago that was, and its own key. A key is the rank of the merged piece followed by its position. So
+# a merge that had to wait for a less urgent one sorts right behind that.
 _KEY_BITS, _WAIT_BITS = 28, 6
 _ONE_POSITION_ON = (1 << _WAIT_BITS + _KEY_BITS) + 1
 # Every list ends in this, so that of two paths the one that merges on is the cheaper.
@@ -59,7 +59,7 @@ def _piece_table(model: PieceModel) -> pa.Table:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A row for each piece in each word, and for each character that is no piece, with null ``id``."""
+    """A row for each piece in each word, and one with null ``id`` for any other character."""
     pieces = words.sparkSession.createDataFrame(_piece_table(model))
     longest = max(len(piece.text) for piece in model.pieces)
     start, end = F.col("start"), F.col("end")
@@ -103,7 +103,8 @@ def _cheapest_paths(edges: Column, model: PieceModel) -> Column:
             return F.least(so_far.leading, path(cost, edge.start, edge.id))
 
         settle = state(F.concat(so_far.settled, F.array(cheaper(True))), no_path)
-        return F.when(edge.start == edge.end - 1, settle).otherwise(state(so_far.settled, cheaper(False)))
+        go_on = state(so_far.settled, cheaper(False))
+        return F.when(edge.start == edge.end - 1, settle).otherwise(go_on)
 
     return F.aggregate(edges, state(F.array(origin), no_path), relax, lambda final: final.settled)
 
@@ -122,15 +123,16 @@ def _traced(paths: Column, model: PieceModel) -> Column:
     def step_back(so_far: Column, position: Column) -> Column:
         last = paths[position]
         own = F.when(last.id.isNotNull(), F.array(last.id)).otherwise(spelled(position))
-        return F.when(position == so_far.at, trail(last.start, F.concat(own, so_far.ids))).otherwise(so_far)
+        longer = trail(last.start, F.concat(own, so_far.ids))
+        return F.when(position == so_far.at, longer).otherwise(so_far)
 
     end = F.size(paths) - 1
-    nothing = F.array().cast("array<int>")
-    return F.aggregate(F.sequence(end, F.lit(1)), trail(end, nothing), step_back, lambda done: done.ids)
+    at_the_end = trail(end, F.array().cast("array<int>"))
+    return F.aggregate(F.sequence(end, F.lit(1)), at_the_end, step_back, lambda done: done.ids)
 
 
 def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataFrame:
-    """To rows with distinct, non-empty ``word`` of at most ``MAX_WORD_CHARS``, add its piece ``ids``.
+    """To rows with distinct ``word`` of 1 to ``MAX_WORD_CHARS`` characters, add its piece ``ids``.
 
     Words are dealt out first, so their edges are grouped where they arise and never shuffled. Of
     equally cheap paths, that with the longer last piece wins.

@@ -58,7 +58,7 @@ def _ranks_segmentations(processor: SentencePieceProcessor) -> bool:
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a model file, by default ``DEFAULT_MODEL_FILE`` in the folder named by ``TOKENIZER_DIR``.
+    """Read a model file, by default ``DEFAULT_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``.
 
     Only the submitting process reads the file.
 
@@ -78,5 +78,5 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         for n in range(len(processor))
         if not any(is_kind(n) for is_kind in special)
     )
-    merges_pairs = not _ranks_segmentations(processor)
-    return PieceModel(pieces, byte_ids, len(processor), merges_pairs, normalised.removesuffix(_PROBE))
+    merges_pairs, prefix = not _ranks_segmentations(processor), normalised.removesuffix(_PROBE)
+    return PieceModel(pieces, byte_ids, len(processor), merges_pairs, prefix)

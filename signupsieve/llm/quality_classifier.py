@@ -47,7 +47,7 @@ _TIE = 1e-12
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The map from ``term_weights`` to the latent space, and the examples' unit vectors and labels."""
+    """The map from ``term_weights`` to the latent space, and the labelled unit vectors there."""
 
     projection: np.ndarray
     vectors: np.ndarray
@@ -55,7 +55,7 @@ class NeighbourModel:
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
-    """A row per text with the square roots of the shares of its words, shapes and kinds of pairs."""
+    """Per text, the square roots of the shares of its words, shapes and kinds of pairs."""
     words = Words.between_spaces(texts)
     owners, codes, distinct = words.owners, words.codes, len(words.vocabulary)
 
@@ -136,7 +136,8 @@ def fit_neighbours(
         return NeighbourModel(np.zeros((_COLUMNS, 1)), np.zeros((1, 1)), np.zeros(1))
 
     rarity = _inverse_frequencies(docs)
-    matrix = _unit_rows(pc.list_flatten(examples["weights"]).to_numpy().reshape(-1, _COLUMNS) * rarity)
+    matrix = pc.list_flatten(examples["weights"]).to_numpy().reshape(-1, _COLUMNS)
+    matrix = _unit_rows(matrix * rarity)
     directions = _leading_directions(matrix, dimensions)
     return NeighbourModel(
         (rarity[:, None] * directions).astype(float),
@@ -145,13 +146,16 @@ def fit_neighbours(
     )
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Add ``score``, the cosine-weighted share of good neighbours, and ``predicted``: 1 from 0.5 on.
+def score_quality(
+    docs: DataFrame, model: NeighbourModel, neighbours: int = NEIGHBOURS
+) -> DataFrame:
+    """Add ``score``, the cosine-weighted share of good neighbours, and ``predicted``: 1 from 0.5.
 
     Examples that tie with the last neighbour vote too. A text without words scores 0, and one that
     resembles no example, as when there is none, scores 0.5. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.projection, model.vectors, model.labels))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.projection, model.vectors, model.labels))
     voters = min(neighbours, len(model.labels))
     block_rows = max(1, _PRODUCTS_PER_BLOCK // len(model.labels))
 
@@ -159,8 +163,10 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = NEIG
         _, vectors, labels = shared.value
         cosines = latent @ vectors.T
         last = np.partition(cosines, -voters)[:, -voters, None]
-        rows, near = np.divmod(np.flatnonzero(cosines >= np.maximum(last - _TIE, _TIE)), len(labels))
-        total, good = (np.bincount(rows, cosines[rows, near] * x, len(latent)) for x in (1, labels[near]))
+        votes = np.flatnonzero(cosines >= np.maximum(last - _TIE, _TIE))
+        rows, near = np.divmod(votes, len(labels))
+        total = np.bincount(rows, cosines[rows, near], len(latent))
+        good = np.bincount(rows, cosines[rows, near] * labels[near], len(latent))
         return np.divide(good, total, out=np.full(len(latent), 0.5), where=total > 0)
 
     def score(texts: pa.Array) -> pa.Array:

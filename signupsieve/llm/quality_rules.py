@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.llm.frames import join_lookup, known_labels, unused_name, with_fields
+from signupsieve.functions.names import unused_name
+from signupsieve.llm.frames import join_lookup, known_labels, with_fields
 from signupsieve.llm.texts import Words, per_row
 from signupsieve.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ _DESIGN_FOLDS = 4
 
 
 class Rule(NamedTuple):
-    """Rejects a document if one of its ``COUNTS`` divided by another exceeds a cutoff in a range."""
+    """Rejects a document if the ratio of two of its ``COUNTS`` exceeds a cutoff from a range."""
 
     name: str
     counted: str
@@ -66,8 +67,9 @@ class Thresholds:
     Attributes:
         rules: The rules.
         stratum: The column whose values are the strata.
-        strata: For each labelled ``stratum``, its ``cutoffs`` (one per rule, infinite if it is off),
-            the holdout's ``good_docs`` and ``false_rejections``, and the exact upper ``risk_bound``.
+        strata: For each labelled ``stratum``, its ``cutoffs`` (one per rule, infinite if it is
+            off), the holdout's ``good_docs`` and ``false_rejections``, and the exact upper
+            ``risk_bound``.
     """
 
     rules: Sequence[Rule]
@@ -96,6 +98,7 @@ def _count(texts: pa.Array) -> pa.Array:
     line_owners, line_codes, _ = lines.counts()
     distinct_lines = np.bincount(line_owners[has_word[line_codes]], minlength=len(texts))
     vocabulary, owners = words.vocabulary, words.owners
+    has_letter = pc.match_substring_regex(vocabulary, r"\p{L}")
     stutters = (np.diff(words.codes) == 0) & (np.diff(owners) == 0)
     counts = {
         "n_words": words.lengths,
@@ -105,7 +108,7 @@ def _count(texts: pa.Array) -> pa.Array:
         "n_repeat_words": _repeat_words(words),
         "n_lines": lines.totals(has_word),
         "n_shouted_words": words.totals(pc.utf8_is_upper(vocabulary)),
-        "n_letterless_words": words.totals(pc.invert(pc.match_substring_regex(vocabulary, r"\p{L}"))),
+        "n_letterless_words": words.totals(pc.invert(has_letter)),
         "n_stuttered_words": np.bincount(owners[1:][stutters], minlength=len(texts)),
     }
     return pa.record_batch(counts).to_struct_array()
@@ -211,12 +214,14 @@ def calibrate(
     )
     verdicts = known_labels(labels, column).select("doc_id", (F.col("label") > 0).alias("is_good"))
     once = candidates.groupBy("doc_id").agg(F.max(F.struct("levels", "stratum")).alias("doc"))
-    labelled = materialize(once.join(verdicts, "doc_id").select("doc_id", "is_good", "doc.*"), "labelled")
+    labelled = materialize(once.select("doc_id", "doc.*").join(verdicts, "doc_id"), "labelled")
     is_design = F.pmod(F.xxhash64("doc_id"), F.lit(_DESIGN_FOLDS)) == 0
 
     steps, grids = _path(labelled.where(is_design), len(rules)), np.array(list(map(_grid, rules)))
     never = steps.size + 1
-    rejected_from = [F.lit([*own, never])[F.col("levels")[n]] for n, own in enumerate(steps.tolist())]
+    rejected_from = [
+        F.lit([*own, never])[F.col("levels")[number]] for number, own in enumerate(steps.tolist())
+    ]
     histogram = (
         labelled.where(~is_design)
         .groupBy("stratum", F.array_min(F.array(*rejected_from)).alias("step"))
@@ -260,7 +265,7 @@ def apply_thresholds(counted: DataFrame, thresholds: Thresholds) -> DataFrame:
     A ratio that equals its cutoff passes. In a stratum without labels only the base rules apply.
     """
     key, cutoffs = unused_name(counted, "stratum_key"), unused_name(counted, "cutoffs")
-    lookup = thresholds.strata.select(F.xxhash64("stratum").alias(key), F.col("cutoffs").alias(cutoffs))
+    lookup = thresholds.strata.select(F.xxhash64("stratum"), "cutoffs").toDF(key, cutoffs)
     keyed = counted.withColumn(key, F.xxhash64(F.col(thresholds.stratum).cast("string")))
     broken = [
         F.when(_ratio(rule) > F.col(cutoffs)[number], rule.name)

@@ -51,13 +51,15 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(
     spark: SparkSession, data_dir: str, *, model_file: str | None = None
 ) -> DataFrame:
-    """The language of every document. A quarter is ``held_out`` of training, to measure accuracy."""
+    """The language of every document. A quarter is ``held_out`` of training, to judge it by."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = fit_languages(docs.where(~F.col("held_out")), load_piece_model(model_file))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Write all pages to web archives, storing equal payloads once, and list what is read back.
 
     The job fails if a record does not verify. Without a folder, the archives are scratch files.
@@ -73,14 +75,14 @@ def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | Non
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's url: by the longest rule that fits, else by its host's standing."""
+    """Allow or block every url: by the longest rule that fits, else by its host's standing."""
     pages = read_table(spark, data_dir, "pages")
     judged = judge_urls(pages, URL_RULES, blocked_words=BLOCKED_HOST_WORDS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, and whether rules with cutoffs certified for its language keep it."""
+    """Every document's counts, and whether the rules certified for its language keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     counted = materialize(with_counts(docs).drop("text"), "counts")
     judged = apply_thresholds(counted, calibrate(counted, read_table(spark, data_dir, "labels")))
@@ -110,10 +112,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of every document by its labelled neighbours. A third's labels are ``held_out``."""
+    """Every document's quality by its labelled neighbours. A third's labels are ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
     model = fit_neighbours(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def encoded_documents(

@@ -2,8 +2,9 @@
 
 A shingle is known by a 64-bit hash, its token. Every order puts rare tokens first, by document
 frequencies that are counted over all distinct sets. A token that only one set holds can match
-nothing, so it is never kept: it only uses up room in the prefix. For most documents no room is left,
-and they are done with. The others keep their shared tokens, which is all that verification needs.
+nothing, so it is never kept: it only uses up room in the prefix. For most documents no room is
+left, and they are done with. The others keep their shared tokens, which is all that verification
+needs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from signupsieve.llm.texts import Words, offsets_of, per_row, per_slice, scrambled, string_hashes
 from signupsieve.operators.partitioning import shuffle_partitions
@@ -132,7 +134,7 @@ def _hot_tokens(sets: DataFrame) -> pa.Table:
 
 
 def _shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
-    """Count all tokens, and send those of several sets, with their frequencies, to the sets' homes."""
+    """Count all tokens, and send the shared ones with their frequencies to their sets' homes."""
     hot = docs.sparkSession.sparkContext.broadcast(_hot_tokens(sets))
 
     def by_token(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -148,7 +150,8 @@ def _shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, buckets
         estimates = hot.value["frequency"].take(pc.index_in(distinct, hot.value["token"]))
         frequencies = pc.coalesce(estimates, pa.array(holders)).to_numpy()[place]
         ids, tokens, frequencies = (x[frequencies > 1] for x in (ids, tokens, frequencies))
-        return pa.table(_dealt(_home(ids, buckets), ids=ids, tokens=tokens, frequencies=frequencies))
+        homes = _home(ids, buckets)
+        return pa.table(_dealt(homes, ids=ids, tokens=tokens, frequencies=frequencies))
 
     schema = "bucket BIGINT, ids ARRAY<BIGINT>, tokens ARRAY<BIGINT>"
     dealt = per_slice(docs, by_token, schema).groupBy("bucket")
@@ -174,8 +177,9 @@ def prefixed_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         similarity: What makes a link.
 
     Returns:
-        ``id``, ``size``, the shared ``tokens``, the shared part of their ``prefixes``, one per order,
-        and ``rarity``: the mean inverse frequency, which is low at the centre of a group of copies.
+        ``id``, ``size``, the shared ``tokens``, the shared part of their ``prefixes``, one per
+        order, and ``rarity``: the mean inverse frequency, which is low at the centre of a group of
+        copies.
     """
     total = sets.agg(F.sum("size")).first()[0] or 0
     buckets = max(math.ceil(total / BUCKET_TOKENS), shuffle_partitions(docs.sparkSession))
@@ -194,12 +198,9 @@ def prefixed_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> D
                 for order in range(similarity.orders)
             ]
             rarity = (size[n] - held[n] + np.sum(1 / frequencies[own])) / size[n]
-            rows.append(dict(zip(_PREFIXED.names, (owners[n], size[n], rarity, tokens[own], prefixes))))
-        return pa.Table.from_pylist(rows, _PREFIXED)
+            rows.append((owners[n], size[n], rarity, tokens[own], prefixes))
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_PREFIXED)))
 
     shared = _shared_tokens(docs, sets, similarity.shingle_words, buckets).groupBy("bucket")
     sizes = sets.select("id", "size", _home(F.col("id"), buckets).alias("bucket")).groupBy("bucket")
-    return shared.cogroup(sizes).applyInArrow(
-        with_prefixes,
-        "id BIGINT, size BIGINT, rarity DOUBLE, tokens ARRAY<BIGINT>, prefixes ARRAY<ARRAY<BIGINT>>",
-    )
+    return shared.cogroup(sizes).applyInArrow(with_prefixes, from_arrow_schema(_PREFIXED))

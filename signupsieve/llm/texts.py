@@ -30,7 +30,10 @@ def _row_slices(sizes: pa.Array) -> Iterator[slice]:
 
 
 def per_row(
-    compute: Callable[..., pa.Array], returns: str, *inputs: Column | str, size: Column | None = None
+    compute: Callable[..., pa.Array],
+    returns: str,
+    *inputs: Column | str,
+    size: Column | None = None,
 ) -> Column:
     """The column that ``compute`` makes of slices of the inputs.
 

@@ -1,9 +1,9 @@
 """Encoding documents as SentencePiece ids, and decoding them again, without loss.
 
 A text is cut into words wherever two bytes meet that stand together in no piece, so words can be
-segmented alone. Each distinct word of the corpus goes through the ``piece_lattice`` once. The ids of
-the frequent words, up to a fixed size, are then sent to all executors. The rare words of a document
-are joined to it by a shuffle, in which its text travels compressed.
+segmented alone. Each distinct word of the corpus goes through the ``piece_lattice`` once. The ids
+of the frequent words, up to a fixed size, are then sent to all executors. The rare words of a
+document are joined to it by a shuffle, in which its text travels compressed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.llm.frames import row_key, unused_name, with_fields
+from signupsieve.functions.names import unused_name
+from signupsieve.llm.frames import row_key, with_fields
 from signupsieve.llm.piece_lattice import segment_words
 from signupsieve.llm.pieces import PieceModel
 from signupsieve.llm.texts import (
@@ -77,7 +78,8 @@ class _Speller:
 
     def texts(self, lists: pa.ListArray) -> pa.Array:
         ids, invalid = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        data, offsets = raw_bytes(self._spellings.take(np.where(ids < 0, invalid, ids.clip(0, invalid))))
+        ids = np.where((ids >= 0) & (ids < invalid), ids, invalid)
+        data, offsets = raw_bytes(self._spellings.take(ids))
         per_text = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         spelled = cut_strings(data, offsets[per_text], pa.binary()).to_pylist()
         texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in spelled]
@@ -103,7 +105,8 @@ def _lexicon(docs: DataFrame, model: PieceModel, cutter: _Cutter) -> DataFrame:
 def _last_rare_level(lexicon: DataFrame, max_bytes: int) -> int:
     """The words above this level fit into so many bytes. It is -1 if all do."""
     entry_bytes = F.octet_length("word") + 4 * F.size("ids") + 8
-    for level, size in sorted(lexicon.groupBy("level").agg(F.sum(entry_bytes)).collect(), reverse=True):
+    levels = lexicon.groupBy("level").agg(F.sum(entry_bytes)).collect()
+    for level, size in sorted(levels, reverse=True):
         max_bytes -= size
         if max_bytes < 0:
             return level
@@ -112,7 +115,8 @@ def _last_rare_level(lexicon: DataFrame, max_bytes: int) -> int:
 
 def _compressed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([text and compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+    encoded = texts.cast(pa.binary()).to_pylist()
+    return pa.array([text and compress(text) for text in encoded], pa.binary())
 
 
 def _decompressed(packed: pa.Array) -> pa.Array:
@@ -136,13 +140,14 @@ def encode(
     lexicon = _lexicon(docs, model, cutter)
     last_rare = _last_rare_level(lexicon, max_dictionary_bytes)
     frequent = lexicon.where(F.col("level") > last_rare).select("word", "ids").toArrow()
-    dictionary = docs.sparkSession.sparkContext.broadcast([c.combine_chunks() for c in frequent.columns])
+    context = docs.sparkSession.sparkContext
+    dictionary = context.broadcast([column.combine_chunks() for column in frequent.columns])
 
     def rare_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = cutter.words(batch["text"])
         is_rare = (places_in(dictionary.value[0], words.vocabulary) < 0)[words.codes]
-        columns = [batch["key"].take(words.owners[is_rare]), words.vocabulary.take(words.codes[is_rare])]
-        yield pa.record_batch(columns, ["key", "word"])
+        keys = batch["key"].take(words.owners[is_rare])
+        yield pa.record_batch({"key": keys, "word": words.vocabulary.take(words.codes[is_rare])})
 
     def assemble(texts: pa.Array, rare: pa.ListArray | None = None) -> pa.Array:
         known, known_ids = dictionary.value
@@ -161,9 +166,10 @@ def encode(
     if last_rare < 0:
         return with_fields(docs, per_row(assemble, schema, "text"), names)
 
-    key, packed, size, rare = (unused_name(docs, name) for name in ("key", "packed", "size", "rare"))
+    key, packed, size, rare = (unused_name(docs, n) for n in ("key", "packed", "size", "rare"))
+    keyed = docs.select(row_key().alias("key"), "text")
     entries = (
-        per_slice(docs.select(row_key().alias("key"), "text"), rare_words, "key BIGINT, word STRING")
+        per_slice(keyed, rare_words, "key BIGINT, word STRING")
         .join(lexicon.where(F.col("level") <= last_rare), "word")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set(F.struct("word", "ids")).alias(rare))

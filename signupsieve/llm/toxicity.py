@@ -1,8 +1,9 @@
 """Toxicity as ordered grades, by cumulative-link ordinal regression on sparse word features.
 
-With one weight per term and rising thresholds, ``P(grade > k) = sigmoid(weights · x - threshold_k)``
-(McCullagh, "Regression models for ordinal data", 1980). The expected severity is the sum of these
-probabilities. Terms are words and their beginnings, so that inflected forms share evidence.
+With one weight per term and rising thresholds,
+``P(grade > k) = sigmoid(weights · x - threshold_k)`` (McCullagh, "Regression models for ordinal
+data", 1980). The expected severity is the sum of these probabilities. Terms are words and their
+beginnings, so that inflected forms share evidence.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _STEPS = 600
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, their weights followed by that of the text's length, and a threshold per grade above 0."""
+    """Terms, their weights and last that of the text's length, and the grades' thresholds."""
 
     terms: list[str]
     weights: np.ndarray
@@ -46,7 +47,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
-    """Each word followed by its beginnings. Those end in a hyphen, or are empty if it is too short."""
+    """Each word and its beginnings, which end in a hyphen or, if it is too short, are empty."""
     lengths = pc.utf8_length(words)
     kinds = [words]
     for length in STEM_LENGTHS:
@@ -122,7 +123,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
 
 
 def _graded(features: _Sparse, is_toxic: np.ndarray, grades: int) -> np.ndarray:
-    """Split the toxic examples into equally filled grades by how much marker vocabulary they hold."""
+    """Split the toxic examples into equally filled grades by how many marker terms they hold."""
     in_toxic, in_all = map(features.transposed_times, (is_toxic, np.ones(features.height)))
     load = features.times(in_toxic >= _MARKER_PRECISION * in_all)
     borders = np.quantile(load[is_toxic], np.arange(1, grades) / grades)
@@ -180,7 +181,8 @@ def fit_toxicity(
     """
     valid = labels.where(F.col(column).cast("int") >= 0)
     examples = materialize(labelled_sample(docs, valid, column, max_examples), "examples")
-    toxic, clean = examples.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0)).first()
+    is_toxic = F.col("label") > 0
+    toxic, clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     if not toxic:
         return ToxicityModel([], np.zeros(1), np.array([np.inf]))
 

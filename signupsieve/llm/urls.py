@@ -47,9 +47,9 @@ def _host() -> Column:
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add ``host``, ``path``, and ``rule`` and ``verdict`` of the longest rule that fits, or nulls.
 
-    The host follows the first ``://`` and has A to Z in lower case; the path runs up to the query or
-    fragment. Both are empty if the url is null or has no ``://``. Of equally long rules, one that
-    blocks wins.
+    The host follows the first ``://`` and has A to Z in lower case; the path runs up to the query
+    or fragment. Both are empty if the url is null or has no ``://``. Of equally long rules, one
+    that blocks wins.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
@@ -110,9 +110,9 @@ def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame
 def _arcs(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The edges forwards for trust and backwards for distrust, with their starts' ``degree``."""
     source, target = F.col("source"), F.col("target")
-    distinct = edges.select(source, target).distinct()
-    real = materialize(distinct.where((source != target) & (source != "") & (target != "")), "edges")
-    forwards = real.select(source.alias("host"), F.lit(True).alias("is_trust"), target.alias("next"))
+    is_real = (source != target) & (source != "") & (target != "")
+    real = materialize(edges.select(source, target).where(is_real).distinct(), "edges")
+    forwards = real.select(source, F.lit(True), target).toDF(*_NODE, "next")
     arcs = forwards.union(real.select(target, F.lit(False), source))
     hubs = HotKeys.find(arcs, _NODE)
     degrees = materialize(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")), "degrees")
@@ -124,8 +124,9 @@ def host_standing(
 ) -> DataFrame:
     """``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
-    In each iteration a seed receives 1, and every host passes the damped sum of what it has received
-    evenly to its neighbours. So the values are in units of one seed, whatever the graph's size.
+    In each iteration a seed receives 1, and every host passes the damped sum of what it has
+    received evenly to its neighbours. So the values are in units of one seed, whatever the graph's
+    size.
 
     Args:
         edges: ``source`` and ``target`` hosts. Repeats, loops, nulls and empty names are ignored.
@@ -162,11 +163,11 @@ def judge_urls(
     min_distrust: float = 0.5,
     iterations: int = 20,
 ) -> DataFrame:
-    """Add the columns of ``apply_rules``, the host's ``trust`` and ``distrust``, and a verdict for all.
+    """As ``apply_rules``, but with ``trust``, ``distrust``, ``host_verdict`` and no null verdict.
 
-    A url that no rule fits takes its host's verdict. A seed keeps its own, block if it has both. Any
-    other host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust, so unknown
-    hosts and urls without one are allowed.
+    A url that no rule fits takes its host's verdict. A seed keeps its own, block if it has both.
+    Any other host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust, so
+    unknown hosts and urls without one are allowed.
 
     Args:
         pages: Rows with ``url``, and with ``html`` unless edges are given.

@@ -35,7 +35,7 @@ RECORD_SCHEMA = """archive STRING, offset BIGINT, record_type STRING, record_id
     payload_digest STRING, payload BINARY, problem STRING"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -54,7 +54,7 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 def _record(page: dict, date: str) -> bytes:
     page_id, digest, original = page["page_id"], page["digest"], page["refers_to"]
-    block = _HTTP_HEAD % page["payload_bytes"] + (page["payload"] or b"")
+    block = _HTTP_HEAD % page["payload_bytes"] + _BLANK_LINE + (page["payload"] or b"")
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest),
@@ -134,7 +134,8 @@ def write_warc(
         with files.open_output_stream(f"{path}/{draft}", None, _READ_BYTES) as archive:
             while batch is not None:
                 for page in batch.to_pylist():
-                    archive.write(zlib.compress(_record(page, date), compression_level, _GZIP_FORMAT))
+                    record = _record(page, date)
+                    archive.write(zlib.compress(record, compression_level, _GZIP_FORMAT))
                 batch, records = next(batches, None), records + batch.num_rows
         files.move(f"{path}/{draft}", f"{path}/{name}")
         yield pa.record_batch({"archive": [f"{uri}/{name}"], "records": [records]})
@@ -188,7 +189,7 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _verified(fields: dict[str, str], name: str, content: bytes | None) -> str | None:
-    """The digest that a field states in hex or base 32, as hex. Content, if given, must match it."""
+    """The digest that a field states in hex or base 32, as hex. Given content must match it."""
     if name not in fields:
         return None
     algorithm, _, stated = fields[name].partition(":")
@@ -216,8 +217,9 @@ def _parsed(record: bytes) -> dict:
 
     is_http = fields.get("content-type", "").startswith("application/http")
     http_fields, payload = _split_head(block) if is_http else ({}, block)
+    payload_bytes = len(payload)
     if fields.get("warc-type") == "revisit":
-        payload = None
+        payload, payload_bytes = None, _number(http_fields, "content-length")
     return {
         "record_type": fields.get("warc-type"),
         "record_id": fields.get("warc-record-id"),
@@ -225,7 +227,7 @@ def _parsed(record: bytes) -> dict:
         "captured_at": fields.get("warc-date"),
         "page_id": _number(fields, "page-id"),
         "refers_to": _number(fields, "refers-to-page-id"),
-        "payload_bytes": _number(http_fields, "content-length") if payload is None else len(payload),
+        "payload_bytes": payload_bytes,
         "payload_digest": _verified(fields, "warc-payload-digest", payload),
         "payload": payload,
     }
@@ -262,12 +264,13 @@ def read_warc(
     """A row of ``RECORD_SCHEMA`` for every record of the ``*.warc.gz`` files below a folder.
 
     Framing, the gzip checksum and both digests are verified. A record that fails, or is larger than
-    ``max_record_bytes``, gives a row with only its place and its ``problem``, and reading goes on at
-    the next member. A revisit has length and digest of the full payload, but no payload.
+    ``max_record_bytes``, gives a row with only its place and its ``problem``, and reading goes on
+    at the next member. A revisit has length and digest of the full payload, but no payload.
 
     Files are streamed. Only those in a store that Arrow cannot open are fetched whole by Spark.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    left_out = {} if keep_payloads else {"payload": None}
 
     def opened(archive: pa.StructScalar) -> pa.NativeFile:
         if "content" in archive:
@@ -277,7 +280,7 @@ def read_warc(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_struct_array()):
-            fixed = {"archive": archive["path"].as_py()} | ({} if keep_payloads else {"payload": None})
+            fixed = {"archive": archive["path"].as_py(), **left_out}
             rows, held = [], 0
             with opened(archive) as file:
                 for record in _records(_Members(file, max_record_bytes)):
@@ -288,7 +291,9 @@ def read_warc(
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listed = spark.read.load(
+        folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     fetched = [] if _arrow_reaches(Folder(spark, folder).uri()) else ["content"]
     archives = listed.select(F.col("_metadata.file_path").alias("path"), *fetched)
     return archives.mapInArrow(read, RECORD_SCHEMA)
@@ -304,4 +309,5 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .groupBy("payload_digest")
         .agg(F.any_value("payload").alias("payload"))
     )
-    return records.where(~is_revisit).unionByName(balanced_join(revisits, payloads, "payload_digest"))
+    resolved = balanced_join(revisits, payloads, "payload_digest")
+    return records.where(~is_revisit).unionByName(resolved)
