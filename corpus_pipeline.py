@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
-Each stage takes the documents that the one before has kept, and the source folder with ``labels`` and
-``benchmark``. All but the last return the rows that they keep, with their columns unchanged whatever
-these are called. An empty table stays empty.
+Each stage takes the documents that the one before has kept, and the source folder with ``labels``
+and ``benchmark``. All but the last return the rows that they keep, with their columns unchanged
+whatever these are called. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``piece_ids`` (null for null), ``n_pieces`` and ``decodes_back``."""
+    """Replace each text by ``piece_ids`` (null for null), ``n_pieces`` and ``decodes_back``."""
     return encode(docs, load_piece_model()).drop("text")
 
 
@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written to shared storage and read again."""
+    """Take the folder's documents through all stages, each stored as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
