@@ -41,7 +41,7 @@ def importances(rows: DataFrame, features: Sequence[str], forest: Forest | Const
 def _tree_arrays(spark: SparkSession, forest: Forest) -> list[dict[str, np.ndarray]]:
     """Each tree as arrays by node id, read from the saved model. Node 0 is the root.
 
-    They are as large as the forest, which training bounds.
+    They are as large as the forest, which ``Settings.max_training_rows`` bounds.
     """
     path = f"{scratch_folder(spark, 'forest')}/trees"
     forest.model.save(path)

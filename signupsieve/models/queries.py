@@ -27,9 +27,11 @@ def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
     return examples_of(ScoringRun.over(spark, data_dir, settings))
 
 
-def _forest_estimates(examples: DataFrame, seed: int) -> tuple[Forest | Constant, DataFrame]:
+def _forest_estimates(
+    examples: DataFrame, settings: Settings
+) -> tuple[Forest | Constant, DataFrame]:
     """The forest trained on the training rows, and all rows with its ``rf_probability``."""
-    forest = train_on(examples, seed, forest=fit_forest)["forest"]
+    forest = train_on(examples, settings, forest=fit_forest)["forest"]
     return forest, forest.estimate(with_vector(examples, MODEL_FEATURES), "rf_probability")
 
 
@@ -52,7 +54,7 @@ def forest_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train a random forest on the training rows and predict fraud for all rows."""
-    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
+    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings)
     prediction = decision(F.col("rf_probability")).alias("rf_pred")
     return estimated.select(*_BESIDE_PREDICTIONS, "rf_probability", prediction)
 
@@ -62,7 +64,7 @@ def boosted_predictions(
 ) -> DataFrame:
     """Train adaptively boosted trees on the training rows and predict fraud for all rows."""
     examples = _examples(spark, data_dir, settings)
-    models = train_on(examples, settings.seed, adb_pred=fit_boosted)
+    models = train_on(examples, settings, adb_pred=fit_boosted)
     predicted = with_predictions(examples, MODEL_FEATURES, models)
     return predicted.select(*_BESIDE_PREDICTIONS, "adb_pred")
 
@@ -71,7 +73,7 @@ def ml_scored_registrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish all features with both predictions and the raised score; return the verdicts."""
-    judged = verdicts.rescored(_examples(spark, data_dir, settings), settings.seed)
+    judged = verdicts.rescored(_examples(spark, data_dir, settings), settings)
     written = Store.at(spark, output_dir).publish("ml_scored_registrations", judged)
     before = ("risk_score_rules", f"{LABEL}_rules", "is_train")
     after = ("rf_pred", "adb_pred", "ml_predictions", LABEL, "risk_score_ml", "risk_score")
@@ -82,7 +84,7 @@ def score_band_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish fraud rate and share of the sign-ups per band of the classifier-adjusted score."""
-    judged = verdicts.rescored(_examples(spark, data_dir, settings), settings.seed)
+    judged = verdicts.rescored(_examples(spark, data_dir, settings), settings)
     report = Store.at(spark, output_dir).publish("score_band_report", verdicts.band_report(judged))
     return report.orderBy(report.risk_score.cast("int"))
 
@@ -92,14 +94,14 @@ def low_score_ml_rescoring(
 ) -> DataFrame:
     """All sign-ups, with the classifiers run only on those that the rules found harmless."""
     examples = examples_of(ScoringRun.over(spark, data_dir, settings), "risk_scores")
-    return verdicts.rescored_if_low(examples, settings.seed)
+    return verdicts.rescored_if_low(examples, settings)
 
 
 def classifier_selection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Nine candidate classifiers, judged on held-out sign-ups, with the best one marked."""
-    return selection.compare_candidates(_examples(spark, data_dir, settings), settings.seed)
+    return selection.compare_candidates(_examples(spark, data_dir, settings), settings)
 
 
 def feature_importance(
@@ -107,7 +109,7 @@ def feature_importance(
 ) -> DataFrame:
     """The features by how much the forest relies on them, which exposes those that leak."""
     examples = _examples(spark, data_dir, settings)
-    forest = train_on(examples, settings.seed, forest=fit_forest)["forest"]
+    forest = train_on(examples, settings, forest=fit_forest)["forest"]
     return inspection.importances(examples, MODEL_FEATURES, forest)
 
 
@@ -115,7 +117,7 @@ def prediction_explanations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Why the forest flags a sign-up: its fraud probability, split into one row per feature."""
-    forest, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
+    forest, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings)
     flagged = estimated.where(decision(F.col("rf_probability")) == 1)
     return inspection.explanations(flagged, (*SIGNUP_ID, "rf_probability"), MODEL_FEATURES, forest)
 
@@ -124,7 +126,7 @@ def forest_calibration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, bins: int = 10
 ) -> DataFrame:
     """Whether the forest's probabilities can be taken at face value, judged on held-out rows."""
-    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings.seed)
+    _, estimated = _forest_estimates(_examples(spark, data_dir, settings), settings)
     return health.calibration(estimated.where(~F.col("is_train")), "rf_probability", bins)
 
 
@@ -154,4 +156,4 @@ def leak_free_model(
     """Fraud probability of the sign-ups from the cut on, learnt only from what came before it."""
     run = ScoringRun.over(spark, data_dir, settings)
     history = evidence.labelled_history(run.warehouse).distinct()
-    return signup_only.predict_after(history, run.lists, cut, settings.seed)
+    return signup_only.predict_after(history, run.lists, cut, settings)

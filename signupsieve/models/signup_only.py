@@ -12,10 +12,11 @@ from signupsieve.functions import addresses, dates, mail, user_agent
 from signupsieve.functions.conditions import flag
 from signupsieve.functions.text import length_or_zero
 from signupsieve.models.forest import Forest
-from signupsieve.models.training import train, with_vector
+from signupsieve.models.training import bins_for, train, with_vector
 from signupsieve.operators.gibberish import with_gibberish
 from signupsieve.scoring.base import RISKY_ORIGINS
 from signupsieve.scoring.lists import RuleLists
+from signupsieve.settings import Settings
 from signupsieve.sources.scratch import materialize
 
 _IDENTITY = ("user_id", "event_timestamp", "firewall_bot_score")
@@ -71,10 +72,12 @@ def signup_features(registrations: DataFrame, lists: RuleLists, *carried: str) -
 def _fit_smooth_forest(training: DataFrame, seed: int) -> Forest:
     """Shallow trees with large leaves, whose shares of fraud rank well."""
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=10, seed=seed)
-    return Forest(forest.fit(training))
+    return Forest(forest.setMaxBins(bins_for(training)).fit(training))
 
 
-def predict_after(labelled: DataFrame, lists: RuleLists, cut: datetime, seed: int) -> DataFrame:
+def predict_after(
+    labelled: DataFrame, lists: RuleLists, cut: datetime, settings: Settings
+) -> DataFrame:
     """Learn from the sign-ups and blocks before the cut, and rate the sign-ups from it on.
 
     ``labelled`` holds distinct registrations with ``blocked_at``.
@@ -86,7 +89,8 @@ def predict_after(labelled: DataFrame, lists: RuleLists, cut: datetime, seed: in
 
     known = flag(blocked_at < dates.instant(cut)).alias("known")
     past = rows.where(is_past).select("event_timestamp", *features, known)
-    forest = train(past, features, "known", {"forest": _fit_smooth_forest}, seed)["forest"]
+    trainers, max_rows = {"forest": _fit_smooth_forest}, settings.max_training_rows
+    forest = train(past, features, "known", trainers, settings.seed, max_rows)["forest"]
 
     rated = forest.estimate(with_vector(rows.where(~is_past), features), "fraud_probability")
     is_blocked = flag(blocked_at.isNotNull()).alias("is_blocked")

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 
 # The listed low-risk combinations date from when the catalogue had this many rules.
 LISTED_COMBO_SLOTS = 16
+MAX_TRAINING_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,8 @@ class Settings:
         repair_weekly_counts: Let every flag use its own count in the weekly rates. Without this
             two flags borrow the count of their neighbour.
         train_fraction: The share of the sign-ups from which the classifiers learn.
+        max_training_rows: The most of those that they learn from, drawn by a hash of the row. It
+            bounds the cost of training and the size of the models.
         seed: Fixes the choice of those sign-ups and all randomness in training.
         base_dir: A folder in which to keep the joined base rows. All jobs that name it and have
             the same source files and windows then run the joins only once between them.
@@ -40,6 +43,7 @@ class Settings:
     repair_bounce_flag: bool = False
     repair_weekly_counts: bool = False
     train_fraction: float = 0.1
+    max_training_rows: int = MAX_TRAINING_ROWS
     seed: int = 1
     base_dir: str | None = None
 
@@ -54,6 +58,8 @@ class Settings:
             raise ValueError("combo_slots must be at least 1")
         if not 0 <= self.train_fraction <= 1:
             raise ValueError("train_fraction must lie from 0 to 1")
+        if self.max_training_rows < 1:
+            raise ValueError("max_training_rows must be at least 1")
 
     @property
     def window_start(self) -> datetime:

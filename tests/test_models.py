@@ -49,7 +49,7 @@ def examples(spark, sample_data):
 
 @pytest.fixture(scope="module")
 def forest(examples):
-    return train_on(examples, 1, forest=fit_forest)["forest"]
+    return train_on(examples, Settings(), forest=fit_forest)["forest"]
 
 
 def test_a_tenth_of_every_label_and_month_is_for_training(spark, sample_data, features):
@@ -120,6 +120,22 @@ def test_boosting_stops_at_a_tree_without_errors(diagonal):
     assert len(boost(diagonal.selectExpr("*", "INT(x > 9) AS easy"), "easy").voters) == 1
 
 
+def test_a_flag_on_six_rows_in_200_000_is_learnt(spark):
+    rows = spark.range(200_000).selectExpr("id", "INT(id < 6) AS rare", "id % 2 AS noise")
+    trainers, features = {"forest": fit_forest, "boosted": fit_boosted}, ["rare", "noise"]
+    models = train(rows.withColumn("fraud", rows.rare), features, "fraud", trainers, 1)
+    predicted = with_predictions(rows.where("id < 12"), features, models).collect()
+    assert all(row.forest == row.boosted == row.rare for row in predicted)
+
+
+def test_training_rows_are_bounded_and_drawn_by_content(diagonal):
+    def taken(rows):
+        trainers = {"rows": lambda training, seed: training.collect()}
+        return train(rows, "xyz", "fraud", trainers, 1, max_rows=100)["rows"]
+
+    assert len(taken(diagonal)) == 100 and taken(diagonal) == taken(diagonal.repartition(3, "y"))
+
+
 def test_training_does_not_depend_on_the_layout(diagonal):
     def probabilities(rows):
         model = train(rows.where("is_train"), "xyz", "fraud", {"model": fit_forest}, 1)["model"]
