@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,18 +11,23 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_THREADS = 32
 
-def side_by_side(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Run the actions in threads, so that one's idle cores serve another, and name their results.
+
+def in_order(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> Iterator[Result]:
+    """Run the actions in threads, so that one's idle cores serve another, and yield their results.
 
     The threads keep the caller's job group and scheduler pool. A failure is raised once every
     action has ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+    with ThreadPoolExecutor(max_workers=_MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for future in running:
+            yield future.result()
+
+
+def side_by_side(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """The results of named actions that run at the same time."""
+    return dict(zip(actions, in_order(spark, actions.values()), strict=True))

@@ -12,18 +12,16 @@ MAX_FILTER_KEYS = 5_000_000
 
 
 class KeyFilter:
-    """A set of 64-bit key hashes that is broadcast if it proves small enough.
+    """A set of 64-bit key hashes: broadcast up to ``max_keys`` of them, and joined beyond.
 
     The filter never drops a row that it should keep. But a collision lets a needless row through,
-    and with more than ``max_keys`` keys all rows pass, so results must not depend on it.
+    so results must not depend on it.
     """
 
     def __init__(self, rows: DataFrame, key_hash: Column, max_keys: int = MAX_FILTER_KEYS):
-        self._hashes = materialize(rows.select(key_hash.alias("_wanted")).distinct(), "keys")
-        self.is_active = self._hashes.count() <= max_keys
+        hashes = materialize(rows.select(key_hash.alias("_wanted")).distinct(), "keys")
+        self._hashes = F.broadcast(hashes) if hashes.count() <= max_keys else hashes
 
     def narrow(self, rows: DataFrame, key_hash: Column) -> DataFrame:
-        """At least the rows whose hash is in the set."""
-        if not self.is_active:
-            return rows
-        return rows.join(F.broadcast(self._hashes), key_hash == F.col("_wanted"), "left_semi")
+        """The rows whose hash is in the set."""
+        return rows.join(self._hashes, key_hash == F.col("_wanted"), "left_semi")

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupsieve.functions import dates
+from signupsieve.functions.conditions import flag
 from signupsieve.links.uses import LINK, link_uses
 from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.operators.key_filter import KeyFilter
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
+from signupsieve.sources.files import file_version
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.store import Store
@@ -126,6 +128,18 @@ def _between(events: DataFrame, start: datetime | None, end: datetime | None) ->
     return events
 
 
+def _span_versions(warehouse: Warehouse, borders: Sequence[datetime]) -> dict[int, int]:
+    """For each span by its number, a digest of just the files that hold events of it."""
+    time = F.col("event_timestamp")
+    span = sum((flag(time >= dates.instant(border)) for border in borders), F.lit(0))
+    place = (span.alias("span"), file_version().alias("file"))
+    files = (
+        warehouse.raw(name).where(time.isNotNull()).select(*place)
+        for name in ("registrations", "softblocks")
+    )
+    return dict(stacked(*files).distinct().groupBy("span").agg(F.bit_xor("file")).collect())
+
+
 def link_reputation_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -135,14 +149,15 @@ def link_reputation_upsert(
 ) -> DataFrame:
     """Merge the events into the reputation table, one load per span between the borders.
 
-    A restart skips the loads that are finished, unless the source files have changed since.
+    A restart skips the loads that are finished, unless files with events of their own span have
+    changed since.
     """
     warehouse = Warehouse(spark, data_dir)
     reputation = LinkReputation(Store.at(spark, output_dir))
-    sources = warehouse.fingerprint("registrations", "softblocks")
+    versions = _span_versions(warehouse, borders)
     registrations, softblocks = warehouse.events("registrations"), warehouse.events("softblocks")
-    for span in pairwise([None, *sorted(borders), None]):
-        load = f"from {span[0]} to {span[1]} in {sources}"
+    for number, span in enumerate(pairwise([None, *sorted(borders), None])):
+        load = f"from {span[0]} to {span[1]} in files {versions.get(number)}"
         if load not in reputation.finished_loads:
             reputation.merge(load, _between(registrations, *span), _between(softblocks, *span))
     return reputation.table.read()

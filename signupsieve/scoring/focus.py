@@ -20,8 +20,8 @@ class FocusedWarehouse(Warehouse):
     """Only the history of the users, devices and addresses that have signed up since an instant.
 
     Those sign-ups score exactly as on the whole tables, but the lookups shuffle a sliver of the
-    history. A registration comes once for each key it shares, which no lookup minds. With more than
-    ``max_keys`` keys the tables stay whole.
+    history. A registration comes once for each key it shares, which no lookup minds. Up to
+    ``max_keys`` keys are broadcast, and more are joined.
     """
 
     def __init__(
@@ -33,13 +33,11 @@ class FocusedWarehouse(Warehouse):
         recent = keyed.where(F.col("event_timestamp") >= dates.instant(since))
         focus = KeyFilter(recent, key_hash, max_keys)
 
-        self._focused: dict[str, DataFrame] = {}
-        if focus.is_active:
-            related = focus.narrow(keyed, key_hash).drop("key_hash")
-            self._focused["registrations"] = materialize(related, "focused-history")
-            user_hash = F.xxhash64(as_user_id(F.col("user_id")))
-            for name in ("active_metrics", "user_zip"):
-                self._focused[name] = focus.narrow(super().table(name), user_hash)
+        related = focus.narrow(keyed, key_hash).drop("key_hash")
+        self._focused = {"registrations": materialize(related, "focused-history")}
+        user_hash = F.xxhash64(as_user_id(F.col("user_id")))
+        for name in ("active_metrics", "user_zip"):
+            self._focused[name] = focus.narrow(super().table(name), user_hash)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table that can matter to the sign-ups in focus."""

@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TABLE_PREFIX = "rows-"
+
+
+def file_version() -> Column:
+    """For rows read from files, a number that changes with the file's path, length or time."""
+    return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when any file below the paths is added, removed or written again."""
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listed.select(file_version().alias("version")).agg(F.bit_xor("version")).first()[0] or 0
 
 
 def parquet_stream(
@@ -48,12 +63,6 @@ class Folder:
         """The bytes of all files below the path."""
         return self._files.getContentSummary(self._root).getLength()
 
-    def fingerprint(self) -> str:
-        """Text that changes when files are added, removed or replaced."""
-        content = self._files.getContentSummary(self._root)
-        changed_at = self._files.getFileStatus(self._root).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed_at}"
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._to_path(self._root, name))
@@ -73,6 +82,17 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._to_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def add_table(self, rows: DataFrame) -> None:
+        """Write rows as a new subfolder of Parquet that appears whole or not at all."""
+        name = f"{TABLE_PREFIX}{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/_{name}")
+        if not self._files.rename(*(self._to_path(self._root, n) for n in (f"_{name}", name))):
+            raise OSError(f"{self.path}/{name} could not be published")
+
+    def tables(self) -> list[str]:
+        """The paths of the subfolders that ``add_table`` has finished."""
+        return [f"{self.path}/{name}" for name in self.names() if name.startswith(TABLE_PREFIX)]
+
     def temporary_child(self, label: str) -> str:
         """Make a folder under a new, unique name. It is removed when the application ends."""
         name = f"{label}-{uuid.uuid4().hex}"

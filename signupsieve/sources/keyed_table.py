@@ -15,8 +15,8 @@ class KeyedTable:
     """One current row per key, kept as a base and the changes made since.
 
     A change writes only its own rows, so its cost does not grow with the table. Reading takes each
-    key's latest row. Beyond ``max_parts`` parts, ``compact`` folds them into a new base, which also
-    bounds the number of rows that a key can have.
+    key's latest row. Beyond ``max_parts`` parts, ``compact`` folds those of similar size, so the
+    base is rewritten only once the changes are half as large as itself.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], max_parts: int = 16):
@@ -37,26 +37,13 @@ class KeyedTable:
         return self
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key, by its hash, occurs in ``only``.
+        """The current rows: all, or those whose hash of the key columns that ``only`` has is in it.
 
         Unless ``only`` has very many keys, the other rows are dropped as they are read, so that a
         small change does not shuffle the whole table.
         """
-        names = self.store.names(self._prefix)
-        rows = self.store.read(*names)
-        written_parts = sum(1 for name in names if self.store.parts[name].folder)
-        if only is not None and written_parts:
-            key_hash = F.xxhash64(*self.keys)
-            wanted = KeyFilter(only, key_hash)
-            if wanted.is_active:
-                rows = wanted.narrow(rows, key_hash)
-            else:
-                rows = rows.join(only, self.keys, "left_semi")
-        if written_parts > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first))
-            rows = rows.where(F.col("_age") == 1)
-        return rows.where(~F.col("_deleted")).drop("_deleted", "_revision", "_age")
+        latest = self._latest(self.store.names(self._prefix), only)
+        return latest.where(~F.col("_deleted")).drop("_deleted")
 
     def stage(self, rows: DataFrame, delete_where: Column | None = None) -> dict[str, Part]:
         """Write a change, at most one row per key, for the caller to commit."""
@@ -75,10 +62,32 @@ class KeyedTable:
         self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new base if there are too many."""
+        """If there are too many parts, fold the newest, up to the first that outweighs them."""
         names = self.store.names(self._prefix)
-        if len(names) > self.max_parts:
-            self.store.commit(self.stage(self.read()), drop=names)
+        if len(names) <= self.max_parts:
+            return
+        counts = dict(self.store.read(*names).groupBy("_revision").count().collect())
+        sizes = [counts.get(int(name.removeprefix(self._prefix)), 0) for name in names]
+        kept = len(names) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        folded, is_deleted = self._latest(names[kept:]), F.col("_deleted")
+        # A deletion must be remembered for as long as an older part can hold its key.
+        rows = folded if kept else folded.where(~is_deleted)
+        self.store.commit(self.stage(rows, delete_where=is_deleted), drop=names[kept:])
+
+    def _latest(self, names: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row in the named parts, also if that marks it as deleted."""
+        rows = self.store.read(*names)
+        written_parts = sum(1 for name in names if self.store.parts[name].folder)
+        if only is not None and written_parts:
+            key_hash = F.xxhash64(*(key for key in self.keys if key in only.columns))
+            rows = KeyFilter(only, key_hash).narrow(rows, key_hash)
+        if written_parts > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_revision"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first))
+            rows = rows.where(F.col("_age") == 1)
+        return rows.drop("_revision", "_age")
 
     def _next_name(self) -> str:
         return f"{self._prefix}{self.store.version + 1:010d}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timezone
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from signupsieve.concurrency import side_by_side
 from signupsieve.functions import dates
-from signupsieve.sources.files import Folder, parquet_stream
+from signupsieve.sources.files import Folder, fingerprint, parquet_stream
+from signupsieve.sources.footers import one_file_per_schema
 from signupsieve.sources.schemas import EVENT_TABLES, SCHEMAS, SourceSchemaError, mismatches
 
 
@@ -87,26 +89,29 @@ class Warehouse:
         return usable(flatten(self.raw_stream(name, files_per_batch)))
 
     def checked(self, *names: str) -> Warehouse:
-        """This warehouse, once the named tables have proved to fit their declared schemas.
+        """This warehouse, once every file of the named tables has proved to fit their schemas.
 
         Spark reads a missing column as nulls, which would silently switch rules off.
 
         Raises:
-            SourceSchemaError: With every problem of every table.
+            SourceSchemaError: With every problem of every table, and a file that has it.
         """
-        found = side_by_side(self.spark, {name: partial(self._problems, name) for name in names})
-        problems = [f"{name}: {problem}" for name in names for problem in found[name]]
+        present = [name for name in names if Folder(self.spark, self.path(name)).exists()]
+        files = one_file_per_schema(self.spark, {n: self.raw(n).inputFiles() for n in present})
+        found = side_by_side(self.spark, {uri: partial(self._problems, n, uri) for n, uri in files})
+        problems = [f"{name}: table is missing" for name in names if name not in present]
+        problems += [f"{name}: {problem} in {uri}" for name, uri in files for problem in found[uri]]
         if problems:
             raise SourceSchemaError(f"unusable sources in {self.folder}: {'; '.join(problems)}")
         return self
 
     def fingerprint(self, *names: str) -> str:
         """A digest of the named tables' files, to tell later whether they have changed."""
-        files = {path: Folder(self.spark, path).fingerprint() for path in map(self.path, names)}
+        files = fingerprint(self.spark, [self.path(name) for name in names])
         return hashlib.sha256(repr((files, self.known_before)).encode()).hexdigest()
 
-    def _problems(self, name: str) -> list[str]:
-        if not Folder(self.spark, self.path(name)).exists():
-            return ["table is missing"]
-        stored = self.spark.read.parquet(self.path(name)).schema
-        return list(mismatches(self.raw(name).schema, stored))
+    def _problems(self, name: str, uri: str) -> list[str]:
+        # With the table's folder as the base, a column that its subfolders name counts as stored.
+        base = {} if uri.endswith(f"/{name}.parquet") else {"basePath": self.path(name)}
+        stored = self.spark.read.options(**base).parquet(unquote(uri))
+        return list(mismatches(self.raw(name).schema, stored.schema))

@@ -61,11 +61,13 @@ def test_only_keys_with_many_rows_are_hot(spark):
     assert not hot.any_on("even") and not hot.any_on(("uneven", "even"))
 
 
-@pytest.mark.parametrize("max_keys, passing", [(4, 6001), (3, 9000)])
-def test_a_key_filter_is_broadcast_only_within_its_limit(skewed, lookup, capsys, max_keys, passing):
+@pytest.mark.parametrize("max_keys", [3, 4])
+def test_a_key_filter_is_broadcast_only_within_its_limit(
+    as_on_a_cluster, skewed, lookup, capsys, max_keys
+):
     narrowed = KeyFilter(lookup, F.xxhash64("key"), max_keys).narrow(skewed, F.xxhash64("key"))
-    assert narrowed.count() == passing
-    assert ("BroadcastExchange" in plan_of(narrowed, capsys)) == (passing < 9000)
+    assert narrowed.count() == 6001
+    assert ("BroadcastExchange" in plan_of(narrowed, capsys)) == (max_keys == 4)
 
 
 def test_thinning_keeps_every_distinct_row_but_few_copies(skewed, capsys):

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from signupsieve import Settings, Store, Warehouse
+from signupsieve.plans.full_run import full_scoring_run
+from signupsieve.plans.validation import source_validation
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.schemas import SCHEMAS, SourceSchemaError
 from signupsieve.sources.scratch import materialize, shared_folder
 from tests.support import frame
-from tests.tables import activity, add_file, at, registration, write_sources
+from tests.tables import activity, add_file, at, registration, softblock, write_sources
 
 
 def test_the_sample_tables_fit_their_schemas(spark, small_data):
@@ -28,6 +30,24 @@ def test_every_schema_problem_is_named(spark, tmp_path):
     assert "flags: table is missing" in str(error.value)
 
 
+@pytest.mark.parametrize("job", [source_validation, full_scoring_run])
+@pytest.mark.parametrize("kinds, problem", [(None, "is missing"), ([1], "is bigint, not string")])
+def test_one_broken_file_among_many_stops_a_job(spark, tmp_path, job, kinds, problem):
+    source = write_sources(tmp_path / "raw data", files=3, softblocks=[softblock(1)] * 3)
+    broken, column = f"{source}/softblocks.parquet/part-1.parquet", "user_softblock_change_type"
+    table = pq.read_table(broken).drop_columns(column)
+    pq.write_table(table.append_column(column, [kinds]) if kinds else table, broken)
+    with pytest.raises(SourceSchemaError, match=f"column {column} {problem} in .*/part-1.parquet$"):
+        job(spark, source, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_column_that_folders_name_is_not_missing(spark, tmp_path):
+    stored = pa.table({"zip": ["1", "2"], "state_name": ["AA", "BB"]})
+    pq.write_to_dataset(stored, tmp_path / "zip_state.parquet", partition_cols=["state_name"])
+    assert Warehouse(spark, tmp_path).checked("zip_state").table("zip_state").count() == 2
+
+
 def test_narrower_types_and_further_columns_are_read(spark, tmp_path):
     header = pa.array([{"user_id": 7}], pa.struct({"user_id": pa.int32()}))
     stored = pa.table({"extra": [1], "event_timestamp": [datetime(2024, 1, 2)], "header": header})
@@ -63,6 +83,17 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert warehouse.fingerprint("registrations") != before
 
 
+def test_the_fingerprint_notices_a_file_rewritten_at_the_same_size(spark, tmp_path):
+    file = tmp_path / "domain_list.parquet" / "loaded=1" / "part.parquet"
+    file.parent.mkdir(parents=True)
+    sizes, fingerprints = set(), set()
+    for domain in ("a.test", "b.test"):
+        pq.write_table(pa.table({"domain": [domain]}), file)
+        sizes.add(file.stat().st_size)
+        fingerprints.add(Warehouse(spark, tmp_path).fingerprint("domain_list"))
+    assert (len(sizes), len(fingerprints)) == (1, 2)
+
+
 @pytest.mark.parametrize(
     "wrong",
     [
@@ -71,6 +102,7 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
         {"app_token": ""},
         {"combo_slots": 0},
         {"train_fraction": 10},
+        {"max_training_rows": 0},
     ],
 )
 def test_senseless_settings_are_refused(wrong):
@@ -152,3 +184,16 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert len(store.parts) <= 3
     assert table.read(only=frame(spark, key=[2, 3, 9])).collect() == [(2, 21)]
+
+
+def test_tiny_changes_never_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    table = KeyedTable(store, "t", ["id"]).create("id BIGINT")
+    table.upsert(spark.range(1000))
+    base = store.parts[store.names()[-1]]
+    for number in range(18):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        store.commit(table.stage(rows, delete_where=rows.id % 2 == 0))
+        table.compact()
+    assert base in store.parts.values() and len(store.parts) <= table.max_parts
+    assert table.read().count() == 1000 - 9
