@@ -23,6 +23,20 @@ from signupsieve.sources.warehouse import Warehouse
 _DEVICE_HOUR = ("device_id", "run_instant")
 
 
+def day_ending_at_or_after(instant: datetime) -> date:
+    """The UTC day that an instant closes or falls in: midnight belongs to the day before."""
+    return (instant.astimezone(timezone.utc) - timedelta.resolution).date()
+
+
+def whole_days(settings: Settings) -> list[date]:
+    """The UTC days, at least one, that lie entirely in the window."""
+    first = day_ending_at_or_after(settings.window_start) + timedelta(days=1)
+    end = settings.run_instant.astimezone(timezone.utc).date()
+    if end <= first:
+        raise ValueError("the window holds no whole day")
+    return [first + timedelta(days=offset) for offset in range((end - first).days)]
+
+
 def _with_run_instant(events: DataFrame) -> DataFrame:
     return events.withColumn("run_instant", dates.end_of_hour(F.col("event_timestamp")))
 
@@ -49,19 +63,18 @@ def _activity_marks(active_metrics: DataFrame, since: date, span: int) -> DataFr
     )
 
 
-def _user_timelines(warehouse: Warehouse, activity: DataFrame, hot: HotKeys) -> DataFrame:
-    """Every combination of a user's locations, domains and handles, with when each became known."""
+def _user_timelines(warehouse: Warehouse, activity: DataFrame, blocked: DataFrame) -> DataFrame:
+    """One row per user with its ``homes`` and ``domains``, and since when each fact was known."""
     history = warehouse.events("registrations")
     domain_uses = lookups.listed_domain_uses(history, warehouse.table("domain_list"))
-    domains = evidence.first_time(domain_uses, "domain_since", "email_domain")
-    listed_since = F.min("domain_since").over(Window.partitionBy("user_id"))
-    blocked = evidence.first_time(evidence.blocks_in(warehouse), "blocked_since")
+    domains = evidence.first_time(domain_uses, "since", "email_domain").groupBy("user_id")
+    homes = lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state"))
     return lookups.merged_by_user(
         activity,
+        blocked,
         evidence.first_time(evidence.bounces(warehouse.events("flags")), "bouncing_since"),
-        lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state")).distinct(),
-        domains.withColumn("listed_since", listed_since),
-        lookups.contact_handles(history, blocked, hot),
+        homes.groupBy("user_id").agg(F.collect_set(F.struct("zip", "state_name")).alias("homes")),
+        domains.agg(F.collect_list(F.struct("email_domain", "since")).alias("domains")),
     )
 
 
@@ -69,22 +82,14 @@ def _as_known_of_user(joined: DataFrame, activity_days: int) -> DataFrame:
     """Reduce sign-ups joined with ``_user_timelines`` to what was known at their run instant."""
     run_day = dates.utc_day(F.col("run_instant"))
     was_active = F.exists("active_on", lambda day: day.between(run_day - activity_days, run_day))
-    listed, blocked = _was_known("listed_since"), _was_known("blocked_since")
-    return (
-        joined.where(was_active)
-        .where(~listed | _was_known("domain_since"))
-        .where(~blocked | _was_known("handle_since"))
-        .withColumns(
-            {
-                "blocked": blocked,
-                "bouncing": _was_known("bouncing_since"),
-                "email_domain": F.when(listed, F.col("email_domain")),
-                "sb_email_handle": F.when(blocked, F.col("sb_email_handle")),
-            }
-        )
-        .select("run_instant", *base.IDENTITY_COLUMNS, "blocked", "bouncing")
-        .distinct()
-    )
+    domains = F.filter("domains", lambda domain: domain.since < F.col("run_instant"))
+    known = {
+        "blocked": _was_known("blocked_since"),
+        "bouncing": _was_known("bouncing_since"),
+        "domains": domains["email_domain"],
+    }
+    timeline = ("active_on", "blocked_since", "bouncing_since")
+    return joined.where(was_active).withColumns(known).drop(*timeline)
 
 
 def _hourly_account_counts(history: DataFrame) -> DataFrame:
@@ -132,20 +137,24 @@ def hourly_base(warehouse: Warehouse, days: Sequence[date], settings: Settings)
         since=min(days) - timedelta(days=settings.activity_days),
         span=settings.activity_days + 1,
     )
-    users = _user_timelines(warehouse, activity, hot)
-
-    joined = hot.join(signups, users.hint("merge"), "user_id", "inner")
-    joined = _as_known_of_user(joined, settings.activity_days)
+    blocked = evidence.first_time(evidence.blocks_in(warehouse), "blocked_since")
+    users = _user_timelines(warehouse, activity, blocked).hint("merge")
+    handles = lookups.contact_handles(history, blocked.select("user_id"), hot).hint("merge")
     devices = _hourly_account_counts(history).join(
         _fraud_since(warehouse, "device_id", hot).hint("merge"), "device_id", "left"
     )
-    joined = hot.join(joined, devices, _DEVICE_HOUR)
+
+    joined = hot.join(signups, devices, _DEVICE_HOUR)
     joined = hot.join(joined, _fraud_since(warehouse, "ip_address", hot), "ip_address")
-    judged = joined.withColumns(
-        {
-            "fraud_device": _was_known("device_id_fraud_since"),
-            "fraud_address": _was_known("ip_address_fraud_since"),
-            "device_is_blacklisted": F.lit(None).cast("boolean"),
-        }
-    )
-    return base.as_base_rows(judged)
+    marks = {
+        "fraud_device": _was_known("device_id_fraud_since"),
+        "fraud_address": _was_known("ip_address_fraud_since"),
+        "device_is_blacklisted": F.lit(None).cast("boolean"),
+    }
+    joined = joined.withColumns(marks).drop("device_id_fraud_since", "ip_address_fraud_since")
+    joined = hot.join(base.once_each(joined, hot), users, "user_id", "inner")
+    joined = _as_known_of_user(joined, settings.activity_days)
+    counted = base.once_each(signups, hot)
+    joined = hot.join_many(joined, handles, "user_id", F.col("blocked"), counted)
+    known = joined.where(~F.col("blocked") | _was_known("handle_since")).drop("handle_since")
+    return base.as_base_rows(lookups.per_home_and_domain(known))

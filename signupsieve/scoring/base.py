@@ -13,7 +13,7 @@ from signupsieve.functions import dates, mail, user_agent
 from signupsieve.functions.conditions import flag
 from signupsieve.functions.text import length_or_zero
 from signupsieve.operators.hot_keys import HotKeys
-from signupsieve.operators.repeats import without_repeats
+from signupsieve.operators.key_filter import KeyFilter
 from signupsieve.scoring import evidence, lookups
 from signupsieve.settings import Settings
 from signupsieve.sources.warehouse import Warehouse
@@ -48,6 +48,13 @@ RISKY_ORIGINS = ("ipod", "ipad", "web_desktop")
 
 MOMENT = ("user_id", "event_timestamp")
 JOIN_KEYS = (MOMENT, "user_id", "device_id", "ip_address")
+_LOOKUP_KEYS = {
+    "pictures": "user_id",
+    "devices": "device_id",
+    "addresses": "ip_address",
+    "users": "user_id",
+    "handles": "user_id",
+}
 
 # The 0/1 columns that follow from the marks of the lookups, which are null without a match.
 _FLAGS_OF_MARKS = {
@@ -60,12 +67,13 @@ _FLAGS_OF_MARKS = {
 
 @dataclass(frozen=True)
 class Knowledge:
-    """All lookups, merged by join key, so that a sign-up is shuffled once per key."""
+    """All lookups. Each has one row per key, but for the contact ``handles`` of blocked users."""
 
     pictures: DataFrame
-    users: DataFrame
     devices: DataFrame
     addresses: DataFrame
+    users: DataFrame
+    handles: DataFrame
 
     @classmethod
     def gather(cls, warehouse: Warehouse, settings: Settings, hot: HotKeys) -> Knowledge:
@@ -75,22 +83,31 @@ class Knowledge:
 
         homes = lookups.homes(warehouse.table("user_zip"), warehouse.table("zip_state"))
         domain_uses = lookups.listed_domain_uses(history, warehouse.table("domain_list"))
-        blocked = evidence.blocks(softblocks, flags).select("user_id").distinct()
         users = lookups.merged_by_user(
             lookups.active_users(warehouse.table("active_metrics"), settings.active_since),
             lookups.latest_login(warehouse.events("logins"), ["device_is_blacklisted"]),
             lookups.profiles(homes, domain_uses, flags),
-            lookups.contact_handles(history, blocked, hot).withColumn("blocked", F.lit(True)),
         )
-        fraud_addresses = lookups.fraud_links(history, softblocks, "ip_address", hot)
+        judged = lookups.with_block_status(history, evidence.blocks(softblocks, flags), hot)
+        handle = mail.handle(F.col("email")).alias("sb_email_handle")
+        handles = judged.where(F.col("softblocked").isNotNull()).select("user_id", handle)
+        fraud_addresses = judged.where("softblocked").select("ip_address")
         return cls(
             pictures=picture_moments(warehouse.events("profile_pics")),
+            devices=lookups.device_account_counts(judged, fraud_device="softblocked"),
+            addresses=fraud_addresses.distinct().withColumn("fraud_address", F.lit(True)),
             # Broadcasting the sign-ups to the users would leave too few tasks to score them.
-            users=users.drop("last_login_at", "handle_since").hint("merge"),
-            devices=lookups.device_reputation(history, softblocks, hot),
-            addresses=fraud_addresses.withColumn("fraud_address", F.lit(True)),
+            users=users.drop("last_login_at").hint("merge"),
+            handles=handles.distinct().withColumn("blocked", F.lit(True)).hint("merge"),
         )
 
+    def about(self, registrations: DataFrame) -> Knowledge:
+        """Only what concerns the users, devices and addresses of some registrations."""
+        hashes = {name: F.xxhash64(key) for name, key in _LOOKUP_KEYS.items()}
+        keys = registrations.select(F.explode(F.array(*hashes.values())).alias("key_hash"))
+        wanted = KeyFilter(keys, F.col("key_hash"))
+        return Knowledge(**{n: wanted.narrow(getattr(self, n), hashes[n]) for n in hashes})
+
 
 def picture_moments(profile_pics: DataFrame) -> DataFrame:
     """The distinct users and instants of picture uploads."""
@@ -132,22 +149,30 @@ def as_base_rows(joined: DataFrame) -> DataFrame:
     return joined.withColumns(_rule_inputs()).drop(*_FLAGS_OF_MARKS.values())
 
 
+def once_each(signups: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row of those that agree in the ``SIGNUP_COLUMNS``.
+
+    Unless a user is hot, this shares its shuffle with a join on the user that follows.
+    """
+    dealt = signups if hot.any_on("user_id") else signups.repartition("user_id")
+    return dealt.drop("event_timestamp").dropDuplicates(list(SIGNUP_COLUMNS))
+
+
 def enrich(
     registrations: DataFrame, knowledge: Knowledge, since: datetime, hot: HotKeys
 ) -> DataFrame:
-    """The distinct compact base rows of the registrations from an instant on; also of a stream.
+    """The distinct compact base rows of the registrations from an instant on.
 
     A sign-up has one row for each combination of its user's locations, listed domains and, if
-    blocked, contact handles.
+    blocked, contact handles. It is multiplied last, after all shuffles.
     """
     signups = recent_signups(registrations, knowledge.pictures, since, hot)
-    joined = hot.join(signups, knowledge.users, "user_id", "inner").drop("event_timestamp")
-    # Comparing only these columns lets Spark drop the logins, the largest source, from every query
-    # that does not select device_is_blacklisted.
-    joined = without_repeats(joined, IDENTITY_COLUMNS)
-    joined = hot.join(joined, knowledge.devices, "device_id")
+    joined = hot.join(signups, knowledge.devices, "device_id")
     joined = hot.join(joined, knowledge.addresses, "ip_address")
-    return as_base_rows(joined)
+    joined = hot.join(once_each(joined, hot), knowledge.users, "user_id", "inner")
+    counted = once_each(signups, hot)
+    joined = hot.join_many(joined, knowledge.handles, "user_id", F.lit(True), counted)
+    return as_base_rows(lookups.per_home_and_domain(joined))
 
 
 @cache

@@ -42,26 +42,29 @@ def listed_domain_uses(registrations: DataFrame, domain_list: DataFrame) -> Data
 
 
 def profiles(user_homes: DataFrame, domain_uses: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every combination of a user's homes and listed domains, with whether mail is ``bouncing``.
+    """Each user's sets of ``homes`` and listed ``domains``, and whether mail is ``bouncing``.
 
-    The three sources share one shuffle. A user's two sets cannot outgrow the postal codes and the
-    domain list, however many rows the user has.
+    The three sources share one shuffle. The two sets cannot outgrow the postal codes and the domain
+    list, however many rows the user has.
     """
     facts = stacked(
         user_homes.select("user_id", F.struct("zip", "state_name").alias("home")),
         domain_uses.select("user_id", "email_domain"),
         evidence.bounces(flags).select("user_id", F.lit(True).alias("bouncing")),
     )
+    return facts.groupBy("user_id").agg(
+        F.collect_set("home").alias("homes"),
+        F.collect_set("email_domain").alias("domains"),
+        F.max("bouncing").alias("bouncing"),
+    )
+
+
+def per_home_and_domain(rows: DataFrame) -> DataFrame:
+    """Each row once for every combination of its ``homes`` and ``domains``, or with nulls."""
     return (
-        facts.groupBy("user_id")
-        .agg(
-            F.collect_set("home").alias("homes"),
-            F.collect_set("email_domain").alias("domains"),
-            F.max("bouncing").alias("bouncing"),
-        )
-        .withColumn("home", F.explode_outer("homes"))
+        rows.select("*", F.inline_outer("homes"))
         .withColumn("email_domain", F.explode_outer("domains"))
-        .select("user_id", "home.zip", "home.state_name", "email_domain", "bouncing")
+        .drop("homes", "domains")
     )
 
 
@@ -80,23 +83,30 @@ def latest_login(logins: DataFrame, details: Sequence[str] = LOGIN_DETAILS) -> D
     )
 
 
-def device_account_counts(registrations: DataFrame, *marks: str) -> DataFrame:
+def device_account_counts(registrations: DataFrame, **marks: str) -> DataFrame:
     """Per device: ``count_accounts``, its distinct users, and whether any row has each mark."""
     return (
-        registrations.where(F.col("device_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        registrations.where(F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(
             F.count_distinct("user_id").alias("count_accounts"),
-            *(F.max(mark).alias(mark) for mark in marks),
+            *(F.max(column).alias(mark) for mark, column in marks.items()),
         )
     )
 
 
-def device_reputation(registrations: DataFrame, softblocks: DataFrame, hot: HotKeys) -> DataFrame:
-    """``device_account_counts``, and ``fraud_device`` if a softblocked user is among them."""
-    softblocked = evidence.softblocked_users(softblocks).withColumn("fraud_device", F.lit(True))
-    uses = registrations.select("user_id", "device_id", "event_timestamp")
-    return device_account_counts(hot.join(uses, softblocked, "user_id"), "fraud_device")
+def with_block_status(registrations: DataFrame, block_events: DataFrame, hot: HotKeys) -> DataFrame:
+    """User, device, address and contact of each registration, and its user's ``softblocked``.
+
+    That is null if the user was never blocked, and false if only for another reason. Spark moves no
+    filter or projection through a generator, so all lookups that are built on the result share one
+    scan and one shuffle of history.
+    """
+    is_softblock = F.col("reason") == "softblock"
+    status = block_events.groupBy("user_id").agg(F.max(is_softblock).alias("softblocked"))
+    traces = ("device_id", "ip_address", "email")
+    joined = hot.join(registrations.select("user_id", *traces), status, "user_id")
+    return joined.select("user_id", F.inline(F.array(F.struct(*traces, "softblocked"))))
 
 
 def fraud_links(
@@ -136,7 +146,7 @@ def blocked_users(registrations: DataFrame, block_events: DataFrame, hot: HotKey
 
 
 def merged_by_user(users: DataFrame, *lookups: DataFrame) -> DataFrame:
-    """The users with every combination of their rows in the lookups; nulls where they have none.
+    """The users with their row in each of the lookups; nulls where they have none.
 
     Tables that were aggregated by user are already partitioned alike, so merging them in place
     costs less than broadcasting even a small one.

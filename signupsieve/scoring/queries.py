@@ -35,7 +35,8 @@ def user_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts were ever registered from each device."""
-    return lookups.device_account_counts(Warehouse(spark, data_dir).table("registrations"))
+    registrations = Warehouse(spark, data_dir).table("registrations")
+    return lookups.device_account_counts(registrations.where("event_timestamp IS NOT NULL"))
 
 
 def listed_domain_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from signupsieve.operators.hot_keys import HOT_ROWS_SETTING
 
 # Small inputs are planned like huge ones: no automatic broadcast, and a few rows make a key hot.
 AS_ON_A_CLUSTER = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_PLANNED = {"spark.sql.adaptive.enabled": "false"}
 
 
 def run_sql(data_dir, sql):
@@ -35,6 +36,8 @@ def defined(data_dir, name):
 
 
 def _kind(arrow_type):
+    if pa.types.is_list(arrow_type):
+        return f"list of {_kind(arrow_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 
 
@@ -84,6 +87,15 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_rows(rows):
+    """How many rows each shuffle has written, for a DataFrame that was collected ``AS_PLANNED``."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    shuffles = (node for node in nodes if node.nodeName() == "Exchange")
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+
+
 def largest_partition_share(rows):
     """The share of the rows that lies in the fullest partition."""
     sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()

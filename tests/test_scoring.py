@@ -7,13 +7,22 @@ from unittest.mock import patch
 
 import pytest
 
-from signupsieve import ScoringRun, Settings
+from signupsieve import ScoringRun, Settings, Warehouse
 from signupsieve.scoring import queries
+from signupsieve.scoring.as_of_hour import hourly_base
 from signupsieve.scoring.catalogue import RULES
 from signupsieve.scoring.drift import SCORED_COLUMNS
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import RULE_SCORE_COLUMNS, apply_rules, with_score_details
-from tests.support import assert_as_defined, frame, plan_of, session_settings
+from tests.support import (
+    AS_PLANNED,
+    assert_as_defined,
+    frame,
+    largest_partition_share,
+    plan_of,
+    session_settings,
+    shuffled_rows,
+)
 from tests.tables import (
     activity,
     add_file,
@@ -28,6 +37,32 @@ from tests.tables import (
 NOON, EVENING = "2024-01-10 12:00", "2024-01-10 18:00"
 TAINTED = {"device_id": "tainted", "ip_address": "192.0.2.1"}
 
+# The rules in the order of their slots, with the points that existing cut-offs rely on.
+WEIGHTS = {
+    "prev_blocked_email_handle": 200,
+    "uncommon_domain": 10,
+    "disposable_domain": 100,
+    "bot_score_bucket": -25,
+    "is_emulator": 25,
+    "origin": 50,
+    "likely_invalid_email": 100,
+    "zip": 100,
+    "signup_method": 10,
+    "registration_hour": 10,
+    "email_nums": 100,
+    "count_email_nums": 200,
+    "state_name": -50,
+    "emails_are_bouncing": 200,
+    "is_fraud_device_id": 200,
+    "is_fraud_ip_address": 200,
+    "fraud_ip_reg_hour": -200,
+    "state_name_reg_hour": -200,
+    "origin_fraud_ip": -50,
+    "risky_first_name": 50,
+    "fraud_dev_bot_reg_hr": 100,
+    "device_linked_ge_15_accts": 200,
+}
+
 # Each case is one user: what sets the sign-up apart, and the rules that it must fire.
 CASES = {
     "harmless": ({}, ""),
@@ -149,9 +184,9 @@ def repaired(spark, cases):
 @pytest.mark.parametrize("case", CASES)
 def test_signature_and_score_follow_the_fired_rules(scored, case):
     fired = CASES[case][1].split()
-    slots = [rule.name if rule.name in fired else "" for rule in RULES]
+    slots = [name if name in fired else "" for name in WEIGHTS]
     assert scored[case].rules_triggered == ",".join(slots) + ","
-    assert scored[case].score == sum(rule.weight for rule in RULES if rule.name in fired)
+    assert scored[case].score == sum(WEIGHTS[name] for name in fired)
 
 
 def test_the_cases_cover_every_rule():
@@ -266,11 +301,34 @@ def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(
     plan = plan_of(ScoringRun.over(spark, awkward_data).first_layer.select("risk_score"), capsys)
     assert "logins.parquet" not in plan
     assert "GreaterThanOrEqual(event_timestamp" in plan
-    device_scan = "struct<header:struct<user_id:bigint,device_id:string>,event_timestamp:timestamp>"
-    assert device_scan in plan
+    header = "header:struct<user_id:bigint,ip_address:string,device_id:string>"
+    assert f"struct<{header},event_timestamp:timestamp,email:string>" in plan
     assert "Python" not in plan
 
 
+def test_history_meets_the_blocks_in_one_shuffle(spark, small_data, capsys):
+    with session_settings(spark, AS_PLANNED | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(queries.rule_scores(spark, small_data), capsys)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) <= 15
+    assert len(re.findall(r"Location: .*registrations", plan)) == 3
+
+
+def backfilled_base(spark, source):
+    return hourly_base(Warehouse(spark, source), [date(2024, 1, 10)], Settings())
+
+
+@pytest.mark.parametrize("query", [queries.registration_base, backfilled_base])
+def test_a_user_with_many_handles_is_spread_and_not_copied(spark, as_on_a_cluster, tmp_path, query):
+    old = [registration(1, "2022-11-01", email=f"old{n}@mail.example") for n in range(20_000)]
+    signups = [*old, *[registration(1)] * 50, registration(2)]
+    source = write_sources(tmp_path, registrations=signups, softblocks=[softblock(1, "2023-01-01")])
+    with session_settings(spark, AS_PLANNED):
+        rows = query(spark, source)
+        assert len(rows.collect()) == 20_002
+        assert max(shuffled_rows(rows)) < 25_000
+        assert largest_partition_share(rows) < 0.25
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -286,7 +344,7 @@ def test_scoring_reads_only_what_it_needs_and_stays_in_the_jvm(
 def test_the_jvm_can_compile_every_generated_method(
     spark, awkward_data, as_on_a_cluster, capsys, query
 ):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, AS_PLANNED):
         query(spark, awkward_data).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
