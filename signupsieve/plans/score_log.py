@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signupsieve.concurrency import in_order
 from signupsieve.functions import dates
-from signupsieve.scoring.as_of_hour import hourly_base
+from signupsieve.scoring.as_of_hour import day_ending_at_or_after, hourly_base, whole_days
 from signupsieve.scoring.focus import FocusedWarehouse
 from signupsieve.scoring.rules import apply_rules, with_score_details
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
-from signupsieve.sources.store import Store
+from signupsieve.sources.schemas import RAW_SOURCES
+from signupsieve.sources.store import Part, Store
 
 LOG_COLUMNS = tuple(
     """run_instant user_id registration_day registration_hour email count_accounts
@@ -23,9 +27,8 @@ LOG_COLUMNS = tuple(
 )
 
 
-def _day_ending_at_or_after(instant: datetime) -> date:
-    """The UTC day that an instant closes or falls in: midnight belongs to the day before."""
-    return (instant.astimezone(timezone.utc) - timedelta.resolution).date()
+def _stage_by_day(store: Store, rows: DataFrame, days: Sequence[date]) -> dict[str, Part]:
+    return store.stage_by(rows.withColumn("day", F.col("registration_day")), "day", map(str, days))
 
 
 class ScoreLog:
@@ -42,25 +45,31 @@ class ScoreLog:
         prefixes = [""] if days is None else map(str, days)
         return self.store.read(*(name for day in prefixes for name in self.store.names(day)))
 
-    def is_rebuilt(self, day: date) -> bool:
-        """Whether the day has been written as a whole."""
-        return str(day) in self.store.parts
+    def is_rebuilt(self, day: date, method: str) -> bool:
+        """Whether the day was rebuilt by that method, and none of its hours has changed since."""
+        return self.store.notes.get("rebuilt", {}).get(str(day)) == method
 
     def replace_hour(self, run_instant: datetime, scores: DataFrame) -> DataFrame:
         """Make these scores the only ones of the run instant, and return them as logged."""
-        day, instant = str(_day_ending_at_or_after(run_instant)), dates.instant(run_instant)
+        day, instant = str(day_ending_at_or_after(run_instant)), dates.instant(run_instant)
         hour = f"{day}/{run_instant.astimezone(timezone.utc).isoformat()}"
         parts = {hour: scores.withColumn("run_instant", instant).select(*LOG_COLUMNS)}
         if day in self.store.parts:
             parts[day] = self.store.read(day).where(F.col("run_instant") != instant)
-        self.store.commit(self.store.stage_all(parts))
+        self._commit(self.store.stage_all(parts), (), {day: None})
         return self.store.read(hour)
 
-    def replace_days(self, days: Sequence[date], scores: DataFrame) -> None:
-        """Make these scores the only ones of the days, including days that have none."""
-        dated = scores.select(*LOG_COLUMNS, F.col("registration_day").alias("day"))
-        parts = self.store.stage_by(dated, "day", map(str, days))
-        self.store.commit(parts, drop=[name for day in parts for name in self.store.names(day)])
+    def stage_days(self, days: Sequence[date], scores: DataFrame) -> dict[str, Part]:
+        """Write the scores of some days for ``replace_days``, including days that have none."""
+        return _stage_by_day(self.store, scores.select(*LOG_COLUMNS), days)
+
+    def replace_days(self, staged: Mapping[str, Part], method: str) -> None:
+        """Make the staged scores the only ones of their days."""
+        replaced = [name for day in staged for name in self.store.names(day)]
+        self._commit(staged, replaced, dict.fromkeys(staged, method))
+
+    def _commit(self, put: Mapping[str, Part], drop: Iterable[str], methods: dict) -> None:
+        self.store.commit(put, drop, rebuilt=self.store.notes.get("rebuilt", {}) | methods)
 
 
 def last_hour_scoring(
@@ -78,11 +87,18 @@ def last_hour_scoring(
     return logged.drop("count_accounts", "is_softblocked_tf", "rules_triggered")
 
 
-def whole_days(settings: Settings) -> list[date]:
-    """The UTC days that lie entirely between the start of the window and the run instant."""
-    first = _day_ending_at_or_after(settings.window_start) + timedelta(days=1)
-    end = settings.run_instant.astimezone(timezone.utc).date()
-    return [first + timedelta(days=offset) for offset in range((end - first).days)]
+def _method(settings: Settings) -> str:
+    """The settings on which a rebuilt day depends."""
+    return f"active within {settings.activity_days} days, {settings.combo_slots} combination slots"
+
+
+def _joined_days(run: ScoringRun, store: Store, days: Sequence[date]) -> Store:
+    """The store, holding the base rows of the days. A stopped run may have left them."""
+    purpose = f"{_method(run.settings)} on {run.warehouse.fingerprint(*RAW_SOURCES)}"
+    if store.notes.get("purpose") != purpose or not store.parts.keys() >= set(map(str, days)):
+        base = hourly_base(run.warehouse, days, run.settings)
+        store.commit(_stage_by_day(store, base, days), drop=store.names(), purpose=purpose)
+    return store
 
 
 def hourly_score_backfill(
@@ -91,23 +107,29 @@ def hourly_score_backfill(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    days_per_pass: int = 90,
+    days_per_commit: int = 7,
     rebuild: bool = False,
 ) -> DataFrame:
     """Fill the score log for the window's days, each hour with only what was known at its end.
 
-    Days that an earlier backfill completed are kept unless ``rebuild`` is set. Each pass reads
-    all history once and commits its days, so fewer ``days_per_pass`` cost more in all but lose
-    less to a stop.
+    Unless ``rebuild`` is set, a day is kept if a backfill with the same settings completed it and
+    no hourly run has touched it since. History is joined once for all other days and the result is
+    stored. They are then scored and committed a week at a time, so a restart repeats neither the
+    joins nor a finished week.
     """
-    days = whole_days(settings)
-    if not days:
-        raise ValueError("the window holds no whole day")
-    log = ScoreLog(Store.at(spark, output_dir))
-    run = ScoringRun.over(spark, data_dir, settings)
-    missing = [day for day in days if rebuild or not log.is_rebuilt(day)]
-    for start in range(0, len(missing), days_per_pass):
-        batch = missing[start : start + days_per_pass]
-        scores = apply_rules(hourly_base(run.warehouse, batch, settings), run.lists, settings)
-        log.replace_days(batch, with_score_details(scores, settings))
+    days, method = whole_days(settings), _method(settings)
+    log, run = ScoreLog(Store.at(spark, output_dir)), ScoringRun.over(spark, data_dir, settings)
+    missing = [day for day in days if rebuild or not log.is_rebuilt(day, method)]
+    if missing:
+        joined = _joined_days(run, Store(spark, f"{log.store.path}/unfinished"), missing)
+        lists = run.lists
+
+        def score(week: Sequence[date]) -> dict[str, Part]:
+            scores = apply_rules(joined.read(*map(str, week)), lists, settings)
+            return log.stage_days(week, with_score_details(scores, settings))
+
+        weeks = (partial(score, week) for week in batched(missing, days_per_commit))
+        for staged in in_order(spark, weeks):
+            log.replace_days(staged, method)
+        joined.commit({}, drop=joined.names())
     return log.read(days).drop("risk_rules_triggered")

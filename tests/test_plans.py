@@ -10,7 +10,7 @@ from signupsieve.plans import export, monitoring, refresh, reputation, score_log
 from signupsieve.scoring.drift import SCORED_COLUMNS
 from signupsieve.scoring.focus import FocusedWarehouse
 from tests.support import assert_as_defined, assert_same_rows, defined, frame, stopping_at_commit
-from tests.tables import at, registration, softblock, write_sources
+from tests.tables import add_file, at, registration, softblock, write_sources
 
 
 @pytest.fixture
@@ -94,6 +94,17 @@ def test_reputation_resumes_at_the_first_unfinished_load(spark, small_data, outp
     assert len(reputation.LinkReputation(Store(spark, output)).finished_loads) == 3
 
 
+def test_a_new_file_merges_only_the_load_of_its_events(spark, tmp_path, output):
+    days = ["2023-11-01", "2023-12-01", "2024-01-01", "2024-01-20"]
+    signups = [registration(user, day, device_id="d") for user, day in enumerate(days)]
+    source = write_sources(tmp_path / "source", registrations=signups[:3])
+    reputation.link_reputation_upsert(spark, source, output)
+    add_file(source, "registrations", signups[3:])
+    table = reputation.link_reputation_upsert(spark, source, output)
+    assert table.where("link_value = 'd'").first().accounts == 4
+    assert len(reputation.LinkReputation(Store(spark, output)).finished_loads) == 3 + 1
+
+
 def test_reputation_loads_may_repeat_overlap_and_come_in_any_order(spark, awkward_data, output):
     warehouse = Warehouse(spark, awkward_data)
     links = reputation.LinkReputation(Store(spark, output))
@@ -111,7 +122,7 @@ def test_focusing_on_a_short_window_changes_no_score(spark, small_data, max_keys
     focused = FocusedWarehouse(spark, small_data, settings.window_start, max_keys)
     assert_same_rows(ScoringRun(focused, settings).base, whole.base)
     kept, total = (w.events("registrations").distinct().count() for w in (focused, whole.warehouse))
-    assert (kept < total / 2) == (max_keys > 0)
+    assert kept < total / 2
 
 
 @pytest.fixture
@@ -137,16 +148,25 @@ THREE_DAYS = Settings(window=timedelta(days=3))
 AS_KNOWN = [(1, at("2024-01-30"), 10), (2, at("2024-01-30 23:00"), 10), (3, at("2024-01-31"), 10)]
 
 
-def test_a_backfill_resumes_with_the_missing_days(spark, two_days, output):
-    with stopping_at_commit(2):
-        score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS, days_per_pass=2)
+def test_a_stopped_backfill_keeps_its_finished_weeks_and_its_joins(spark, two_days, output):
+    eight_days = Settings(window=timedelta(days=8))
+    with stopping_at_commit(3):
+        score_log.hourly_score_backfill(spark, two_days, output, eight_days)
     assert logged(spark, output) == AS_KNOWN[:1]
+    first_week = Store(spark, output).parts
 
-    with patch.object(score_log, "hourly_base", wraps=score_log.hourly_base) as scoring:
-        score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS)
-        score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS)
-    assert [call.args[1] for call in scoring.call_args_list] == [[date(2024, 1, 30)]]
+    with patch.object(score_log, "hourly_base", None):
+        for _ in range(2):
+            score_log.hourly_score_backfill(spark, two_days, output, eight_days)
     assert logged(spark, output) == AS_KNOWN
+    assert Store(spark, output).parts.items() > first_week.items()
+    assert Store(spark, output).version == 2
+
+
+def test_a_backfill_with_other_settings_rebuilds_its_days(spark, two_days, output):
+    score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS)
+    lately_active = Settings(window=timedelta(days=3), activity_days=5)
+    assert score_log.hourly_score_backfill(spark, two_days, output, lately_active).isEmpty()
 
 
 def test_hours_and_days_of_the_log_replace_only_themselves(spark, two_days, output):
@@ -158,7 +178,7 @@ def test_hours_and_days_of_the_log_replace_only_themselves(spark, two_days, outp
     assert logged(spark, output) == [AS_KNOWN[0], *with_hindsight, AS_KNOWN[2]]
 
     last_day = Settings(window=timedelta(days=1))
-    score_log.hourly_score_backfill(spark, two_days, output, last_day, rebuild=True)
+    score_log.hourly_score_backfill(spark, two_days, output, last_day)
     assert logged(spark, output) == AS_KNOWN
 
 
