@@ -1,116 +1,114 @@
 """How many links lie between each account and the nearest softblocked one.
 
-A breadth-first search by joins costs one Spark job per hop, and fraud rings form long chains. But
-rings are independent, and nearly all are small. So small rings are searched to the end inside
-tasks, many at a time. Only the large ones advance by joins; after a few hops their searched core is
-taken out, and what remains falls apart into rings again.
+A breadth-first search by joins costs one Spark job per hop, and fraud rings form long chains. So
+the links are cut once into blocks of neighbours, and a task searches a whole block to its end.
+Users with links in several blocks are borders. Only their distances are exchanged, and only the
+blocks that have learnt something are searched again. So the number of jobs follows how often a
+shortest path changes blocks, and not its length.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.links.rings import ring_labels
 from signupsieve.links.uses import LINK
-from signupsieve.operators.hot_keys import HotKeys, balanced_join
-from signupsieve.operators.partitioning import shuffle_partitions
+from signupsieve.operators.components import neighbourly_order
+from signupsieve.operators.hot_keys import balanced_join
 from signupsieve.operators.unions import stacked
 from signupsieve.sources.scratch import materialize
 
-# A ring with more memberships than this is too large to be searched inside one task.
-MAX_RING_MEMBERSHIPS = 200_000
-_HOPS_BETWEEN_SPLITS = 4
-
-
-def _search_in_tasks(rings: DataFrame, hops: int, batches: int) -> DataFrame:
-    """Search whole rings, starting from the members with a ``nearest_user``, ``hops`` away."""
-
-    def search(batch: pa.Table) -> pa.Table:
-        links_of, users_of, frontier = defaultdict(list), defaultdict(list), {}
-        for row in batch.to_pylist():
-            link = row["link_type"], row["link_value"]
-            links_of[row["user_id"]].append(link)
-            if row["nearest_user"] is None:
-                users_of[link].append(row["user_id"])
-            else:
-                frontier[row["user_id"]] = row["nearest_user"]
-
-        # The queue starts in order of origin and stays so within each hop, so the first visit to a
-        # user comes from the smallest origin.
-        queue = [(user, hops, frontier[user]) for user in sorted(frontier, key=frontier.get)]
-        reached = set()
-        for user, distance, origin in queue:
-            for link in links_of[user]:
-                newcomers = set(users_of.pop(link, ())) - reached
-                reached |= newcomers
-                queue.extend((other, distance + 1, origin) for other in newcomers)
-
-        schema = pa.schema({"user_id": pa.int64(), "hops": pa.int32(), "nearest_user": pa.int64()})
-        found = [dict(zip(schema.names, entry)) for entry in queue[len(frontier) :]]
-        return pa.Table.from_pylist(found, schema)
-
-    batch = F.pmod(F.xxhash64("component"), F.lit(batches))
-    batched = rings.select(*LINK, "user_id", "nearest_user", batch.alias("batch"))
-    return batched.groupBy("batch").applyInArrow(
-        search, "user_id BIGINT, hops INT, nearest_user BIGINT"
-    )
-
-
-def _advance(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """One hop by joins: the frontier leaves the table, and its neighbours become the frontier."""
-    nearest = F.min("nearest_user").alias("nearest_user")
-    waiting = members.where(F.col("nearest_user").isNull()).select(*LINK, "user_id")
-    touched = members.dropna(subset="nearest_user").groupBy(*LINK).agg(nearest)
-    reached = hot.join(waiting, touched, LINK, "inner").groupBy("user_id").agg(nearest)
-    return materialize(hot.join(waiting, reached, "user_id"), "frontier")
-
-
-def _with_ring_sizes(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``component`` and its ``ring_size``; drop the rings that the frontier does not touch."""
-    labels = ring_labels(members)
-    sizes = (
-        hot.join(members, labels, "user_id", "inner")
-        .groupBy("component")
-        .agg(F.count("*").alias("ring_size"), F.count("nearest_user").alias("frontier"))
-        .where(F.col("frontier") > 0)
-    )
-    sized = balanced_join(labels, sizes.drop("frontier"), "component", "inner")
-    return materialize(hot.join(members, sized, "user_id", "inner"), "sized-rings")
+# About as many memberships as one task searches.
+BLOCK_MEMBERSHIPS = 200_000
+
+
+def _in_blocks(members: DataFrame, block_memberships: int) -> DataFrame:
+    """``block``, ``link`` and ``user_id`` of each membership. A link is placed by its hub."""
+    blocks = math.ceil(members.count() / block_memberships)
+    linked = members.select(F.concat_ws(" ", *LINK).alias("link"), "user_id", "hub")
+    if blocks <= 1:
+        return linked.select(F.lit(0).alias("block"), "link", "user_id")
+    places = neighbourly_order(members.select("user_id", "hub").where("user_id != hub"))
+    placed = materialize(balanced_join(linked, places.toDF("hub", "place"), "hub"), "placed-links")
+    ranges = placed.repartitionByRange(blocks, "place", "link")
+    block = F.spark_partition_id().alias("block")
+    return materialize(ranges.select(block, "link", "user_id"), "blocks")
+
+
+def _searched(blocks: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ``distance`` of each user that a block reaches from its starts, one row per block."""
+
+    def search(block: pa.Table, known: pa.Table) -> pa.Table:
+        def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[int]]:
+            return [0, *np.bincount(keys).cumsum().tolist()], values[np.argsort(keys)].tolist()
+
+        ids, users = np.unique(block["user_id"].to_numpy(), return_inverse=True)
+        links = pc.dictionary_encode(block["link"].combine_chunks()).indices.to_numpy()
+        (user_at, links_of), (link_at, users_of) = grouped(users, links), grouped(links, users)
+        is_reached, is_crossed = bytearray(len(user_at)), bytearray(len(link_at))
+
+        first = np.searchsorted(ids, known["user_id"].to_numpy()).tolist()
+        queue = sorted(zip(*(part.to_pylist() for part in known["distance"].flatten()), first))
+        found = []
+        while queue:
+            hops, origin, user = entry = heapq.heappop(queue)
+            if is_reached[user]:
+                continue
+            is_reached[user] = True
+            found.append(entry)
+            for link in links_of[user_at[user] : user_at[user + 1]]:
+                if not is_crossed[link]:
+                    is_crossed[link] = True
+                    for other in users_of[link_at[link] : link_at[link + 1]]:
+                        heapq.heappush(queue, (hops + 1, origin, other))
+
+        hops, origins, reached = np.array(found, np.int64).reshape(-1, 3).T
+        distance = pa.record_batch({"hops": hops.astype(np.int32), "nearest_user": origins})
+        return pa.table({"user_id": ids[reached], "distance": distance.to_struct_array()})
+
+    schema = "user_id BIGINT, distance STRUCT<hops: INT, nearest_user: BIGINT>"
+    return blocks.groupBy("block").cogroup(starts.groupBy("block")).applyInArrow(search, schema)
+
+
+def _settled(blocks: DataFrame, presences: DataFrame, sources: DataFrame) -> DataFrame:
+    """The final ``distance`` of the sources and of every border that they reach."""
+    borders = presences.groupBy("user_id").count().where(F.col("count") > 1).select("user_id")
+    borders, is_new = materialize(borders, "borders"), F.col("is_new")
+    known = materialize(sources.withColumn("is_new", F.lit(True)), "distances")
+    while not borders.isEmpty() and not known.where(is_new).isEmpty():
+        active = presences.join(known.where(is_new), "user_id").select("block").distinct()
+        # At most one number per block.
+        active = F.broadcast(materialize(active, "active-blocks"))
+        starts = presences.join(active, "block").join(known, "user_id")
+        offers = _searched(blocks.join(active, "block"), starts).join(borders, "user_id")
+        best, before = F.min("distance"), F.min(F.when(is_new.isNotNull(), F.col("distance")))
+        improved = stacked(known, offers).groupBy("user_id")
+        improved = improved.agg(best.alias("distance"), (~best.eqNullSafe(before)).alias("is_new"))
+        known = materialize(improved, "distances")
+    return known.drop("is_new")
 
 
 def distances(
-    members: DataFrame, sources: DataFrame, max_ring: int = MAX_RING_MEMBERSHIPS
+    members: DataFrame, sources: DataFrame, block_memberships: int = BLOCK_MEMBERSHIPS
 ) -> DataFrame:
     """``hops`` and the smallest ``nearest_user`` for every user connected to a source.
 
     Args:
         members: Ring memberships.
         sources: The distinct ``user_id`` values to measure from. They come out with 0 hops.
-        max_ring: The most memberships of a ring that is searched inside one task.
+        block_memberships: The size of a block. It never changes the result.
     """
-    frontier = sources.select("user_id", F.col("user_id").alias("nearest_user"))
-    found = [frontier.select("user_id", F.lit(0).alias("hops"), "nearest_user")]
-    hot = HotKeys.find(members, "user_id", LINK)
-    members = hot.join(members, frontier, "user_id")
-    is_small = F.col("ring_size") <= max_ring
-    hops = 0
-    while True:
-        sized = _with_ring_sizes(members, hot)
-        small, total = sized.agg(F.count_if(is_small), F.count("*")).first()
-        batches = max(math.ceil(small / max_ring), shuffle_partitions(sized.sparkSession))
-        found.append(_search_in_tasks(sized.where(is_small), hops, batches))
-        if small == total:
-            return stacked(*found)
-
-        members = sized.where(~is_small)
-        for _ in range(_HOPS_BETWEEN_SPLITS):
-            members, hops = _advance(members, hot), hops + 1
-            frontier = members.select("user_id", "nearest_user").dropna().distinct()
-            found.append(frontier.withColumn("hops", F.lit(hops)))
-        hubs = members.groupBy(*LINK).agg(F.min("user_id").alias("hub"))
-        members = materialize(hot.join(members, hubs, LINK), "memberships")
+    blocks = _in_blocks(members, block_memberships)
+    # A user has at most one row per block here, so no key of the joins below is hot.
+    presences = materialize(blocks.select("user_id", "block").distinct(), "presences")
+    at_home = F.struct(F.lit(0).alias("hops"), F.col("user_id").alias("nearest_user"))
+    known = _settled(blocks, presences, sources.select("user_id", at_home.alias("distance")))
+    found = stacked(known, _searched(blocks, presences.join(known, "user_id")))
+    nearest = found.groupBy("user_id").agg(F.min("distance").alias("distance"))
+    return nearest.select("user_id", "distance.*")

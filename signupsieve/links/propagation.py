@@ -42,12 +42,12 @@ def propagate_risk(registrations: DataFrame, users: DataFrame, iterations: int)
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             risks = materialize(risks, "risks")
         link_risks = (
-            hot.join(graph.drop("label"), risks.hint("shuffle_hash"), "user_id", "inner")
+            hot.join(graph.drop("label"), risks, "user_id", "inner")
             .groupBy(*LINK)
             .agg(F.avg("risk").alias("link_risk"))
         )
         risks = (
-            hot.join(graph, link_risks.hint("shuffle_hash"), LINK, "inner")
+            hot.join(graph, link_risks, LINK, "inner")
             .groupBy("user_id")
             .agg(mixed.alias("risk"))
         )

@@ -8,6 +8,7 @@ logarithmically many steps, and finished components leave the work at once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,21 +67,64 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(union_find, "node BIGINT, component BIGINT")
 
 
+def _walk_remainder(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the few edges that are left, with its ``place`` in a depth-first walk."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        neighbours, visited = defaultdict(list), {}
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                neighbours[a].append(b)
+                neighbours[b].append(a)
+        waiting = list(neighbours)
+        while waiting:
+            if (node := waiting.pop()) not in visited:
+                visited[node] = [len(visited)]
+                waiting.extend(neighbours[node])
+        schema = pa.schema({"node": pa.int64(), "place": pa.list_(pa.int64())})
+        yield pa.record_batch([list(visited), list(visited.values())], schema)
+
+    walked = edges.coalesce(1).mapInArrow(walk, "node BIGINT, place ARRAY<BIGINT>")
+    return materialize(walked, "walk")
+
+
+def _contract_fully(
+    edges: DataFrame, max_remainder: int
+) -> tuple[list[tuple[DataFrame, HotKeys]], DataFrame]:
+    """The parents and hubs of all steps, the last first, and the edges that remain."""
+    steps = []
+    while not steps or edges.count() > max_remainder:
+        parents, edges, hubs = _contract(edges, len(steps))
+        steps.insert(0, (parents.toDF("child", "node"), hubs))
+    return steps, edges
+
+
 def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, named after one of its nodes.
 
     The edges are two columns of 64-bit integers. They are read several times, so they should be
     materialized.
     """
-    steps = []
-    while not steps or edges.count() > max_remainder:
-        parents, edges, hubs = _contract(edges, len(steps))
-        steps.append((parents, hubs))
-
-    labels = _label_remainder(edges)
-    for parents, hubs in reversed(steps):
-        children = parents.toDF("child", "node")
+    steps, remainder = _contract_fully(edges, max_remainder)
+    labels = _label_remainder(remainder)
+    for children, hubs in steps:
         labels = hubs.join(children, labels, "node").select(
             F.col("child").alias("node"), F.coalesce("component", "node").alias("component")
         )
     return labels
+
+
+def neighbourly_order(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+    """Each ``node`` of the edges with a ``place`` to sort by, which keeps neighbours together.
+
+    A place lists the nodes that its own was merged into, the last first. So any range of places
+    consists of a few compact pieces of the graph.
+    """
+    steps, remainder = _contract_fully(edges, max_remainder)
+    places = _walk_remainder(remainder)
+    for children, hubs in steps:
+        above = F.coalesce("place", F.array(F.lit(-1).cast("bigint"), "node"))
+        places = hubs.join(children, places, "node").select(
+            F.col("child").alias("node"), F.concat(above, F.array("child")).alias("place")
+        )
+    return places

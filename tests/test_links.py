@@ -1,14 +1,17 @@
 """Rings and distances on graphs that the sample tables lack: long chains and oversized rings."""
 
 import random
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from signupsieve import Warehouse
-from signupsieve.links import queries
+from signupsieve.links import distance, queries
 from signupsieve.links.distance import distances
 from signupsieve.links.rings import memberships, users_with_status
-from tests.support import assert_as_defined
+from signupsieve.sources.scratch import materialize
+from tests.support import assert_as_defined, frame
 from tests.tables import at, registration, softblock, write_sources
 
 
@@ -30,9 +33,25 @@ def test_a_chain_of_thousands_is_followed_to_its_end(spark, tmp_path):
     assert rings.collect() == [(min(users), len(users), 1)]
 
 
-@pytest.mark.parametrize("max_ring", [1, 30])
+def test_a_chain_longer_than_a_block_takes_few_searches(spark):
+    users = np.random.default_rng(0).permutation(110_000)
+    links = np.tile(np.arange(len(users) - 1), 2)
+    members = frame(
+        spark,
+        link_value=links.astype(str),
+        link_type=["ip"] * len(links),
+        user_id=np.concatenate([users[:-1], users[1:]]),
+        hub=np.minimum(users[:-1], users[1:])[links],
+    )
+    with patch.object(distance, "_searched", wraps=distance._searched) as searches:
+        found = distances(materialize(members, "chain"), frame(spark, user_id=users[:1])).toPandas()
+    assert list(found.sort_values("hops").user_id) == list(users) and searches.call_count <= 7
+    assert set(found.nearest_user) == {users[0]} and found.hops.max() == len(users) - 1
+
+
+@pytest.mark.parametrize("block_size", [1, 30])
 def test_rings_too_large_for_a_task_give_the_same_distances(
-    spark, as_on_a_cluster, tmp_path, max_ring
+    spark, as_on_a_cluster, tmp_path, block_size
 ):
     choose = random.Random(6)
     web = [
@@ -48,7 +67,7 @@ def test_rings_too_large_for_a_task_give_the_same_distances(
     )
     registrations, softblocks = map(Warehouse(spark, data).events, ("registrations", "softblocks"))
     sources = users_with_status(registrations, softblocks).where("is_softblocked")
-    found = distances(memberships(registrations), sources, max_ring)
+    found = distances(memberships(registrations), sources, block_size)
     assert_as_defined(found, data, "block_distance")
     assert found.where("user_id = 305").collect() == [(305, 5, 300)]
 
