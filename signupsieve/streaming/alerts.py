@@ -18,10 +18,12 @@ from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
-from signupsieve.streaming.sinks import append_to_files, for_each_batch, upsert_to_table
+from signupsieve.streaming.sinks import append_to_files, for_each_batch
 
 BURST_WINDOW_MINUTES = 60
 BURST_SLIDE_MINUTES = 15
+_SLIDE_SECONDS = 60 * BURST_SLIDE_MINUTES
+_SLIDES_PER_WINDOW = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES
 
 
 class DeviceWatch:
@@ -93,6 +95,26 @@ def stream_device_alerts(
     return watch.alerts.read()
 
 
+def _shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row once for every ``slide`` that lies so many steps from its own."""
+    return rows.withColumn("slide", F.explode(F.sequence(rows.slide + first, rows.slide + last)))
+
+
+def _window_counts(uses: DataFrame) -> DataFrame:
+    """Distinct users and devices per address and window, which is known by its first ``slide``."""
+    start = F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS)
+    return (
+        _shifted(uses, 1 - _SLIDES_PER_WINDOW, 0)
+        .groupBy("ip_address", "slide")
+        .agg(
+            start.alias("window_start"),
+            (start + timedelta(minutes=BURST_WINDOW_MINUTES)).alias("window_end"),
+            F.count_distinct("user_id").alias("accounts"),
+            F.count_distinct("device_id").alias("devices"),
+        )
+    )
+
+
 def stream_ip_bursts(
     spark: SparkSession,
     data_dir: str,
@@ -103,38 +125,34 @@ def stream_ip_bursts(
 ) -> DataFrame:
     """Keep a table of the sliding one-hour windows in which one address brought many accounts.
 
-    Each user and device passes once per address and window and is then merely counted, so a busy
-    gateway's state is many small entries and not one growing set.
+    The table ``ip_uses`` remembers each user and device once per address and quarter of an hour. A
+    batch counts only the windows that it touches again, so one that comes twice does no harm.
     """
     registrations = Warehouse(spark, data_dir).event_stream("registrations", files_per_batch)
+    slide = dates.period_number(F.col("event_timestamp"), _SLIDE_SECONDS).alias("slide")
     uses = registrations.where(addresses.is_real(F.col("ip_address"))).select(
-        "ip_address",
-        "user_id",
-        "device_id",
-        dates.period_start(F.col("event_timestamp"), 60 * BURST_SLIDE_MINUTES).alias("slide"),
-    )
-    window = F.window("slide", f"{BURST_WINDOW_MINUTES} minutes", f"{BURST_SLIDE_MINUTES} minutes")
-    is_user = F.col("is_user")
-    members = (
-        thinned(uses)
-        .withColumn("is_user", F.explode(F.lit([True, False])))
-        .select(
-            "ip_address",
-            window.start.alias("window_start"),
-            F.when(is_user, F.col("user_id")).alias("user_id"),
-            F.when(~is_user, F.col("device_id")).alias("device_id"),
-        )
-        .distinct()
-    )
-    window_end = F.col("window_start") + timedelta(minutes=BURST_WINDOW_MINUTES)
-    bursts = (
-        members.groupBy("ip_address", "window_start")
-        .agg(F.count("user_id").alias("accounts"), F.count("device_id").alias("devices"))
-        .where(F.col("accounts") >= min_accounts)
-        .select("ip_address", "window_start", window_end.alias("window_end"), "accounts", "devices")
+        "ip_address", slide, "user_id", "device_id"
     )
     store = Store.at(spark, output_dir)
-    return upsert_to_table(bursts, store, "ip_bursts", ["ip_address", "window_start"])
+    known = KeyedTable(store, "ip_uses", uses.columns).create(uses.schema.toDDL())
+    bursts = KeyedTable(store, "ip_bursts", ["ip_address", "window_start"]).create(
+        _window_counts(uses).drop("slide").schema.toDDL()
+    )
+
+    def recount(batch: DataFrame, _: int) -> None:
+        staged = known.stage(batch.distinct())
+        arrived = store.read_staged(*staged.values()).select(*uses.columns)
+        touched = _shifted(arrived.select("ip_address", "slide"), 1 - _SLIDES_PER_WINDOW, 0)
+        around = _shifted(touched, 0, _SLIDES_PER_WINDOW - 1)
+        counts = _window_counts(stacked(arrived, known.read(only=around)))
+        crowded = counts.where(F.col("accounts") >= min_accounts)
+        changed = crowded.join(touched.distinct(), touched.columns).drop("slide")
+        store.commit(staged | bursts.stage(changed))
+        known.compact()
+        bursts.compact()
+
+    for_each_batch(uses, store, "ip_bursts", "append", recount)
+    return bursts.read()
 
 
 def stream_fast_blocks(
@@ -143,14 +161,20 @@ def stream_fast_blocks(
     output_dir: str | None = None,
     *,
     within_hours: int = 24,
+    slices: int = 8,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Report every softblock that follows a registration of its user within that many hours.
 
     Time is cut into periods of that length, and a softblock meets only the registrations of its own
-    period and the one before. That spreads a scripted user over the calendar.
+    period and the one before. Within a period, a user's registrations are dealt into ``slices`` by
+    their time and each softblock goes to all of them, which spreads a scripted user's busy day. An
+    output folder keeps the number that it first ran with.
     """
-    warehouse = Warehouse(spark, data_dir)
+    warehouse, store = Warehouse(spark, data_dir), Store.at(spark, output_dir)
+    if "slices" not in store.notes:
+        store.commit({}, slices=slices)
+    slices = store.notes["slices"]
     registrations = warehouse.event_stream("registrations", files_per_batch)
     softblocks = evidence.softblockings(warehouse.event_stream("softblocks", files_per_batch))
 
@@ -158,20 +182,21 @@ def stream_fast_blocks(
     registered = (
         thinned(registrations.select("user_id", "event_timestamp"))
         .distinct()
-        .withColumn("period", period)
+        .withColumns({"period": period, "slice": F.pmod(F.hash("event_timestamp"), F.lit(slices))})
         .withColumnRenamed("event_timestamp", "registered_at")
     )
     blocked = (
         thinned(softblocks)
         .distinct()
         .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         .withColumnRenamed("event_timestamp", "blocked_at")
     )
     delay = dates.micros_between(F.col("registered_at"), F.col("blocked_at"))
     matches = (
-        registered.join(blocked, ["user_id", "period"])
+        registered.join(blocked, ["user_id", "period", "slice"])
         .where(delay.between(0, within_hours * dates.HOUR_MICROS))
         .withColumn("delay_seconds", quotient(delay, dates.SECOND_MICROS))
-        .drop("period")
+        .drop("period", "slice")
     )
-    return append_to_files(matches, Store.at(spark, output_dir), "fast_blocks")
+    return append_to_files(matches, store, "fast_blocks")

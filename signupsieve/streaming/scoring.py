@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupsieve.functions import bands, dates
@@ -14,30 +14,61 @@ from signupsieve.models.dataset import MODEL_FEATURES, examples_of, train_on
 from signupsieve.models.forest import fit_forest, load_forest, save_forest
 from signupsieve.models.training import with_predictions
 from signupsieve.models.verdicts import raised
+from signupsieve.operators.hot_keys import HotKeys
 from signupsieve.operators.repeats import without_repeats
-from signupsieve.scoring.base import LABEL, WHO_AND_WHEN, Knowledge, enrich
+from signupsieve.operators.unions import stacked
+from signupsieve.scoring.base import (
+    JOIN_KEYS,
+    LABEL,
+    SIGNUP_COLUMNS,
+    VARIANT_COLUMNS,
+    WHO_AND_WHEN,
+    Knowledge,
+    enrich,
+)
 from signupsieve.scoring.catalogue import RULES_BY_NAME
 from signupsieve.scoring.lists import RuleLists
 from signupsieve.scoring.rules import apply_rules, with_score_details
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
+from signupsieve.sources.files import TABLE_PREFIX, Folder, parquet_stream
+from signupsieve.sources.keyed_table import KeyedTable
+from signupsieve.sources.schemas import SCORING_SOURCES
+from signupsieve.sources.scratch import materialize
 from signupsieve.sources.store import Store
 from signupsieve.sources.warehouse import Warehouse
-from signupsieve.streaming.sinks import append_to_files, upsert_to_table
+from signupsieve.streaming.sinks import append_to_files, for_each_batch, upsert_to_table
 
 # The rules that need nothing but the sign-up itself.
 SELF_CONTAINED_RULES = ("bot_score_bucket", "origin", "signup_method", "registration_hour")
 _LOOKUPS = [field.name for field in fields(Knowledge)]
+_SIGNUP = ["user_id", "signup_key"]
+_LOGGED = (*WHO_AND_WHEN, "email", "score", "risk_score", "risk_rules_triggered")
+_SCORES_SCHEMA = """user_id BIGINT, registration_day DATE, registration_hour INT, email STRING,
+    score INT, risk_score INT, risk_rules_triggered STRING, signup_key BIGINT, variant STRING"""
+
+
+def _signup_key() -> Column:
+    """With the user, this tells sign-ups apart. The base rows of one sign-up share it."""
+    return F.xxhash64(F.to_json(F.struct(*SIGNUP_COLUMNS))).alias("signup_key")
 
 
 def prepare_lookups(run: ScoringRun, store: Store) -> None:
     """Store the lookups and lists that the stream scores against, or renew them between runs."""
+    origin = {run.warehouse.folder: run.warehouse.fingerprint(*SCORING_SOURCES)}
     tables = {name: getattr(run.knowledge, name) for name in _LOOKUPS}
     # No rule reads the latest login, so the stream does without that largest of the sources.
     unknown = F.lit(None).cast("boolean")
     tables["users"] = tables["users"].withColumn("device_is_blacklisted", unknown)
     tables["lists"] = run.warehouse.table("rule_lists")
-    store.commit(store.stage_all({f"lookups/{name}": rows for name, rows in tables.items()}))
+    staged = store.stage_all({f"lookups/{name}": rows for name, rows in tables.items()})
+    store.commit(staged, lookups_from=origin)
+
+
+def _are_outdated(store: Store, warehouse: Warehouse) -> bool:
+    """Whether the stored lookups stem from this source folder, and its files have changed since."""
+    then = store.notes["lookups_from"].get(warehouse.folder)
+    return then is not None and then != warehouse.fingerprint(*SCORING_SOURCES)
 
 
 def stream_rule_scores(
@@ -47,19 +78,35 @@ def stream_rule_scores(
     settings: Settings = DEFAULTS,
     *,
     files_per_batch: int | None = None,
+    keep_lookups: bool = False,
 ) -> DataFrame:
-    """Score arriving sign-ups with the rule catalogue, against lookups made at the first run."""
+    """Score each arriving sign-up once with the rule catalogue, against lookups made beforehand.
+
+    A run renews the lookups first if the sources have changed. With ``keep_lookups`` it does not,
+    and sign-ups of users whom they do not know give no rows. A batch shuffles only the rows of
+    lookups and earlier scores that concern its own users, devices and addresses.
+    """
     run, store = ScoringRun.over(spark, data_dir, settings), Store.at(spark, output_dir)
-    if not store.names("lookups/"):
+    is_first_run = "lookups_from" not in store.notes
+    if is_first_run or not keep_lookups and _are_outdated(store, run.warehouse):
         prepare_lookups(run, store)
     knowledge = Knowledge(**{name: store.read(f"lookups/{name}") for name in _LOOKUPS})
+    lists = RuleLists(store.read("lookups/lists"))
+    table = KeyedTable(store, "rule_scores", [*_SIGNUP, "variant"]).create(_SCORES_SCHEMA)
+
+    def score(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch, "arrivals")
+        relevant = knowledge.about(arrived)
+        hot = HotKeys.find(stacked(arrived, relevant.handles), *JOIN_KEYS)
+        scores = apply_rules(enrich(arrived, relevant, settings.window_start, hot), lists, settings)
+        keys = (_signup_key(), F.to_json(F.struct(*VARIANT_COLUMNS)).alias("variant"))
+        logged = with_score_details(scores, settings).select(*_LOGGED, *keys)
+        table.upsert(logged.join(table.read(only=arrived), _SIGNUP, "left_anti"))
+
     registrations = run.warehouse.event_stream("registrations", files_per_batch)
-    base = enrich(registrations, knowledge, settings.window_start, run.hot_keys)
-    scores = apply_rules(base, RuleLists(store.read("lookups/lists")), settings)
-    logged = with_score_details(scores, settings).select(
-        *WHO_AND_WHEN, "email", "score", "risk_score", "risk_rules_triggered"
-    )
-    return append_to_files(logged, store, "rule_scores")
+    recent = registrations.where(F.col("event_timestamp") >= dates.instant(settings.window_start))
+    for_each_batch(recent, store, "rule_scores", "append", score)
+    return table.read().select(*_LOGGED)
 
 
 def stream_rule_volumes(
@@ -113,14 +160,23 @@ def stream_model_scoring(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Apply a saved forest to the feature table as a stream. Only the first run trains it."""
+    """Apply a saved forest to feature rows as they arrive. Only the first run trains it.
+
+    The stream reads the folder ``features`` of the output. Each run first appends to it the rows of
+    the sign-ups that it does not hold yet.
+    """
     store = Store.at(spark, output_dir)
+    run, folder = ScoringRun.over(spark, data_dir, settings), f"{store.path}/features"
+    features = examples_of(run, signup_key=_signup_key())
     if "model" not in store.notes:
-        features = store.stage(examples_of(ScoringRun.over(spark, data_dir, settings)), "features")
-        forest = train_on(store.read_staged(features), settings.seed, forest=fit_forest)["forest"]
+        forest = train_on(features.drop("signup_key"), settings, forest=fit_forest)["forest"]
         model = f"models/{uuid.uuid4().hex}"
         save_forest(spark, f"{store.path}/{model}", forest, MODEL_FEATURES)
-        store.commit({"features": features}, model=model)
-    arrivals = store.read_stream("features", files_per_batch)
+        store.commit({}, model=model)
+
+    schema, loads = features.schema.toDDL(), Folder(spark, folder)
+    earlier = spark.read.schema(schema).parquet(*loads.tables())
+    loads.add_table(features.join(earlier, _SIGNUP, "left_anti"))
+    arrivals = parquet_stream(spark, f"{folder}/{TABLE_PREFIX}*", schema, files_per_batch)
     predictions = predict_arrivals(arrivals, f"{store.path}/{store.notes['model']}")
     return append_to_files(predictions, store, "predictions")
