@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signupsieve.analysis import rule_quality, score_quality, segments
+from signupsieve.analysis import backtest, rule_quality, score_quality, segments
 from signupsieve.functions import bands, dates
 from signupsieve.operators import rate_tables
+from signupsieve.operators.rate_tables import RateRequest
 from signupsieve.scoring import evidence
+from signupsieve.scoring.as_of_hour import hourly_base, whole_days
 from signupsieve.scoring.base import LABEL
+from signupsieve.scoring.drift import CHANGE_COLUMNS, MONITORED_FLAGS, SCORED_COLUMNS
+from signupsieve.scoring.rules import apply_rules
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.warehouse import Warehouse
 
+USUAL_BREAKDOWNS = (
+    RateRequest("device_type", min_count=5),
+    RateRequest("classify_handle_score", step=5),
+    RateRequest("risk_score", step=100, min_rate=10, max_rate=90),
+    *map(RateRequest, MONITORED_FLAGS),
+)
+
 
 def block_rate_by_value(
     spark: SparkSession,
@@ -52,6 +64,25 @@ def block_rate_by_bot_score(
     )
 
 
+def block_rate_by_scored_column(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    requests: Sequence[RateRequest] = USUAL_BREAKDOWNS,
+) -> DataFrame:
+    """Fraud rate per value or step of any columns of the final scores, within limits.
+
+    On the command line a request is written as field[:step[:min_rate[:max_rate[:min_count]]]].
+    """
+    fields = [request.field for request in requests]
+    if unknown := set(fields) - set(SCORED_COLUMNS):
+        raise ValueError(f"the scores have no column {', '.join(sorted(unknown))}")
+    stored = (field for field in fields if field not in CHANGE_COLUMNS)
+    scores = ScoringRun.over(spark, data_dir, settings).final_scores(LABEL, *stored)
+    return rate_tables.requested_rates(scores, requests, F.col(LABEL) == 1)
+
+
 def state_hour_block_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -202,3 +233,19 @@ def review_queue(
     """Each day's riskiest new accounts that nobody has blocked yet, for manual inspection."""
     run = ScoringRun.over(spark, data_dir, settings)
     return score_quality.daily_queue(run.final_scores("user_id", "registration_day", LABEL), length)
+
+
+def early_warning_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    horizon: timedelta = timedelta(days=14),
+    cutoffs: Sequence[int] = (100, 200, 300, 400),
+) -> DataFrame:
+    """How much later fraud the scores known at sign-up find, and how long before its block."""
+    run = ScoringRun.over(spark, data_dir, settings)
+    base = hourly_base(run.warehouse, whole_days(settings), settings)
+    scores, blocks = apply_rules(base, run.lists, settings), evidence.blocks_in(run.warehouse)
+    outcomes = backtest.later_outcomes(scores, blocks, horizon, settings.run_instant)
+    return backtest.weekly_warnings(outcomes, cutoffs)

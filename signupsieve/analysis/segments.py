@@ -122,10 +122,10 @@ def listed_entry_rates(base: DataFrame, rule_lists: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_entries(
-    base: DataFrame, rule_lists: DataFrame, min_users: int, min_lift: float
-) -> DataFrame:
-    """Values for the ``WATCHLISTS`` whose users are blocked ``min_lift`` times as often or more."""
+def _entry_lifts(
+    base: DataFrame, rule_lists: DataFrame, min_users: int
+) -> tuple[DataFrame, Fraction]:
+    """The values of the ``WATCHLISTS`` that have enough users, and the overall rate of blocks."""
     entries = {name: F.nullif(F.col(LISTED_COLUMNS[name]), F.lit("")) for name in WATCHLISTS}
     # An extra list that everybody is on yields the overall counts in the same pass.
     counts = materialize(_users_per_entry(base, entries | {"everybody": F.lit("*")}), "entries")
@@ -133,16 +133,35 @@ def watchlist_entries(
     is_overall = F.col("list_name") == "everybody"
     overall = counts.where(is_overall).first()
     overall_rate = Fraction(overall.blocked_users, overall.users) if overall else Fraction(0)
-    # Whole numbers, so that a lift of exactly the limit is never lost to floating point.
-    needed, per = map(Decimal, (overall_rate * Fraction(str(min_lift))).as_integer_ratio())
-    reaches_lift = F.col("blocked_users") * per >= F.col("users") * needed
-
     known = rule_lists.distinct().withColumn("known", F.lit(True))
-    return (
+    lifts = (
         counts.withColumn("lift", ratio(F.col("block_rate"), F.lit(float(overall_rate))))
-        .where(~is_overall & (F.col("users") >= min_users))
-        .where(reaches_lift & F.col("lift").isNotNull())
+        .where(~is_overall & (F.col("users") >= min_users) & F.col("lift").isNotNull())
         .join(known, ["list_name", "entry"], "left")
         .withColumn("is_listed", holds(F.col("known")))
         .drop("block_rate", "known")
     )
+    return lifts, overall_rate
+
+
+def _reaches(lift: float, overall_rate: Fraction) -> Column:
+    """In whole numbers, so that a lift of exactly the limit is not lost to floating point."""
+    needed, per = map(Decimal, (overall_rate * Fraction(str(lift))).as_integer_ratio())
+    return F.col("blocked_users") * per >= F.col("users") * needed
+
+
+def watchlist_entries(
+    base: DataFrame, rule_lists: DataFrame, min_users: int, min_lift: float
+) -> DataFrame:
+    """Values for the ``WATCHLISTS`` whose users are blocked ``min_lift`` times as often or more."""
+    lifts, overall_rate = _entry_lifts(base, rule_lists, min_users)
+    return lifts.where(_reaches(min_lift, overall_rate))
+
+
+def watchlist_changes(
+    base: DataFrame, rule_lists: DataFrame, min_users: int, min_lift: float
+) -> DataFrame:
+    """The unlisted ``watchlist_entries``, and the listed values with less fraud than is usual."""
+    lifts, overall_rate = _entry_lifts(base, rule_lists, min_users)
+    to_drop, to_add = ~_reaches(1, overall_rate), _reaches(min_lift, overall_rate)
+    return lifts.where(F.when(F.col("is_listed"), to_drop).otherwise(to_add))

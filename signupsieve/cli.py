@@ -36,7 +36,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
         parser.add_argument(option, action="store_true")
         return
     kind = next(iter(typing.get_args(hint)), hint)
-    read = {datetime: instant, timedelta: days}.get(kind, kind)
+    read = {datetime: instant, timedelta: days}.get(kind) or getattr(kind, "from_text", kind)
     parser.add_argument(
         option,
         type=read,

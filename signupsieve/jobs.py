@@ -13,8 +13,10 @@ from signupsieve.analysis import queries as analysis_queries
 from signupsieve.links import queries as link_queries
 from signupsieve.models import queries as model_queries
 from signupsieve.plans import (
+    case_files,
     export,
     full_run,
+    list_renewal,
     monitoring,
     refresh,
     reputation,
@@ -22,11 +24,12 @@ from signupsieve.plans import (
     validation,
 )
 from signupsieve.scoring import queries as scoring_queries
-from signupsieve.streaming import alerts, ingest, scoring
+from signupsieve.streaming import alerts, fallout, ingest, scoring
 
 _PUBLISHING = (full_run, export, monitoring, refresh, reputation, score_log, validation)
+_FOR_ANALYSTS = (case_files, list_renewal)
 _QUERIES = (scoring_queries, analysis_queries, account_queries, link_queries, model_queries)
-_STREAMS = (ingest, scoring, alerts)
+_STREAMS = (ingest, scoring, alerts, fallout)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -40,4 +43,4 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = jobs_in(*_PUBLISHING, *_QUERIES, *_STREAMS)
+JOBS = jobs_in(*_PUBLISHING, *_FOR_ANALYSTS, *_QUERIES, *_STREAMS)
