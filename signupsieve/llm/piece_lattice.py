@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signupsieve.llm.pieces import PieceModel
+from signupsieve.sources.scratch import materialize
 
 # The fold takes time in the square of a word's length, and a merge has nine bits for its position.
 MAX_WORD_CHARS = 512
@@ -30,6 +31,10 @@ _KEY_BITS, _WAIT_BITS = 28, 6
 _ONE_POSITION_ON = (1 << _WAIT_BITS + _KEY_BITS) + 1
 # Every list ends in this, so that of two paths the one that merges on is the cheaper.
 _NO_MORE_MERGES = 2**63 - 1
+# By this much SentencePiece scores an unknown character below the least likely piece.
+_UNKNOWN_PENALTY = 10
+# A substring is no longer than the longest piece that starts with the same so many characters.
+_HEAD_CHARS = 4
 
 
 def _merges(text: str, ranks: Mapping[str, int]) -> list[int] | None:
@@ -49,84 +54,109 @@ def _merges(text: str, ranks: Mapping[str, int]) -> list[int] | None:
 
 @lru_cache(maxsize=2)
 def _piece_table(model: PieceModel) -> pa.Table:
-    ids, texts, scores = zip(*model.pieces)
-    costs = pa.array([-score for score in scores])
+    """The pieces of several characters, each with its ``cost`` beyond that of these characters."""
+    scores = {piece.text: piece.score for piece in model.pieces}
+    longer = [piece for piece in model.pieces if len(piece.text) > 1]
     if model.merges_pairs:
-        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores), reverse=True))}
-        ranks = {text: rank_of[score] for text, score in zip(texts, scores)}
-        costs = pa.array([_merges(text, ranks) for text in texts], pa.list_(pa.int64()))
+        rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        ranks = {text: rank_of[score] for text, score in scores.items()}
+        costs = pa.array([_merges(piece.text, ranks) for piece in longer], pa.list_(pa.int64()))
+    else:
+        unknown = min(scores.values()) - _UNKNOWN_PENALTY
+        spelled_out = (sum(scores.get(sign, unknown) for sign in piece.text) for piece in longer)
+        costs = pa.array([total - piece.score for total, piece in zip(spelled_out, longer)])
+    ids, texts, _ = zip(*longer)
     return pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs}).drop_null()
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A row for each piece in each word, and one with null ``id`` for any other character."""
-    pieces = words.sparkSession.createDataFrame(_piece_table(model))
-    longest = max(len(piece.text) for piece in model.pieces)
-    start, end = F.col("start"), F.col("end")
+    """A row for each piece in each word. A word has at least one, if only with null ``id``."""
+    pieces = materialize(words.sparkSession.createDataFrame(_piece_table(model)), "pieces")
+    heads = pieces.groupBy(F.substring("piece", 1, _HEAD_CHARS).alias("head"))
+    reaches = heads.agg(F.max(F.length("piece")).alias("reach"))
+    start, end, length = F.col("start"), F.col("end"), F.col("length")
+    last_end = F.least(start + F.greatest("reach", F.lit(_HEAD_CHARS - 1)), length)
     return (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        words.withColumn("length", F.greatest(F.length("word"), F.lit(2)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 2)))
+        .withColumn("head", F.substring("word", start + 1, _HEAD_CHARS))
+        .join(F.broadcast(reaches), "head", "left")
+        .withColumn("end", F.explode(F.sequence(start + 2, last_end)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (start == end - 1))
+        .where(F.col("id").isNotNull() | (end == 2))
     )
 
 
-def _cheapest_paths(edges: Column, model: PieceModel) -> Column:
-    """For each position, ``cost`` and last edge (``start``, ``id``) of the cheapest path to it.
+def _joined(first: Column, second: Column) -> Column:
+    """Two arrays as one. Inside a lambda, where nothing is compiled, ``concat`` is far slower."""
+    return F.flatten(F.array(first, second))
 
-    The edges are sorted by end and start, so the last to reach a position is one character long.
-    """
-    unknown_cost = 10 - min(piece.score for piece in model.pieces)
 
-    def cost_after(before: Column, edge: Column, is_single: bool) -> Column:
-        if not model.merges_pairs:
-            return before + F.coalesce(edge.cost, F.lit(unknown_cost))
-        if is_single:
-            return before
-        shifted = F.transform(edge.cost, lambda merge: merge + edge.start * _ONE_POSITION_ON)
-        return F.sort_array(F.concat(before, shifted))
+def _back_pointer(end: Column, start: Column, piece_id: Column) -> Column:
+    """An edge as a path remembers it. Later and longer ones sort first, and so win ties."""
+    return F.struct((-end).alias("minus_end"), start.alias("start"), piece_id.alias("id"))
 
-    def path(cost: Column, start: Column, piece_id: Column) -> Column:
-        return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
 
-    def state(settled: Column, leading: Column) -> Column:
-        return F.struct(settled.alias("settled"), leading.alias("leading"))
+def _cheapest_paths(edges: Column, model: PieceModel) -> Column:
+    """For each position up to the last edge, ``cost`` and ``last`` edge of the cheapest path to it.
 
-    no_cost = F.lit([_NO_MORE_MERGES] if model.merges_pairs else 0.0)
-    origin = path(no_cost, F.lit(0), F.lit(None).cast("int"))
-    no_path = F.when(F.lit(False), origin)
+    The edges come sorted by their end. Stepping over a single character is free, so a position
+    starts with the path of the one before it.
+    """
 
-    def relax(so_far: Column, edge: Column) -> Column:
-        def cheaper(is_single: bool) -> Column:
-            cost = cost_after(so_far.settled[edge.start].cost, edge, is_single)
-            return F.least(so_far.leading, path(cost, edge.start, edge.id))
+    def path(cost: Column, last: Column) -> Column:
+        return F.struct(cost.alias("cost"), last.alias("last"))
+
+    def relax(paths: Column, edge: Column) -> Column:
+        before = paths[F.least(edge.start, F.size(paths) - 1)].cost
+        if model.merges_pairs:
+            shifted = F.transform(edge.cost, lambda merge: merge + edge.shift)
+            cost = F.sort_array(_joined(before, shifted))
+        else:
+            cost = before + edge.cost
+        latest, skipped = F.element_at(paths, -1), edge.end - F.size(paths)
+        settled = (
+            F.when(skipped == 0, paths)
+            .when(skipped < 0, F.slice(paths, 1, edge.end))
+            .otherwise(_joined(paths, F.array_repeat(latest, skipped)))
+        )
+        return F.array_append(settled, F.least(latest, path(cost, edge.pointer)))
 
-        settle = state(F.concat(so_far.settled, F.array(cheaper(True))), no_path)
-        go_on = state(so_far.settled, cheaper(False))
-        return F.when(edge.start == edge.end - 1, settle).otherwise(go_on)
+    no_cost = F.lit([_NO_MORE_MERGES] if model.merges_pairs else 0.0)
+    return F.aggregate(edges, F.array(path(no_cost, _back_pointer(*[F.lit(0)] * 3))), relax)
 
-    return F.aggregate(edges, state(F.array(origin), no_path), relax, lambda final: final.settled)
 
+def _character_ids(character: Column, model: PieceModel) -> Column:
+    """The id of a single character or, if it is no piece, those of its bytes."""
+    singles = [piece for piece in model.pieces if len(piece.text) == 1]
+    place = F.instr(F.lit("".join(piece.text for piece in singles)), character)
+    single_ids, byte_ids = (
+        F.split(F.lit(" ".join(map(str, ids))), " ").cast("array<int>")
+        for ids in ([piece.id for piece in singles], model.byte_ids)
+    )
+    pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+    in_bytes = F.transform(pairs, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
+    return F.when(place > 0, F.array(single_ids[place - 1])).otherwise(in_bytes)
 
-def _traced(paths: Column, model: PieceModel) -> Column:
-    """The ids on the way back from the word's end. A character without a piece gives its bytes."""
 
-    def spelled(position: Column) -> Column:
-        pairs = F.regexp_extract_all(F.hex(F.substring("word", position, 1)), F.lit(".."), 0)
-        byte_ids = F.expr(f"array{model.byte_ids}")
-        return F.transform(pairs, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
+def _traced(paths: Column, model: PieceModel) -> Column:
+    """The ids on the way back from the word's end."""
 
     def trail(at: Column, ids: Column) -> Column:
         return F.struct(at.alias("at"), ids.alias("ids"))
 
     def step_back(so_far: Column, position: Column) -> Column:
-        last = paths[position]
-        own = F.when(last.id.isNotNull(), F.array(last.id)).otherwise(spelled(position))
-        longer = trail(last.start, F.concat(own, so_far.ids))
-        return F.when(position == so_far.at, longer).otherwise(so_far)
-
-    end = F.size(paths) - 1
+        last, character = F.get(paths, position).last, F.substring("word", position, 1)
+        by_edge = trail(last.start, F.array_prepend(so_far.ids, last.id))
+        by_character = trail(position - 1, _joined(_character_ids(character, model), so_far.ids))
+        return (
+            F.when(position != so_far.at, so_far)
+            .when(last.minus_end == -position, by_edge)
+            .otherwise(by_character)
+        )
+
+    end = F.length("word")
     at_the_end = trail(end, F.array().cast("array<int>"))
     return F.aggregate(F.sequence(end, F.lit(1)), at_the_end, step_back, lambda done: done.ids)
 
@@ -138,11 +168,13 @@ def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataF
     equally cheap paths, that with the longer last piece wins.
     """
     dealt = words.repartition(partitions, "word").sortWithinPartitions("word")
-    edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost")))
+    shift = (F.col("start") * _ONE_POSITION_ON).alias("shift")
+    pointer = _back_pointer(*map(F.col, ("end", "start", "id"))).alias("pointer")
+    edge = F.when(F.col("id").isNotNull(), F.struct("end", "start", "cost", shift, pointer))
     return (
         _edges(dealt, model)
         .groupBy("word", *(name for name in words.columns if name != "word"))
-        .agg(edges.alias("edges"))
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
         .withColumn("paths", _cheapest_paths(F.col("edges"), model))
         .select(*words.columns, _traced(F.col("paths"), model).alias("ids"))
     )

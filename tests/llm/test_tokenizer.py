@@ -87,7 +87,7 @@ def test_any_scores_with_ties_give_what_the_plain_algorithm_does(spark, model, s
 
 def test_edges_are_grouped_without_a_shuffle(spark, model, capsys):
     plan = plan_of(segment_words(frame(spark, word=["a", "b"]), model, 4), capsys)
-    assert plan.count("hashpartitioning") == 1 and "Python" not in plan
+    assert plan.count("hashpartitioning(word") == 1 and "Python" not in plan
 
 
 def test_the_job_encodes_every_document(spark, small_data, library):
