@@ -12,7 +12,8 @@ Pairs are never listed as rows, because a group of near copies may hold a third
    no comparing with each other. Its other followers form an open cell.
 3. Cells are cut into blocks of bounded size. A set visits the blocks of every heavier cell with
    which it shares a prefix token, and those of its own if that is open. A task holds one block, and
-   filters and verifies its visitors as they stream by.
+   filters and verifies its visitors as they stream by. A block with many visitors is copied into
+   lanes.
 
 Work grows with the square of a group only where many sets are nearly similar enough without
 linking, and is then spread over many tasks.
@@ -90,7 +91,7 @@ def _links_in_blocks(
     rows: Iterable[dict], similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int]]:
     """Compare the visitors of each block with its hosts, which come first."""
-    for _, guests in groupby(rows, itemgetter("cell", "block")):
+    for _, guests in groupby(rows, itemgetter("cell", "block", "lane")):
         hosts, block = [], None
         for guest in guests:
             if not guest["is_visitor"]:
@@ -247,16 +248,20 @@ class JaccardJoin:
                 yield pa.record_batch(list(np.sort(links).T), ["doc_id", "other_id"])
 
         visits = self._visits(cells)
-        visited = visits.select("cell", "block").distinct()
-        hosts = cells.join(visited, visited.columns, "left_semi")
+        block, lanes = ("cell", "block"), F.col("lanes")
+        crowds = visits.groupBy(*block).agg(F.ceil(F.count("*") / self._block_sets).alias("lanes"))
         guests = stacked(
-            hosts.withColumns({"is_visitor": F.lit(False), "is_at_home": F.lit(True)}),
+            cells.withColumns({"is_visitor": F.lit(False), "is_at_home": F.lit(True)}),
             visits.withColumn("is_visitor", F.lit(True)),
         )
+        one_lane = F.array(F.pmod(F.xxhash64("id", "block"), lanes))
+        own_lanes = F.when(F.col("is_visitor"), one_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
         return (
-            guests.join(self._sets.drop("rarity"), "id")
-            .repartition("cell", "block")
-            .sortWithinPartitions("cell", "block", "is_visitor")
+            join_lookup(guests, crowds, block, "inner")
+            .join(self._sets.drop("rarity"), "id")
+            .withColumn("lane", F.explode(own_lanes))
+            .repartition(*block, "lane")
+            .sortWithinPartitions(*block, "lane", "is_visitor")
             .mapInArrow(compare, "doc_id BIGINT, other_id BIGINT")
         )
 
