@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,10 +94,16 @@ class Folder:
         """The paths of the subfolders that ``add_table`` has finished."""
         return [f"{self.path}/{name}" for name in self.names() if name.startswith(TABLE_PREFIX)]
 
-    def temporary_child(self, label: str) -> str:
-        """Make a folder under a new, unique name. It is removed when the application ends."""
+    def temporary_child(self, label: str, lifetime: ExitStack | None = None) -> str:
+        """Make a folder under a new, unique name. It is removed when its lifetime ends.
+
+        Without one, it lasts as long as the application.
+        """
         name = f"{label}-{uuid.uuid4().hex}"
         child = self._to_path(self._root, name)
         self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
+        if lifetime is None:
+            self._files.deleteOnExit(child)
+        else:
+            lifetime.callback(self._files.delete, child, True)
         return f"{self.path}/{name}"

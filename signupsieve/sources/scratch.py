@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from signupsieve.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LIFETIME: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +32,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block as soon as the block ends."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_LIFETIME.reset, _LIFETIME.set(lifetime))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child(label)
+    """A new, empty folder on shared storage that lasts at most as long as the application."""
+    return Folder(spark, shared_folder(spark)).temporary_child(label, _LIFETIME.get())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

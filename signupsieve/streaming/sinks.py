@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signupsieve.session import is_local, temporary_defaults
 from signupsieve.sources.keyed_table import KeyedTable
+from signupsieve.sources.scratch import short_lived_scratch
 from signupsieve.sources.store import Store
 
 _STATE_ON_DISK = {
@@ -75,8 +76,12 @@ def append_to_files(stream: DataFrame, store: Store, name: str) -> DataFrame:
 def for_each_batch(
     stream: DataFrame, store: Store, name: str, mode: str, apply: Callable[[DataFrame, int], None]
 ) -> None:
-    """Catch up with the stream, batch by batch. After a stop, the last batch may come again."""
-    catch_up(store.spark, _writer(stream, store, name).outputMode(mode).foreachBatch(apply))
+    """Catch up with the stream, batch by batch. After a stop, the last batch may come again.
+
+    The scratch tables of a batch are removed when it ends.
+    """
+    tidily = short_lived_scratch()(apply)
+    catch_up(store.spark, _writer(stream, store, name).outputMode(mode).foreachBatch(tidily))
 
 
 def upsert_to_table(updates: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:

@@ -10,9 +10,10 @@ import pytest
 from signupsieve import Settings, Store, Warehouse
 from signupsieve.plans.full_run import full_scoring_run
 from signupsieve.plans.validation import source_validation
+from signupsieve.sources.files import Folder
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.schemas import SCHEMAS, SourceSchemaError
-from signupsieve.sources.scratch import materialize, shared_folder
+from signupsieve.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tests.support import frame
 from tests.tables import activity, add_file, at, registration, softblock, write_sources
 
@@ -116,6 +117,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
+    before = materialize(spark.range(5), "lasting")
+    with short_lived_scratch():
+        inside = materialize(before, "passing")
+    after = materialize(before, "lasting")
+    left = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (before, inside, after)]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
