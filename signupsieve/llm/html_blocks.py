@@ -7,10 +7,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-# What is known of each block beside its text. The flags are 0 or 1.
-BLOCK_FEATURES = """words link_density heading_level in_paragraph in_article beside_article
-    in_furniture in_header in_form in_largest_container in_title_container
-    beside_title_container""".split()
+# What is known of each block beside its text. Its place is one of ``_places``; flags are 0 or 1.
+BLOCK_FEATURES = """words link_density heading_level place in_paragraph in_furniture in_header
+    in_form""".split()
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -154,12 +153,12 @@ class _Flattener:
                 return
 
 
-def _likely_places(blocks: list[tuple[str, float, _Element]]) -> tuple[int, range, range]:
-    """Three guesses at where a page's article lies, from the unlinked text outside its furniture.
+def _places(blocks: list[tuple[str, float, _Element]]) -> list[int]:
+    """Per block: 1 in the part that seems to hold the article, -1 outside, or 0 if unknown.
 
-    They are the narrowest mark for it that the page uses, the blocks of the container that directly
-    holds most text, and those of the fullest one with a main heading, unless that is the whole
-    page.
+    That part is what the markup calls an article, or else the fullest container with a main
+    heading, or what it calls the main part, or the container that directly holds most unlinked
+    text. It is unknown on a flat page, where menus and text lie side by side.
     """
     held, text_before, titled, marks = Counter(), [0], [], 0
     for text, link_density, element in blocks:
@@ -176,10 +175,20 @@ def _likely_places(blocks: list[tuple[str, float, _Element]]) -> tuple[int, rang
     def fullness(box: _Element) -> float:
         return text_before[span(box).stop] - text_before[span(box).start]
 
-    largest = max(held, key=held.get, default=None)
-    parts = [box for box in titled if box is largest or len(span(box)) < len(blocks)]
-    fullest = max(parts, key=fullness, default=None)
-    return marks & _ARTICLE or marks & _MAIN, span(largest), span(fullest)
+    largest = span(max(held, key=held.get, default=None))
+    with_title = span(max(titled, key=fullness, default=None))
+    mark, has_menu = marks & _ARTICLE or marks & _MAIN, any(block[1] > 0.7 for block in blocks)
+    has_body = len(with_title) > 2 or len(with_title) == 2 and len(blocks[with_title[1]][0]) > 100
+    if len(with_title) < len(blocks) and mark != _ARTICLE and has_body:
+        inside = set(with_title)
+    elif mark:
+        inside = {n for n, (_, _, element) in enumerate(blocks) if element.marks & mark}
+    elif has_menu and len(largest) in (1, len(blocks)):
+        return [0] * len(blocks)
+    else:
+        inside = set(largest)
+    inside.update(n for n in with_title if blocks[n][2].block_name == "h1")
+    return [1 if n in inside else -1 for n in range(len(blocks))]
 
 
 def text_blocks(page: str) -> list[tuple]:
@@ -199,20 +208,15 @@ def text_blocks(page: str) -> list[tuple]:
     flattener.text(page[position:])
     flattener.end_block()
 
-    article, largest, titled = _likely_places(flattener.blocks)
     return [
         (
             text,
             text.count(" ") + 1,
             link_density,
             _HEADING_LEVELS.get(element.block_name, 0),
+            place,
             int(element.block_name in _PARAGRAPH_TAGS),
-            int(element.marks & article > 0),
-            int(element.marks & article < article),
             *(int(element.marks & mark > 0) for mark in (_FURNITURE, _HEADER, _FORM)),
-            int(n in largest),
-            int(n in titled),
-            int(n not in titled and len(titled) > 2),
         )
-        for n, (text, link_density, element) in enumerate(flattener.blocks)
+        for (text, link_density, element), place in zip(flattener.blocks, _places(flattener.blocks))
     ]

@@ -29,7 +29,8 @@ NEIGHBOUR_FEATURES = ("words", "link_density")
 
 # Spark ML takes split points from all rows for as long as they number less than its square.
 _BINS = 128
-_MIN_LEAF_BLOCKS = 5
+# Splits that single out a few odd blocks do not carry over to other pages.
+_PRUNING = {"minInstancesPerNode": 25, "minInfoGain": 0.01}
 
 
 class Split(NamedTuple):
@@ -71,7 +72,7 @@ def _read_tree(lines: Iterator[str], names: list[str]) -> Split | bool:
 
 
 def fit_block_tree(
-    labelled: DataFrame, *, max_depth: int = 8, max_blocks: int = MAX_LABELLED_BLOCKS
+    labelled: DataFrame, *, max_depth: int = 10, max_blocks: int = MAX_LABELLED_BLOCKS
 ) -> Split | bool:
     """Learn from pages with their ``html`` and its right main ``text``.
 
@@ -96,9 +97,7 @@ def fit_block_tree(
     examples = materialize(drawn, "labelled-blocks")
     if examples.isEmpty():
         return True
-    learner = DecisionTreeClassifier(
-        maxDepth=max_depth, maxBins=_BINS, minInstancesPerNode=_MIN_LEAF_BLOCKS, seed=0
-    )
+    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=_BINS, seed=0, **_PRUNING)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     lines = (line for line in model.toDebugString.splitlines()[1:] if "Else" not in line)
     return _read_tree(lines, list(_features(blocks, block, number)))

@@ -7,14 +7,16 @@ Label a few hundred pages of your own crawl to do better on its sites.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from signupsieve.llm.main_text import BLOCK_SEPARATOR
 
-# The ways in which sites mark a part of the page: by its tag, by a class name, or not at all.
-_STYLES = ("tags", "names", "bare")
+# The ways in which sites mark a part of the page: by tag, by class name, by a bare box, or not at
+# all.
+_STYLES = ("tags", "names", "bare", "flat")
 
 
 class _Page:
@@ -33,6 +35,8 @@ class _Page:
         return markup if self._random.random() < share else ""
 
     def _part(self, tag: str, name: str, inside: str, is_marked: bool = True) -> str:
+        if self._style == "flat":
+            return f"<hr>{inside}<hr>"
         if self._style == "bare" or not is_marked:
             return f"<div>{inside}</div>"
         if self._style == "tags" and tag != "div":
@@ -84,7 +88,7 @@ class _Page:
         return f"<form>{self._remark(2, 25)}<label>{self._words(1, 3)}</label><input></form>"
 
     def _article(self) -> str:
-        is_marked = self._style != "bare"
+        is_marked = self._style in ("tags", "names")
         parts = [self._main_block("h1", 1, 14)] if self._random.random() < 0.8 else []
         if parts and is_marked and self._random.random() < 0.3:
             parts = [self._part("header", "header", parts[0] + self._remark(2, 8))]
@@ -102,7 +106,7 @@ class _Page:
         if is_marked and self._random.random() < 0.4:
             body.insert(len(body) // 2, "</section><section>")
             body = ["<section>", *body, "</section>"]
-        elif self._random.random() < 0.3:
+        elif self._style != "flat" and self._random.random() < 0.3:
             body = ["<div>", *body, "</div>"]
         return self._part("article", "post", "".join(parts + body), self._random.random() < 0.85)
 
@@ -127,10 +131,11 @@ class _Page:
             self._random.choice([before, after]).append(floating)
         footer = self._sometimes(0.5, self._links(3)) + self._remark(3, 30)
         after.append(self._furniture(0.9, "footer", "footer", footer))
-        return f"<html><body>{''.join(before)}{self._article()}{''.join(after)}</body></html>"
+        top, bottom = (self._sometimes(0.9, "".join(parts)) for parts in (before, after))
+        return f"<html><body>{top}{self._article()}{bottom}</body></html>"
 
 
-def labelled_layouts(spark: SparkSession, seeds: range = range(400)) -> DataFrame:
+def labelled_layouts(spark: SparkSession, seeds: Sequence[int] = range(560)) -> DataFrame:
     """``html`` and main ``text`` of one made-up page per seed, the same on every call."""
     pages = [_Page(seed) for seed in seeds]
     markup = [page.markup() for page in pages]
