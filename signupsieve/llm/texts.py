@@ -49,15 +49,20 @@ def per_row(
     return F.arrow_udf(in_slices, returns)(size, *inputs)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text``, cut to about ``SLICE_BYTES`` of it."""
+    for batch in batches:
+        yield from (batch[part] for part in _row_slices(pc.binary_length(batch["text"])))
+
+
 def per_slice(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """All rows that ``compute`` makes of slices of a table with a ``text``."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _row_slices(pc.binary_length(batch["text"])):
-                yield from compute(batch[part])
+        for part in text_slices(batches):
+            yield from compute(part)
 
     return docs.mapInArrow(in_slices, schema)
 
