@@ -29,8 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """The rows with the named fields of a struct as columns."""
-    return rows.withColumns({name: record[name] for name in names})
+    """The rows with the fields of a struct, which has the given names, as columns.
+
+    Spark moves no filter below a generator, so filtering on the fields never computes them twice.
+    """
+    return rows.drop(*names).select("*", F.inline(F.array(record)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "left") -> DataFrame:

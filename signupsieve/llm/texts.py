@@ -26,7 +26,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def _row_slices(sizes: pa.Array) -> Iterator[slice]:
-    return slices(np.maximum(sizes.fill_null(0).to_numpy(), _MIN_ROW_BYTES), SLICE_BYTES)
+    """The slices of a batch. After the last, the worker hands back the memory that they took."""
+    yield from slices(np.maximum(sizes.fill_null(0).to_numpy(), _MIN_ROW_BYTES), SLICE_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def per_row(
