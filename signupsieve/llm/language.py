@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from signupsieve.llm.frames import with_fields
 from signupsieve.llm.pieces import PieceModel
-from signupsieve.llm.texts import Words, per_row, per_slice, places_in, raw_bytes, slices
+from signupsieve.llm.texts import (
+    Words,
+    offsets_of,
+    per_row,
+    per_slice,
+    places_in,
+    raw_bytes,
+    slices,
+)
 from signupsieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -29,54 +37,69 @@ MAX_LANGUAGES = 500
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
 # Bytes of words times languages in one lattice, and words times languages that a task remembers.
-_LATTICE_CELLS = 400_000
+_LATTICE_CELLS = 120_000
 _REMEMBERED_SCORES = 3_000_000
 
 
 class _PieceTrie:
-    """The distinct byte strings of a vocabulary, for finding them in many words at once."""
+    """The distinct byte strings of a vocabulary, for finding them in many words at once.
+
+    A node's children lie in one table, at the node's base plus their byte. Nodes reserve only the
+    range of bytes that they use, so an entry counts only if it names the right parent.
+    """
 
     def __init__(self, spellings: list[bytes]):
         pieces = {piece: number for number, piece in enumerate(sorted(set(spellings) - {b""}))}
         beginnings = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         nodes = {beginning: number for number, beginning in enumerate(beginnings)}
+        parents, last_bytes = np.array([(nodes[text[:-1]], text[-1]) for text in beginnings[1:]]).T
+        lowest, highest = np.full(len(nodes), 255), np.zeros(len(nodes), int)
+        np.minimum.at(lowest, parents, last_bytes)
+        np.maximum.at(highest, parents, last_bytes)
+        ranges = offsets_of(np.maximum(highest - lowest + 1, 0))
+
         self.size = len(pieces)
-        self._steps = pa.array([nodes[text[:-1]] * 256 + text[-1] for text in beginnings[1:]])
-        self._piece_at = np.array([pieces.get(text, -1) for text in beginnings])
+        self._piece_at = np.array([pieces.get(text, -1) for text in beginnings], np.int32)
+        self._parent = np.append(-1, parents).astype(np.int32)
+        self._base = (ranges[:-1] - lowest).astype(np.int32)
+        self._children = np.zeros(ranges[-1], np.int32)
+        self._children[self._base[parents] + last_bytes] = np.arange(1, len(nodes))
 
     def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Start, end and number of every piece that lies within one of the words."""
         word_end = np.repeat(offsets[1:], np.diff(offsets))
-        start, node, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        start, node, found = np.arange(len(data)), np.zeros(len(data), int), []
         while len(start):
             end = start + len(found) + 1
-            step = pc.index_in(node * 256 + data[end - 1], self._steps)
-            node = step.fill_null(-1).to_numpy().astype(np.int64) + 1
-            piece = self._piece_at[node]
-            found.append([values[piece >= 0] for values in (start, end, piece)])
-            goes_on = (node > 0) & (end < word_end[start])
-            start, node = start[goes_on], node[goes_on]
+            child = self._children.take(self._base.take(node) + data.take(end - 1), mode="clip")
+            node = child * (self._parent.take(child) == node)
+            piece = self._piece_at.take(node)
+            whole = np.flatnonzero(piece >= 0)
+            found.append([values.take(whole) for values in (start, end, piece)])
+            goes_on = np.flatnonzero((node > 0) & (end < word_end.take(start)))
+            start, node = start.take(goes_on), node.take(goes_on)
         return [np.concatenate(values) for values in zip(*found)]
 
 
 def _forward(
     start: np.ndarray, end: np.ndarray, weights: np.ndarray, is_border: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Log sums over all paths from the last border: to each position, and to each edge's start.
+) -> np.ndarray:
+    """For each position, the log of the sum over all paths to it from the border before it.
 
     All positions that lie equally far behind a border are handled in one step.
     """
     positions = np.arange(len(is_border))
-    depth = end - np.maximum.accumulate(positions * is_border)[start]
-    source = np.where(is_border[start], 0, start)
+    depth = end - np.maximum.accumulate(positions * is_border).take(start)
+    source = start * ~is_border.take(start)
     # With ties broken, a word's sums are the same to the last bit whatever words stand beside it.
     order = np.argsort((depth * len(positions) + end) * np.max(end - start) + end - start)
     sums = np.zeros((len(positions), *weights.shape[1:]))
-    for edges in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
-        ends = end[edges]
+    for edges in np.split(order, np.bincount(depth).cumsum()[1:-1]):
+        ends = end.take(edges)
         firsts = np.flatnonzero(np.diff(ends, prepend=-1))
-        sums[ends[firsts]] = np.logaddexp.reduceat(sums[source[edges]] + weights[edges], firsts)
-    return sums, sums[source]
+        paths = sums.take(source.take(edges), axis=0) + weights.take(edges, axis=0)
+        sums[ends.take(firsts)] = np.logaddexp.reduceat(paths, firsts)
+    return sums
 
 
 class _Lattice:
@@ -98,14 +121,15 @@ class _Lattice:
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """A row per word, from a row of log probabilities per edge."""
-        sums, _ = _forward(self.start, self.end, weights, self.is_border)
+        sums = _forward(self.start, self.end, weights, self.is_border)
         return np.add.reduceat(sums[1:] * self.is_border[1:, None], self.offsets[:-1])
 
     def posteriors(self, weights: np.ndarray) -> np.ndarray:
         """How likely each edge is to be part of its word's segmentation."""
         last = self.offsets[-1]
-        sums, before = _forward(self.start, self.end, weights, self.is_border)
-        _, after = _forward(last - self.end, last - self.start, weights, self.is_border[::-1])
+        sums = _forward(self.start, self.end, weights, self.is_border)
+        backward = _forward(last - self.end, last - self.start, weights, self.is_border[::-1])[::-1]
+        before, after = (sums * ~self.is_border)[self.start], (backward * ~self.is_border)[self.end]
         whole_stretch = sums[self.is_border][np.cumsum(self.is_border)[self.start]]
         return np.exp(before + weights + after - whole_stretch)
 
@@ -186,7 +210,7 @@ class _WordScores:
         unseen, blocks = words.filter(places < 0), [self._scores]
         for part in slices(pc.binary_length(unseen).to_numpy(), _LATTICE_CELLS // columns):
             lattice = _Lattice(self._trie, unseen[part])
-            blocks.append(lattice.log_likelihoods(log_probabilities[lattice.piece]))
+            blocks.append(lattice.log_likelihoods(log_probabilities.take(lattice.piece, axis=0)))
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         scores, room = np.concatenate(blocks), _REMEMBERED_SCORES // columns
         self._words, self._scores = pa.concat_arrays([self._words, unseen])[:room], scores[:room]
