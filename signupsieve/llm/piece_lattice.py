@@ -28,9 +28,14 @@ MAX_WORD_CHARS = 512
 # ago that was, and its own key. A key is the rank of the merged piece followed by its position. So
 # a merge that had to wait for a less urgent one sorts right behind that.
 _KEY_BITS, _WAIT_BITS = 28, 6
-_ONE_POSITION_ON = (1 << _WAIT_BITS + _KEY_BITS) + 1
-# Every list ends in this, so that of two paths the one that merges on is the cheaper.
-_NO_MORE_MERGES = 2**63 - 1
+# A path also lists a marker for each of its pieces: this bit, and below it start, id and end.
+# Markers sort behind all merges, so of two paths the one that merges on is the cheaper.
+_MARKER = 1 << _WAIT_BITS + 2 * _KEY_BITS
+_END_BITS, _START_SHIFT = 10, _WAIT_BITS + _KEY_BITS
+# Adding this moves a merge or a marker one position on.
+_ONE_POSITION_ON = (1 << _START_SHIFT) + 1
+# Log probabilities are summed as whole multiples of one in this many.
+_SCORE_UNITS = 1 << 30
 # By this much SentencePiece scores an unknown character below the least likely piece.
 _UNKNOWN_PENALTY = 10
 # A substring is no longer than the longest piece that starts with the same so many characters.
@@ -54,23 +59,28 @@ def _merges(text: str, ranks: Mapping[str, int]) -> list[int] | None:
 
 @lru_cache(maxsize=2)
 def _piece_table(model: PieceModel) -> pa.Table:
-    """The pieces of several characters, each with its ``cost`` beyond that of these characters."""
+    """Each ``piece`` of several characters with its ``entries``: its cost and last its marker.
+
+    Costs are those beyond the piece's single characters, so that stepping over one of those is
+    free.
+    """
     scores = {piece.text: piece.score for piece in model.pieces}
-    longer = [piece for piece in model.pieces if len(piece.text) > 1]
-    if model.merges_pairs:
-        rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        ranks = {text: rank_of[score] for text, score in scores.items()}
-        costs = pa.array([_merges(piece.text, ranks) for piece in longer], pa.list_(pa.int64()))
-    else:
-        unknown = min(scores.values()) - _UNKNOWN_PENALTY
-        spelled_out = (sum(scores.get(sign, unknown) for sign in piece.text) for piece in longer)
-        costs = pa.array([total - piece.score for total, piece in zip(spelled_out, longer)])
-    ids, texts, _ = zip(*longer)
-    return pa.table({"piece": texts, "id": pa.array(ids, pa.int32()), "cost": costs}).drop_null()
+    rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    ranks = {text: rank_of[score] for text, score in scores.items()}
+    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    entries = {}
+    for piece_id, text, score in model.pieces:
+        if model.merges_pairs:
+            cost = _merges(text, ranks)
+        else:
+            cost = [round(_SCORE_UNITS * (sum(scores.get(sign, unknown) for sign in text) - score))]
+        if cost and len(text) > 1:
+            entries[text] = [*cost, _MARKER | piece_id << _END_BITS | len(text)]
+    return pa.table({"piece": list(entries), "entries": list(entries.values())})
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A row for each piece in each word. A word has at least one, if only with null ``id``."""
+    """A row for each piece in each word. A word has at least one, if only without ``entries``."""
     pieces = materialize(words.sparkSession.createDataFrame(_piece_table(model)), "pieces")
     heads = pieces.groupBy(F.substring("piece", 1, _HEAD_CHARS).alias("head"))
     reaches = heads.agg(F.max(F.length("piece")).alias("reach"))
@@ -84,7 +94,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(start + 2, last_end)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | (end == 2))
+        .where(F.col("entries").isNotNull() | (end == 2))
     )
 
 
@@ -93,38 +103,36 @@ def _joined(first: Column, second: Column) -> Column:
     return F.flatten(F.array(first, second))
 
 
-def _back_pointer(end: Column, start: Column, piece_id: Column) -> Column:
-    """An edge as a path remembers it. Later and longer ones sort first, and so win ties."""
-    return F.struct((-end).alias("minus_end"), start.alias("start"), piece_id.alias("id"))
-
-
-def _cheapest_paths(edges: Column, model: PieceModel) -> Column:
-    """For each position up to the last edge, ``cost`` and ``last`` edge of the cheapest path to it.
+def _best_markers(edges: Column, model: PieceModel) -> Column:
+    """The markers of the cheapest path in order, followed by one that starts at the word's end.
 
-    The edges come sorted by their end. Stepping over a single character is free, so a position
-    starts with the path of the one before it.
+    The fold holds the cheapest path to each position so far, and the edges come sorted by their
+    end. A position starts with the path of the one before it.
     """
 
-    def path(cost: Column, last: Column) -> Column:
-        return F.struct(cost.alias("cost"), last.alias("last"))
+    def extended(path: Column, edge: Column) -> Column:
+        if model.merges_pairs:
+            return F.sort_array(_joined(path, F.transform(edge.entries, lambda x: x + edge.shift)))
+        # The total comes first. In a tie, the later and then the longer last piece wins.
+        newest = F.array(path[0] + edge.entries[0], -edge.end, edge.entries[1] + edge.shift)
+        return _joined(newest, path)
 
     def relax(paths: Column, edge: Column) -> Column:
-        before = paths[F.least(edge.start, F.size(paths) - 1)].cost
-        if model.merges_pairs:
-            shifted = F.transform(edge.cost, lambda merge: merge + edge.shift)
-            cost = F.sort_array(_joined(before, shifted))
-        else:
-            cost = before + edge.cost
         latest, skipped = F.element_at(paths, -1), edge.end - F.size(paths)
         settled = (
-            F.when(skipped == 0, paths)
-            .when(skipped < 0, F.slice(paths, 1, edge.end))
+            F.when(edge.end == F.size(paths), paths)
+            .when(edge.end < F.size(paths), F.slice(paths, 1, edge.end))
             .otherwise(_joined(paths, F.array_repeat(latest, skipped)))
         )
-        return F.array_append(settled, F.least(latest, path(cost, edge.pointer)))
+        before = F.coalesce(F.get(paths, edge.start), latest)
+        return F.array_append(settled, F.least(latest, extended(before, edge)))
 
-    no_cost = F.lit([_NO_MORE_MERGES] if model.merges_pairs else 0.0)
-    return F.aggregate(edges, F.array(path(no_cost, _back_pointer(*[F.lit(0)] * 3))), relax)
+    def markers(paths: Column) -> Column:
+        return F.sort_array(F.filter(F.element_at(paths, -1), lambda entry: entry >= _MARKER))
+
+    word_end = F.length("word") * _ONE_POSITION_ON + _MARKER
+    empty_path = F.array(word_end) if model.merges_pairs else F.array(F.lit(0), word_end)
+    return F.aggregate(edges, F.array(empty_path), relax, markers)
 
 
 def _character_ids(character: Column, model: PieceModel) -> Column:
@@ -140,25 +148,21 @@ def _character_ids(character: Column, model: PieceModel) -> Column:
     return F.when(place > 0, F.array(single_ids[place - 1])).otherwise(in_bytes)
 
 
-def _traced(paths: Column, model: PieceModel) -> Column:
-    """The ids on the way back from the word's end."""
-
-    def trail(at: Column, ids: Column) -> Column:
-        return F.struct(at.alias("at"), ids.alias("ids"))
+def _ids(markers: Column, model: PieceModel) -> Column:
+    """The ids of the marked pieces and of the single characters between them."""
 
-    def step_back(so_far: Column, position: Column) -> Column:
-        last, character = F.get(paths, position).last, F.substring("word", position, 1)
-        by_edge = trail(last.start, F.array_prepend(so_far.ids, last.id))
-        by_character = trail(position - 1, _joined(_character_ids(character, model), so_far.ids))
-        return (
-            F.when(position != so_far.at, so_far)
-            .when(last.minus_end == -position, by_edge)
-            .otherwise(by_character)
+    def up_to_and_with(marker: Column, number: Column) -> Column:
+        start = F.shiftright(marker - _MARKER, _START_SHIFT).cast("int")
+        piece_id = F.shiftright(marker % (1 << _START_SHIFT), _END_BITS).cast("int")
+        covered = F.coalesce(F.get(markers, number - 1) % (1 << _END_BITS), F.lit(0)).cast("int")
+        between = F.transform(
+            F.sequence(covered + 1, start),
+            lambda position: _character_ids(F.substring("word", position, 1), model),
         )
+        own = F.when(number < F.size(markers) - 1, F.array(piece_id)).otherwise(F.array())
+        return F.when(covered == start, own).otherwise(_joined(F.flatten(between), own))
 
-    end = F.length("word")
-    at_the_end = trail(end, F.array().cast("array<int>"))
-    return F.aggregate(F.sequence(end, F.lit(1)), at_the_end, step_back, lambda done: done.ids)
+    return F.flatten(F.transform(markers, up_to_and_with))
 
 
 def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataFrame:
@@ -169,12 +173,11 @@ def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataF
     """
     dealt = words.repartition(partitions, "word").sortWithinPartitions("word")
     shift = (F.col("start") * _ONE_POSITION_ON).alias("shift")
-    pointer = _back_pointer(*map(F.col, ("end", "start", "id"))).alias("pointer")
-    edge = F.when(F.col("id").isNotNull(), F.struct("end", "start", "cost", shift, pointer))
+    edge = F.when(F.col("entries").isNotNull(), F.struct("end", "start", "entries", shift))
     return (
         _edges(dealt, model)
         .groupBy("word", *(name for name in words.columns if name != "word"))
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .withColumn("paths", _cheapest_paths(F.col("edges"), model))
-        .select(*words.columns, _traced(F.col("paths"), model).alias("ids"))
+        .withColumn("markers", _best_markers(F.col("edges"), model))
+        .select(*words.columns, _ids(F.col("markers"), model).alias("ids"))
     )

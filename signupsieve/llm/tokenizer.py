@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from signupsieve.llm.texts import (
     per_slice,
     places_in,
     raw_bytes,
+    text_slices,
 )
 from signupsieve.sources.scratch import materialize
 
@@ -38,7 +40,8 @@ MAX_WORD_BYTES = 256
 MAX_DICTIONARY_BYTES = 32 << 20
 
 # The edges of this many bytes of words fit into a task's memory.
-_LATTICE_BYTES_PER_TASK = 400_000
+_LATTICE_BYTES_PER_TASK = 250_000
+_SLICES_PER_SUM = 4
 
 
 class _Cutter:
@@ -56,7 +59,7 @@ class _Cutter:
         prefixed = pc.binary_join_element_wise(self._prefix, texts, "")
         data, text_starts = raw_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_start = np.ones(len(data) + 1, bool)
-        is_start[1:-1] = self._separates[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_start[1:-1] = self._separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
@@ -89,12 +92,16 @@ class _Speller:
 def _lexicon(docs: DataFrame, model: PieceModel, cutter: _Cutter) -> DataFrame:
     """Every distinct ``word`` with its ``ids`` and a ``level`` that rises with its frequency."""
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = cutter.words(batch["text"])
-        yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Summing a few slices here is much cheaper than handing all their words to Spark."""
+        parts = (cutter.words(part["text"]) for part in text_slices(batches))
+        counts = (pa.table({"word": w.vocabulary, "uses": np.bincount(w.codes)}) for w in parts)
+        for several in batched(counts, _SLICES_PER_SUM):
+            by_word = pa.concat_tables(several).group_by("word", use_threads=False)
+            yield from by_word.aggregate([("uses", "sum")]).to_batches(100_000)
 
-    level = F.floor(4 * F.log2(F.sum("uses"))).alias("level")
-    partial = per_slice(docs.select("text"), count, "word STRING, uses BIGINT")
+    level = F.floor(4 * F.log2(F.sum("uses_sum"))).alias("level")
+    partial = docs.select("text").mapInArrow(count, "word STRING, uses_sum BIGINT")
     words = materialize(partial.groupBy("word").agg(level), "words")
     size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
