@@ -175,9 +175,10 @@ def encode(
 
     key, packed, size, rare = (unused_name(docs, n) for n in ("key", "packed", "size", "rare"))
     keyed = docs.select(row_key().alias("key"), "text")
+    uses = per_slice(keyed, rare_words, "key BIGINT, word STRING")
+    infrequent = lexicon.where(F.col("level") <= last_rare).drop("level")
     entries = (
-        per_slice(keyed, rare_words, "key BIGINT, word STRING")
-        .join(lexicon.where(F.col("level") <= last_rare), "word")
+        materialize(uses.join(infrequent, "word"), "rare-words")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set(F.struct("word", "ids")).alias(rare))
     )
@@ -186,7 +187,7 @@ def encode(
         packed: per_row(_compressed, "BINARY", "text"),
         size: F.octet_length("text"),
     }
-    joined = docs.withColumns(travelling).join(materialize(entries, "rare-words"), key, "left")
+    joined = docs.withColumns(travelling).join(entries, key, "left")
     encoded = per_row(assemble, schema, packed, rare, size=F.col(size))
     return with_fields(joined, encoded, names).drop(key, packed, size, rare)
 
