@@ -142,8 +142,8 @@ class JaccardJoin:
             "members",
         )
         copies = self.members.where(F.col("doc_id") != F.col("representative")).select("doc_id")
-        originals = without_keys(texts.dropna(subset="doc_id"), F.col("doc_id"), copies)
-        self._sets = materialize(prefixed_sets(originals, distinct, similarity), "prefixed-sets")
+        prefixed = prefixed_sets(texts.dropna(subset="doc_id"), copies, distinct, similarity)
+        self._sets = materialize(prefixed, "prefixed-sets")
         self._hot = HotKeys.find(_postings(self._sets), "token")
 
     def links(self) -> DataFrame:

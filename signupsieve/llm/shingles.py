@@ -5,6 +5,11 @@ frequencies that are counted over all distinct sets. A token that only one set h
 nothing, so it is never kept: it only uses up room in the prefix. For most documents no room is
 left, and they are done with. The others keep their shared tokens, which is all that verification
 needs.
+
+Counting is the one shuffle that every shingle takes, so a token travels to its bucket as a 32-bit
+stub. Tokens with the same bucket and stub are counted together. That moves them in the orders of
+all sets alike, so no link is lost; and the sets with room left are shingled again from their texts,
+so none is made up.
 """
 
 from __future__ import annotations
@@ -22,8 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from signupsieve.llm.frames import join_lookup, without_keys
 from signupsieve.llm.texts import Words, offsets_of, per_row, per_slice, scrambled, string_hashes
 from signupsieve.operators.partitioning import shuffle_partitions
+from signupsieve.sources.scratch import materialize
 
 # Tokens travel in arrays, to buckets of about this many. A task holds one bucket at a time.
 BUCKET_TOKENS = 1_000_000
@@ -31,7 +38,13 @@ BUCKET_TOKENS = 1_000_000
 # _SAMPLING-th token of each set instead, which changes the orders but never the result.
 MAX_HOT_TOKENS = 200_000
 _SAMPLING, _HOT_SIGHTINGS = 512, 4
+_STUB_BITS = 32
+# A set only needs to know how many hot tokens it has, so they all travel as this one stub.
+_HOT_STUB = 0
 
+_CANDIDATES = pa.schema(
+    {"doc_id": pa.int64(), "marks": pa.list_(pa.int64()), "counts": pa.list_(pa.int32())}
+)
 _PREFIXED = pa.schema(
     {
         "id": pa.int64(),
@@ -133,29 +146,85 @@ def _hot_tokens(sets: DataFrame) -> pa.Table:
     )
 
 
-def _shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
-    """Count all tokens, and send the shared ones with their frequencies to their sets' homes."""
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_tokens(sets))
+class _Census:
+    """How many sets hold each token: estimated for the hot ones, else counted by buckets.
 
-    def by_token(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        held = shingle_sets(batch["text"], shingle_words)
+    A token is counted under its mark, which is made of its bucket and its stub.
+    """
+
+    def __init__(self, sets: DataFrame, shingle_words: int):
+        spark, total = sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0
+        self.buckets = max(math.ceil(total / BUCKET_TOKENS), shuffle_partitions(spark))
+        self._hot = spark.sparkContext.broadcast(_hot_tokens(sets))
+        self._shingle_words, self._stub_bits = shingle_words, _STUB_BITS
+
+    def shared_stubs(self, docs: DataFrame) -> DataFrame:
+        """Count all tokens, and send the shared ones with frequencies to their sets' homes."""
+        schema = "bucket BIGINT, ids ARRAY<BIGINT>, stubs ARRAY<INT>"
+        dealt = per_slice(docs, self._deal, schema).groupBy("bucket")
+        return dealt.applyInArrow(
+            lambda bucket: self._count(bucket), f"{schema}, frequencies ARRAY<INT>, origin BIGINT"
+        )
+
+    def frequencies(
+        self, sets: list[np.ndarray], marks: pa.ListArray, counts: pa.ListArray
+    ) -> Iterator[np.ndarray]:
+        """Those of each set's tokens, given the ascending marks of its shared ones with counts."""
+        hot = self._hot.value
+        estimates = hot["frequency"].take(pc.index_in(np.concatenate(sets), hot["token"]))
+        per_set = np.split(estimates.fill_null(0).to_numpy(), np.cumsum(list(map(len, sets))))
+        for tokens, estimated, shared, counted in zip(sets, per_set, marks, counts):
+            own = _marks(tokens % self.buckets, self._stubs(tokens))
+            shared, counted = shared.values.to_numpy(), counted.values.to_numpy()
+            places = np.searchsorted(shared, own).clip(max=len(shared) - 1)
+            holders = np.where(shared[places] == own, counted[places], 1)
+            yield np.where(estimated > 0, estimated, holders)
+
+    def _stubs(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens >> (64 - self._stub_bits)).astype(np.int32)
+
+    def _deal(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        held = shingle_sets(batch["text"], self._shingle_words)
         tokens, ids = np.concatenate(held), np.repeat(batch["doc_id"], list(map(len, held)))
-        bucket, is_hot = tokens % buckets, np.asarray(pc.is_in(tokens, hot.value["token"]))
-        bucket[is_hot] = _home(ids[is_hot], buckets)
-        yield _dealt(bucket, ids=ids, tokens=tokens)
+        bucket, stubs = tokens % self.buckets, self._stubs(tokens)
+        is_hot = np.asarray(pc.is_in(tokens, self._hot.value["token"]))
+        bucket[is_hot], stubs[is_hot] = _home(ids[is_hot], self.buckets), _HOT_STUB
+        yield _dealt(bucket, ids=ids, stubs=stubs)
+
+    def _count(self, bucket: pa.Table) -> pa.Table:
+        ids, stubs = _gathered(bucket, "ids", "stubs")
+        distinct, place, holders = np.unique(stubs, return_inverse=True, return_counts=True)
+        frequencies = (holders + (distinct == _HOT_STUB)).astype(np.int32)[place]
+        ids, stubs, frequencies = (x[frequencies > 1] for x in (ids, stubs, frequencies))
+        rows = _dealt(_home(ids, self.buckets), ids=ids, stubs=stubs, frequencies=frequencies)
+        return pa.table(rows.append_column("origin", pa.repeat(bucket["bucket"][0], len(rows))))
 
-    def count(bucket: pa.Table) -> pa.Table:
-        ids, tokens = _gathered(bucket, "ids", "tokens")
-        distinct, place, holders = np.unique(tokens, return_inverse=True, return_counts=True)
-        estimates = hot.value["frequency"].take(pc.index_in(distinct, hot.value["token"]))
-        frequencies = pc.coalesce(estimates, pa.array(holders)).to_numpy()[place]
-        ids, tokens, frequencies = (x[frequencies > 1] for x in (ids, tokens, frequencies))
-        homes = _home(ids, buckets)
-        return pa.table(_dealt(homes, ids=ids, tokens=tokens, frequencies=frequencies))
 
-    schema = "bucket BIGINT, ids ARRAY<BIGINT>, tokens ARRAY<BIGINT>"
-    dealt = per_slice(docs, by_token, schema).groupBy("bucket")
-    return dealt.applyInArrow(count, f"{schema}, frequencies ARRAY<BIGINT>")
+def _marks(buckets: np.ndarray, stubs: np.ndarray) -> np.ndarray:
+    return (buckets << 32) + stubs
+
+
+def _candidates(
+    shared: DataFrame, sets: DataFrame, similarity: Similarity, buckets: int
+) -> DataFrame:
+    """The sets with room in their prefix, with ``marks`` and ``counts`` of their shared tokens."""
+
+    def with_room(shared: pa.Table, sizes: pa.Table) -> pa.Table:
+        ids, stubs, counts = _gathered(shared, "ids", "stubs", "frequencies")
+        entries = pc.list_value_length(shared["ids"]).to_numpy()
+        marks = _marks(np.repeat(shared["origin"].to_numpy(), entries), stubs)
+        by_set, (owners, held) = np.argsort(ids), np.unique(ids, return_counts=True)
+        size = sizes["size"].take(pc.index_in(owners, sizes["id"])).to_numpy()
+        offsets, rows = offsets_of(held), []
+        for n in np.flatnonzero(size - held < similarity.prefix_length(size)):
+            own = by_set[offsets[n] : offsets[n + 1]]
+            distinct, firsts = np.unique(marks[own], return_index=True)
+            rows.append((owners[n], distinct, counts[own[firsts]]))
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_CANDIDATES)))
+
+    sizes = sets.select("id", "size", _home(F.col("id"), buckets).alias("bucket")).groupBy("bucket")
+    at_home = shared.groupBy("bucket").cogroup(sizes)
+    return at_home.applyInArrow(with_room, from_arrow_schema(_CANDIDATES))
 
 
 def _prefix(tokens: np.ndarray, frequencies: np.ndarray, order: int, length: int) -> np.ndarray:
@@ -168,12 +237,15 @@ def _prefix(tokens: np.ndarray, frequencies: np.ndarray, order: int, length: int
     return np.sort(tokens[ranked[:length]])
 
 
-def prefixed_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def prefixed_sets(
+    docs: DataFrame, copies: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The sets that have a shared token in their prefix, and so may link with another.
 
     Args:
-        docs: ``doc_id`` and ``text`` of one document for each distinct set.
-        sets: That document's ``id``, with ``size`` and ``sample`` of its set.
+        docs: ``doc_id``, which is unique, and ``text``.
+        copies: The ``doc_id`` of all but one document of each distinct set.
+        sets: That one document's ``id``, with ``size`` and ``sample`` of its set.
         similarity: What makes a link.
 
     Returns:
@@ -181,26 +253,22 @@ def prefixed_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         order, and ``rarity``: the mean inverse frequency, which is low at the centre of a group of
         copies.
     """
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / BUCKET_TOKENS), shuffle_partitions(docs.sparkSession))
-
-    def with_prefixes(shared: pa.Table, sizes: pa.Table) -> pa.Table:
-        ids, tokens, frequencies = _gathered(shared, "ids", "tokens", "frequencies")
-        by_set, (owners, held) = np.argsort(ids), np.unique(ids, return_counts=True)
-        size = sizes["size"].take(pc.index_in(owners, sizes["id"])).to_numpy()
-        room, offsets = similarity.prefix_length(size) - (size - held), offsets_of(held)
-        rows = []
-        for n in np.flatnonzero(room > 0):
-            own = by_set[offsets[n] : offsets[n + 1]]
-            own = own[np.argsort(tokens[own])]
-            prefixes = [
-                _prefix(tokens[own], frequencies[own], order, room[n])
-                for order in range(similarity.orders)
-            ]
-            rarity = (size[n] - held[n] + np.sum(1 / frequencies[own])) / size[n]
-            rows.append((owners[n], size[n], rarity, tokens[own], prefixes))
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_PREFIXED)))
-
-    shared = _shared_tokens(docs, sets, similarity.shingle_words, buckets).groupBy("bucket")
-    sizes = sets.select("id", "size", _home(F.col("id"), buckets).alias("bucket")).groupBy("bucket")
-    return shared.cogroup(sizes).applyInArrow(with_prefixes, from_arrow_schema(_PREFIXED))
+    census = _Census(sets, similarity.shingle_words)
+
+    def with_prefixes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        held, rows = shingle_sets(batch["text"], similarity.shingle_words), []
+        counted = census.frequencies(held, batch["marks"], batch["counts"])
+        for doc_id, tokens, frequencies in zip(batch["doc_id"].to_pylist(), held, counted):
+            size, rarity = len(tokens), np.mean(1 / frequencies)
+            tokens, frequencies = tokens[frequencies > 1], frequencies[frequencies > 1]
+            room = similarity.prefix_length(size) - (size - len(tokens))
+            prefixes = [_prefix(tokens, frequencies, n, room) for n in range(similarity.orders)]
+            rows.append((doc_id, size, rarity, tokens, prefixes))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PREFIXED)))
+
+    shared = census.shared_stubs(without_keys(docs, F.col("doc_id"), copies))
+    candidates = materialize(_candidates(shared, sets, similarity, census.buckets), "candidates")
+    texts = join_lookup(docs, candidates.select("doc_id"), "doc_id", "left_semi")
+    return per_slice(
+        texts.join(candidates, "doc_id"), with_prefixes, from_arrow_schema(_PREFIXED).toDDL()
+    )

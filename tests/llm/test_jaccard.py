@@ -71,6 +71,12 @@ def test_hot_tokens_and_small_blocks_change_nothing(spark, without_broadcasts, m
     assert_as_by_all_pairs(join, texts, similarity)
 
 
+def test_tokens_that_are_counted_together_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_STUB_BITS", 9)
+    texts, similarity = mixed_corpus(), Similarity(4, 85)
+    assert_as_by_all_pairs(JaccardJoin(documents(spark, texts), similarity), texts, similarity)
+
+
 def test_the_limit_itself_links_and_whole_texts_count(spark):
     words, long_text = [f"w{n}" for n in range(23)], prose(0, 300_000)
     other = [f"v{n}" for n in range(22)]
