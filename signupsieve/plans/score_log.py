@@ -15,7 +15,7 @@ from signupsieve.concurrency import in_order
 from signupsieve.functions import dates
 from signupsieve.scoring.as_of_hour import day_ending_at_or_after, hourly_base, whole_days
 from signupsieve.scoring.focus import FocusedWarehouse
-from signupsieve.scoring.rules import apply_rules, with_score_details
+from signupsieve.scoring.rules import apply_rules, with_signatures
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.schemas import RAW_SOURCES
@@ -96,7 +96,7 @@ def _joined_days(run: ScoringRun, store: Store, days: Sequence[date]) -> Store:
     """The store, holding the base rows of the days. A stopped run may have left them."""
     purpose = f"{_method(run.settings)} on {run.warehouse.fingerprint(*RAW_SOURCES)}"
     if store.notes.get("purpose") != purpose or not store.parts.keys() >= set(map(str, days)):
-        base = hourly_base(run.warehouse, days, run.settings)
+        base = hourly_base(run.warehouse, days, run.settings).hint("rebalance", "registration_day")
         store.commit(_stage_by_day(store, base, days), drop=store.names(), purpose=purpose)
     return store
 
@@ -114,8 +114,8 @@ def hourly_score_backfill(
 
     Unless ``rebuild`` is set, a day is kept if a backfill with the same settings completed it and
     no hourly run has touched it since. History is joined once for all other days and the result is
-    stored. They are then scored and committed a week at a time, so a restart repeats neither the
-    joins nor a finished week.
+    stored by day. They are then scored, without a shuffle, and committed a week at a time, so a
+    restart repeats neither the joins nor a finished week.
     """
     days, method = whole_days(settings), _method(settings)
     log, run = ScoreLog(Store.at(spark, output_dir)), ScoringRun.over(spark, data_dir, settings)
@@ -126,7 +126,7 @@ def hourly_score_backfill(
 
         def score(week: Sequence[date]) -> dict[str, Part]:
             scores = apply_rules(joined.read(*map(str, week)), lists, settings)
-            return log.stage_days(week, with_score_details(scores, settings))
+            return log.stage_days(week, with_signatures(scores, settings))
 
         weeks = (partial(score, week) for week in batched(missing, days_per_commit))
         for staged in in_order(spark, weeks):

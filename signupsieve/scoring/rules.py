@@ -129,6 +129,11 @@ def _score_details(combo_slots: int | None) -> dict[str, Column]:
     }
 
 
+def with_signatures(scored: DataFrame, settings: Settings) -> DataFrame:
+    """Add only what a score log needs of ``with_score_details``, which is much less to plan."""
+    return scored.withColumns(_score_details(settings.combo_slots))
+
+
 def with_score_details(scored: DataFrame, settings: Settings) -> DataFrame:
     """Add the rest of ``RULE_SCORE_COLUMNS``, and the compared ``signature``, to scored rows."""
     return scored.withColumns(

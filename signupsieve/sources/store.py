@@ -78,9 +78,12 @@ class Store:
         return side_by_side(self.spark, writes)
 
     def stage_by(self, rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, Part]:
-        """Stage, in one pass, a part for each of the column's values, without that column."""
+        """Stage, in one pass, a part for each of the column's values, without that column.
+
+        Each task writes a file per value that it meets, so the rows should come grouped by value.
+        """
         folder = _new_folder(f"by-{column}")
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._location(folder))
+        rows.write.partitionBy(column).parquet(self._location(folder))
         written = {
             name.partition("=")[2]: f"{folder}/{name}"
             for name in Folder(self.spark, self._location(folder)).names()

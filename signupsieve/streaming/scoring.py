@@ -28,7 +28,7 @@ from signupsieve.scoring.base import (
 )
 from signupsieve.scoring.catalogue import RULES_BY_NAME
 from signupsieve.scoring.lists import RuleLists
-from signupsieve.scoring.rules import apply_rules, with_score_details
+from signupsieve.scoring.rules import apply_rules, with_signatures
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.files import TABLE_PREFIX, Folder, parquet_stream
@@ -100,7 +100,7 @@ def stream_rule_scores(
         hot = HotKeys.find(stacked(arrived, relevant.handles), *JOIN_KEYS)
         scores = apply_rules(enrich(arrived, relevant, settings.window_start, hot), lists, settings)
         keys = (_signup_key(), F.to_json(F.struct(*VARIANT_COLUMNS)).alias("variant"))
-        logged = with_score_details(scores, settings).select(*_LOGGED, *keys)
+        logged = with_signatures(scores, settings).select(*_LOGGED, *keys)
         table.upsert(logged.join(table.read(only=arrived), _SIGNUP, "left_anti"))
 
     registrations = run.warehouse.event_stream("registrations", files_per_batch)
