@@ -26,9 +26,14 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def _row_slices(sizes: pa.Array) -> Iterator[slice]:
-    """The slices of a batch. After the last, the worker hands back the memory that they took."""
-    yield from slices(np.maximum(sizes.fill_null(0).to_numpy(), _MIN_ROW_BYTES), SLICE_BYTES)
-    pa.default_memory_pool().release_unused()
+    """The slices of a batch. After each, the worker hands back the memory that it took.
+
+    Arrow and NumPy allocate from different pools, and neither can reuse what the other has freed.
+    """
+    for part in slices(np.maximum(sizes.fill_null(0).to_numpy(), _MIN_ROW_BYTES), SLICE_BYTES):
+        yield part
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def per_row(

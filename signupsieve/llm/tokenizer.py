@@ -31,6 +31,7 @@ from signupsieve.llm.texts import (
     per_slice,
     places_in,
     raw_bytes,
+    slices,
     text_slices,
 )
 from signupsieve.sources.scratch import materialize
@@ -42,6 +43,8 @@ MAX_DICTIONARY_BYTES = 32 << 20
 # The edges of this many bytes of words fit into a task's memory.
 _LATTICE_BYTES_PER_TASK = 250_000
 _SLICES_PER_SUM = 4
+# Work that takes many bytes for each byte or id of a slice is done on so many of them at a time.
+_STEP = 1 << 17
 
 
 class _Cutter:
@@ -59,7 +62,9 @@ class _Cutter:
         prefixed = pc.binary_join_element_wise(self._prefix, texts, "")
         data, text_starts = raw_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_start = np.ones(len(data) + 1, bool)
-        is_start[1:-1] = self._separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        for first in range(1, len(data), _STEP):
+            run = data[first - 1 : first + _STEP].astype(np.uint16)
+            is_start[first : first + len(run) - 1] = self._separates.take(run[:-1] << 8 | run[1:])
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
@@ -80,11 +85,15 @@ class _Speller:
         self._spellings = pa.array([*model.spellings(), "\N{REPLACEMENT CHARACTER}".encode()])
 
     def texts(self, lists: pa.ListArray) -> pa.Array:
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = slices(lengths, _STEP)
+        return pa.concat_arrays([self._spelled(lists[part], lengths[part]) for part in parts])
+
+    def _spelled(self, lists: pa.ListArray, lengths: np.ndarray) -> pa.Array:
         ids, invalid = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         ids = np.where((ids >= 0) & (ids < invalid), ids, invalid)
         data, offsets = raw_bytes(self._spellings.take(ids))
-        per_text = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        spelled = cut_strings(data, offsets[per_text], pa.binary()).to_pylist()
+        spelled = cut_strings(data, offsets[offsets_of(lengths)], pa.binary()).to_pylist()
         texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in spelled]
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
@@ -120,6 +129,17 @@ def _last_rare_level(lexicon: DataFrame, max_bytes: int) -> int:
     return -1
 
 
+def _looked_up(words: Words, lexicons: list[list[pa.Array]]) -> pa.ListArray:
+    """The ids of each text. A lexicon is a pair of words and their ids, and is never copied."""
+    entries, chosen = [], np.full(len(words.vocabulary), -1)
+    for known, ids in lexicons:
+        places = places_in(known, words.vocabulary)
+        found = np.flatnonzero(places >= 0)
+        chosen[found] = sum(map(len, entries)) + np.arange(len(found))
+        entries.append(ids.take(places[found]).cast(pa.list_(pa.int32())))
+    return words.concatenated(pa.concat_arrays(entries).take(chosen))
+
+
 def _compressed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     encoded = texts.cast(pa.binary()).to_pylist()
@@ -157,13 +177,11 @@ def encode(
         yield pa.record_batch({"key": keys, "word": words.vocabulary.take(words.codes[is_rare])})
 
     def assemble(texts: pa.Array, rare: pa.ListArray | None = None) -> pa.Array:
-        known, known_ids = dictionary.value
+        lexicons = [dictionary.value]
         if rare is not None:
-            texts, (more, more_ids) = _decompressed(texts), rare.flatten().flatten()
-            known = pa.concat_arrays([known, more])
-            known_ids = pa.concat_arrays([known_ids, more_ids.cast(known_ids.type)])
-        words = cutter.words(texts)
-        ids = words.concatenated(known_ids.take(places_in(known, words.vocabulary)))
+            texts = _decompressed(texts)
+            lexicons.append(rare.flatten().flatten())
+        ids = _looked_up(cutter.words(texts), lexicons)
         is_whole = pc.equal(speller.texts(ids), texts).fill_null(True)
         or_null = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
         return pa.StructArray.from_arrays([or_null, pc.list_value_length(ids), is_whole], names)
