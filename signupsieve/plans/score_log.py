@@ -18,17 +18,15 @@ from signupsieve.scoring.focus import FocusedWarehouse
 from signupsieve.scoring.rules import apply_rules, with_signatures
 from signupsieve.scoring.run import ScoringRun
 from signupsieve.settings import DEFAULTS, Settings
-from signupsieve.sources.schemas import RAW_SOURCES
+from signupsieve.sources.schemas import SCORING_SOURCES
 from signupsieve.sources.store import Part, Store
 
 LOG_COLUMNS = tuple(
     """run_instant user_id registration_day registration_hour email count_accounts
     is_softblocked_tf score risk_score rules_triggered risk_rules_triggered""".split()
 )
-
-
-def _stage_by_day(store: Store, rows: DataFrame, days: Sequence[date]) -> dict[str, Part]:
-    return store.stage_by(rows.withColumn("day", F.col("registration_day")), "day", map(str, days))
+# The same, with a bit per fired rule in place of the two long signatures.
+_COMPACT_COLUMNS = (*LOG_COLUMNS[:-2], "pattern", "flag_pattern")
 
 
 class ScoreLog:
@@ -61,7 +59,8 @@ class ScoreLog:
 
     def stage_days(self, days: Sequence[date], scores: DataFrame) -> dict[str, Part]:
         """Write the scores of some days for ``replace_days``, including days that have none."""
-        return _stage_by_day(self.store, scores.select(*LOG_COLUMNS), days)
+        rows = scores.select(*LOG_COLUMNS, F.col("registration_day").alias("day"))
+        return self.store.stage_by(rows, "day", map(str, days))
 
     def replace_days(self, staged: Mapping[str, Part], method: str) -> None:
         """Make the staged scores the only ones of their days."""
@@ -92,12 +91,21 @@ def _method(settings: Settings) -> str:
     return f"active within {settings.activity_days} days, {settings.combo_slots} combination slots"
 
 
-def _joined_days(run: ScoringRun, store: Store, days: Sequence[date]) -> Store:
-    """The store, holding the base rows of the days. A stopped run may have left them."""
-    purpose = f"{_method(run.settings)} on {run.warehouse.fingerprint(*RAW_SOURCES)}"
-    if store.notes.get("purpose") != purpose or not store.parts.keys() >= set(map(str, days)):
-        base = hourly_base(run.warehouse, days, run.settings).hint("rebalance", "registration_day")
-        store.commit(_stage_by_day(store, base, days), drop=store.names(), purpose=purpose)
+def _scored_days(run: ScoringRun, store: Store, days: Sequence[date], span: int) -> Store:
+    """The store, holding compact scores of the days. A stopped run may have left them.
+
+    Each day names a part, which it shares with the other days of its stretch of ``span`` days.
+    """
+    purpose = f"scores, {_method(run.settings)} on {run.warehouse.fingerprint(*SCORING_SOURCES)}"
+    if store.notes.get("purpose") == purpose and store.parts.keys() >= set(map(str, days)):
+        return store
+    scores = apply_rules(hourly_base(run.warehouse, days, run.settings), run.lists, run.settings)
+    stretches = {str(day): str((day - days[0]).days // span) for day in days}
+    stretch = F.floor(F.datediff("registration_day", F.lit(days[0])) / span).alias("stretch")
+    compact = scores.select(*_COMPACT_COLUMNS, stretch).hint("rebalance", "registration_day")
+    staged = store.stage_by(compact, "stretch", stretches.values())
+    parts = {day: staged[number] for day, number in stretches.items()}
+    store.commit(parts, drop=store.names(), purpose=purpose)
     return store
 
 
@@ -113,23 +121,24 @@ def hourly_score_backfill(
     """Fill the score log for the window's days, each hour with only what was known at its end.
 
     Unless ``rebuild`` is set, a day is kept if a backfill with the same settings completed it and
-    no hourly run has touched it since. History is joined once for all other days and the result is
-    stored by day. They are then scored, without a shuffle, and committed a week at a time, so a
-    restart repeats neither the joins nor a finished week.
+    no hourly run has touched it since. All other days are joined to history and scored in one pass,
+    and stored compactly. Their signatures are then spelled out, without a shuffle, and committed a
+    week at a time, so a restart repeats neither the joins nor a finished week.
     """
     days, method = whole_days(settings), _method(settings)
     log, run = ScoreLog(Store.at(spark, output_dir)), ScoringRun.over(spark, data_dir, settings)
     missing = [day for day in days if rebuild or not log.is_rebuilt(day, method)]
     if missing:
-        joined = _joined_days(run, Store(spark, f"{log.store.path}/unfinished"), missing)
-        lists = run.lists
+        unfinished = Store(spark, f"{log.store.path}/unfinished")
+        scored = _scored_days(run, unfinished, missing, days_per_commit)
 
-        def score(week: Sequence[date]) -> dict[str, Part]:
-            scores = apply_rules(joined.read(*map(str, week)), lists, settings)
+        def spell_out(week: Sequence[date]) -> dict[str, Part]:
+            around = scored.read_staged(*{scored.parts[str(day)] for day in week})
+            scores = around.where(F.col("registration_day").isin(*week))
             return log.stage_days(week, with_signatures(scores, settings))
 
-        weeks = (partial(score, week) for week in batched(missing, days_per_commit))
+        weeks = (partial(spell_out, week) for week in batched(missing, days_per_commit))
         for staged in in_order(spark, weeks):
             log.replace_days(staged, method)
-        joined.commit({}, drop=joined.names())
+        scored.commit({}, drop=scored.names())
     return log.read(days).drop("risk_rules_triggered")

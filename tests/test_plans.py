@@ -163,6 +163,14 @@ def test_a_stopped_backfill_keeps_its_finished_weeks_and_its_joins(spark, two_da
     assert Store(spark, output).version == 2
 
 
+def test_a_stopped_backfill_may_go_on_in_shorter_steps(spark, two_days, output):
+    with stopping_at_commit(2):
+        score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS)
+    with patch.object(score_log, "hourly_base", None):
+        score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS, days_per_commit=1)
+    assert logged(spark, output) == AS_KNOWN
+
+
 def test_a_backfill_with_other_settings_rebuilds_its_days(spark, two_days, output):
     score_log.hourly_score_backfill(spark, two_days, output, THREE_DAYS)
     lately_active = Settings(window=timedelta(days=3), activity_days=5)
