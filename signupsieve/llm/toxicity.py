@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupsieve.llm.frames import labelled_sample, with_fields
+from signupsieve.llm.frames import known_labels, labelled_sample, with_fields
 from signupsieve.llm.texts import Words, offsets_of, per_row, per_slice
 from signupsieve.sources.scratch import materialize
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 1_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # The G statistic from which a term's link to toxic texts is unlikely to be chance.
@@ -95,8 +94,20 @@ class _Sparse:
         return np.bincount(self.columns, self.values * per_text[self.rows], self.width)
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
-    """The terms that lean most surely towards toxic examples, by a G-test of their presence."""
+def _distinct_examples(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
+    """A ``labelled_sample`` of distinct texts, with their hashes as ids and their worst labels.
+
+    Copies are merged before the draw, so they neither fill the sample nor pass for evidence.
+    """
+    text_id = F.xxhash64("text")
+    text_ids = docs.select("doc_id", text_id.alias("text_id")).distinct()
+    by_text = known_labels(labels, column).join(text_ids, "doc_id").select("text_id", "label")
+    texts = docs.select(text_id.alias("doc_id"), "text")
+    return labelled_sample(texts, by_text.toDF("doc_id", "label"), "label", limit)
+
+
+def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> list[str]:
+    """All terms that surely lean towards toxic examples, by a G-test of their presence."""
 
     def presences(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, (rows, codes, _) = _term_counts(batch["text"])
@@ -109,7 +120,7 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
 
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     within = entropy(in_toxic, in_clean) + entropy(toxic - in_toxic, clean - in_clean)
-    best = (
+    telling = (
         per_slice(examples, presences, "term STRING, toxic BIGINT, clean BIGINT")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -117,9 +128,9 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> l
         .withColumn("evidence", 2 * (entropy(F.lit(toxic), F.lit(clean)) - within))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
-        .take(limit)
+        .collect()
     )
-    return [row.term for row in best]
+    return [row.term for row in telling]
 
 
 def _graded(features: _Sparse, is_toxic: np.ndarray, grades: int) -> np.ndarray:
@@ -165,28 +176,26 @@ def fit_toxicity(
     *,
     split_into: int | None = None,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn severity from labelled documents. Without a toxic example, every text has grade 0.
 
     Args:
         docs: The documents.
         labels: ``doc_id`` and a small grade from 0, harmless, upwards. Null and negative grades are
-            ignored; of a document's several grades the worst counts.
+            ignored. Equal texts count once, with the worst of their grades.
         column: The name of the grade.
         split_into: For labels that only say toxic or not: make this many toxic grades of them, by
             the amount of vocabulary that is peculiar to toxic texts.
-        max_examples: The most labelled documents to learn from.
-        max_terms: The most terms that get a weight.
+        max_examples: The most distinct labelled texts to learn from.
     """
     valid = labels.where(F.col(column).cast("int") >= 0)
-    examples = materialize(labelled_sample(docs, valid, column, max_examples), "examples")
+    examples = materialize(_distinct_examples(docs, valid, column, max_examples), "examples")
     is_toxic = F.col("label") > 0
     toxic, clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     if not toxic:
         return ToxicityModel([], np.zeros(1), np.array([np.inf]))
 
-    terms = _telling_terms(examples, toxic, clean, max_terms)
+    terms = _telling_terms(examples, toxic, clean)
     entries = per_row(
         lambda texts: _features(texts, terms), "ARRAY<STRUCT<column: INT, value: DOUBLE>>", "text"
     )

@@ -1,6 +1,7 @@
 """Ordinal regression: its optimum, held-out accuracy and degenerate labels."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,33 @@ def test_an_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, grade
     assert all(row.is_toxic for row in score_toxicity(documents(spark, texts), graded[2]).collect())
 
 
+def test_every_telling_term_gets_a_weight(spark):
+    # Made-up insults, too short to share a stem. Each stands in eight different texts.
+    insults = ["".join(letters) for letters in product("bcdfghjkmpq", repeat=3)][:1100]
+    toxic = [f"{insult} {n}" for insult in insults for n in range(8)]
+    texts = toxic + [f"fine {n}" for n in range(2 * len(toxic))]
+    grades = [int(n < len(toxic)) for n in range(len(texts))]
+    labels = frame(spark, doc_id=range(len(texts)), grade=grades)
+    model = fit_toxicity(documents(spark, texts), labels)
+    flagged = score_toxicity(documents(spark, [*insults, "fine"]), model).where("is_toxic")
+    assert [row.text for row in by_id(flagged)] == insults
+
+
+@pytest.mark.parametrize("max_examples", [401, toxicity.MAX_EXAMPLES])
+def test_hundreds_of_copies_of_a_toxic_text_count_once(spark, graded, max_examples):
+    grades = graded[1][:400]
+    texts = [prose(n, 30) + INSULTS[grade] for n, grade in enumerate(grades)]
+
+    def fitted(copies):
+        docs = documents(spark, texts + [prose(1000, 900) + INSULTS[3]] * copies)
+        labels = frame(spark, doc_id=range(400 + copies), grade=grades + [3] * copies)
+        return fit_toxicity(docs, labels, max_examples=max_examples)
+
+    once, copied = fitted(1), fitted(300)
+    assert set(copied.terms) >= set(sum(INSULTS, []))
+    assert copied.terms == once.terms and copied.weights == pytest.approx(once.weights)
+
+
 def test_odd_texts_are_harmless(spark, graded):
     scored = score_toxicity(documents(spark, ODD_TEXTS), graded[2]).collect()
     assert [row.grade for row in scored] == [0] * len(ODD_TEXTS)
