@@ -57,6 +57,23 @@ def _merges(text: str, ranks: Mapping[str, int]) -> list[int] | None:
     return merges
 
 
+def piece_ranks(model: PieceModel) -> dict[str, int]:
+    """Each piece's rank by score, from 0 for the most urgent merge. Equal scores share one."""
+    scores = sorted({piece.score for piece in model.pieces}, reverse=True)
+    rank_of = {score: n for n, score in enumerate(scores)}
+    return {piece.text: rank_of[piece.score] for piece in model.pieces}
+
+
+def unigram_costs(model: PieceModel) -> dict[str, int]:
+    """What each piece of a unigram model costs beyond its single characters."""
+    scores = {piece.text: piece.score for piece in model.pieces}
+    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    return {
+        text: round(_SCORE_UNITS * (sum(scores.get(sign, unknown) for sign in text) - score))
+        for text, score in scores.items()
+    }
+
+
 @lru_cache(maxsize=2)
 def _piece_table(model: PieceModel) -> pa.Table:
     """Each ``piece`` of several characters with its ``entries``: its cost and last its marker.
@@ -64,16 +81,10 @@ def _piece_table(model: PieceModel) -> pa.Table:
     Costs are those beyond the piece's single characters, so that stepping over one of those is
     free.
     """
-    scores = {piece.text: piece.score for piece in model.pieces}
-    rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    ranks = {text: rank_of[score] for text, score in scores.items()}
-    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    costs = piece_ranks(model) if model.merges_pairs else unigram_costs(model)
     entries = {}
-    for piece_id, text, score in model.pieces:
-        if model.merges_pairs:
-            cost = _merges(text, ranks)
-        else:
-            cost = [round(_SCORE_UNITS * (sum(scores.get(sign, unknown) for sign in text) - score))]
+    for piece_id, text, _ in model.pieces:
+        cost = _merges(text, costs) if model.merges_pairs else [costs[text]]
         if cost and len(text) > 1:
             entries[text] = [*cost, _MARKER | piece_id << _END_BITS | len(text)]
     return pa.table({"piece": list(entries), "entries": list(entries.values())})

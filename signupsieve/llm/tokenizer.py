@@ -1,9 +1,10 @@
 """Encoding documents as SentencePiece ids, and decoding them again, without loss.
 
 A text is cut into words wherever two bytes meet that stand together in no piece, so words can be
-segmented alone. Each distinct word of the corpus goes through the ``piece_lattice`` once. The ids
-of the frequent words, up to a fixed size, are then sent to all executors. The rare words of a
-document are joined to it by a shuffle, in which its text travels compressed.
+segmented alone. Each distinct word of the corpus goes once through the ``piece_lattice`` or, if it
+is very long, through ``long_words``. The ids of the frequent words, up to a fixed size, are then
+sent to all executors. The rare words of a document are joined to it by a shuffle, in which its text
+travels compressed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from signupsieve.functions.names import unused_name
 from signupsieve.llm.frames import row_key, with_fields
+from signupsieve.llm.long_words import segment_long_words
 from signupsieve.llm.piece_lattice import segment_words
 from signupsieve.llm.pieces import PieceModel
 from signupsieve.llm.texts import (
@@ -36,7 +38,7 @@ from signupsieve.llm.texts import (
 )
 from signupsieve.sources.scratch import materialize
 
-# A run without any cut is cut after this many bytes, at the next character.
+# Longer words bypass the lattice. This chooses the method and never changes a result.
 MAX_WORD_BYTES = 256
 MAX_DICTIONARY_BYTES = 32 << 20
 
@@ -67,12 +69,6 @@ class _Cutter:
             is_start[first : first + len(run) - 1] = self._separates.take(run[:-1] << 8 | run[1:])
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
-        overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
-        for start, end in zip(starts[overlong], starts[overlong + 1]):
-            characters = np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-            is_start[start + characters[1:][np.diff(characters // MAX_WORD_BYTES) > 0]] = True
-        if len(overlong):
-            starts = np.flatnonzero(is_start)
         per_text = np.searchsorted(starts, text_starts)
         return Words.of_lists(pa.ListArray.from_arrays(per_text, cut_strings(data, starts)))
 
@@ -112,10 +108,17 @@ def _lexicon(docs: DataFrame, model: PieceModel, cutter: _Cutter) -> DataFrame:
     level = F.floor(4 * F.log2(F.sum("uses_sum"))).alias("level")
     partial = docs.select("text").mapInArrow(count, "word STRING, uses_sum BIGINT")
     words = materialize(partial.groupBy("word").agg(level), "words")
-    size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    is_long = F.octet_length("word") > MAX_WORD_BYTES
+    sizes = dict(words.groupBy(is_long).agg(F.sum(F.octet_length("word"))).collect())
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / _LATTICE_BYTES_PER_TASK), cores)
-    return materialize(segment_words(words, model, tasks), "lexicon")
+
+    def tasks(size: int) -> int:
+        return max(math.ceil(size / _LATTICE_BYTES_PER_TASK), cores)
+
+    lexicon = segment_words(words.where(~is_long), model, tasks(sizes.get(False, 0)))
+    if long_bytes := sizes.get(True):
+        lexicon = lexicon.union(segment_long_words(words.where(is_long), model, tasks(long_bytes)))
+    return materialize(lexicon, "lexicon")
 
 
 def _last_rare_level(lexicon: DataFrame, max_bytes: int) -> int:
@@ -156,9 +159,8 @@ def encode(
 ) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``decodes_back``: whether decoding gives the text again.
 
-    The ids are those of the SentencePiece library, with two exceptions that keep the encoding
-    lossless and its cost linear: the sign U+2581 is spelled in bytes and not read as a space, and a
-    run of more than ``MAX_WORD_BYTES`` without any cut is segmented in parts. An empty text has no
+    The ids are those of the SentencePiece library, with one exception that keeps the encoding
+    lossless: the sign U+2581 is spelled in bytes and not read as a space. An empty text has no
     ids, and a null text has null.
 
     ``max_dictionary_bytes`` bounds what is broadcast and never changes the result.

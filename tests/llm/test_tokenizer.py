@@ -9,6 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from signupsieve.llm import queries
+from signupsieve.llm.long_words import segment_long_words
 from signupsieve.llm.piece_lattice import segment_words
 from signupsieve.llm.pieces import DEFAULT_MODEL_FILE, Piece, load_piece_model
 from signupsieve.llm.tokenizer import decode, encode
@@ -31,7 +32,7 @@ def test_ids_are_those_of_the_library(spark, model, library, dictionary_bytes):
     choose = random.Random(0)
     glued = ["".join(p.text for p in choose.choices(model.pieces, k=20)) for _ in range(500)]
     runs = [sign * length + "end" for sign in " -a\r" for length in range(1, 70)]
-    texts = [*ODD_TEXTS[:-1], *glued, *runs, " ".join(prose(0, 100_000))]
+    texts = [*ODD_TEXTS, *glued, *runs, " ".join(prose(0, 100_000))]
     docs = documents(spark, texts)
     rows = encode(docs.union(docs), model, max_dictionary_bytes=dictionary_bytes).collect()
     assert len(rows) == 2 * len(texts) and all(row.decodes_back for row in rows)
@@ -40,6 +41,17 @@ def test_ids_are_those_of_the_library(spark, model, library, dictionary_bytes):
         assert row.piece_ids == expected, repr(row.text)
 
 
+@pytest.mark.parametrize("dictionary_bytes", [0, 10**8])
+def test_long_runs_without_a_cut_are_segmented_whole(spark, model, library, dictionary_bytes):
+    choose = random.Random(2)
+    texts = [sign * length for sign in " -aé" for length in (255, 256, 257, 300, 513, 3000)]
+    texts += ["acgt" * 200, "before " + "=" * 1000 + " after"]
+    texts += ["".join(choose.choices(signs, k=50_000)) for signs in ("acgt", "оеант")]
+    rows = by_id(encode(documents(spark, texts), model, max_dictionary_bytes=dictionary_bytes))
+    assert len(rows) == len(texts)
+    assert [row.doc_id for row in rows if row.piece_ids != library.encode(row.text)] == []
+
+
 def test_decoding_restores_every_text(spark, model):
     texts = [*ODD_TEXTS, "the sign ▁ itself", " lead and trail ", "é" * 20_000, " " * 5000]
     encoded = encode(documents(spark, texts), model)
@@ -70,8 +82,9 @@ def merged(word, scores):
     return parts
 
 
+@pytest.mark.parametrize("method", [segment_words, segment_long_words])
 @pytest.mark.parametrize("segment", [likeliest, merged])
-def test_any_scores_with_ties_give_what_the_plain_algorithm_does(spark, model, segment):
+def test_any_scores_with_ties_give_what_the_plain_algorithm_does(spark, model, segment, method):
     choose = random.Random(1)
 
     def strings(count, longest):
@@ -81,7 +94,7 @@ def test_any_scores_with_ties_give_what_the_plain_algorithm_does(spark, model, s
     pieces = tuple(Piece(300 + n, text, score) for n, (text, score) in enumerate(scores.items()))
     made_up = replace(model, pieces=pieces, merges_pairs=segment is merged)
     words = frame(spark, word=list(strings(1500, 10)))
-    for word, ids in segment_words(words, made_up, 4).collect():
+    for word, ids in method(words, made_up, 4).collect():
         assert [pieces[n - 300].text for n in ids] == segment(word, scores)
 
 
