@@ -3,7 +3,9 @@
 Trust flows from trusted hosts along links, as personalised PageRank (Gyöngyi, Garcia-Molina and
 Pedersen, "Combating web spam with TrustRank", 2004). Distrust flows from blocked hosts against the
 links, to those who point at them (Krishnan and Raj, "Web spam detection with anti-trust rank",
-2006). Only DataFrame functions are used.
+2006). It is split among them, so it fades where many point at one host. A host's exposure, the
+damped chance that following its own links ends at a blocked host, does not. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -107,49 +109,67 @@ def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame
     return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 
-def _arcs(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """The edges forwards for trust and backwards for distrust, with their starts' ``degree``."""
+def _arcs(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The edges forwards for trust and backwards for distrust, with their starts' ``degree``.
+
+    A backward arc also has the edge's ``share`` of the linking host's links, 0 if that is a seed.
+    """
     source, target = F.col("source"), F.col("target")
     is_real = (source != target) & (source != "") & (target != "")
     real = materialize(edges.select(source, target).where(is_real).distinct(), "edges")
     forwards = real.select(source, F.lit(True), target).toDF(*_NODE, "next")
     arcs = forwards.union(real.select(target, F.lit(False), source))
     hubs = HotKeys.find(arcs, _NODE)
-    degrees = materialize(arcs.groupBy(*_NODE).agg(F.count("*").alias("degree")), "degrees")
-    return materialize(hubs.join(arcs, degrees, _NODE, "inner"), "arcs"), hubs
+    seeded = seeds.select("host", F.lit(True).alias("is_seed")).distinct()
+    degrees = arcs.groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    degrees = materialize(degrees.join(seeded, "host", "left"), "degrees")
+    share = F.when(F.col("is_seed"), 0.0).otherwise(1 / F.col("degree"))
+    links = hubs.join(forwards, degrees, _NODE, "inner")
+    backwards = links.select("next", F.lit(False), "host", share)
+    shared = materialize(forwards.withColumn("share", F.lit(0.0)).union(backwards), "shares")
+    return materialize(hubs.join(shared, degrees.drop("is_seed"), _NODE, "inner"), "arcs"), hubs
 
 
 def host_standing(
     edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """``trust`` and ``distrust`` of every ``host`` that a seed reaches.
+    """``trust``, ``distrust`` and ``exposure`` of every ``host`` that a seed reaches.
 
     In each iteration a seed receives 1, and every host passes the damped sum of what it has
     received evenly to its neighbours. So the values are in units of one seed, whatever the graph's
     size.
 
+    The exposure of a blocked seed is 1 and that of a trusted one 0. Any other host has the damped
+    mean of the hosts that it links to, however many others link to them too.
+
     Args:
         edges: ``source`` and ``target`` hosts. Repeats, loops, nulls and empty names are ignored.
         seeds: ``host`` and its ``verdict``, allow or block.
         damping: The share that is passed on.
         iterations: The length of the longest path that counts.
     """
-    arcs, hubs = _arcs(edges)
     starts = seeds.select("host", (F.col("verdict") == ALLOW).alias("is_trust")).dropna().distinct()
-    ranks = restart = materialize(starts.withColumn("rank", F.lit(1.0)), "seeds")
+    arcs, hubs = _arcs(edges, starts)
+    is_trust, rank, exposure = F.col("is_trust"), F.col("rank"), F.col("exposure")
+    initial = {"rank": F.lit(1.0), "exposure": (~is_trust).cast("double")}
+    sums = [F.sum(name).alias(name) for name in initial]
+    ranks = restart = materialize(starts.withColumns(initial), "seeds")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             ranks = materialize(ranks, "ranks")
         passed_on = hubs.join(arcs, ranks, _NODE, "inner").select(
-            "next", "is_trust", damping * F.col("rank") / F.col("degree")
+            "next", is_trust, damping * rank / F.col("degree"), damping * exposure * F.col("share")
         )
-        ranks = restart.union(passed_on).groupBy(*_NODE).agg(F.sum("rank").alias("rank"))
+        ranks = restart.union(passed_on).groupBy(*_NODE).agg(*sums)
 
-    def total(of_kind: Column) -> Column:
-        return F.round(F.sum(F.when(of_kind, F.col("rank")).otherwise(0.0)), 9)
+    def total(value: Column, of_kind: Column) -> Column:
+        return F.round(F.sum(F.when(of_kind, value).otherwise(0.0)), 9)
 
-    is_trust = F.col("is_trust")
-    sides = [total(is_trust).alias("trust"), total(~is_trust).alias("distrust")]
+    sides = [
+        total(rank, is_trust).alias("trust"),
+        total(rank, ~is_trust).alias("distrust"),
+        total(exposure, ~is_trust).alias("exposure"),
+    ]
     return materialize(ranks.groupBy("host").agg(*sides), "standing")
 
 
@@ -163,11 +183,11 @@ def judge_urls(
     min_distrust: float = 0.5,
     iterations: int = 20,
 ) -> DataFrame:
-    """As ``apply_rules``, but with ``trust``, ``distrust``, ``host_verdict`` and no null verdict.
+    """As ``apply_rules``, but with the ``host_standing``, a ``host_verdict`` and no null verdict.
 
     A url that no rule fits takes its host's verdict. A seed keeps its own, block if it has both.
-    Any other host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust, so
-    unknown hosts and urls without one are allowed.
+    Any other host is blocked if its distrust or its exposure reaches ``min_distrust`` and exceeds
+    its trust, so unknown hosts and urls without one are allowed.
 
     Args:
         pages: Rows with ``url``, and with ``html`` unless edges are given.
@@ -183,17 +203,17 @@ def judge_urls(
     seeds = materialize(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")), "seed-hosts")
     edges = link_edges(pages).union(domain_edges(pages)) if edges is None else edges
 
-    distrust = F.col("distrust")
-    is_distrusted = (distrust >= min_distrust) & (distrust > F.col("trust"))
+    suspicion = F.greatest("distrust", "exposure")
+    is_distrusted = (suspicion >= min_distrust) & (suspicion > F.col("trust"))
     hosts = (
         host_standing(edges, seeds, iterations=iterations)
         .join(seeds, "host", "left")
         .withColumn("host_verdict", F.coalesce("verdict", F.when(is_distrusted, BLOCK)))
         .drop("verdict")
     )
-    unjudged = ruled.drop("trust", "distrust", "host_verdict")
+    unjudged = ruled.drop("trust", "distrust", "exposure", "host_verdict")
     return (
         balanced_join(unjudged, materialize(hosts, "hosts"), "host")
-        .fillna({"trust": 0.0, "distrust": 0.0, "host_verdict": ALLOW})
+        .fillna({"trust": 0.0, "distrust": 0.0, "exposure": 0.0, "host_verdict": ALLOW})
         .withColumn("verdict", F.coalesce("verdict", "host_verdict"))
     )

@@ -61,6 +61,12 @@ def test_standing_is_personalised_pagerank_forwards_and_backwards(spark, as_on_a
         actual = [found[f"h{n}"][name] if f"h{n}" in found else 0 for n in range(size)]
         assert actual == pytest.approx(expected, abs=1e-8)
 
+    exposure = np.eye(size)[2]
+    for _ in range(7):
+        exposure[3:] = (0.85 * linked @ exposure / np.maximum(linked.sum(axis=1), 1))[3:]
+    actual = [found[f"h{n}"].exposure if f"h{n}" in found else 0 for n in range(size)]
+    assert actual == pytest.approx(exposure, abs=1e-8)
+
 
 def test_hosts_that_feed_blocked_ones_are_blocked_unless_trusted(spark):
     links_and_verdicts = {
@@ -88,6 +94,20 @@ def test_hosts_that_feed_blocked_ones_are_blocked_unless_trusted(spark):
     assert verdicts == [verdict for _, verdict in links_and_verdicts.values()]
 
 
+def test_a_farm_is_blocked_however_many_hosts_point_at_its_seed(spark):
+    farms = {f"farm{n}": ["casino"] for n in range(1000)}
+    farms |= {"www.one": ["pills"], "www.two": ["pills"], "feeder": ["farm0"]}
+    honest = {"library": ["casino"], "reader": ["library"], "news": ["casino", "reader", "other"]}
+    rows = [
+        (n, f"http://{host}.test/", "".join(f'<a href="http://{to}.test/">' for to in links))
+        for n, (host, links) in enumerate((farms | honest | {"casino": [], "pills": []}).items())
+    ]
+    pages, rules = spark.createDataFrame(rows, PAGES), [UrlRule("allow", "library.test")]
+    judged = judge_urls(pages, rules, blocked_words=["casino", "pills"], iterations=4)
+    allowed = {row.host for row in judged.where("verdict = 'allow'").collect()}
+    assert allowed == {f"{host}.test" for host in honest}
+
+
 def test_the_job_judges_every_url(spark, sample_data):
     judged = queries.url_verdicts(spark, sample_data)
     ruled = judged.selectExpr(*judged.columns[:4], "IF(rule IS NULL, NULL, verdict) AS verdict")
