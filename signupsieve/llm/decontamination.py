@@ -3,7 +3,8 @@
 A spaced seed is a mask that hashes some positions of a run of words and ignores the others. The
 masks are chosen so that, wherever the allowed substitutions fall in a window, one mask still fits
 between them (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005). So joining the
-seed hashes of both sides loses no overlap, and each hit is then verified word by word.
+seed hashes of both sides loses no overlap, and each hit is then verified word by word. An item
+that is too short for the masks has one seed instead: the hash of all its words.
 
 The corpus is read once. A Bloom filter of fixed size stops nearly all its seeds before the join, so
 only hits are shuffled. Only DataFrame functions are used.
@@ -11,6 +12,7 @@ only hits are shuffled. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -38,8 +40,9 @@ class OverlapRule:
 
     Attributes:
         window: Laid side by side, the two must agree on so many consecutive positions, ...
-        substitutions: ... except for at most so many. Positions beyond a text's ends disagree.
-        min_item_words: An item too short for that must occur whole. One below this is ignored.
+        substitutions: ... except for at most so many. Positions beyond a text's ends disagree. An
+            item too short for that must occur whole, even if it is a single word.
+        min_item_words: The masks find items from this length on. Shorter ones are hashed whole.
         masks: The spaced seeds; a position counts where the mask has a 1.
 
     Raises:
@@ -78,7 +81,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: Mapping[int, str]) -> DataFrame:
     """For rows with ``words``: a ``seed`` per ``position`` and mask, with its ``stretch``."""
     width, no_word = rule.lead + rule.window, F.lit(None).cast("string")
     carried = [name for name in texts.columns if name != "words"]
@@ -93,7 +96,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
         hashed = [stretch[offset + rule.lead + place] for place in _counted(mask)]
         return F.when(hashed[-1].isNotNull(), F.xxhash64(F.lit(number), *hashed))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
+    seeds = F.array(*(seed(number, mask) for number, mask in masks.items()))
     return (
         texts.select(*carried, F.concat(before, "words", after).alias("padded"))
         .select(*carried, F.posexplode(stretches).alias("number", "stretch"))
@@ -104,6 +107,21 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
+def _item_seeds(items: DataFrame, rule: OverlapRule) -> tuple[DataFrame, dict[int, str]]:
+    """The ``_seeds`` of all items, and by their numbers the masks that documents need to meet them.
+
+    Each length that occurs among the short items adds one mask without gaps.
+    """
+    length, masks = F.col("item_words"), dict(enumerate(rule.masks))
+    is_short = length < min(rule.min_item_words, rule.window - rule.substitutions)
+    seeds = _seeds(items.where(~is_short), rule, masks)
+    for (words,) in sorted(items.where(is_short).select(length).distinct().collect()):
+        whole = {len(masks): "1" * words}
+        seeds = seeds.union(_seeds(items.where(length == words), rule, whole))
+        masks |= whole
+    return seeds, masks
+
+
 def _context(rule: OverlapRule) -> Column:
     """The words of all windows that hold one of the ``_seeds``, null beyond the text's ends."""
     return F.slice("stretch", F.col("offset") + 1, rule.lead + rule.window)
@@ -153,10 +171,11 @@ def benchmark_overlaps(
         benchmark.select("item_id", _words().alias("words"))
         .distinct()
         .withColumn("item_words", F.size("words"))
-        .where(F.col("item_words") >= rule.min_item_words)
+        .where(F.col("item_words") > 0)
     )
+    item_seeds, masks = _item_seeds(materialize(items, "benchmark-items"), rule)
     index = materialize(
-        _seeds(items, rule).select(
+        item_seeds.select(
             "seed",
             "item_id",
             "item_words",
@@ -166,7 +185,7 @@ def benchmark_overlaps(
         "benchmark-seeds",
     )
     texts = docs.select("doc_id", row_key().alias("row_key"), _words().alias("words"))
-    suspects = _maybe_among(_seeds(texts, rule), index).select(
+    suspects = _maybe_among(_seeds(texts, rule, masks), index).select(
         "doc_id", "row_key", "seed", "position", _context(rule).alias("context")
     )
 

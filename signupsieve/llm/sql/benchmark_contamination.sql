@@ -1,5 +1,5 @@
 -- Each document's overlaps with benchmark items: alignments on which 11 of 13 consecutive words
--- agree, or all words of an item of 8 to 10.
+-- agree, or all words of an item of 1 to 10.
 WITH items AS (
     SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM benchmark
@@ -7,7 +7,6 @@ WITH items AS (
     SELECT item_id, least(len(words), 11) AS needed, unnest(words) AS word,
            unnest(range(len(words))) AS item_place
     FROM items
-    WHERE len(words) >= 8
 ), doc_words AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM documents)

@@ -38,6 +38,16 @@ def test_a_passage_is_located_at_any_position_of_a_long_text(spark):
     assert by_id(found) == [(n, start, start + 10, 4) for n, start in enumerate(starts)]
 
 
+def test_short_items_are_found_wherever_they_occur_whole(spark):
+    items = [[f"short{length}word{n}" for n in range(length)] for length in range(12)]
+    cases = [(length, start) for length in range(1, 12) for start in (0, 1, 253, 256)]
+    copies = [prose(0, start) + items[length] + prose(1, start % 2) for length, start in cases]
+    near_misses = [item[:-1] + ["other"] for item in items]
+    found = benchmark_overlaps(documents(spark, copies + near_misses), benchmark(spark, items))
+    found = found.select("doc_id", "item_id", "first_word", "matched_words")
+    assert by_id(found) == [(n, length, start, length) for n, (length, start) in enumerate(cases)]
+
+
 def test_repetitive_texts_agree_with_comparing_all_alignments(
     spark, without_broadcasts, monkeypatch, tmp_path
 ):
