@@ -6,12 +6,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signupsieve.models.forest import Forest
+from signupsieve.models.forest import Forest, tree_arrays
 from signupsieve.models.training import Constant, feature_array
-from signupsieve.sources.scratch import scratch_folder
 
 
 def importances(rows: DataFrame, features: Sequence[str], forest: Forest | Constant) -> DataFrame:
@@ -38,31 +37,10 @@ def importances(rows: DataFrame, features: Sequence[str], forest: Forest | Const
     )
 
 
-def _tree_arrays(spark: SparkSession, forest: Forest) -> list[dict[str, np.ndarray]]:
-    """Each tree as arrays by node id, read from the saved model. Node 0 is the root.
-
-    They are as large as the forest, which ``Settings.max_training_rows`` bounds.
-    """
-    path = f"{scratch_folder(spark, 'forest')}/trees"
-    forest.model.save(path)
-    clean, fraud = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        (fraud / (clean + fraud)).alias("fraud_share"),
-    )
-    trees = nodes.toArrow().to_pandas().sort_values("id").groupby("treeID")
-    return [{name: column.to_numpy() for name, column in tree.items()} for _, tree in trees]
-
-
 def _with_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """To rows with the array ``inputs``, add ``baseline`` and the array ``contributions``."""
     spark = rows.sparkSession
-    trees = _tree_arrays(spark, forest)
+    trees = tree_arrays(spark, forest)
     shared = spark.sparkContext.broadcast(trees)
 
     def follow_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from signupsieve.models.forest import fit_forest, load_forest, save_forest
 from signupsieve.models.training import Constant, train, with_predictions, with_vector
 from signupsieve.scoring.base import LABEL
 from signupsieve.scoring.catalogue import RULES
-from tests.support import assert_same_rows, defined, frame
+from tests.support import assert_same_rows, defined, frame, plan_of
 from tests.tables import at, awkward_tables, registration, softblock, write_sources
 
 
@@ -144,6 +144,19 @@ def test_training_does_not_depend_on_the_layout(diagonal):
     assert probabilities(diagonal.repartition(5, "x")) == probabilities(diagonal.orderBy("z"))
 
 
+@pytest.mark.parametrize("per_class", [1, 300])
+def test_the_forest_votes_by_batch_exactly_as_spark_ml_does_by_row(diagonal, per_class, capsys):
+    clean, fraud = (diagonal.where(f"fraud = {label}").limit(per_class) for label in (0, 1))
+    forest = train(clean.union(fraud), "xyz", "fraud", {"model": fit_forest}, 1)["model"]
+    on_thresholds = diagonal.withColumn("x", diagonal.x + 0.5)
+    not_a_number = diagonal.withColumn("y", diagonal.y * math.nan)
+    points = with_vector(diagonal.union(on_thresholds).union(not_a_number), "xyz")
+    judged = forest.predict(forest.estimate(points, "p"), "says")
+    assert "ArrowEvalPython" in plan_of(judged, capsys)
+    for row in forest.model.transform(judged).collect():
+        assert (row.p, row.says) == (row.probability[1], row.probability[1] > 0.5)
+
+
 @pytest.mark.parametrize("chosen, label", [("fraud = 1", 1), ("fraud = 0", 0), ("false", 0)])
 def test_one_class_or_none_gives_a_constant_model(spark, diagonal, tmp_path, chosen, label):
     model = boost(diagonal.where(chosen))
