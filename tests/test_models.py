@@ -213,6 +213,19 @@ def test_the_best_of_nine_candidates_is_marked(spark, sample_data, examples):
     assert board.f1.min() > 0.5
 
 
+def test_candidates_count_the_training_rows_without_predicting_them(spark, monkeypatch):
+    class HeldOutOnly:
+        def predict(self, rows, name):
+            return rows.selectExpr("*", f"IF(is_train, raise_error('a training row'), 1) AS {name}")
+
+    models = dict.fromkeys(selection.CANDIDATES, HeldOutOnly())
+    monkeypatch.setattr(selection, "train_on", lambda *arguments, **trainers: models)
+    values = dict.fromkeys((*MODEL_FEATURES, LABEL), [1, 0, 1])
+    rows = frame(spark, **values, is_train=[False, False, True])
+    board = selection.compare_candidates(rows, Settings()).collect()
+    assert [row[1:7] for row in board] == [(3, 2, 1, 1, 0, 0)] * 9
+
+
 def test_the_scoreboard_breaks_ties_by_name_and_avoids_nulls(spark):
     votes = {"b": [1, 1, 0, 0], "a": [1, 1, 0, 1], "c": [0, 0, 0, 1]}
     rows = frame(spark, **votes, **{LABEL: [1, 0, 0, 1]}, is_train=[False, False, False, True])
