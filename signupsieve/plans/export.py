@@ -11,6 +11,7 @@ from signupsieve.scoring.base import LABEL, WHO_AND_WHEN
 from signupsieve.scoring.drift import SCORED_COLUMNS, WEEK
 from signupsieve.scoring.first_layer import MISSING_TEXT
 from signupsieve.scoring.run import ScoringRun
+from signupsieve.session import WIDE_ROWS, temporary_defaults
 from signupsieve.settings import DEFAULTS, Settings
 from signupsieve.sources.store import Store
 
@@ -39,7 +40,8 @@ def drift_adjusted_scores(
 ) -> DataFrame:
     """Publish the final rule-based scores with all their columns; return how each came about."""
     scores = ScoringRun.over(spark, data_dir, settings).published_scores()
-    Store.at(spark, output_dir).publish("drift_adjusted_scores", scores.select(*SCORED_COLUMNS))
+    with temporary_defaults(spark, WIDE_ROWS):
+        Store.at(spark, output_dir).publish("drift_adjusted_scores", scores.select(*SCORED_COLUMNS))
     return scores.select(
         *WHO_AND_WHEN, WEEK, "email", LABEL, "layer1_score", "drift_points", "risk_score"
     )
@@ -51,5 +53,6 @@ def warehouse_export(
     """Publish the final rule-based scores with the ``TEXT_COLUMNS`` as text, and return those."""
     scores = ScoringRun.over(spark, data_dir, settings).published_scores()
     export = as_text(scores.select(*SCORED_COLUMNS), TEXT_COLUMNS)
-    written = Store.at(spark, output_dir).publish("warehouse_export", export)
+    with temporary_defaults(spark, WIDE_ROWS):
+        written = Store.at(spark, output_dir).publish("warehouse_export", export)
     return written.select("user_id", "risk_score", *TEXT_COLUMNS)

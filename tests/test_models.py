@@ -116,6 +116,36 @@ def test_boosting_reweights_as_adaboost_does_and_beats_its_first_tree(diagonal):
     assert (unseen.together != unseen.fraud).sum() < (unseen[first] != unseen.fraud).sum()
 
 
+def test_boosted_trees_vote_without_vectors_exactly_as_spark_ml_does(diagonal, capsys):
+    model = boost(diagonal)
+    on_thresholds = diagonal.withColumn("x", diagonal.x + 0.5)
+    not_a_number = diagonal.withColumn("y", diagonal.y * math.nan)
+    points = diagonal.union(on_thresholds).union(not_a_number).repartition(2)
+    judged = with_predictions(points, "xyz", {"says": model})
+    assert judged.columns == [*points.columns, "says"] and "UDF" not in plan_of(judged, capsys)
+    voted = with_vector(judged, "xyz")
+    for tree, _ in model.voters:
+        voted = tree.transform(voted)
+    for row in voted.collect():
+        margin = sum(say * (2 * row[tree.getPredictionCol()] - 1) for tree, say in model.voters)
+        assert row.says == (margin > 0)
+
+
+def test_the_training_rows_are_found_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    columns = (f"id % 2 AS {name}" for name in (*MODEL_FEATURES, LABEL))
+    rows = spark.range(400).selectExpr("id", "id < 200 AS is_train", *columns)
+    rows, settings = rows.mapInArrow(counted, rows.schema), Settings(max_training_rows=50)
+    taken = train_on(rows, settings, taken=lambda training, seed: training.count())["taken"]
+    assert (taken, seen.value) == (50, 400)
+
+
 def test_boosting_stops_at_a_tree_without_errors(diagonal):
     assert len(boost(diagonal.selectExpr("*", "INT(x > 9) AS easy"), "easy").voters) == 1
 
