@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before has kept, and the source folder with ``labels``
 and ``benchmark``. All but the last return the rows that they keep, with their columns unchanged
 whatever these are called. An empty table stays empty.
+
+An executor keeps much of the memory that earlier stages took, so every stage sets the session to
+``use_small_batches``.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupsieve.llm.decontamination import drop_contaminated
-from signupsieve.llm.frames import read_table
+from signupsieve.llm.frames import read_table, use_small_batches
 from signupsieve.llm.jaccard import drop_near_duplicates
 from signupsieve.llm.language import fit_languages, identify_languages
 from signupsieve.llm.pieces import load_piece_model
@@ -31,6 +34,7 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    use_small_batches(spark)
     counted = with_counts(_with_row(docs))
     for_calibration = materialize(counted.drop("text", "row"), "counts")
     thresholds = calibrate(for_calibration, read_table(spark, sf_dir, "labels"))
@@ -42,6 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learnt from the documents that name theirs. If none does, all documents stay.
     """
+    use_small_batches(spark)
     model = fit_languages(docs, load_piece_model())
     if not model.languages:
         return docs
@@ -54,11 +59,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text overlaps a benchmark item. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

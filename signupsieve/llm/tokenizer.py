@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signupsieve.functions.names import unused_name
-from signupsieve.llm.frames import row_key, with_fields
+from signupsieve.llm.frames import row_key, use_small_batches, with_fields
 from signupsieve.llm.long_words import segment_long_words
 from signupsieve.llm.piece_lattice import segment_words
 from signupsieve.llm.pieces import PieceModel
@@ -163,8 +163,10 @@ def encode(
     lossless: the sign U+2581 is spelled in bytes and not read as a space. An empty text has no
     ids, and a null text has null.
 
-    ``max_dictionary_bytes`` bounds what is broadcast and never changes the result.
+    ``max_dictionary_bytes`` bounds what is broadcast and never changes the result. The session is
+    set to ``use_small_batches``, since each worker holds that dictionary beside its texts.
     """
+    use_small_batches(docs.sparkSession)
     cutter, speller = _Cutter(model), _Speller(model)
     lexicon = _lexicon(docs, model, cutter)
     last_rare = _last_rare_level(lexicon, max_dictionary_bytes)
