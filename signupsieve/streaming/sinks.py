stream_fast_blocks: stop reserving disk for empty state

Symptom: stream_fast_blocks took 0.32 GB of disk for 6,348 input rows and hit the disk limit.
Evidence: Its six state stores on 12 partitions are 72 RocksDB instances, and each reserved 4.2 MB on opening.
Fix: All streams turn RocksDB's file preallocation off, unless the session has chosen that setting itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 639 s, shuffle 0.43 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3811 -> 1612 s, shuffle 4.47 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.51 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 741 -> 621 s, shuffle 0.43 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition of each state would reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
