stream_fast_blocks: slice only the busy users of a backlog

Symptom: stream_fast_blocks used 1,246 CPU seconds per GB of input.
Evidence: The join took 33 of 41 JVM seconds to put 1,763,003 rows into its state. Of those, 1,252,688 were softblocks, each copied 16 times in case its user was busy.
Fix: A new output folder lists the busy users of the waiting events, and for days that are already over only these are sliced. Later days are sliced for everybody and cost what they did. Existing folders resume unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 639 s, shuffle 0.43 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3811 -> 1612 s, shuffle 4.47 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.51 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 741 -> 621 s, shuffle 0.43 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses, dates
 from signupsieve.functions.ratios import quotient
+from signupsieve.operators.hot_keys import HOT_PARTITION_SHARE
 from signupsieve.operators.order_statistics import smallest
+from signupsieve.operators.partitioning import shuffle_partitions
 from signupsieve.operators.repeats import thinned
 from signupsieve.operators.unions import stacked
 from signupsieve.scoring import evidence
 from signupsieve.scoring.catalogue import CROWDED_DEVICE_ACCOUNTS
+from signupsieve.sources.files import Folder
 from signupsieve.sources.keyed_table import KeyedTable
 from signupsieve.sources.scratch import materialize
 from signupsieve.sources.store import Store
@@ -24,6 +28,8 @@ BURST_WINDOW_MINUTES = 60
 BURST_SLIDE_MINUTES = 15
 _SLIDE_SECONDS = 60 * BURST_SLIDE_MINUTES
 _SLIDES_PER_WINDOW = BURST_WINDOW_MINUTES // BURST_SLIDE_MINUTES
+# Bounds on the share of all events from which a user is busy. Spark takes no lower one.
+_MIN_BUSY_SHARE, _MAX_BUSY_SHARE = 0.0001, 0.001
 
 
 class DeviceWatch:
@@ -155,6 +161,29 @@ def stream_ip_bursts(
     return bursts.read()
 
 
+def _backlog_notes(warehouse: Warehouse, period: Column) -> dict[str, Any]:
+    """Of the events that wait for a new stream: their ``busy_users`` and their ``open_period``.
+
+    The list misses no busy user but may hold others, and its length does not grow with the events.
+    The open period is that of the newest registration that is not dated in the future.
+    """
+    spark, tables = warehouse.spark, ("registrations", "softblocks")
+    if not all(Folder(spark, warehouse.path(name)).exists() for name in tables):
+        return {}
+    registrations, softblocks = map(warehouse.events, tables)
+    share = min(HOT_PARTITION_SHARE / shuffle_partitions(spark), _MAX_BUSY_SHARE)
+    busy = stacked(registrations, softblocks).freqItems(["user_id"], max(share, _MIN_BUSY_SHARE))
+    past = registrations.where(F.col("event_timestamp") <= F.current_timestamp())
+    return {"busy_users": busy.first()[0], "open_period": past.agg(F.max(period)).first()[0]}
+
+
+def _slice_count(notes: dict[str, Any]) -> Column:
+    """Into how many slices the registrations of a ``user_id`` and ``period`` are dealt."""
+    is_closed = F.col("period") < notes.get("open_period")
+    is_busy = F.col("user_id").isin(notes.get("busy_users", []))
+    return F.when(is_closed & ~is_busy, 1).otherwise(notes["slices"])
+
+
 def stream_fast_blocks(
     spark: SparkSession,
     data_dir: str,
@@ -168,28 +197,31 @@ def stream_fast_blocks(
 
     Time is cut into periods of that length, and a softblock meets only the registrations of its own
     period and the one before. Within a period, a user's registrations are dealt into ``slices`` by
-    their time and each softblock goes to all of them, which spreads a scripted user's busy day. An
-    output folder keeps the number that it first ran with.
+    their time and each softblock goes to all of them, which spreads a scripted user's busy day.
+
+    Every such copy stays in the join's state. So in the periods that were over when the stream
+    first started, only busy users are sliced; in later ones anybody may turn out busy. An output
+    folder keeps the slicing that it first ran with, and no result depends on it.
     """
     warehouse, store = Warehouse(spark, data_dir), Store.at(spark, output_dir)
+    period = dates.period_number(F.col("event_timestamp"), within_hours * dates.HOUR_SECONDS)
     if "slices" not in store.notes:
-        store.commit({}, slices=slices)
-    slices = store.notes["slices"]
+        store.commit({}, slices=slices, **_backlog_notes(warehouse, period))
+    slice_count = _slice_count(store.notes)
     registrations = warehouse.event_stream("registrations", files_per_batch)
     softblocks = evidence.softblockings(warehouse.event_stream("softblocks", files_per_batch))
 
-    period = dates.period_number(F.col("event_timestamp"), within_hours * dates.HOUR_SECONDS)
     registered = (
         thinned(registrations.select("user_id", "event_timestamp"))
         .distinct()
-        .withColumns({"period": period, "slice": F.pmod(F.hash("event_timestamp"), F.lit(slices))})
+        .withColumns({"period": period, "slice": F.pmod(F.hash("event_timestamp"), slice_count)})
         .withColumnRenamed("event_timestamp", "registered_at")
     )
     blocked = (
         thinned(softblocks)
         .distinct()
         .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
         .withColumnRenamed("event_timestamp", "blocked_at")
     )
     delay = dates.micros_between(F.col("registered_at"), F.col("blocked_at"))
