stream_ip_bursts: count an address's windows in one shuffle

Symptom: stream_ip_bursts wrote and read 239 MB of shuffle for 32 MB of input.
Evidence: Each sign-up was copied to four windows and doubled for two distinct counts before it was shuffled. 490,248 rows became 3,911,414, shuffled at 110 and then 80 MB, and joining the touched windows took 31 MB more.
Fix: Sign-ups are shuffled once by address and counted there, and only those with enough neighbours are copied to their windows. A flag marks the touched windows in place of the join. Hot addresses are still counted by many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 393 -> 192 s, shuffle 2.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.51 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 503 -> 84 MB; at 6 GB of input CPU 1659 -> 475 s, shuffle 15.25 -> 2.65 GB, spill 2.37 -> 0.00 GB, read 2.21 -> 3.06 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 1711 -> 235 MB; with hot keys, at 1 GB of input CPU 354 -> 271 s, shuffle 2.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 503 -> 84 MB.

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signupsieve.functions import addresses, dates
 from signupsieve.functions.ratios import quotient
-from signupsieve.operators.hot_keys import HOT_PARTITION_SHARE
+from signupsieve.operators.hot_keys import HOT_PARTITION_SHARE, HotKeys
 from signupsieve.operators.order_statistics import smallest
 from signupsieve.operators.partitioning import shuffle_partitions
 from signupsieve.operators.repeats import thinned
@@ -106,8 +108,10 @@ def _shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
     return rows.withColumn("slide", F.explode(F.sequence(rows.slide + first, rows.slide + last)))
 
 
-def _window_counts(uses: DataFrame) -> DataFrame:
-    """Distinct users and devices per address and window, which is known by its first ``slide``."""
+def _window_counts(
+    uses: DataFrame, count_distinct: Callable[[str], Column] = F.count_distinct
+) -> DataFrame:
+    """Distinct users and devices per address, in the windows that hold a use with ``is_new``."""
     start = F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS)
     return (
         _shifted(uses, 1 - _SLIDES_PER_WINDOW, 0)
@@ -115,12 +119,37 @@ def _window_counts(uses: DataFrame) -> DataFrame:
         .agg(
             start.alias("window_start"),
             (start + timedelta(minutes=BURST_WINDOW_MINUTES)).alias("window_end"),
-            F.count_distinct("user_id").alias("accounts"),
-            F.count_distinct("device_id").alias("devices"),
+            count_distinct("user_id").alias("accounts"),
+            count_distinct("device_id").alias("devices"),
+            F.max("is_new").alias("is_touched"),
         )
+        .where("is_touched")
+        .drop("slide", "is_touched")
     )
 
 
+def _counts_by_address(uses: DataFrame, min_accounts: int) -> DataFrame:
+    """``_window_counts`` in one shuffle, exact for the windows that have that many accounts.
+
+    Every use in such a window has that many uses less than a window away. The others, which are
+    nearly all, are dropped before they are copied to their windows.
+    """
+    reach = _SLIDES_PER_WINDOW - 1
+    nearby = Window.partitionBy("ip_address").orderBy("slide").rangeBetween(-reach, reach)
+    counted = uses.withColumn("nearby", F.count("*").over(nearby))
+    dense = counted.where(F.col("nearby") >= min_accounts)
+    # Two count_distinct would keep four hash tables of the whole partition in this one task.
+    return _window_counts(dense, lambda name: F.size(F.collect_set(name)).cast("bigint"))
+
+
+def _changed_bursts(uses: DataFrame, min_accounts: int) -> DataFrame:
+    """The ``_window_counts`` of that many accounts. A hot address is counted by many tasks."""
+    by_address = partial(_counts_by_address, min_accounts=min_accounts)
+    hot = HotKeys.find(uses, "ip_address")
+    counts = hot.each_its_way(uses, "ip_address", ordinary=by_address, crowded=_window_counts)
+    return counts.where(F.col("accounts") >= min_accounts)
+
+
 def stream_ip_bursts(
     spark: SparkSession,
     data_dir: str,
@@ -141,8 +170,9 @@ def stream_ip_bursts(
     )
     store = Store.at(spark, output_dir)
     known = KeyedTable(store, "ip_uses", uses.columns).create(uses.schema.toDDL())
+    as_new = {"is_new": F.lit(True)}
     bursts = KeyedTable(store, "ip_bursts", ["ip_address", "window_start"]).create(
-        _window_counts(uses).drop("slide").schema.toDDL()
+        _window_counts(uses.withColumns(as_new)).schema.toDDL()
     )
 
     def recount(batch: DataFrame, _: int) -> None:
@@ -150,9 +180,8 @@ def stream_ip_bursts(
         arrived = store.read_staged(*staged.values()).select(*uses.columns)
         touched = _shifted(arrived.select("ip_address", "slide"), 1 - _SLIDES_PER_WINDOW, 0)
         around = _shifted(touched, 0, _SLIDES_PER_WINDOW - 1)
-        counts = _window_counts(stacked(arrived, known.read(only=around)))
-        crowded = counts.where(F.col("accounts") >= min_accounts)
-        changed = crowded.join(touched.distinct(), touched.columns).drop("slide")
+        earlier = materialize(known.read(only=around), "earlier-uses")
+        changed = _changed_bursts(stacked(arrived.withColumns(as_new), earlier), min_accounts)
         store.commit(staged | bursts.stage(changed))
         known.compact()
         bursts.compact()
