similar_blocked_handles: use patterns only for crowded outlines

Symptom: similar_blocked_handles wrote and read 186 MB of shuffle for 36 MB of input.
Evidence: Every handle with two thirds in common with a blocked one, even with itself, was shuffled once per character and gap. That was 5,799,436 pattern rows and 89 MB, plus the joins that brought the texts back.
Fix: Handles are compared as texts in the join that finds those two thirds. Patterns remain for groups of over 32 blocked handles, and cover only the part that can differ. The same handles are found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 403 -> 326 s, shuffle 2.66 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 172 MB; at 6 GB of input CPU 1293 -> 897 s, shuffle 17.55 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.23 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 403 -> 371 s, shuffle 2.66 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 172 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signupsieve.functions import mail
@@ -14,6 +14,9 @@ from signupsieve.operators.order_statistics import smallest
 from signupsieve.operators.partitioning import on_all_cores
 from signupsieve.sources.scratch import materialize
 
+# With up to this many blocked handles of one outline, comparing texts is cheaper than patterns.
+MAX_COMPARED = 32
+
 
 def _handles(labelled: DataFrame) -> DataFrame:
     handle = F.lower(mail.handle(F.col("username")))
@@ -40,57 +43,77 @@ def reused_handles(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _is_near() -> Column:
+    return F.levenshtein("handle", "near", threshold=1) == 1
+
+
 def _outlines(handles: DataFrame, length_offsets: Sequence[int]) -> DataFrame:
-    """Each handle with hashes of what is left when a third of the given length is taken out."""
+    """Each handle with hashes of what is left when a third of the given length is taken out.
+
+    One edit falls within one third, so near handles share the outline that lacks it. What was taken
+    out lies between the gaps ``cut_from`` and ``cut_to``.
+    """
     size, third = F.length("handle") + F.col("offset"), F.col("third")
-    start = F.left("handle", quotient(third * size, 3))
-    end = F.right("handle", size - quotient((third + 1) * size, 3))
+    start, end = quotient(third * size, 3), size - quotient((third + 1) * size, 3)
+    outline = F.xxhash64(size, third, F.left("handle", start), F.right("handle", end))
     return (
         handles.withColumn("offset", F.explode(F.lit(list(length_offsets))))
         .withColumn("third", F.explode(F.lit([0, 1, 2])))
-        .select("handle", F.xxhash64(size, third, start, end).alias("outline"))
+        .select("handle", outline, start, F.length("handle") - end)
+        .toDF("handle", "outline", "cut_from", "cut_to")
     )
 
 
-def _possibly_near(handles: DataFrame, blocked: DataFrame) -> DataFrame:
-    """The handles that have two thirds in common with a blocked one.
+def _compared(outlines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each handle with the targets that share an ``outline`` with it and are ``near`` it.
 
-    One edit falls within one third, so no near handle is lost, but most others are spared the far
-    larger number of patterns.
+    An outline with more than ``MAX_COMPARED`` targets is left open: each of its handles gets one
+    row with ``is_crowded`` instead.
     """
-    targets = _outlines(blocked, [-1, 0, 1]).select("outline").distinct()
-    matching = balanced_join(_outlines(handles, [0]), targets, "outline", "left_semi")
-    return materialize(matching.select("handle").distinct(), "possibly-near")
+    alike = Window.partitionBy("outline")
+    # With the limit on the rank, no task sends more than a few targets of a hot outline.
+    few_targets = (
+        targets.select("outline", F.col("handle").alias("near"))
+        .withColumn("rank", F.row_number().over(alike.orderBy("near")))
+        .where(F.col("rank") <= MAX_COMPARED + 1)
+        .withColumn("is_crowded", F.count("*").over(alike) > MAX_COMPARED)
+        .where(~F.col("is_crowded") | (F.col("rank") == 1))
+    )
+    # Spark would judge the outlines' size by the handles', and might broadcast them.
+    pairs = balanced_join(outlines, few_targets.hint("merge"), "outline", "inner")
+    kept = pairs.where(F.col("is_crowded") | _is_near())
+    return materialize(kept.select("handle", "near", "outline", "is_crowded"), "compared")
+
+
+def _possibly_near(outlines: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The handles that have a crowded outline, each with the stretch that those outlines lack."""
+    matching = balanced_join(outlines, crowded, "outline", "left_semi")
+    stretch = F.min("cut_from").alias("cut_from"), F.max("cut_to").alias("cut_to")
+    return materialize(matching.groupBy("handle").agg(*stretch), "possibly-near")
 
 
 def _patterns(handles: DataFrame, id_name: str) -> DataFrame:
     """A handle's hash with that of each pattern ``before*after`` that it yields.
 
-    The star stands in for one of its characters or in one of its gaps. Two different handles share
-    a pattern exactly if they are one edit apart, so a pattern has at most one handle per character
-    of the alphabet, plus one.
+    The star stands in for one of its characters or in one of its gaps, from ``cut_from`` to
+    ``cut_to``. Two different handles share a pattern exactly if they are one edit apart there, so a
+    pattern has at most one handle per character of the alphabet, plus one.
     """
     stars = on_all_cores(handles).select(
         F.xxhash64("handle").alias(id_name),
         F.col("handle").cast("binary").alias("text"),
-        F.explode(F.sequence(F.lit(0), 2 * F.length("handle"))).alias("star"),
+        F.explode(F.sequence(2 * F.col("cut_from"), 2 * F.col("cut_to"))).alias("star"),
     )
     before = F.substring("text", 1, quotient(F.col("star"), 2))
     after = F.substr("text", quotient(F.col("star") + 1, 2) + 1)
     return stars.select(id_name, F.xxhash64(before, after).alias("pattern"))
 
 
-def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
-    """From registrations with ``is_blocked``: the handles one edit away from a blocked handle.
+def _near_by_patterns(suspects: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Each suspect ``handle`` with the blocked ones ``near`` it, however many look alike.
 
     Only hashes are shuffled per pattern, which keeps a long handle's traffic linear in its length.
-    Every candidate is then checked on the texts, so a hash collision cannot change the result.
     """
-    distinct = _handles(labelled).groupBy("handle").agg(F.max("is_blocked").alias("is_blocked"))
-    handles = materialize(distinct, "handles").where(F.length("handle") >= min_length)
-    blocked = handles.where("is_blocked")
-    suspects = _possibly_near(handles, blocked)
-
     # Spark would judge the patterns' size by the handles', and might broadcast them.
     near_patterns = _patterns(blocked, "near_id").hint("merge")
     candidates = _patterns(suspects, "id").join(near_patterns, "pattern").drop("pattern").distinct()
@@ -98,7 +121,29 @@ def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
     return (
         candidates.join(suspects.withColumn("id", F.xxhash64("handle")), "id")
         .join(near, "near_id")
-        .where(F.levenshtein("handle", "near", threshold=1) == 1)
-        .groupBy("handle")
-        .agg(F.count("*").alias("near_handles"), F.min("near").alias("first_near_handle"))
+        .where(_is_near())
+        .select("handle", "near")
+    )
+
+
+def near_blocked_handles(labelled: DataFrame, min_length: int) -> DataFrame:
+    """From registrations with ``is_blocked``: the handles one edit away from a blocked handle.
+
+    Handles that share an outline are compared directly. Only outlines crowded with blocked handles,
+    such as a script's numbered ones, need the far larger number of patterns. Either way every pair
+    is checked on the texts, so a hash collision cannot change the result.
+    """
+    distinct = _handles(labelled).groupBy("handle").agg(F.max("is_blocked").alias("is_blocked"))
+    handles = materialize(distinct, "handles").where(F.length("handle") >= min_length)
+    targets = _outlines(handles.where("is_blocked"), [-1, 0, 1])
+    compared = _compared(_outlines(handles, [0]), targets)
+
+    unsettled = compared.where("is_crowded")
+    crowded = materialize(unsettled.select("outline").distinct(), "crowded-outlines")
+    suspects = _possibly_near(_outlines(unsettled, [0]), crowded)
+    settled = compared.where(~F.col("is_crowded")).select("handle", "near")
+    pairs = settled.unionByName(_near_by_patterns(suspects, _possibly_near(targets, crowded)))
+    # Two handles may share several outlines, and so be paired more than once.
+    return pairs.groupBy("handle").agg(
+        F.count_distinct("near").alias("near_handles"), F.min("near").alias("first_near_handle")
     )

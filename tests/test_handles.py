@@ -2,16 +2,25 @@
 
 import math
 import random
+from string import ascii_lowercase
 
 import pytest
 
 from signupsieve.accounts import queries
+from signupsieve.accounts.handles import near_blocked_handles
 from signupsieve.accounts.strangeness import with_strangeness
-from tests.support import assert_as_defined, frame
+from tests.support import AS_PLANNED, assert_as_defined, frame, session_settings, shuffled_rows
 from tests.tables import registration, softblock, write_sources
 
 
-def test_every_single_edit_is_found_wherever_it_lies(spark, as_on_a_cluster, tmp_path):
+@pytest.fixture(params=[None, 2, 0], ids=["few crowded", "many crowded", "all crowded"])
+def crowding(request, monkeypatch):
+    """Send more and more of the outlines through patterns instead of direct comparisons."""
+    if request.param is not None:
+        monkeypatch.setattr("signupsieve.accounts.handles.MAX_COMPARED", request.param)
+
+
+def test_every_single_edit_is_found_wherever_it_lies(spark, as_on_a_cluster, crowding, tmp_path):
     choose = random.Random(7)
     blocked = ["".join(choose.choices("abcdefgh", k=size)) for size in (6, 7, 8, 9, 10, 11, 250)]
     edited = [
@@ -28,6 +37,35 @@ def test_every_single_edit_is_found_wherever_it_lies(spark, as_on_a_cluster, tmp
     assert_as_defined(queries.similar_blocked_handles(spark, data), data, "similar_blocked_handles")
 
 
+def test_null_empty_short_and_repeated_handles(spark, crowding, tmp_path):
+    addresses = [None, "", "@x.test", "a@x.test", "A@y.test", "ab@x.test", "b", "ba", "aab", "a"]
+    signups = [registration(n, username=address) for n, address in enumerate(addresses)]
+    signups += [registration(None, username="c"), registration(3, None, username="d")]
+    blocks = [softblock(user) for user in (None, *range(6))]
+    data = write_sources(tmp_path, registrations=signups * 2, softblocks=blocks * 2)
+    rows = queries.similar_blocked_handles(spark, data, min_length=1).collect()
+    expected = [("a", 1, "ab"), ("aab", 1, "ab"), ("ab", 1, "a"), ("b", 2, "a"), ("ba", 1, "a")]
+    assert sorted(rows) == expected
+
+
+def test_numbered_handles_of_a_script_are_all_matched(spark, as_on_a_cluster, tmp_path):
+    signups = [registration(n, username=f"promo_account_{n}@x.test") for n in range(1200)]
+    blocks = [softblock(n) for n in range(0, 1200, 7)]
+    data = write_sources(tmp_path, registrations=signups, softblocks=blocks)
+    assert_as_defined(queries.similar_blocked_handles(spark, data), data, "similar_blocked_handles")
+
+
+def test_handles_with_few_lookalikes_shuffle_no_patterns(spark, as_on_a_cluster):
+    choose = random.Random(7)
+    blocked = ["".join(choose.choices(ascii_lowercase, k=20)) for _ in range(100)]
+    usernames = [*blocked, *(f"{handle}1" for handle in blocked)]
+    labelled = frame(spark, user_id=list(range(200)), username=usernames)
+    with session_settings(spark, AS_PLANNED):
+        near = near_blocked_handles(labelled.selectExpr("*", "user_id < 100 AS is_blocked"), 6)
+        assert len(near.collect()) == 100
+    assert max(shuffled_rows(near)) <= len(usernames)
+
+
 def test_dots_capitals_and_tags_do_not_hide_a_mailbox(spark, tmp_path):
     same = ["tala.m@x.test", " TalaM+1@X.test", "t.a.l.a.m+a+b@x.test"]
     other = ["talam@xtest", "+1@x.test", "+2@x.test", "talam", "talam", None]
